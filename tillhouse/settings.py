@@ -61,3 +61,8 @@ LOAD_CUTOFFS = (midnight(CLOSE_DATE), midnight(date(2025, 12, 15)), midnight(dat
 
 # The commit times that separate the batches of the customer change feed.
 FEED_CUTOFFS = (midnight(date(2026, 1, 11)), midnight(date(2026, 1, 21)))
+
+# Cutoffs that leave each learned model exactly its horizon before the reporting date to be judged on.
+CUSTOMER_CUTOFF = date(2025, 10, 3)
+DEMAND_CUTOFF = date(2025, 12, 4)
+STOCK_CUTOFF = date(2025, 12, 24)
