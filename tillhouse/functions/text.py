@@ -17,8 +17,10 @@ _WORD_START = r"(?<=[\p{IsWhite_Space}\p{Punct}&&[^']])"
 
 
 def trimmed(text: Column | str) -> Column:
-    """Text without outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Text without outer white space. Most text visibly has none, and is spared the slow search."""
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def label(text: Column | str) -> Column:
@@ -43,6 +45,15 @@ def is_filled(column: str) -> Column:
     return F.col(column).isNotNull() & (F.col(column) != "")
 
 
+def is_blank(column: str) -> Column:
+    """True for text that is empty or only white space."""
+    return ~_starts_visibly(F.col(column)) & (trimmed(column) == "")
+
+
 def category_path(*levels: str) -> Column:
     """The levels of a hierarchy as ``a > b > c``; null if one of them is."""
     return F.when(all_present(*levels), F.concat_ws(" > ", *levels))
+
+
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")

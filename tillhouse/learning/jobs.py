@@ -49,7 +49,7 @@ def cluster_customers(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = settings.AS_OF, retrain: bool = True
 ) -> DataFrame:
     """Six customer groups learned from recency, frequency and monetary value, instead of fixed thresholds."""
-    buyers = clusters.buyer_measures(Layers.over(spark, source).lines(), as_of)
+    buyers = clusters.buyer_measures(Layers.over(spark, source).by_order().lines(), as_of)
     return clusters.score(_model(Warehouse(spark, target), "clusters", retrain, lambda: clusters.train(buyers)), buyers)
 
 
@@ -88,7 +88,7 @@ def recommend_products(
     """Store ten products for each customer that they have not bought and that similar customers have."""
     purchases = recommendations.purchases_before(Layers.over(spark, source).lines(), cutoff)
     offers = recommendations.score(recommendations.train(purchases), purchases)
-    return Warehouse(spark, target).store("recommendations", offers, Layout(cluster_by=("customer_id", "position")))
+    return Warehouse(spark, target).store("recommendations", offers)
 
 
 def fill_product_categories(

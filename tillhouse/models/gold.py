@@ -23,8 +23,6 @@ LAYOUTS = {
     "fct_sales": Layout(day="transaction_date", cluster_by=("store_id", "product_id", "transaction_id")),
     "fct_daily_sales": Layout(day="transaction_date", cluster_by=("store_region", "store_id")),
     "fct_inventory": Layout(day="snapshot_date", cluster_by=("store_id", "product_id")),
-    "order_baskets": Layout(cluster_by=("order_date", "transaction_id")),
-    "customer_history": Layout(cluster_by=("customer_id", "valid_from")),
 }
 
 DAILY_GRAIN = ("transaction_date", "store_id", "store_region", "channel")

@@ -39,7 +39,8 @@ def dim_customer(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Rebuild the customer dimension, with lifetime metrics and a marketing segment."""
-    return Warehouse(spark, target).store("dim_customer", Layers.over(spark, source, as_of, run_ts).dim_customer())
+    customers = Layers.over(spark, source, as_of, run_ts).by_order().dim_customer()
+    return Warehouse(spark, target).store("dim_customer", customers)
 
 
 def dim_product(spark: SparkSession, source: str, target: str | None = None, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -63,7 +64,7 @@ def fct_daily_sales(
     spark: SparkSession, source: str, target: str | None = None, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Rebuild the daily summary per store and channel that dashboards read."""
-    summary = Layers.over(spark, source, run_ts=run_ts).fct_daily_sales()
+    summary = Layers.over(spark, source, run_ts=run_ts).by_order().fct_daily_sales()
     return Warehouse(spark, target).store("fct_daily_sales", summary)
 
 
@@ -74,7 +75,8 @@ def fct_inventory(spark: SparkSession, source: str, target: str | None = None, r
 
 def order_baskets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the order fact, which has the true order values that per-line averages do not give."""
-    return Warehouse(spark, target).store("order_baskets", gold.order_baskets(Layers.over(spark, source).lines()))
+    orders = gold.order_baskets(Layers.over(spark, source).by_order().lines())
+    return Warehouse(spark, target).store("order_baskets", orders)
 
 
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

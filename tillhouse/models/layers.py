@@ -1,13 +1,14 @@
 """The models wired to a bronze layer."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import gold, history, silver
+from tillhouse.operators.grouping import gathered_by
 from tillhouse.settings import AS_OF, RUN_TS, THRESHOLDS, Thresholds
 from tillhouse.sources.bronze import Bronze
 
@@ -41,6 +42,11 @@ class Layers:
         """The models over the bronze layer in a folder, as it is now."""
         return cls(Bronze(spark, source).scan, as_of, run_ts, limits)
 
+    def by_order(self) -> "Layers":
+        """The same models for work per order, which then shares the one shuffle that deduplicates the lines."""
+        sales = gathered_by(self.raw("raw_transactions"), "transaction_id")
+        return replace(self, raw=lambda name: sales if name == "raw_transactions" else self.raw(name))
+
     def publish(self, view: str) -> DataFrame:
         """Publish one of the silver models under its name."""
         return publish_view(getattr(self, view)(), view)

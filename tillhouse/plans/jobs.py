@@ -109,7 +109,7 @@ def reprocess_segments(
 
     The metrics do not depend on the thresholds, so one build yields both segments.
     """
-    rebuilt = Layers.over(spark, source, as_of, run_ts, new_limits).dim_customer()
+    rebuilt = Layers.over(spark, source, as_of, run_ts, new_limits).by_order().dim_customer()
     stored = Warehouse(spark, target).store("dim_customer", rebuilt)
     both = gold.with_segment(stored.withColumnRenamed("customer_segment", "new_segment"), old_limits)
     return both.where(F.col("customer_segment") != F.col("new_segment")).select(

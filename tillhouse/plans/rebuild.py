@@ -37,7 +37,7 @@ def rebuild(
     """
     spark = warehouse.spark
     raw = {name: bronze.scan(name) for name in schemas.BRONZE}
-    layers = Layers(raw.__getitem__, as_of, run_ts, limits)
+    layers = Layers(raw.__getitem__, as_of, run_ts, limits).by_order()
 
     def build(name: str) -> None:
         warehouse.table(name).replace(getattr(layers, name)())

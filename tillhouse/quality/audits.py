@@ -12,7 +12,7 @@ from tillhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, elapsed
 from tillhouse.functions.keys import all_present
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.rules import is_valid_sale
-from tillhouse.functions.text import trimmed
+from tillhouse.functions.text import is_blank
 from tillhouse.models.silver import SALE_LABELS, identified_stock
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.joins import join_null_safe, look_up
@@ -26,7 +26,7 @@ def null_profile(table: DataFrame) -> DataFrame:
     """Per column, the rows in which it is null and those in which it is blank text, from one pass."""
 
     def profile(name: str, is_text: bool) -> Column:
-        blanks = F.count_if(trimmed(name) == "") if is_text else F.lit(0).cast("long")
+        blanks = F.count_if(is_blank(name)) if is_text else F.lit(0).cast("long")
         return F.struct(
             F.lit(name).alias("column_name"),
             measures.row_count().alias("row_count"),
@@ -92,15 +92,11 @@ def missing_ids(models: Mapping[str, DataFrame], masters: Mapping[str, DataFrame
 
     def uses(name: str, rows: DataFrame) -> DataFrame:
         ids = rows.unpivot([], [column for column in masters if column in rows.columns], "column_name", "missing_id")
-        return ids.select(F.lit(name).alias("model"), "*")
-
-    anonymous = (F.col("column_name") == "customer_id") & (F.col("missing_id") == "")
-    used = (
-        reduce(DataFrame.union, (uses(name, rows) for name, rows in models.items()))
-        .where(F.col("missing_id").isNotNull() & ~anonymous)
-        .groupBy("model", "column_name", "missing_id")
-        .agg(measures.row_count().alias("row_count"))
-    )
+        anonymous = (F.col("column_name") == "customer_id") & (F.col("missing_id") == "")
+        named = ids.where(F.col("missing_id").isNotNull() & ~anonymous).withColumn("model", F.lit(name))
+        return named.groupBy("model", "column_name", "missing_id").agg(measures.row_count().alias("row_count"))
+
+    used = reduce(DataFrame.union, (uses(name, rows) for name, rows in models.items()))
     known = (rows.select(F.lit(column), column).toDF("column_name", "missing_id") for column, rows in masters.items())
     missing = used.join(reduce(DataFrame.union, known).distinct(), ["column_name", "missing_id"], "anti")
     return missing.select(used.columns)

@@ -7,9 +7,6 @@ from tillhouse.functions import measures, rules
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.reports.customers import dated_purchases
-from tillhouse.sources.tables import Layout
-
-SKETCH_LAYOUT = Layout(cluster_by=("transaction_date", "store_id"))
 
 # 2 ** 14 registers: at most about 8 KB per sketch, with a standard error of 0.8%.
 _HLL_BITS = 14

@@ -13,7 +13,7 @@ from tillhouse.settings import AS_OF, CLOSE_DATE
 
 def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
     """Orders, revenue, profit and margin per sales region, highest revenue first."""
-    return sales.revenue_by_region(Layers.over(spark, source).sales())
+    return sales.revenue_by_region(Layers.over(spark, source).by_order().sales())
 
 
 def recent_sales(
@@ -36,18 +36,18 @@ def sales_trend(spark: SparkSession, source: str, target: str | None = None) ->
 
 def category_margin_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, profit and margin at every level of the category hierarchy."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source).by_order()
     return sales.category_margin_rollup(layers.lines(), layers.stg_products())
 
 
 def geography_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Orders, customers, revenue and profit per region, country and city."""
-    return sales.geography_rollup(Layers.over(spark, source).sales())
+    return sales.geography_rollup(Layers.over(spark, source).by_order().sales())
 
 
 def channel_payment_cube(spark: SparkSession, source: str) -> DataFrame:
     """Sales and discounts by channel, payment method and currency, with all subtotals."""
-    return sales.channel_payment_cube(Layers.over(spark, source).stg_transactions())
+    return sales.channel_payment_cube(Layers.over(spark, source).by_order().stg_transactions())
 
 
 def store_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
@@ -73,7 +73,7 @@ def top_products_by_store(spark: SparkSession, source: str, top: int = 10) -> Da
 
 def trading_hours(spark: SparkSession, source: str) -> DataFrame:
     """Orders and revenue by weekday and hour in each store's own time zone."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source).by_order()
     return sales.trading_hours(layers.lines(), layers.current_stores())
 
 
@@ -90,12 +90,12 @@ def sales_restatement(spark: SparkSession, source: str, close: date = CLOSE_DATE
 
 def segment_summary(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """The size and value of each customer segment by loyalty tier."""
-    return customers.segment_summary(Layers.over(spark, source, as_of).dim_customer())
+    return customers.segment_summary(Layers.over(spark, source, as_of).by_order().dim_customer())
 
 
 def segment_migration(spark: SparkSession, source: str, as_of: date = AS_OF, months: int = 12) -> DataFrame:
     """Customers moving between segments in each of the last months."""
-    layers = Layers.over(spark, source, as_of)
+    layers = Layers.over(spark, source, as_of).by_order()
     last = as_of.year * 12 + as_of.month - 1
     starts = [date(month // 12, month % 12 + 1, 1) for month in range(last - months, last + 1)]
     return customers.segment_migration(layers.stg_customers(), layers.lines(), starts)
@@ -103,7 +103,7 @@ def segment_migration(spark: SparkSession, source: str, as_of: date = AS_OF, mon
 
 def rfm_scores(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Every buyer's recency, frequency and monetary score from 1 to 5."""
-    return customers.rfm_scores(Layers.over(spark, source).lines(), as_of)
+    return customers.rfm_scores(Layers.over(spark, source).by_order().lines(), as_of)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -113,12 +113,12 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
 def repeat_purchase_intervals(spark: SparkSession, source: str) -> DataFrame:
     """Each repeat buyer's usual and longest time between orders, for timing reminders."""
-    return customers.repeat_purchase_intervals(Layers.over(spark, source).lines())
+    return customers.repeat_purchase_intervals(Layers.over(spark, source).by_order().lines())
 
 
 def sales_by_tier_at_purchase(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales by the loyalty tier held at the moment of purchase."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source).by_order()
     return customers.sales_by_tier_at_purchase(layers.lines(), layers.customer_history())
 
 
@@ -215,13 +215,13 @@ def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, on
 def approx_unique_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a customer sketch per store and day, and estimate distinct customers for longer periods from them."""
     sketches = estimates.daily_customer_sketches(Layers.over(spark, source).lines())
-    stored = Warehouse(spark, target).store("customer_sketches", sketches, estimates.SKETCH_LAYOUT)
+    stored = Warehouse(spark, target).store("customer_sketches", sketches)
     return estimates.approx_unique_customers(stored)
 
 
 def approx_order_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate median and tail order values per month and channel."""
-    return estimates.approx_order_percentiles(Layers.over(spark, source).stg_transactions())
+    return estimates.approx_order_percentiles(Layers.over(spark, source).by_order().stg_transactions())
 
 
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:

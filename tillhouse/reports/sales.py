@@ -1,7 +1,6 @@
 """Reports on takings by place, time, category and channel."""
 
 import re
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +12,7 @@ from tillhouse.functions.money import TOTAL, line_profit, or_zero, ratio, rounde
 from tillhouse.models.history import cost_history
 from tillhouse.models.silver import sale_lines
 from tillhouse.operators.cleansing import require_keys
+from tillhouse.operators.grouping import first_depth, rollup_count, rollup_depth
 from tillhouse.operators.joins import join_null_safe, look_up, look_up_as_of
 from tillhouse.operators.versions import arrived_between
 from tillhouse.settings import CALENDAR_END, CALENDAR_START, midnight
@@ -76,12 +76,18 @@ def sales_trend(daily: DataFrame) -> DataFrame:
 def category_margin_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and margin at each level of the category hierarchy, with each group's share of its parent."""
     costed = look_up(lines, products.select("product_id", *CATEGORY_LEVELS, "unit_cost"), ["product_id"])
-    groups = costed.rollup(*CATEGORY_LEVELS).agg(
-        _depth(CATEGORY_LEVELS).alias("level"),
-        measures.orders().alias("orders"),
-        measures.units().alias("units"),
-        measures.revenue().alias("revenue"),
-        total(line_profit()).alias("profit"),
+    sums = _sums("units", "revenue", "profit")
+    leaves = (
+        costed.groupBy("transaction_id", *CATEGORY_LEVELS)
+        .agg(measures.units().alias("units"), measures.revenue().alias("revenue"), total(line_profit()).alias("profit"))
+        .withColumn("order_depth", first_depth("transaction_id", CATEGORY_LEVELS))
+        .groupBy(*CATEGORY_LEVELS, "order_depth")
+        .agg(measures.row_count().alias("orders"), *sums)
+    )
+    groups = leaves.rollup(*CATEGORY_LEVELS).agg(
+        rollup_depth(CATEGORY_LEVELS).alias("level"),
+        rollup_count("order_depth", "orders", CATEGORY_LEVELS).alias("orders"),
+        *sums,
     )
     # Every line is in one group per level, so a group and its siblings add up to their parent.
     parent = [F.when(F.col("level") > depth, F.col(level)) for depth, level in enumerate(CATEGORY_LEVELS[:-1], 1)]
@@ -95,15 +101,22 @@ def category_margin_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def geography_rollup(sales: DataFrame) -> DataFrame:
     """Sales per region, country and city and in total. Orders and customers are exact at each level."""
-    baskets = sales.groupBy("transaction_id", F.nullif("customer_id", F.lit("")).alias("buyer"), *GEOGRAPHY_LEVELS).agg(
-        measures.revenue().alias("total_amount"), measures.profit().alias("gross_profit")
+    sums = _sums("revenue", "profit")
+    leaves = (
+        sales.groupBy("transaction_id", F.nullif("customer_id", F.lit("")).alias("buyer"), *GEOGRAPHY_LEVELS)
+        .agg(measures.revenue().alias("revenue"), measures.profit().alias("profit"))
+        .withColumn("order_depth", first_depth("transaction_id", GEOGRAPHY_LEVELS))
+        .groupBy("buyer", *GEOGRAPHY_LEVELS, "order_depth")
+        .agg(measures.row_count().alias("orders"), *sums)
+        .withColumn("buyer_depth", first_depth("buyer", GEOGRAPHY_LEVELS))
+        .groupBy(*GEOGRAPHY_LEVELS, "order_depth", "buyer_depth")
+        .agg(measures.row_count().alias("customers"), *_sums("orders"), *sums)
     )
-    groups = baskets.rollup(*GEOGRAPHY_LEVELS).agg(
-        _depth(GEOGRAPHY_LEVELS).alias("level"),
-        measures.orders().alias("orders"),
-        F.count_distinct("buyer").alias("customers"),
-        measures.revenue().alias("revenue"),
-        measures.profit().alias("profit"),
+    groups = leaves.rollup(*GEOGRAPHY_LEVELS).agg(
+        rollup_depth(GEOGRAPHY_LEVELS).alias("level"),
+        rollup_count("order_depth", "orders", GEOGRAPHY_LEVELS).alias("orders"),
+        rollup_count("buyer_depth", "customers", GEOGRAPHY_LEVELS).alias("customers"),
+        *sums,
     )
     return groups.select("level", *GEOGRAPHY_LEVELS, "orders", "customers", "revenue", "profit")
 
@@ -111,24 +124,27 @@ def geography_rollup(sales: DataFrame) -> DataFrame:
 def channel_payment_cube(transactions: DataFrame) -> DataFrame:
     """Sales for every combination of channel, payment method and currency, with all subtotals.
 
-    ``rolled_up`` adds 4, 2 and 1 for those of the three that a row totals over.
+    ``rolled_up`` adds 4, 2 and 1 for those of the three that a row totals over. An order whose lines
+    all have the same labels can simply be added up; only the few others are counted by their ids.
     """
     labels = ("channel", "payment_method", "currency_code")
-    baskets = transactions.groupBy("transaction_id", *labels).agg(
-        measures.row_count().alias("line_count"),
-        F.count_if(F.col("discount_amount") > 0).alias("discounted_lines"),
-        measures.revenue().alias("total_amount"),
-        measures.discounts().alias("discount_amount"),
-    )
-    cells = baskets.cube(*labels).agg(
-        F.grouping_id().alias("rolled_up"),
-        F.sum("line_count").alias("line_count"),
-        measures.orders().alias("orders"),
-        F.sum("discounted_lines").alias("discounted_lines"),
-        measures.revenue().alias("revenue"),
-        measures.discounts().alias("discounts"),
+    amounts = ("line_count", "discounted_lines", "revenue", "discounts")
+    is_mixed = measures.row_count().over(Window.partitionBy("transaction_id")) > 1
+    leaves = (
+        transactions.groupBy("transaction_id", *labels)
+        .agg(
+            measures.row_count().alias("line_count"),
+            F.count_if(F.col("discount_amount") > 0).alias("discounted_lines"),
+            measures.revenue().alias("revenue"),
+            measures.discounts().alias("discounts"),
+        )
+        .withColumn("mixed_order", F.when(is_mixed, F.col("transaction_id")))
+        .groupBy(*labels, "mixed_order")
+        .agg(F.count_if(F.isnull("mixed_order")).alias("plain_orders"), *_sums(*amounts))
     )
-    return cells.select("rolled_up", *labels, "line_count", "orders", "discounted_lines", "revenue", "discounts")
+    orders = F.sum("plain_orders") + F.count_distinct("mixed_order")
+    cells = leaves.cube(*labels).agg(F.grouping_id().alias("rolled_up"), orders.alias("orders"), *_sums(*amounts))
+    return cells.select("rolled_up", *labels, "line_count", "orders", *amounts[1:])
 
 
 def store_monthly_growth(lines: DataFrame) -> DataFrame:
@@ -275,9 +291,8 @@ def sales_restatement(raw: DataFrame, close: date) -> DataFrame:
     )
 
 
-def _depth(levels: Sequence[str]) -> Column:
-    """How many levels a row of a rollup is grouped by."""
-    return (len(levels) - F.bit_count(F.grouping_id())).cast("long")
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
 
 
 def _zone_names(spark: SparkSession) -> list[str]:

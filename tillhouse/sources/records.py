@@ -26,7 +26,7 @@ _NOTATION = {
     MONEY: r"-?\d+(\.\d{0,4})?",
 }
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_CSV_TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
@@ -35,17 +35,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def parse_csv(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Parse comma-separated fields in the schema's order. Empty fields, quoted or not, are null."""
-    shape = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(schema) - 1}}}\z"
-    fields = F.regexp_extract_all(F.concat(column, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    split = lines.withColumn("_fields", F.when(F.col(column).rlike(shape), fields))
-
-    def unquoted(index: int) -> Column:
-        field = F.col("_fields")[index]
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
-
-    texts = {field.name: unquoted(index) for index, field in enumerate(schema)}
-    return _with_record(split, texts, F.col("_fields").isNotNull(), schema).drop("_fields")
+    line = F.col(column)
+    shape = ",".join(_csv_field(field.dataType) for field in schema)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_TEXT}),"))
+    unquoted = F.transform(quoted, lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
+    fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    split = lines.withColumn("_fields", F.when(line.rlike(rf"\A{shape}\z"), fields))
+    texts = {name: F.nullif(F.col("_fields")[index], F.lit("")) for index, name in enumerate(schema.names)}
+    return _with_record(split, texts, F.isnotnull("_fields"), schema).drop("_fields")
 
 
 def parse_json(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
@@ -67,26 +64,25 @@ def parse_json(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
         token = F.get(items, 0)[f":{field.name}"]
         is_string = token.startswith(":")
         texts[field.name] = F.when(is_string, F.substr(token, F.lit(2))).otherwise(F.substring_index(token, ":", 1))
-        if field.dataType not in (COUNT, MONEY):
+        if field.dataType == TEXT:
             well_formed &= token.isNull() | is_string
+        else:
+            well_formed &= token.isNull() | texts[field.name].rlike(rf"\A{_NOTATION[field.dataType]}\z")
     return _with_record(parsed, texts, well_formed, schema).drop("_json")
 
 
-def _with_record(rows: DataFrame, texts: dict[str, Column], well_formed: Column, schema: StructType) -> DataFrame:
-    """Convert the text of each field, and keep the record only if every conversion succeeded."""
-    text = {name: f"_text_{name}" for name in schema.names}
-    value = {name: f"_value_{name}" for name in schema.names}
-    converted = rows.withColumns({text[name]: texts[name] for name in schema.names}).withColumns(
-        {value[field.name]: _converted(F.col(text[field.name]), field.dataType) for field in schema}
-    )
-    fits = (F.col(text[name]).isNull() | F.col(value[name]).isNotNull() for name in schema.names)
-    fields = F.struct(*(F.col(value[name]).alias(name) for name in schema.names))
-    # Leaving through a generator keeps Spark from repeating the parsing inside every later filter.
-    result = F.explode(F.array(F.when(reduce(and_, fits, well_formed), fields)))
-    return converted.withColumn(RECORD, result).drop(*text.values(), *value.values())
+def _csv_field(data_type: DataType) -> str:
+    if data_type == TEXT:
+        return _CSV_TEXT
+    return f'(?:"(?:{_NOTATION[data_type]})?"|(?:{_NOTATION[data_type]})?)'
 
 
-def _converted(text: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        return text
-    return F.when(text.rlike(rf"\A{_NOTATION[data_type]}\z"), text.try_cast(data_type))
+def _with_record(rows: DataFrame, texts: dict[str, Column], well_formed: Column, schema: StructType) -> DataFrame:
+    """Cast the text of each field, and keep the record only if every cast succeeded."""
+    fields = F.struct(*(text.alias(name) for name, text in texts.items()))
+    cast = rows.withColumn("_texts", F.when(well_formed, fields)).withColumn("_values", F.col("_texts").try_cast(schema))
+    typed = (field.name for field in schema if field.dataType != TEXT)
+    fits = (F.col("_texts")[name].isNull() | F.col("_values")[name].isNotNull() for name in typed)
+    # Leaving through a generator keeps Spark from repeating the parsing inside every later filter.
+    result = F.explode(F.array(F.when(reduce(and_, fits, F.lit(True)), F.col("_values"))))
+    return cast.withColumn(RECORD, result).drop("_texts", "_values")

@@ -24,9 +24,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class Layout:
     """How a table's rows are arranged in files.
 
-    ``day`` gives each value of a date column its own folder. ``hashed`` instead spreads the rows
-    over ``buckets`` folders by some columns. ``cluster_by`` gives each file a sorted range of
-    these columns; ending it with a unique one lets a hot day or value span many files.
+    ``day`` gives each value of a date column its own folder. ``cluster_by`` gives each file a sorted
+    range of these columns; ending it with a unique one lets a hot day or value span many files.
+    ``hashed`` instead spreads the rows over ``buckets`` folders and only sorts within each file.
     """
 
     day: str | None = None
@@ -46,11 +46,15 @@ class Layout:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a new folder in this arrangement."""
         partition = [self.partition_column] if self.partition_column else []
+        order = [*partition, *self.cluster_by]
         if self.hashed:
-            rows = rows.withColumn(self.partition_column, self.partition_value())
-        if order := [*partition, *self.cluster_by]:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.partitionBy(*partition).parquet(path)
+            rows = rows.withColumn(self.partition_column, self.partition_value()).hint("rebalance", *partition)
+        elif self.day:
+            # Spark would merge small ranges, leaving one task to write the files of hundreds of days in turn.
+            rows = rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+        elif order:
+            rows = rows.repartitionByRange(*order)
+        (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
 
 
 class Table:
