@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -62,6 +63,22 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows, *columns)), key=_sort_key)
 
 
+class Stop(Exception):
+    """Stands for the application dying."""
+
+
+def stop_once(monkeypatch, owner: type, method: str, at_call: int) -> None:
+    """Make one call of a method die before it does anything."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def guarded(*arguments, **options):
+        if next(calls) == at_call:
+            raise Stop
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, guarded)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with the tables of a folder as views."""
     connection = duckdb.connect()
@@ -74,14 +91,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(folder: str, sql: str) -> list[dict]:
+def sql_table(folder: str, sql: str) -> pa.Table:
     """The result of a query over the tables of a folder."""
-    return duck(folder).sql(sql).to_arrow_table().to_pylist()
+    with duck(folder) as connection:
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(folder: str, sql: str) -> list[dict]:
+    """The same result as dictionaries."""
+    return sql_table(folder, sql).to_pylist()
 
 
 def assert_matches_spec(result: DataFrame, name: str, folder: str) -> None:
     """The result must equal that of the named SQL statement in all columns but a hash key."""
-    expected = duck(folder).sql(specs.query(name)).to_arrow_table()
+    expected = sql_table(folder, specs.query(name))
     unstated = set(result.columns) - set(expected.column_names)
     assert unstated <= {"customer_key", "product_key", "store_key", "sale_key", "inventory_key"}
     assert_same_rows(records(result, *expected.column_names), expected.to_pylist())
