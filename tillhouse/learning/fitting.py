@@ -18,7 +18,7 @@ INTERCEPT = "intercept"
 # With fewer examples than this, or of the rarer outcome, a fit would be noise and a simple rule stands in.
 MIN_EXAMPLES = 20
 
-_EXAMPLES_PER_TASK = 100_000
+_EXAMPLES_PER_TASK = 20_000
 _RIDGE = 1e-3
 
 

@@ -1,7 +1,8 @@
 """Jobs that learn a model from the bronze layer at ``source``, store it and apply it.
 
 With ``retrain`` false they apply the model already stored in ``target``. Nothing dated after a
-``cutoff`` is looked at, so the days after a past cutoff show how good a model is.
+``cutoff`` is looked at, so the days after a past cutoff show how good a model is. Given a built
+``warehouse``, they read its stored facts instead of deriving them.
 """
 
 from collections.abc import Callable
@@ -25,9 +26,10 @@ def predict_churn(
     target: str | None = None,
     cutoff: date = settings.CUSTOMER_CUTOFF,
     retrain: bool = True,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each customer's chance of buying nothing in the 90 days from the cutoff."""
-    days = customers.purchase_days(Layers.over(spark, source).lines(), cutoff)
+    days = customers.purchase_days(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
     model = _model(Warehouse(spark, target), "churn", retrain, lambda: customers.train_churn(days, cutoff))
     return customers.score_churn(model, days, cutoff)
 
@@ -38,18 +40,24 @@ def predict_customer_value(
     target: str | None = None,
     cutoff: date = settings.CUSTOMER_CUTOFF,
     retrain: bool = True,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Each customer's expected revenue in the 90 days from the cutoff."""
-    days = customers.purchase_days(Layers.over(spark, source).lines(), cutoff)
+    days = customers.purchase_days(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
     model = _model(Warehouse(spark, target), "customer_value", retrain, lambda: customers.train_value(days, cutoff))
     return customers.score_value(model, days, cutoff)
 
 
 def cluster_customers(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = settings.AS_OF, retrain: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = settings.AS_OF,
+    retrain: bool = True,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Six customer groups learned from recency, frequency and monetary value, instead of fixed thresholds."""
-    buyers = clusters.buyer_measures(Layers.over(spark, source).by_order().lines(), as_of)
+    buyers = clusters.buyer_measures(Layers.over(spark, source, warehouse=warehouse).by_order().lines(), as_of)
     return clusters.score(_model(Warehouse(spark, target), "clusters", retrain, lambda: clusters.train(buyers)), buyers)
 
 
@@ -59,12 +67,13 @@ def forecast_store_demand(
     target: str | None = None,
     cutoff: date = settings.DEMAND_CUTOFF,
     retrain: bool = True,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Daily units per store and category for four weeks. Stored by cutoff, replacing that cutoff's last forecast."""
-    layers, warehouse = Layers.over(spark, source), Warehouse(spark, target)
-    units = demand.daily_units(layers.lines(), layers.stg_products(), cutoff)
-    forecast = demand.score(_model(warehouse, "demand", retrain, lambda: demand.train(units, cutoff)), units, cutoff)
-    table = warehouse.table("demand_forecast", Layout(day="cutoff", cluster_by=demand.SERIES))
+    layers, results = Layers.over(spark, source, warehouse=warehouse), Warehouse(spark, target)
+    units = demand.daily_units(layers.lines(), layers.dim_product(), cutoff)
+    forecast = demand.score(_model(results, "demand", retrain, lambda: demand.train(units, cutoff)), units, cutoff)
+    table = results.table("demand_forecast", Layout(day="cutoff", cluster_by=demand.SERIES))
     table.replace_partitions(forecast.withColumn("cutoff", F.lit(cutoff)), {cutoff.isoformat()})
     return table.read({cutoff.isoformat()}).drop("cutoff")
 
@@ -75,27 +84,33 @@ def predict_stockouts(
     target: str | None = None,
     cutoff: date = settings.STOCK_CUTOFF,
     retrain: bool = True,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """For each pair with stock on the cutoff, the chance of running out within a week."""
-    snapshots = Layers.over(spark, source).fct_inventory()
+    snapshots = Layers.over(spark, source, warehouse=warehouse).fct_inventory()
     model = _model(Warehouse(spark, target), "stockouts", retrain, lambda: stockouts.train(snapshots, cutoff))
     return stockouts.score(model, snapshots, cutoff)
 
 
 def recommend_products(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = settings.CUSTOMER_CUTOFF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = settings.CUSTOMER_CUTOFF,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Store ten products for each customer that they have not bought and that similar customers have."""
-    purchases = recommendations.purchases_before(Layers.over(spark, source).lines(), cutoff)
+    purchases = recommendations.purchases_before(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
     offers = recommendations.score(recommendations.train(purchases), purchases)
     return Warehouse(spark, target).store("recommendations", offers)
 
 
 def fill_product_categories(
-    spark: SparkSession, source: str, target: str | None = None, retrain: bool = True
+    spark: SparkSession, source: str, target: str | None = None, retrain: bool = True, warehouse: str | None = None
 ) -> DataFrame:
     """Predict the category of products that lack one, and of those held out of training to show the accuracy."""
-    products = materialize(Layers.over(spark, source).stg_products().select("product_id", "product_name", "brand", "category_l1"))
+    catalogue = Layers.over(spark, source, warehouse=warehouse).dim_product()
+    products = materialize(catalogue.select("product_id", "product_name", "brand", "category_l1"))
     is_labelled = is_filled("category_l1")
     teaches = is_labelled & ~F.col("product_id").endswith("0")
     model = _model(Warehouse(spark, target), "categories", retrain, lambda: categories.train(products.where(teaches)))

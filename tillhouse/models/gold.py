@@ -27,6 +27,9 @@ LAYOUTS = {
 
 DAILY_GRAIN = ("transaction_date", "store_id", "store_region", "channel")
 
+# The most store ids that are fetched to be named in a filter.
+_MAX_LISTED_STORES = 1000
+
 _PRODUCT_ATTRIBUTES = ("product_name", "category_l1", "category_l2", "brand", "unit_cost", "price_tier")
 _STORE_ATTRIBUTES = {
     "store_name": "store_name",
@@ -145,6 +148,20 @@ def fct_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataF
     )
 
 
+def once_per_line(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """The sale lines behind the fact, without the repeats that a store with several rows causes.
+
+    Only those stores' lines are shuffled, and the fact's clustering lets their scan skip the others.
+    """
+    lines = sales.select(*schemas.SALE.names, "transaction_tier")
+    identity = ["transaction_date", *schemas.LINE_KEY]
+    repeated = stores.groupBy("store_id").count().where(F.col("count") > 1).take(_MAX_LISTED_STORES + 1)
+    if len(repeated) > _MAX_LISTED_STORES:
+        return lines.dropDuplicates(identity)
+    is_repeated = F.col("store_id").isin([store.store_id for store in repeated])
+    return lines.where(~is_repeated | F.isnull("store_id")).union(lines.where(is_repeated).dropDuplicates(identity))
+
+
 def daily_totals(sales: DataFrame) -> DataFrame:
     """Sales per day, store and channel. The distinct counts are exact and cannot be added up."""
     return sales.groupBy(*DAILY_GRAIN).agg(

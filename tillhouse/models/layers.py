@@ -1,13 +1,14 @@
-"""The models wired to a bronze layer."""
+"""The models wired to a bronze layer, or to the gold tables that were built from it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import gold, history, silver
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.grouping import gathered_by
 from tillhouse.settings import AS_OF, RUN_TS, THRESHOLDS, Thresholds
 from tillhouse.sources.bronze import Bronze
@@ -30,17 +31,22 @@ class Layers:
     run_ts: datetime = RUN_TS
     limits: Thresholds = THRESHOLDS
 
-    @classmethod
+    @staticmethod
     def over(
-        cls,
         spark: SparkSession,
         source: str,
         as_of: date = AS_OF,
         run_ts: datetime = RUN_TS,
         limits: Thresholds = THRESHOLDS,
+        warehouse: str | None = None,
     ) -> "Layers":
-        """The models over the bronze layer in a folder, as it is now."""
-        return cls(Bronze(spark, source).scan, as_of, run_ts, limits)
+        """The models over the bronze layer in a folder as it is now, with gold read from a warehouse if given."""
+        layers = Layers(Bronze(spark, source).scan, as_of, run_ts, limits)
+        return layers.served_from(Warehouse(spark, warehouse)) if warehouse else layers
+
+    def served_from(self, warehouse: Warehouse) -> "StoredLayers":
+        """The same models with gold read from a warehouse."""
+        return StoredLayers(self.raw, self.as_of, self.run_ts, self.limits, warehouse=warehouse)
 
     def by_order(self) -> "Layers":
         """The same models for work per order, which then shares the one shuffle that deduplicates the lines."""
@@ -91,6 +97,10 @@ class Layers:
         """The valid sale lines without labels."""
         return silver.sale_lines(self.raw("raw_transactions"))
 
+    def labelled_lines(self) -> DataFrame:
+        """The valid sale lines with their payment method, channel and currency."""
+        return self.stg_transactions()
+
     def sales(self) -> DataFrame:
         """The rows of ``fct_sales`` without labels and date parts."""
         return gold.join_stores(gold.join_products(self.lines(), self.stg_products()), self.stg_stores())
@@ -108,3 +118,49 @@ class Layers:
     def last_stock_day(self) -> DataFrame:
         """One row with the last date of ``fct_inventory``, found without deduplicating anything."""
         return silver.identified_stock(self.raw("raw_inventory")).agg(F.max("snapshot_date"))
+
+
+@dataclass(frozen=True)
+class StoredLayers(Layers):
+    """Gold as a warehouse's last build left it; silver still reads bronze.
+
+    Sales and stock then need no deduplication, and a filter on their day reads only those days.
+    """
+
+    warehouse: Warehouse = field(kw_only=True)
+
+    def by_order(self) -> "Layers":
+        return self
+
+    def dim_customer(self) -> DataFrame:
+        return self.warehouse.read("dim_customer")
+
+    def dim_product(self) -> DataFrame:
+        return self.warehouse.read("dim_product")
+
+    def dim_store(self) -> DataFrame:
+        return self.warehouse.read("dim_store")
+
+    def fct_sales(self) -> DataFrame:
+        return self.warehouse.read("fct_sales")
+
+    def fct_daily_sales(self) -> DataFrame:
+        return self.warehouse.read("fct_daily_sales")
+
+    def fct_inventory(self) -> DataFrame:
+        return self.warehouse.read("fct_inventory")
+
+    def lines(self) -> DataFrame:
+        return self.labelled_lines().drop(*silver.SALE_LABELS)
+
+    def labelled_lines(self) -> DataFrame:
+        return gold.once_per_line(self.fct_sales(), self.stg_stores())
+
+    def sales(self) -> DataFrame:
+        return self.fct_sales()
+
+    def latest_stock(self) -> DataFrame:
+        return self.fct_inventory().where(F.col("snapshot_date") == self.last_stock_day().scalar())
+
+    def last_stock_day(self) -> DataFrame:
+        return self.fct_inventory().agg(F.max("snapshot_date"))

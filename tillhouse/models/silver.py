@@ -36,12 +36,17 @@ def stg_transactions(raw: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFra
     The newest version is chosen before validity is checked: a void removes its line, and an
     older version does not come back.
     """
-    return clean_sales(_newest_lines(raw), limits)
+    return clean_sales(newest_lines(raw), limits)
+
+
+def newest_lines(raw: DataFrame) -> DataFrame:
+    """The newest row of each sale line as it was received, be it a sale, a void or a refund."""
+    return latest_per_key(require_keys(raw, "transaction_id"), LINE_KEY)
 
 
 def sale_lines(raw: DataFrame) -> DataFrame:
     """The lines of ``stg_transactions`` without their labels, which are then never read or shuffled."""
-    return valid_sales_lines(_newest_lines(raw.drop(*SALE_LABELS)))
+    return valid_sales_lines(newest_lines(raw.drop(*SALE_LABELS)))
 
 
 def clean_sales(versions: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
@@ -149,7 +154,3 @@ def clean_stock(versions: DataFrame) -> DataFrame:
 def newest_records(raw: DataFrame, id_column: str) -> DataFrame:
     """The newest row of each non-null id of a master table, as it was received."""
     return latest_per_key(require_keys(raw, id_column), [id_column])
-
-
-def _newest_lines(raw: DataFrame) -> DataFrame:
-    return latest_per_key(require_keys(raw, "transaction_id"), LINE_KEY)

@@ -39,7 +39,7 @@ class ChangeLog:
     def record(self, batch: DataFrame) -> None:
         """Add the changes that a batch of versions makes, if it makes any."""
         incoming = latest_per_key(batch.select(*self._columns), self.keys, self._newest_by)
-        number = len(self._sets.loads()) + 1
+        number = self._last_number() + 1
         if number == 1:
             self._sets.append(incoming.withColumn(WEIGHT, F.lit(1)), _set_name(number))
             return
@@ -49,7 +49,7 @@ class ChangeLog:
 
     def pending(self, table: Table) -> Iterator[tuple[int, DataFrame]]:
         """The numbers and rows of the change sets that a table has not yet applied, in order."""
-        for number in range(table.position() + 1, len(self._sets.loads()) + 1):
+        for number in range(table.position() + 1, self._last_number() + 1):
             yield number, self._sets.read(_set_name(number))
 
     def through(self, number: int) -> DataFrame:
@@ -61,6 +61,9 @@ class ChangeLog:
         versions = added(self._sets.read() if where is None else self._sets.read().where(where))
         return latest_per_key(join_null_safe(versions, wanted, wanted.columns, "semi"), self.keys, self._newest_by)
 
+    def _last_number(self) -> int:
+        return int(self._sets.last_load() or 0)
+
     def _changes_made_by(self, incoming: DataFrame) -> DataFrame:
         version = F.struct(*version_order(self._columns, self.keys, self._newest_by))
         stored = self.newest(incoming.select(*self.keys), within_range_of(incoming, self.keys[0]))

@@ -32,27 +32,33 @@ def rebuild(
 ) -> DataFrame:
     """Publish silver, replace the seven gold tables, test them and return the logged test results.
 
-    Bronze is listed once, so all tables see the same loads. Each is replaced in one commit, so after
-    a stop every table is whole, old or new, and running again finishes the build.
+    Bronze is listed once, so all tables see the same loads. Its sales are deduplicated once, into the
+    fact, from which the daily summary and the customer metrics follow. Each table is replaced in one
+    commit, so after a stop every table is whole, old or new, and running again finishes the build.
     """
     spark = warehouse.spark
     raw = {name: bronze.scan(name) for name in schemas.BRONZE}
-    layers = Layers(raw.__getitem__, as_of, run_ts, limits).by_order()
+    layers = Layers(raw.__getitem__, as_of, run_ts, limits)
+    stored = layers.served_from(warehouse)
+    models = {
+        "dim_customer": lambda: gold.dim_customer(layers.stg_customers(), stored.labelled_lines(), as_of, run_ts, limits),
+        "dim_product": layers.dim_product,
+        "dim_store": layers.dim_store,
+        "dim_date": partial(gold.dim_date, spark),
+        "fct_sales": layers.fct_sales,
+        "fct_daily_sales": lambda: gold.fct_daily_sales(stored.fct_sales(), run_ts),
+        "fct_inventory": layers.fct_inventory,
+    }
 
     def build(name: str) -> None:
-        warehouse.table(name).replace(getattr(layers, name)())
+        warehouse.table(name).replace(models[name]())
 
     def build_sales() -> None:
-        sales = warehouse.store("fct_sales", layers.fct_sales())
-        warehouse.table("fct_daily_sales").replace(gold.fct_daily_sales(sales, run_ts))
-
-    side_by_side(
-        spark,
-        build_sales,
-        *(partial(build, name) for name in ("dim_customer", "fct_inventory", "dim_product", "dim_store")),
-        lambda: warehouse.table("dim_date").replace(gold.dim_date(spark)),
-        lambda: publish_silver(bronze, as_of, limits),
-    )
+        build("fct_sales")
+        side_by_side(spark, partial(build, "fct_daily_sales"), partial(build, "dim_customer"))
+
+    others = (partial(build, name) for name in ("fct_inventory", "dim_product", "dim_store", "dim_date"))
+    side_by_side(spark, build_sales, *others, partial(publish_silver, bronze, as_of, limits))
     return checks.QualityLog(warehouse).record(checks.run_checks(checks.gold_checks(), warehouse.read), run_ts)
 
 

@@ -1,6 +1,7 @@
 """Audits that show where the data is incomplete, ambiguous, late or lost between layers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,18 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.functions import measures
-from tillhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, elapsed_days, utc_date
+from tillhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, elapsed_days, month_start, utc_date
 from tillhouse.functions.keys import all_present
 from tillhouse.functions.money import or_zero, total
 from tillhouse.functions.rules import is_valid_sale
 from tillhouse.functions.text import is_blank
-from tillhouse.models.silver import SALE_LABELS, identified_stock
+from tillhouse.models.silver import SALE_LABELS, identified_stock, newest_lines
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.joins import join_null_safe, look_up
 from tillhouse.operators.ranking import exact_percentiles
-from tillhouse.operators.versions import LOAD_TIME, latest_per_key, version_order
+from tillhouse.operators.versions import LOAD_TIME, version_order
 from tillhouse.quality.checks import is_outside, status
-from tillhouse.sources.schemas import LINE_KEY
+from tillhouse.settings import CALENDAR_END, CALENDAR_START
+from tillhouse.sources.records import RECORD, parse_json
+from tillhouse.sources.schemas import SALE
+
+# A total that is off by less than this was merely rounded.
+_CENT = Decimal("0.01")
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -66,21 +72,45 @@ def key_profile(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def unaccepted_values(sales: DataFrame, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each value outside its column's set, with the sales that carry it."""
-    faults = F.array(
-        *(
-            F.when(
-                is_outside(F.col(column), values),
-                F.struct(F.lit(column).alias("column_name"), F.col(column).alias("bad_value")),
-            )
-            for column, values in accepted.items()
+    faults = (
+        F.when(
+            is_outside(F.col(column), values),
+            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("bad_value")),
         )
+        for column, values in accepted.items()
     )
-    failing = sales.select(F.explode(faults).alias("fault"), "total_amount", "transaction_date").dropna(subset="fault")
-    return failing.groupBy("fault.column_name", "fault.bad_value").agg(
-        measures.row_count().alias("failing_rows"),
-        measures.revenue().alias("revenue"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
+    return _failing_sales(sales, faults)
+
+
+def implausible_dates(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per store and fault, the lines whose business day cannot be right. ``stores`` has one row per store.
+
+    No time zone is more than a day from UTC, so a greater distance from the timestamp is a fault.
+    """
+    day = F.col("transaction_date")
+    faults = {
+        "undated": day.isNull(),
+        "outside_calendar": ~day.between(CALENDAR_START, CALENDAR_END),
+        "before_opening": day < F.col("open_date"),
+        "after_closing": day > F.col("close_date"),
+        "far_from_timestamp": F.abs(elapsed_days(utc_date("transaction_timestamp"), day)) > 1,
+    }
+    located = look_up(lines, stores.select("store_id", "open_date", "close_date"), ["store_id"])
+    return _failing_sales(
+        located, (F.when(fails, F.struct("store_id", F.lit(name).alias("fault"))) for name, fails in faults.items())
+    )
+
+
+def unbalanced_totals(lines: DataFrame) -> DataFrame:
+    """Per store and month, the lines whose total is not quantity times price, less discount, plus tax."""
+    due = F.col("quantity") * F.col("unit_price") - F.col("discount_amount") + F.col("tax_amount")
+    excess = F.col("total_amount") - due
+    return lines.groupBy("store_id", month_start("transaction_date").alias("month_start")).agg(
+        measures.row_count().alias("line_count"),
+        F.count_if(F.isnull("unit_price")).alias("unpriced_lines"),
+        F.count_if(F.abs(excess) >= _CENT).alias("unbalanced_lines"),
+        or_zero(total(F.when(excess >= _CENT, excess))).alias("overcharged"),
+        or_zero(total(F.when(excess <= -_CENT, -excess))).alias("undercharged"),
     )
 
 
@@ -108,8 +138,7 @@ def reconcile_layers(raw: DataFrame, raw_stores: DataFrame) -> DataFrame:
     bronze = raw.groupBy(day).agg(
         measures.row_count().alias("bronze_rows"), F.count_if(F.isnull("transaction_id")).alias("without_id")
     )
-    newest = latest_per_key(require_keys(raw.drop(*SALE_LABELS), "transaction_id"), LINE_KEY)
-    per_store = newest.groupBy(day, "store_id").agg(
+    per_store = newest_lines(raw.drop(*SALE_LABELS)).groupBy(day, "store_id").agg(
         measures.row_count().alias("lines"),
         F.count_if(valid).alias("valid_lines"),
         total(F.when(valid, F.col("total_amount"))).alias("revenue"),
@@ -154,6 +183,28 @@ def ingestion_lag(raw: DataFrame) -> DataFrame:
     )
 
 
+def bus_health(deliveries: DataFrame) -> DataFrame:
+    """Per sender and day of publishing, the messages and how many were repeated, malformed or over a day late.
+
+    Payloads are judged before the shuffle, so only a few flags per message pass through it.
+    """
+    delay = F.unix_micros("publish_time") - F.unix_micros(f"{RECORD}.transaction_timestamp")
+    judged = parse_json(deliveries, "payload", SALE).select(
+        "message_id",
+        "source_system",
+        utc_date("publish_time").alias("publish_date"),
+        F.isnull(RECORD).alias("is_malformed"),
+        (delay > MICROS_PER_DAY).alias("is_late"),
+    )
+    messages = judged.groupBy(*judged.columns).count()
+    return messages.groupBy("source_system", "publish_date").agg(
+        measures.row_count().alias("messages"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+        F.count_if("is_malformed").alias("malformed_messages"),
+        F.count_if("is_late").alias("late_messages"),
+    )
+
+
 def snapshot_gaps(counts: DataFrame) -> DataFrame:
     """The runs of days without a count between two counts of a store and product."""
     pair = ["store_id", "product_id"]
@@ -165,3 +216,15 @@ def snapshot_gaps(counts: DataFrame) -> DataFrame:
         F.date_sub("snapshot_date", 1).alias("gap_end"),
         (elapsed_days(previous, "snapshot_date") - 1).alias("missing_days"),
     ).where(F.col("missing_days") > 0)
+
+
+def _failing_sales(sales: DataFrame, faults: Iterable[Column]) -> DataFrame:
+    """The rows, revenue and dates of each fault. A fault is a struct that names it, or null for a sound row."""
+    marked = sales.select(F.explode(F.array(*faults)).alias("_fault"), "total_amount", "transaction_date")
+    failing = marked.dropna(subset="_fault").select("_fault.*", "total_amount", "transaction_date")
+    return failing.groupBy(*failing.columns[:-2]).agg(
+        measures.row_count().alias("failing_rows"),
+        measures.revenue().alias("revenue"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+    )

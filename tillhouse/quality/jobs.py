@@ -21,11 +21,15 @@ MONTHLY_RUNS = (settings.midnight(date(2025, 11, 1)), settings.midnight(settings
 
 
 def quality_tests(
-    spark: SparkSession, source: str, target: str | None = None, run_ts: datetime = settings.RUN_TS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_ts: datetime = settings.RUN_TS,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Run the five standing tests on the gold models and log their results."""
+    """Run the five standing tests on the gold models, or on those stored in a warehouse, and log the results."""
     log = checks.QualityLog(Warehouse(spark, target))
-    return _test_and_log(Layers.over(spark, source, run_ts=run_ts), log)
+    return _test_and_log(Layers.over(spark, source, run_ts=run_ts, warehouse=warehouse), log)
 
 
 def quality_history(
@@ -54,6 +58,11 @@ def mask_tagged_columns(spark: SparkSession, source: str, table: str = "raw_cust
     return publish_view(masked, f"masked_{table}")
 
 
+def reidentification_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how many customers birth year, gender and postal code single out, which masking names does not stop."""
+    return privacy.reidentification_risk(Layers.over(spark, source).stg_customers())
+
+
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Count nulls and blank text in every column of the five raw tables."""
     return _for_each_raw_table(Bronze(spark, source), lambda name, rows: audits.null_profile(rows))
@@ -65,15 +74,26 @@ def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     return _for_each_raw_table(Bronze(spark, source), lambda name, rows: audits.key_profile(rows, keys[name]))
 
 
-def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """List the unexpected regions, channels and store types in the sales fact, with the revenue affected."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source, warehouse=warehouse)
     accepted = {
         "store_region": settings.ACCEPTED_REGIONS,
         "channel": settings.ACCEPTED_CHANNELS,
         "store_type": settings.ACCEPTED_STORE_TYPES,
     }
-    return audits.unaccepted_values(gold.join_stores(layers.stg_transactions(), layers.stg_stores()), accepted)
+    return audits.unaccepted_values(gold.join_stores(layers.labelled_lines(), layers.dim_store()), accepted)
+
+
+def check_sale_dates(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Find sales dated when their store was not open or far from their timestamp, as by a reset till clock."""
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return audits.implausible_dates(layers.lines(), layers.current_stores())
+
+
+def check_line_totals(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Count the sale lines whose amounts do not add up, and what was charged too much or too little."""
+    return audits.unbalanced_totals(Layers.over(spark, source, warehouse=warehouse).lines())
 
 
 def check_references(spark: SparkSession, source: str) -> DataFrame:
@@ -98,6 +118,11 @@ def ingestion_lag(spark: SparkSession, source: str) -> DataFrame:
     return audits.ingestion_lag(Bronze(spark, source).scan("raw_transactions"))
 
 
+def bus_delivery_health(spark: SparkSession, source: str) -> DataFrame:
+    """Count each sender's repeated, malformed and late messages per day, to find failing tills and gateways."""
+    return audits.bus_health(Bronze(spark, source).scan("bus_messages"))
+
+
 def inventory_snapshot_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the days on which a store did not report the stock of a product."""
     return audits.snapshot_gaps(Bronze(spark, source).scan("raw_inventory"))

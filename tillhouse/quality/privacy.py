@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType
 
+from tillhouse.functions.measures import row_count
+from tillhouse.functions.rules import first_match
+
 # What counts as personal data anywhere in a value, ignoring ASCII case. One character before the
 # @ is enough to know that an email is there, and keeps the search linear on long values.
 PERSONAL_DATA = {
@@ -34,6 +37,21 @@ def scan_pii(table: DataFrame, patterns: Mapping[str, str] = PERSONAL_DATA) -> D
     return table.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def reidentification_risk(customers: DataFrame) -> DataFrame:
+    """Per country, how many customers hide in crowds of each size once names and contacts are masked.
+
+    A crowd is the customers with the same birth year, gender and postal code, a missing value
+    counting as one of its own. Whoever knows those three can single out a customer who is ``alone``.
+    """
+    crowds = customers.groupBy("country_code", F.year("date_of_birth"), "gender", "postal_code").count()
+    size = F.col("count")
+    band = first_match({"alone": size == 1, "2_to_4": size < 5, "5_to_9": size < 10}, "10_or_more")
+    banded = crowds.groupBy("country_code", band.alias("crowd_size")).agg(
+        row_count().alias("crowds"), F.sum(size).alias("customers")
+    )
+    return banded.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("country_code")))
+
+
 def masking_rules(tags: DataFrame, table_name: str, columns: list[str]) -> dict[str, str]:
     """The strictest known rule of each tagged column. At most one row per column is fetched."""
     strictness = F.array_position(F.lit(list(MASKING_RULES)), F.col("masking_rule"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, measures, rules
-from tillhouse.functions.money import or_zero, ratio, rounded_ratio, total
+from tillhouse.functions.money import TOTAL, or_zero, ratio, rounded_ratio, total
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.joins import look_up
@@ -16,16 +16,6 @@ _SUPPLY_WINDOW_DAYS = 28
 _FRESH_DAYS, _SLOW_DAYS = 30, 90
 
 
-def last_day(snapshots: DataFrame) -> DataFrame:
-    """One row with the latest snapshot date."""
-    return snapshots.agg(F.max("snapshot_date"))
-
-
-def on_last_day(snapshots: DataFrame) -> DataFrame:
-    """The snapshots of the latest date. On the stored fact this reads one partition."""
-    return snapshots.where(F.col("snapshot_date") == last_day(snapshots).scalar())
-
-
 def inventory_health(current: DataFrame) -> DataFrame:
     """How many store and product pairs are in each status, most first."""
     pairs = F.col("product_store_combos")
@@ -110,6 +100,56 @@ def inventory_turnover(snapshots: DataFrame, lines: DataFrame, products: DataFra
     return months.withColumn("turnover", ratio(F.col("cost_of_sales"), F.col("avg_stock_value")))
 
 
+def inventory_shrinkage(counts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and product, the units that left the shelf without being sold; negative if stock appeared.
+
+    ``counts`` are silver snapshots. A day is compared only if the stock was counted on it and on the
+    day before, neither count is negative, and nothing was delivered.
+    """
+    series = Window.partitionBy(*PAIR).orderBy("snapshot_date")
+    day, stock = F.col("snapshot_date"), F.col("stock_on_hand")
+    is_comparable = (F.date_add(F.lag(day).over(series), 1) == day) & ~F.col("last_received_date").eqNullSafe(day)
+    falls = counts.where(stock >= 0).withColumn("fall", F.when(is_comparable, F.lag(stock).over(series) - stock))
+    sold = F.coalesce("units", F.lit(0))
+    pairs = _with_days_sales(require_keys(falls, "fall"), lines).groupBy(*PAIR).agg(
+        measures.row_count().alias("days_compared"),
+        F.sum(sold).alias("units_sold"),
+        F.sum(F.col("fall") - sold).alias("missing_units"),
+    )
+    costed = look_up(pairs, products.select("product_id", "unit_cost"), ["product_id"])
+    return costed.select(*pairs.columns, (F.col("missing_units") * F.col("unit_cost")).cast(TOTAL).alias("missing_value"))
+
+
+def supplier_lead_times(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Per supplier, the days from ordering to delivery, as read from the silver snapshots in ``counts``.
+
+    An order is placed on the first count with stock on order after one without. It is delivered when
+    a count has nothing on order again and shows a delivery since the previous count.
+    """
+    series = Window.partitionBy(*PAIR).orderBy("snapshot_date")
+    day, received = F.col("snapshot_date"), F.col("last_received_date")
+    is_open = F.col("stock_on_order") > 0
+    was_open = F.lag(is_open).over(series)
+    marked = require_keys(counts, "snapshot_date").withColumns(
+        {
+            "placed": F.when(is_open & ~was_open, day),
+            "arrived": F.when(was_open & ~is_open & (received > F.lag(day).over(series)) & (received <= day), received),
+        }
+    )
+    deliveries = marked.select("product_id", dates.elapsed_days(F.max("placed").over(series), "arrived").alias("days"))
+    suppliers = products.select("product_id", "supplier_id")
+    return (
+        look_up(require_keys(deliveries, "days"), suppliers, ["product_id"], "inner")
+        .groupBy("supplier_id")
+        .agg(
+            measures.row_count().alias("deliveries"),
+            F.avg("days").alias("mean_lead_days"),
+            F.percentile("days", 0.9).alias("p90_lead_days"),
+            F.max("days").alias("max_lead_days"),
+        )
+    )
+
+
 def stock_transfers(current: DataFrame, stores: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
     """Moves of overstock to stores of the same region that are short, the largest amounts first.
 

@@ -1,4 +1,8 @@
-"""Jobs that compute one report from the bronze layer at ``source``."""
+"""Jobs that compute one report.
+
+By itself a job derives what it needs from the bronze layer at ``source``, and is up to the minute.
+Given a built ``warehouse``, it reads the stored facts and dimensions instead, which costs far less.
+"""
 
 from datetime import date
 
@@ -11,76 +15,78 @@ from tillhouse.reports import baskets, customers, estimates, identity, inventory
 from tillhouse.settings import AS_OF, CLOSE_DATE
 
 
-def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_region(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Orders, revenue, profit and margin per sales region, highest revenue first."""
-    return sales.revenue_by_region(Layers.over(spark, source).by_order().sales())
+    return sales.revenue_by_region(Layers.over(spark, source, warehouse=warehouse).by_order().sales())
 
 
 def recent_sales(
     spark: SparkSession,
     source: str,
-    target: str | None = None,
     as_of: date = AS_OF,
     days: int = 30,
     store: str | None = None,
     product: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Store the sales fact and serve its last days, for all or one store or product, reading no other day."""
-    return sales.recent_sales(build.fct_sales(spark, source, target), as_of, days, store, product)
+    """The last days of the stored sales fact, for all or one store or product. No other day is read."""
+    fact = Warehouse(spark, warehouse).read("fct_sales") if warehouse else build.fct_sales(spark, source)
+    return sales.recent_sales(fact, as_of, days, store, product)
 
 
-def sales_trend(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the daily summary and serve revenue, profit and units per day from it."""
-    return sales.sales_trend(build.fct_daily_sales(spark, source, target))
+def sales_trend(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Revenue, profit and units per day, from the stored daily summary."""
+    daily = Warehouse(spark, warehouse).read("fct_daily_sales") if warehouse else build.fct_daily_sales(spark, source)
+    return sales.sales_trend(daily)
 
 
-def category_margin_rollup(spark: SparkSession, source: str) -> DataFrame:
+def category_margin_rollup(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, profit and margin at every level of the category hierarchy."""
-    layers = Layers.over(spark, source).by_order()
-    return sales.category_margin_rollup(layers.lines(), layers.stg_products())
+    layers = Layers.over(spark, source, warehouse=warehouse).by_order()
+    return sales.category_margin_rollup(layers.lines(), layers.dim_product())
 
 
-def geography_rollup(spark: SparkSession, source: str) -> DataFrame:
+def geography_rollup(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Orders, customers, revenue and profit per region, country and city."""
-    return sales.geography_rollup(Layers.over(spark, source).by_order().sales())
+    return sales.geography_rollup(Layers.over(spark, source, warehouse=warehouse).by_order().sales())
 
 
-def channel_payment_cube(spark: SparkSession, source: str) -> DataFrame:
+def channel_payment_cube(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Sales and discounts by channel, payment method and currency, with all subtotals."""
-    return sales.channel_payment_cube(Layers.over(spark, source).by_order().stg_transactions())
+    return sales.channel_payment_cube(Layers.over(spark, source, warehouse=warehouse).by_order().labelled_lines())
 
 
-def store_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
+def store_monthly_growth(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Monthly revenue per store, with its growth and the year to date."""
-    return sales.store_monthly_growth(Layers.over(spark, source).lines())
+    return sales.store_monthly_growth(Layers.over(spark, source, warehouse=warehouse).lines())
 
 
-def store_rolling_revenue(spark: SparkSession, source: str) -> DataFrame:
+def store_rolling_revenue(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """A gap-free daily revenue series per store, with trailing 7-day and 28-day totals."""
-    return sales.store_rolling_revenue(Layers.over(spark, source).lines())
+    return sales.store_rolling_revenue(Layers.over(spark, source, warehouse=warehouse).lines())
 
 
-def sales_anomalies(spark: SparkSession, source: str) -> DataFrame:
+def sales_anomalies(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Store days whose revenue is far from what is usual for that store and weekday."""
-    return sales.sales_anomalies(Layers.over(spark, source).lines())
+    return sales.sales_anomalies(Layers.over(spark, source, warehouse=warehouse).lines())
 
 
-def top_products_by_store(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
+def top_products_by_store(spark: SparkSession, source: str, top: int = 10, warehouse: str | None = None) -> DataFrame:
     """The best-selling products of each store and month."""
-    layers = Layers.over(spark, source)
-    return sales.top_products_by_store(layers.lines(), layers.stg_products(), top)
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return sales.top_products_by_store(layers.lines(), layers.dim_product(), top)
 
 
-def trading_hours(spark: SparkSession, source: str) -> DataFrame:
+def trading_hours(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Orders and revenue by weekday and hour in each store's own time zone."""
-    layers = Layers.over(spark, source).by_order()
+    layers = Layers.over(spark, source, warehouse=warehouse).by_order()
     return sales.trading_hours(layers.lines(), layers.current_stores())
 
 
-def profit_at_historic_cost(spark: SparkSession, source: str) -> DataFrame:
+def profit_at_historic_cost(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """How much of each product's reported profit is due to later changes of its cost."""
-    layers = Layers.over(spark, source)
-    return sales.profit_at_historic_cost(layers.lines(), layers.stg_products(), layers.raw("raw_products"))
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return sales.profit_at_historic_cost(layers.lines(), layers.dim_product(), layers.raw("raw_products"))
 
 
 def sales_restatement(spark: SparkSession, source: str, close: date = CLOSE_DATE) -> DataFrame:
@@ -88,44 +94,53 @@ def sales_restatement(spark: SparkSession, source: str, close: date = CLOSE_DATE
     return sales.sales_restatement(Layers.over(spark, source).raw("raw_transactions"), close)
 
 
-def segment_summary(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def voids_and_refunds(spark: SparkSession, source: str) -> DataFrame:
+    """Voided and refunded lines per store and month, which the sales fact leaves out."""
+    return sales.voids_and_refunds(Layers.over(spark, source).raw("raw_transactions"))
+
+
+def segment_summary(spark: SparkSession, source: str, as_of: date = AS_OF, warehouse: str | None = None) -> DataFrame:
     """The size and value of each customer segment by loyalty tier."""
-    return customers.segment_summary(Layers.over(spark, source, as_of).by_order().dim_customer())
+    return customers.segment_summary(Layers.over(spark, source, as_of, warehouse=warehouse).by_order().dim_customer())
 
 
-def segment_migration(spark: SparkSession, source: str, as_of: date = AS_OF, months: int = 12) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, source: str, as_of: date = AS_OF, months: int = 12, warehouse: str | None = None
+) -> DataFrame:
     """Customers moving between segments in each of the last months."""
-    layers = Layers.over(spark, source, as_of).by_order()
+    layers = Layers.over(spark, source, as_of, warehouse=warehouse).by_order()
     last = as_of.year * 12 + as_of.month - 1
     starts = [date(month // 12, month % 12 + 1, 1) for month in range(last - months, last + 1)]
     return customers.segment_migration(layers.stg_customers(), layers.lines(), starts)
 
 
-def rfm_scores(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def rfm_scores(spark: SparkSession, source: str, as_of: date = AS_OF, warehouse: str | None = None) -> DataFrame:
     """Every buyer's recency, frequency and monetary score from 1 to 5."""
-    return customers.rfm_scores(Layers.over(spark, source).by_order().lines(), as_of)
+    return customers.rfm_scores(Layers.over(spark, source, warehouse=warehouse).by_order().lines(), as_of)
 
 
-def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Monthly retention and revenue of customers by the month of their first purchase."""
-    return customers.cohort_retention(Layers.over(spark, source).lines())
+    return customers.cohort_retention(Layers.over(spark, source, warehouse=warehouse).lines())
 
 
-def repeat_purchase_intervals(spark: SparkSession, source: str) -> DataFrame:
+def repeat_purchase_intervals(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Each repeat buyer's usual and longest time between orders, for timing reminders."""
-    return customers.repeat_purchase_intervals(Layers.over(spark, source).by_order().lines())
+    return customers.repeat_purchase_intervals(Layers.over(spark, source, warehouse=warehouse).by_order().lines())
 
 
-def sales_by_tier_at_purchase(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_tier_at_purchase(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Monthly sales by the loyalty tier held at the moment of purchase."""
-    layers = Layers.over(spark, source).by_order()
+    layers = Layers.over(spark, source, warehouse=warehouse).by_order()
     return customers.sales_by_tier_at_purchase(layers.lines(), layers.customer_history())
 
 
-def win_back_audience(spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def win_back_audience(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Export the lapsed VIPs who may be emailed, replacing the previous export."""
-    layers = Layers.over(spark, source, as_of)
-    audience = customers.win_back_audience(layers.stg_customers(), layers.lines(), layers.stg_products(), as_of)
+    layers = Layers.over(spark, source, as_of, warehouse=warehouse)
+    audience = customers.win_back_audience(layers.stg_customers(), layers.lines(), layers.dim_product(), as_of)
     return Warehouse(spark, target).store("win_back_audience", audience)
 
 
@@ -139,91 +154,110 @@ def match_customers_fuzzy(spark: SparkSession, source: str) -> DataFrame:
     return identity.match_customers_fuzzy(Layers.over(spark, source).stg_customers())
 
 
-def inventory_health(spark: SparkSession, source: str) -> DataFrame:
+def inventory_health(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """How many store and product pairs are in each stock status at the latest snapshot."""
-    return inventory.inventory_health(Layers.over(spark, source).latest_stock())
+    return inventory.inventory_health(Layers.over(spark, source, warehouse=warehouse).latest_stock())
 
 
-def reorder_alerts(spark: SparkSession, source: str) -> DataFrame:
+def reorder_alerts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The store and product pairs that are out of stock or low at the latest snapshot."""
-    return inventory.reorder_alerts(Layers.over(spark, source).latest_stock())
+    return inventory.reorder_alerts(Layers.over(spark, source, warehouse=warehouse).latest_stock())
 
 
-def days_of_supply(spark: SparkSession, source: str) -> DataFrame:
+def days_of_supply(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """How many days each store's stock of a product lasts at its recent rate of sale."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source, warehouse=warehouse)
     return inventory.days_of_supply(layers.latest_stock(), layers.lines(), layers.last_stock_day())
 
 
-def stockout_spells(spark: SparkSession, source: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Every unbroken run of days on which a store was out of a product."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source, warehouse=warehouse)
     return inventory.stockout_spells(layers.fct_inventory(), layers.last_stock_day())
 
 
-def lost_sales(spark: SparkSession, source: str) -> DataFrame:
+def lost_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The revenue each store lost on a product while it was out of stock."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source, warehouse=warehouse)
     return inventory.lost_sales(layers.fct_inventory(), layers.lines())
 
 
-def inventory_aging(spark: SparkSession, source: str) -> DataFrame:
+def inventory_aging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The value of each store's stock by time since it last sold, to find dead stock."""
-    layers = Layers.over(spark, source)
-    return inventory.inventory_aging(layers.latest_stock(), layers.stg_products())
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return inventory.inventory_aging(layers.latest_stock(), layers.dim_product())
 
 
-def inventory_turnover(spark: SparkSession, source: str) -> DataFrame:
+def inventory_turnover(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Monthly inventory turnover per category."""
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return inventory.inventory_turnover(layers.fct_inventory(), layers.lines(), layers.dim_product())
+
+
+def inventory_shrinkage(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Stock that disappeared without being sold, per store and product and valued at cost."""
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return inventory.inventory_shrinkage(layers.stg_inventory(), layers.lines(), layers.dim_product())
+
+
+def supplier_lead_times(spark: SparkSession, source: str) -> DataFrame:
+    """How many days each supplier takes to deliver, for setting reorder points."""
     layers = Layers.over(spark, source)
-    return inventory.inventory_turnover(layers.fct_inventory(), layers.lines(), layers.stg_products())
+    return inventory.supplier_lead_times(layers.stg_inventory(), layers.stg_products())
 
 
-def stock_transfers(spark: SparkSession, source: str) -> DataFrame:
+def stock_transfers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Proposed moves of overstock to stores of the same region that are short."""
-    layers = Layers.over(spark, source)
+    layers = Layers.over(spark, source, warehouse=warehouse)
     return inventory.stock_transfers(layers.latest_stock(), layers.current_stores())
 
 
-def abc_products(spark: SparkSession, source: str) -> DataFrame:
+def abc_products(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Sold products in classes A, B and C by their cumulative share of revenue."""
-    return products.abc_products(Layers.over(spark, source).lines())
+    return products.abc_products(Layers.over(spark, source, warehouse=warehouse).lines())
 
 
-def supplier_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Suppliers compared on sales, profit and availability."""
-    layers = Layers.over(spark, source)
-    return products.supplier_scorecard(layers.stg_products(), layers.lines(), layers.fct_inventory())
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return products.supplier_scorecard(layers.dim_product(), layers.lines(), layers.fct_inventory())
 
 
-def price_elasticity(spark: SparkSession, source: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """How the quantity bought responds to the price paid, per category."""
-    layers = Layers.over(spark, source)
-    return products.price_elasticity(layers.lines(), layers.stg_products())
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return products.price_elasticity(layers.lines(), layers.dim_product())
 
 
-def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> DataFrame:
+def product_pairs(spark: SparkSession, source: str, min_orders: int = 5, warehouse: str | None = None) -> DataFrame:
     """Products bought together, with confidence and lift, for cross-selling."""
-    return baskets.product_pairs(baskets.basket_items(Layers.over(spark, source).lines()), min_orders)
+    items = baskets.basket_items(Layers.over(spark, source, warehouse=warehouse).lines())
+    return baskets.product_pairs(items, min_orders)
 
 
-def frequent_itemsets(spark: SparkSession, source: str, min_orders: int = 10, one_in: int = 1000) -> DataFrame:
+def frequent_itemsets(
+    spark: SparkSession, source: str, min_orders: int = 10, one_in: int = 1000, warehouse: str | None = None
+) -> DataFrame:
     """Sets of products that are often bought in one order, for bundles."""
-    return baskets.frequent_itemsets(baskets.basket_items(Layers.over(spark, source).lines()), min_orders, one_in)
+    items = baskets.basket_items(Layers.over(spark, source, warehouse=warehouse).lines())
+    return baskets.frequent_itemsets(items, min_orders, one_in)
 
 
-def approx_unique_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_unique_customers(
+    spark: SparkSession, source: str, target: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Store a customer sketch per store and day, and estimate distinct customers for longer periods from them."""
-    sketches = estimates.daily_customer_sketches(Layers.over(spark, source).lines())
+    sketches = estimates.daily_customer_sketches(Layers.over(spark, source, warehouse=warehouse).lines())
     stored = Warehouse(spark, target).store("customer_sketches", sketches)
     return estimates.approx_unique_customers(stored)
 
 
-def approx_order_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_order_percentiles(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Approximate median and tail order values per month and channel."""
-    return estimates.approx_order_percentiles(Layers.over(spark, source).by_order().stg_transactions())
+    layers = Layers.over(spark, source, warehouse=warehouse).by_order()
+    return estimates.approx_order_percentiles(layers.labelled_lines())
 
 
-def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
+def approx_top_products(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Each month's most frequently sold products, approximately but with none missed."""
-    return estimates.approx_top_products(Layers.over(spark, source).lines())
+    return estimates.approx_top_products(Layers.over(spark, source, warehouse=warehouse).lines())

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions import dates, measures
+from tillhouse.functions import dates, measures, rules
 from tillhouse.functions.money import TOTAL, line_profit, or_zero, ratio, rounded, rounded_ratio, total
 from tillhouse.models.history import cost_history
-from tillhouse.models.silver import sale_lines
+from tillhouse.models.silver import SALE_LABELS, newest_lines, sale_lines
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.grouping import first_depth, rollup_count, rollup_depth
 from tillhouse.operators.joins import join_null_safe, look_up, look_up_as_of
@@ -190,13 +190,14 @@ def store_rolling_revenue(lines: DataFrame, start: date = CALENDAR_START, end: d
 def sales_anomalies(lines: DataFrame, min_days: int = 8, limit: float = 3.5) -> DataFrame:
     """Store days whose revenue is far from the store's median for that weekday, by a robust z-score.
 
-    A group holds one row per week. Medians are doubled so that they stay exact decimals.
+    A group has one row per week. Medians are doubled so that they stay exact decimals.
     """
     weekday = Window.partitionBy("store_id", F.dayofweek("transaction_date"))
 
     def twice_median(column: str) -> Column:
-        ordered, size = F.sort_array(F.collect_list(column).over(weekday)), F.col("days")
-        return ordered[F.floor((size - 1) / 2)] + ordered[F.floor(size / 2)]
+        position, middle = F.row_number().over(weekday.orderBy(column)), (F.col("days") + 1) / 2
+        low, high = (F.max(F.when(position == pick(middle), F.col(column))).over(weekday) for pick in (F.floor, F.ceil))
+        return low + high
 
     scored = (
         store_daily_revenue(lines)
@@ -291,6 +292,24 @@ def sales_restatement(raw: DataFrame, close: date) -> DataFrame:
     )
 
 
+def voids_and_refunds(raw: DataFrame) -> DataFrame:
+    """Per store and month, the lines that silver drops because their newest version is no sale."""
+    quantity, amount = F.col("quantity"), F.col("total_amount")
+    kinds = {"sale": rules.is_valid_sale(), "void": quantity == 0, "refund": (quantity < 0) | (amount < 0)}
+    kind = F.col("kind")
+    months = (
+        newest_lines(raw.drop(*SALE_LABELS))
+        .withColumn("kind", rules.first_match(kinds, "incomplete"))
+        .groupBy("store_id", dates.month_start("transaction_date").alias("month_start"))
+        .agg(
+            *(F.count_if(kind == name).alias(f"{name}_lines") for name in (*kinds, "incomplete")),
+            or_zero(total(F.when(kind == "sale", amount))).alias("revenue"),
+            or_zero(total(F.when(kind == "refund", F.abs(amount)))).alias("refunded"),
+        )
+    )
+    return months.withColumn("refund_rate", ratio(F.col("refunded"), F.col("revenue")))
+
+
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 

@@ -47,6 +47,11 @@ class AppendTable:
         """The names of the finished loads, sorted."""
         return [name.removeprefix(f"{_LOAD}=") for name in self.location.names() if name.startswith(f"{_LOAD}=")]
 
+    def last_load(self) -> str | None:
+        """The greatest name of a finished load."""
+        name = self.location.last_name(f"{_LOAD}=*")
+        return name and name.removeprefix(f"{_LOAD}=")
+
     def read(self, *loads: str) -> DataFrame:
         """The rows stored at this moment, or those of some loads."""
         paths = [f"{self.location.path}/{_LOAD}={load}" for load in loads] or [self.location.path]

@@ -36,6 +36,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob. The others never cross from the JVM."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is still free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -68,7 +68,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has been committed."""
-        return bool(self._commits.names())
+        return self._last_commit() > 0
 
     def position(self) -> int:
         """The number of the last change set that was merged in; 0 if none was."""
@@ -140,18 +140,25 @@ class Table:
             "folders": folders,
             "position": position,
         }
-        number = 1 + max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
-        self._commits.publish_text(f"{number:012d}.json", json.dumps(commit))
+        self._commits.publish_text(_commit_name(self._last_commit() + 1), json.dumps(commit))
+
+    def _last_commit(self) -> int:
+        name = self._commits.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _head(self) -> dict:
-        commits = self._commits.names()
-        if not commits:
+        number = self._last_commit()
+        if not number:
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
-        head = json.loads((self._commits / commits[-1]).read_text())
+        head = json.loads((self._commits / _commit_name(number)).read_text())
         if self.layout.partition_column not in (None, head["partition_column"]):
             raise ValueError(f"{self.location.path} is partitioned by {head['partition_column']}")
         return head
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
