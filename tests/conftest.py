@@ -2,6 +2,7 @@ import pytest
 
 from tests import messy
 from tests.support import deliver
+from tillhouse.plans.jobs import rebuild_warehouse
 from tillhouse.session import build_session
 
 
@@ -36,3 +37,15 @@ def messy_bronze(messy_tables, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_bronze(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def bronze_without_sales(messy_tables, tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("no_sales"), **messy_tables | {"raw_transactions": []})
+
+
+@pytest.fixture(scope="session")
+def messy_warehouse(spark, messy_bronze, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("gold"))
+    rebuild_warehouse(spark, messy_bronze, folder)
+    return folder

@@ -40,7 +40,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             [{"customer_id": dice.pick(*CUSTOMERS[2:]), **_account(dice), **dice.audit()} for _ in range(120)]
         ),
         "raw_products": dice.with_repeats([_product(dice) for _ in range(30)]),
-        "raw_stores": dice.with_repeats([_store(dice, store) for store in [*STORES[1:], *STORES[4:], None, "S9", "S5"]]),
+        "raw_stores": dice.with_repeats(
+            [_store(dice, store) for store in [*STORES[1:], *STORES[4:], None, "S9", "S5"]]
+        ),
         "raw_inventory": dice.with_repeats([_count(dice) for _ in range(500)]),
         "customer_feed": dice.with_repeats([_change(dice, number) for number in range(80)]),
         "column_tags": dice.with_repeats([_tag(dice) for _ in range(24)]),
@@ -85,7 +87,9 @@ def _account(dice):
         "country_code": dice.pick("us", " US", "fr", ""),
         "loyalty_tier": dice.pick("Gold", " gold", "silver", "", "  "),
         "signup_date": dice.pick(date(2020, 5, 5), date(2026, 3, 1)),
-        "last_activity_date": dice.pick(*(date(2026, 1, 1) - timedelta(days) for days in (-1, 30, 31, 90, 91, 365, 366))),
+        "last_activity_date": dice.pick(
+            *(date(2026, 1, 1) - timedelta(days) for days in (-1, 30, 31, 90, 91, 365, 366))
+        ),
         "is_active": dice.pick(True, True, False),
         "marketing_opt_in": dice.pick(True, True, False),
     }

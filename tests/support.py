@@ -116,7 +116,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     columns = sorted(expected[0]) if expected else []
     exact = [name for name in columns if not any(isinstance(row[name], float) for row in expected)]
     order = exact + [name for name in columns if name not in exact]
-    got, wanted = (sorted(([row[name] for name in order] for row in rows), key=_sort_key) for rows in (actual, expected))
+    got, wanted = (
+        sorted(([row[name] for name in order] for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for one, other in zip(got, wanted):
         assert all(map(_equal, one, other)), f"{dict(zip(order, one))} != {dict(zip(order, other))}"
 

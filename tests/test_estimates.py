@@ -27,7 +27,8 @@ def test_distinct_customers_are_close_at_every_grain(spark, source):
     for line in dated_lines(source):
         store, month = line["store_id"], line["month"]
         if store is not None and line["customer_id"]:
-            for key in (("store_month", store, month), ("store", store, None), ("month", None, month), ("all", None, None)):
+            by_store = [("store_month", store, month), ("store", store, None)]
+            for key in [*by_store, ("month", None, month), ("all", None, None)]:
                 groups[key].append(line["customer_id"])
     found = records(jobs.approx_unique_customers(spark, source))
     assert len(found) == len(groups)
@@ -65,7 +66,8 @@ def assert_best_sellers(found, counts):
 
 
 def test_no_best_seller_is_missed(spark, source):
-    counts = Counter((line["month"], line["product_id"]) for line in dated_lines(source) if line["product_id"] is not None)
+    lines = [line for line in dated_lines(source) if line["product_id"] is not None]
+    counts = Counter((line["month"], line["product_id"]) for line in lines)
     assert_best_sellers(records(jobs.approx_top_products(spark, source)), counts)
 
 

@@ -35,7 +35,8 @@ def test_a_line_is_moved_voided_and_revived_without_touching_other_days(spark, t
         return values(daily.table.read(), "transaction_date", "transaction_count")
 
     def folders_of_third():
-        return [folder for table in (daily.table, daily.fact.table) for folder in table.folders() if str(THIRD) in folder]
+        folders = daily.table.folders() + daily.fact.table.folders()
+        return [folder for folder in folders if str(THIRD) in folder]
 
     assert merge(version("T1", FIRST, 5), version("T2", THIRD, 5)) == [(FIRST, 1), (THIRD, 1)]
     untouched = folders_of_third()
@@ -55,8 +56,10 @@ def test_a_recount_replaces_one_pair_of_its_day(spark, tmp_path):
         pair = {"store_id": "S1", "product_id": product, "reorder_point": 5}
         return {**pair, "snapshot_date": day, "stock_on_hand": stock, "_ingested_at": at(f"2025-03-{loaded:02d}")}
 
-    fact.merge(frame(spark, "raw_inventory", [count("P1", FIRST, 9, 2), count("P2", FIRST, 9, 2), count("P1", None, 9, 2)]))
-    fact.merge(frame(spark, "raw_inventory", [count("P1", FIRST, 0, 3), count("P1", None, 1, 3), count("P2", FIRST, 0, 1)]))
+    counts = [count("P1", FIRST, 9, 2), count("P2", FIRST, 9, 2), count("P1", None, 9, 2)]
+    fact.merge(frame(spark, "raw_inventory", counts))
+    recounts = [count("P1", FIRST, 0, 3), count("P1", None, 1, 3), count("P2", FIRST, 0, 1)]
+    fact.merge(frame(spark, "raw_inventory", recounts))
     assert values(fact.table.read(), "snapshot_date", "product_id", "inventory_status") == [
         (None, "P1", "low_stock"),
         (FIRST, "P1", "stockout"),

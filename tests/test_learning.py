@@ -79,8 +79,10 @@ def test_clusters_are_tight(spark, source):
 
 def test_the_forecast_beats_repeating_the_last_week(spark, source):
     found = jobs.forecast_store_demand(spark, source).toPandas()
-    lines, products = (sql_table(source, specs.query(name)).to_pandas() for name in ("stg_transactions", "stg_products"))
-    sold = lines.merge(products[products.category_l1.fillna("") != ""], on="product_id").dropna(subset="transaction_date")
+    lines = sql_table(source, specs.query("stg_transactions")).to_pandas()
+    products = sql_table(source, specs.query("stg_products")).to_pandas()
+    labelled = products[products.category_l1.fillna("") != ""]
+    sold = lines.merge(labelled, on="product_id").dropna(subset="transaction_date")
     units = sold.groupby(["store_id", "category_l1", "transaction_date"]).quantity.sum().to_dict()
     cutoff = settings.DEMAND_CUTOFF
     series = {(store, category) for store, category, day in units if 0 < (cutoff - day).days <= 56}

@@ -81,7 +81,14 @@ def test_the_audit_accounts_for_every_line(spark, tmp_path, landed_lines):
         counts = Counter("loaded" if isinstance(result, dict) else result for result in judged.values())
         assert row["total_lines"] == len(judged)
         assert all(row[f"{kind}_lines"] == counts[kind] for kind in ("loaded", "skipped", "rejected"))
-        assert row["first_rejected_line"] == min((n for n, result in judged.items() if result == "rejected"), default=None)
+        rejected = (number for number, result in judged.items() if result == "rejected")
+        assert row["first_rejected_line"] == min(rejected, default=None)
+
+
+def test_lines_end_in_lf_or_crlf_but_not_in_a_lone_cr(spark, tmp_path):
+    land(tmp_path, "a.csv", f"{HEADER}\r", f"{csv_line('T1')}\r", "\r", csv_line("T\r2"))
+    loaded = jobs.load_bronze_csv(spark, str(tmp_path / "*.csv"))
+    assert values(loaded, "transaction_id", "currency_code") == [("T\r2", "USD"), ("T1", "USD")]
 
 
 def test_a_rerun_loads_only_new_files(spark, tmp_path):
@@ -130,7 +137,8 @@ def test_silver_views_show_later_loads_without_being_published_again(spark, tmp_
     publish_silver(bronze, AS_OF)
     line = {"transaction_id": "T1", "total_amount": 5}
     for number, (quantity, lines) in enumerate([(1, 1), (0, 0), (2, 1)], 1):
-        version = frame(spark, "raw_transactions", [{**line, "quantity": quantity, "_ingested_at": at(f"2025-01-0{number}")}])
+        loaded = at(f"2025-01-0{number}")
+        version = frame(spark, "raw_transactions", [{**line, "quantity": quantity, "_ingested_at": loaded}])
         Bronze(spark, str(tmp_path)).table("raw_transactions").append(version, f"load{number}")
         assert spark.sql("SELECT * FROM stg_transactions").count() == lines
 

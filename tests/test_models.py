@@ -59,7 +59,8 @@ def test_lines_need_a_transaction_and_a_total_but_no_product(layers):
 
 
 def test_measures_may_arrive_as_text_or_floats(spark):
-    raw = frame(spark, "raw_transactions", [sale()]).withColumns({"quantity": F.lit(2.5), "total_amount": F.lit("7.25")})
+    loosely_typed = {"quantity": F.lit(2.5), "total_amount": F.lit("7.25")}
+    raw = frame(spark, "raw_transactions", [sale()]).withColumns(loosely_typed)
     assert values(silver.stg_transactions(raw), "quantity", "total_amount") == [(3, Decimal("7.25"))]
 
 
@@ -157,7 +158,11 @@ def test_a_ratio_is_rounded_only_once(spark):
 
 def test_lifetime_averages_are_per_line_and_non_buyers_are_prospects(layers):
     online = {"customer_id": "C1", "channel": "online"}
-    lines = [sale("T1", "P1", "10", **online), sale("T1", "P2", "20", **online), sale("T2", "P1", "60", customer_id="C1")]
+    lines = [
+        sale("T1", "P1", "10", **online),
+        sale("T1", "P2", "20", **online),
+        sale("T2", "P1", "60", customer_id="C1"),
+    ]
     built = layers(raw_transactions=lines, raw_customers=[{"customer_id": "C1"}, {"customer_id": "C2"}])
     columns = ("customer_id", "lifetime_orders", "avg_order_value", "online_pct", "days_since_last_purchase")
     assert values(built.dim_customer(), *columns, "customer_segment") == [

@@ -76,14 +76,16 @@ def test_rows_are_gathered_by_key_unless_one_is_hot(spark, hot_share, shuffles):
 
 def test_neighbours_are_found_within_and_across_hours(spark, dice):
     versions = timelines(dice)
-    rows = spark.createDataFrame([(key, minute(n), n) for key in versions for n in versions[key]], "key string, t timestamp, n int")
+    timed = [(key, minute(n), n) for key in versions for n in versions[key]]
+    rows = spark.createDataFrame(timed, "key string, t timestamp, n int")
     found = values(with_previous(rows, ["key"], "t", F.col("n"), "before"), "key", "n", "before")
     assert found == sorted((key, n, before) for key in versions for before, n in pairwise([None, *versions[key]]))
 
 
 def test_rows_meet_the_version_in_force(spark, dice):
     versions = timelines(dice)
-    history = spark.createDataFrame([(key, minute(n), n) for key in versions for n in versions[key]], "key string, t timestamp, n int")
+    timed = [(key, minute(n), n) for key in versions for n in versions[key]]
+    history = spark.createDataFrame(timed, "key string, t timestamp, n int")
     events = [(key, n) for key in (*versions, "unknown", None) for n in (None, *range(-50, 5100, 7), 10, 11, 10**7)]
     rows = spark.createDataFrame([(key, n, minute(n)) for key, n in events], "key string, asked int, moment timestamp")
     found = values(look_up_as_of(rows, as_spans(history, ["key"], "t"), "key", "moment"), "key", "asked", "n")
@@ -111,7 +113,8 @@ def test_percentiles_are_exact(spark, dice):
         "wide": [dice.choice([0, 0, dice.randrange(-(10**9), 10**9)]) for _ in range(501)],
         None: [4],
     }
-    rows = spark.createDataFrame([(key, value) for key in groups for value in (None, *groups[key])], "key string, v long")
+    with_nulls = [(key, value) for key in groups for value in (None, *groups[key])]
+    rows = spark.createDataFrame(with_nulls, "key string, v long")
     fractions = {"least": 0.0, "median": 0.5, "p95": 0.95, "most": 1.0}
     for key, count, *found in values(exact_percentiles(rows, ["key"], "v", fractions)):
         assert count == len(groups[key])
@@ -172,7 +175,8 @@ def basket_rows(spark, orders):
 def test_pairs_count_large_baskets_in_full(spark, orders, block_size):
     counts = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
     found = baskets.product_pairs(basket_rows(spark, orders), 4, block_size)
-    assert values(found, "product_a", "product_b", "pair_orders") == sorted((*p, n) for p, n in counts.items() if n >= 4)
+    frequent = sorted((*pair, orders) for pair, orders in counts.items() if orders >= 4)
+    assert values(found, "product_a", "product_b", "pair_orders") == frequent
 
 
 def test_itemsets_of_every_size_are_found(spark, orders):

@@ -13,7 +13,8 @@ from tillhouse.sources.records import RECORD, parse_csv, parse_json
 CSV_LINE = 'T1,2024-02-29,2024-02-29T23:59:59Z,S1,"C,""1""",P1,-2,"1.5",,"",12.3456, Card ,é,USD'
 JSON_LINE = (
     '{"transaction_id":"T\\"1\\u00e9","transaction_date":"2024-02-29","extra":{"quantity":[1.5e3,"x"]},'
-    '"transaction_timestamp":"2024-02-29T23:59:59Z","store_id":"","quantity":"12", "total_amount": -10.25,"channel":null}'
+    '"transaction_timestamp":"2024-02-29T23:59:59Z",'
+    '"store_id":"","quantity":"12", "total_amount": -10.25,"channel":null}'
 )
 
 
@@ -33,7 +34,8 @@ def mutations(line, count):
 
 
 @pytest.mark.parametrize(
-    "parser, plain, line", [(parse_csv, plain_parsers.from_csv, CSV_LINE), (parse_json, plain_parsers.from_json, JSON_LINE)]
+    "parser, plain, line",
+    [(parse_csv, plain_parsers.from_csv, CSV_LINE), (parse_json, plain_parsers.from_json, JSON_LINE)],
 )
 def test_parser_agrees_with_plain_python_on_damaged_lines(spark, parser, plain, line):
     lines = [line, *(line[:end] for end in range(len(line))), *mutations(line, 4000)]

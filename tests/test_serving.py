@@ -1,53 +1,34 @@
-"""Given a built warehouse, jobs give the same results from its stored tables."""
-
-import inspect
+"""Reading gold from a built warehouse instead of deriving it from bronze."""
 
 import pytest
 
-from tests.support import assert_matches_spec, assert_same_rows, deliver, records
-from tillhouse import specs
+from tests.support import assert_same_rows, records
 from tillhouse.cli import all_jobs
 from tillhouse.models import gold
 from tillhouse.models.layers import Layers
 from tillhouse.sources import schemas
 
-JOBS = all_jobs()
-SERVED = [name for name, job in JOBS.items() if "warehouse" in inspect.signature(job).parameters]
-
-
-@pytest.fixture(scope="module")
-def warehouse(spark, messy_bronze, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("gold"))
-    JOBS["rebuild_warehouse"](spark, messy_bronze, folder)
-    return folder
-
-
-@pytest.fixture(scope="module")
-def bronze_without_sales(messy_tables, tmp_path_factory):
-    return deliver(tmp_path_factory.mktemp("no_sales"), **messy_tables | {"raw_transactions": []})
-
 
-@pytest.mark.parametrize("name", [name for name in SERVED if name in specs.statements()])
-def test_a_job_takes_its_sales_from_the_warehouse(spark, messy_bronze, bronze_without_sales, warehouse, name):
-    assert_matches_spec(JOBS[name](spark, bronze_without_sales, warehouse=warehouse), name, messy_bronze)
+@pytest.fixture
+def stored(spark, bronze_without_sales, messy_warehouse):
+    return Layers.over(spark, bronze_without_sales, warehouse=messy_warehouse)
 
 
 @pytest.mark.parametrize("name", ["approx_top_products", "forecast_store_demand", "predict_stockouts"])
-def test_estimates_and_models_are_the_same_from_the_warehouse(spark, messy_bronze, bronze_without_sales, warehouse, name):
-    served = JOBS[name](spark, bronze_without_sales, warehouse=warehouse)
-    assert_same_rows(records(served), records(JOBS[name](spark, messy_bronze)))
+def test_estimates_and_models_come_out_the_same(spark, messy_bronze, bronze_without_sales, messy_warehouse, name):
+    job = all_jobs()[name]
+    served = job(spark, bronze_without_sales, warehouse=messy_warehouse)
+    assert_same_rows(records(served), records(job(spark, messy_bronze)))
 
 
 @pytest.mark.parametrize("listed", [0, 1000])
-def test_lines_of_repeated_stores_come_back_once(spark, messy_bronze, warehouse, monkeypatch, listed):
+def test_lines_of_repeated_stores_come_back_once(spark, messy_bronze, stored, monkeypatch, listed):
     monkeypatch.setattr(gold, "_MAX_LISTED_STORES", listed)
-    derived, stored = Layers.over(spark, messy_bronze), Layers.over(spark, messy_bronze, warehouse=warehouse)
-    expected = records(derived.labelled_lines(), *schemas.SALE.names)
+    expected = records(Layers.over(spark, messy_bronze).labelled_lines(), *schemas.SALE.names)
     assert stored.fct_sales().count() > len(expected)
     assert_same_rows(records(stored.labelled_lines(), *schemas.SALE.names), expected)
 
 
-def test_the_latest_stock_is_read_from_one_day(spark, messy_bronze, warehouse):
-    stored = Layers.over(spark, messy_bronze, warehouse=warehouse)
+def test_the_latest_stock_is_read_from_one_day(stored):
     scan = stored.latest_stock()._jdf.queryExecution().sparkPlan().collectLeaves().head()
     assert "subquery" in scan.partitionFilters().toString().lower()

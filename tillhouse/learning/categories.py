@@ -16,9 +16,11 @@ _SMOOTHING = 2.0
 def train(labelled: DataFrame) -> DataFrame:
     """For each token and category seen together, the evidence it gives, and the category's log prior."""
     sizes = labelled.groupBy("category_l1").agg(row_count().alias("size"))
-    priors = sizes.select("category_l1", (F.col("size") / F.sum("size").over(Window.partitionBy(F.lit(0)))).alias("prior"))
+    everything = F.sum("size").over(Window.partitionBy(F.lit(0)))
+    priors = sizes.select("category_l1", (F.col("size") / everything).alias("prior"))
     seen = labelled.select("category_l1", F.explode(_tokens()).alias("token")).groupBy("category_l1", "token").count()
-    fallback = priors.orderBy(F.desc("prior"), "category_l1").limit(1).select("category_l1", F.lit(_ANY_PRODUCT), F.lit(0))
+    commonest = priors.orderBy(F.desc("prior"), "category_l1").limit(1)
+    fallback = commonest.select("category_l1", F.lit(_ANY_PRODUCT), F.lit(0))
     return look_up(seen.union(fallback), priors, ["category_l1"], "inner").select(
         "token",
         "category_l1",
@@ -45,4 +47,5 @@ def _tokens() -> Column:
     def words(column: str) -> Column:
         return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
 
-    return F.array_append(F.array_except(words("product_name"), words("brand")), F.concat_ws(":", F.lit("brand"), "brand"))
+    brand = F.concat_ws(":", F.lit("brand"), "brand")
+    return F.array_append(F.array_except(words("product_name"), words("brand")), brand)

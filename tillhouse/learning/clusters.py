@@ -32,7 +32,8 @@ def train(buyers: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     points = buyers.select("customer_id", F.array(*_standardised(means, scales)).alias("point"))
     with training_set(points, ["customer_id"]) as (rows, count):
         kmeans = KMeans(k=clusters, maxIter=100, tol=1e-2, seed=seed)
-        centres = kmeans.fit(rows.withColumn("features", array_to_vector(F.col("point")))).clusterCenters() if count else []
+        vectors = rows.withColumn("features", array_to_vector(F.col("point")))
+        centres = kmeans.fit(vectors).clusterCenters() if count else []
     ordered = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
     table = F.array(*(F.struct(*map(F.lit, (number, centre, means, scales))) for number, centre in enumerate(ordered)))
     return buyers.sparkSession.range(1, numPartitions=1).select(F.inline(table.cast(_MODEL)))
@@ -44,7 +45,8 @@ def score(model: DataFrame, buyers: DataFrame) -> DataFrame:
     def distance(row) -> Column:
         return sum((value - centre) ** 2 for value, centre in zip(_standardised(row.mean, row.scale), row.centre))
 
-    options = [F.struct(distance(row).alias("distance"), F.lit(row.cluster).alias("cluster")) for row in model.collect()]
+    centres = model.collect()
+    options = [F.struct(distance(row).alias("distance"), F.lit(row.cluster).alias("cluster")) for row in centres]
     nearest = F.array_min(F.array(*options))["cluster"] if options else F.lit(0)
     return buyers.withColumn("cluster", nearest.cast("long"))
 

@@ -33,7 +33,8 @@ def purchase_days(lines: DataFrame, cutoff: date) -> DataFrame:
 
 def train_churn(days: DataFrame, cutoff: date) -> DataFrame:
     """Weights for the chance that a customer buys nothing in the next 90 days."""
-    return fitting.fit_probability(_examples(days, cutoff), ["customer_id"], _churn_features(), F.isnull("next_revenue"))
+    churned = F.isnull("next_revenue")
+    return fitting.fit_probability(_examples(days, cutoff), ["customer_id"], _churn_features(), churned)
 
 
 def score_churn(model: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:

@@ -35,7 +35,9 @@ def training_set(examples: DataFrame, keys: Sequence[str]) -> Iterator[tuple[Dat
         yield arranged, count
 
 
-def fit_probability(examples: DataFrame, keys: Sequence[str], features: Mapping[str, Column], label: Column) -> DataFrame:
+def fit_probability(
+    examples: DataFrame, keys: Sequence[str], features: Mapping[str, Column], label: Column
+) -> DataFrame:
     """Logistic regression weights for a true-or-false label; with too few examples, just its smoothed rate."""
     prepared = examples.select(*keys, _as_array(features), label.cast("double").alias("label"))
     with training_set(prepared, keys) as (rows, count):
@@ -51,8 +53,9 @@ def fit_probability(examples: DataFrame, keys: Sequence[str], features: Mapping[
 def fit_amount(
     examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column, otherwise: str
 ) -> DataFrame:
-    """Weighted least-squares weights, without an intercept; with too few examples, the feature ``otherwise`` as it is."""
-    rows = materialize(examples.select(_as_array(features), label.cast("double").alias("label"), weight.alias("weight")))
+    """Weighted least-squares weights without an intercept; with too few examples, the feature ``otherwise``."""
+    prepared = examples.select(_as_array(features), label.cast("double").alias("label"), weight.alias("weight"))
+    rows = materialize(prepared)
     weights = {otherwise: 1.0}
     if rows.where(F.col("label") > 0).count() >= MIN_EXAMPLES:
         regression = LinearRegression(fitIntercept=False, regParam=_RIDGE, weightCol="weight", solver="normal")
@@ -84,5 +87,5 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _weight_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
-    rows = (F.struct(F.lit(term).alias("term"), F.lit(float(weight)).alias("weight")) for term, weight in weights.items())
+    rows = (F.struct(F.lit(term).alias("term"), F.lit(float(weights[term])).alias("weight")) for term in weights)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

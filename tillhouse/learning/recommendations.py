@@ -36,7 +36,7 @@ def purchases_before(lines: DataFrame, cutoff: date) -> DataFrame:
 
 
 def train(purchases: DataFrame, groups: int = 32, seed: int = 0) -> DataFrame:
-    """Each customer's ``taste`` group, by cosine k-means with rare products weighted up, and the products ``bought``."""
+    """Each customer's ``taste`` group, by cosine k-means with rare products weighted up, and the number ``bought``."""
     slot = F.pmod(F.xxhash64("product_id"), F.lit(_DIMENSIONS * 4))
     customers = purchases.groupBy("customer_id").agg(row_count().alias("bought"), F.collect_set(slot).alias("slots"))
     with training_set(customers, ["customer_id"]) as (rows, count):
@@ -45,7 +45,9 @@ def train(purchases: DataFrame, groups: int = 32, seed: int = 0) -> DataFrame:
         owned = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="slots", outputCol="owned").transform(rows)
         rarity = IDF(inputCol="owned").fit(owned).idf + 0.01
         vectors = ElementwiseProduct(scalingVec=rarity, inputCol="owned", outputCol="features").transform(owned)
-        kmeans = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=15, seed=seed, predictionCol="taste")
+        kmeans = KMeans(
+            k=groups, distanceMeasure="cosine", initMode="random", maxIter=15, seed=seed, predictionCol="taste"
+        )
         return materialize(kmeans.fit(vectors).transform(vectors).select("customer_id", "bought", "taste"))
 
 
@@ -53,7 +55,7 @@ def score(tastes: DataFrame, purchases: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products that each customer has not bought, by buyers in their group and then overall.
 
     A customer who bought n products can have struck at most n from a list, so its first n + ``top``
-    places always hold the answer.
+    places always hold the answer. Only those whose group's list is shorter also get the overall list.
     """
     by_taste = look_up(purchases, tastes, ["customer_id"], "inner").groupBy("taste", "product_id").count()
     buyers = by_taste.groupingSets([["taste", "product_id"], ["product_id"]], "taste", "product_id").agg(
@@ -65,8 +67,11 @@ def score(tastes: DataFrame, purchases: DataFrame, top: int = 10) -> DataFrame:
     places = materialize(with_running_totals(listed, order, {"place": F.lit(1)}).select("taste", "product_id", "place"))
 
     extents = places.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    lists = look_up(tastes.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE)))), extents, ["taste"], "inner")
-    enough = F.sequence("first", F.least(F.col("first") + F.col("bought") + top - 1, "last"))
+    needed = F.col("bought") + top
+    own = look_up(tastes, extents, ["taste"], "inner")
+    short = own.where(F.col("last") - F.col("first") + 1 < needed).select("customer_id", "bought")
+    lists = own.unionByName(look_up(short.withColumn("taste", F.lit(_EVERYONE)), extents, ["taste"], "inner"))
+    enough = F.sequence("first", F.least(F.col("first") + needed - 1, "last"))
     offered = look_up(lists.select("customer_id", F.explode(enough).alias("place")), places, ["place"], "inner")
 
     unbought = (

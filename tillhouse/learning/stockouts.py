@@ -24,7 +24,8 @@ def train(snapshots: DataFrame, cutoff: date) -> DataFrame:
 def score(model: DataFrame, snapshots: DataFrame, cutoff: date) -> DataFrame:
     """For each pair with stock on the cutoff, the chance of a stockout in the next seven days."""
     probability = fitting.predicted_probability(model, _features())
-    return _situations(snapshots, [cutoff], cutoff).select(*PAIR, "stock_on_hand", probability.alias("stockout_probability"))
+    stocked = _situations(snapshots, [cutoff], cutoff)
+    return stocked.select(*PAIR, "stock_on_hand", probability.alias("stockout_probability"))
 
 
 def _situations(snapshots: DataFrame, origins: list[date], cutoff: date) -> DataFrame:

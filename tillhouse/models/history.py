@@ -20,7 +20,8 @@ def timed_versions(raw: DataFrame, id_column: str) -> DataFrame:
 def bronze_events(raw_customers: DataFrame) -> DataFrame:
     """The bronze versions of customers as events: their load time and clean tracked values."""
     versions = clean_customers(timed_versions(raw_customers, "customer_id"))
-    return versions.select("customer_id", F.col(LOAD_TIME).alias("event_time"), F.lit(False).alias("is_deleted"), *TRACKED)
+    event = (F.col(LOAD_TIME).alias("event_time"), F.lit(False).alias("is_deleted"))
+    return versions.select("customer_id", *event, *TRACKED)
 
 
 def customer_history(events: DataFrame) -> DataFrame:

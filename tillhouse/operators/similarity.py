@@ -33,7 +33,8 @@ def near_texts(texts: DataFrame, block: Sequence[str], text: str, crowd: int = 3
 
     a, b = F.col("text_a"), F.col("text_b")
     shorter_first = F.struct(F.length(a), a) < F.struct(F.length(b), b)
-    candidates = signed(_signatures([(0, 0)]), "text_a").join(signed(_signatures(_SHIFTS), "text_b"), [*block, "signature"])
+    shorter, longer = signed(_signatures([(0, 0)]), "text_a"), signed(_signatures(_SHIFTS), "text_b")
+    candidates = shorter.join(longer, [*block, "signature"])
     return (
         candidates.where(shorter_first)
         .select(*block, a, b, F.levenshtein(a, b, MAX_EDITS).cast("long").alias("distance"))

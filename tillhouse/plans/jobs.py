@@ -93,7 +93,8 @@ def publish_silver_views(
     before = count_rows()
     append("catch_up", cutoff, None)
     counts = F.array(*(F.struct(*map(F.lit, row)) for row in zip(SILVER_VIEWS, before, count_rows())))
-    return spark.range(1).select(F.inline(counts.cast("array<struct<view_name string, rows_before long, rows_after long>>")))
+    typed = counts.cast("array<struct<view_name string, rows_before long, rows_after long>>")
+    return spark.range(1).select(F.inline(typed))
 
 
 def reprocess_segments(

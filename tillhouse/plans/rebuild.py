@@ -41,7 +41,9 @@ def rebuild(
     layers = Layers(raw.__getitem__, as_of, run_ts, limits)
     stored = layers.served_from(warehouse)
     models = {
-        "dim_customer": lambda: gold.dim_customer(layers.stg_customers(), stored.labelled_lines(), as_of, run_ts, limits),
+        "dim_customer": lambda: gold.dim_customer(
+            layers.stg_customers(), stored.labelled_lines(), as_of, run_ts, limits
+        ),
         "dim_product": layers.dim_product,
         "dim_store": layers.dim_store,
         "dim_date": partial(gold.dim_date, spark),
@@ -67,6 +69,7 @@ def table_totals(tables: Mapping[str, DataFrame], revenue_columns: Mapping[str,
 
     def totals(name: str) -> DataFrame:
         revenue = or_zero(total(revenue_columns[name])) if name in revenue_columns else F.lit(None).cast(TOTAL)
-        return tables[name].agg(F.lit(name).alias("table_name"), row_count().alias("row_count"), revenue.alias("revenue"))
+        figures = (row_count().alias("row_count"), revenue.alias("revenue"))
+        return tables[name].agg(F.lit(name).alias("table_name"), *figures)
 
     return reduce(DataFrame.union, map(totals, tables))

@@ -7,8 +7,10 @@ WITH strictest AS (
 SELECT
     CASE WHEN rule['customer_id'] IS NULL THEN customer_id
         WHEN rule['customer_id'] = 2 THEN sha256(customer_id) END AS customer_id,
-    CASE WHEN rule['first_name'] IS NULL THEN first_name WHEN rule['first_name'] = 2 THEN sha256(first_name) END AS first_name,
-    CASE WHEN rule['last_name'] IS NULL THEN last_name WHEN rule['last_name'] = 2 THEN sha256(last_name) END AS last_name,
+    CASE WHEN rule['first_name'] IS NULL THEN first_name
+        WHEN rule['first_name'] = 2 THEN sha256(first_name) END AS first_name,
+    CASE WHEN rule['last_name'] IS NULL THEN last_name
+        WHEN rule['last_name'] = 2 THEN sha256(last_name) END AS last_name,
     CASE WHEN rule['email'] IS NULL THEN email WHEN rule['email'] = 2 THEN sha256(email) END AS email,
     CASE WHEN rule['phone'] IS NULL THEN phone WHEN rule['phone'] = 2 THEN sha256(phone) END AS phone,
     CASE WHEN rule['date_of_birth'] IS NULL THEN date_of_birth

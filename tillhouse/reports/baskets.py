@@ -60,7 +60,7 @@ def frequent_itemsets(
         present = proposed.join(items, [BASKET, ITEM], "semi")
         return present.select(BASKET, F.array_append("product_ids", F.col(ITEM)).alias("product_ids"))
 
-    levels = [pairs.select(F.array("product_a", "product_b").alias("product_ids"), F.col("pair_orders").alias("orders"))]
+    levels = [pairs.select(F.array("product_a", "product_b"), "pair_orders").toDF("product_ids", "orders")]
     found = extended(items.select(BASKET, F.array(ITEM).alias("product_ids")))
     while not levels[-1].isEmpty():
         found = materialize(extended(found))

@@ -144,7 +144,9 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
     size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     retention = (F.col("active_customers") / size).alias("retention")
-    return cells.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers", retention, "revenue")
+    return cells.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers", retention, "revenue"
+    )
 
 
 def repeat_purchase_intervals(lines: DataFrame) -> DataFrame:

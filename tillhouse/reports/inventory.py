@@ -79,8 +79,10 @@ def lost_sales(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
 def inventory_aging(current: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's stock at cost, by how long ago the product last sold there."""
     idle = F.col("days_since_last_sale")
-    band = rules.first_match({"unknown": idle.isNull(), "fresh": idle <= _FRESH_DAYS, "slow": idle <= _SLOW_DAYS}, "dead")
-    held = look_up(current.where(F.col("stock_on_hand") > 0), products.select("product_id", "unit_cost"), ["product_id"])
+    bands = {"unknown": idle.isNull(), "fresh": idle <= _FRESH_DAYS, "slow": idle <= _SLOW_DAYS}
+    band = rules.first_match(bands, "dead")
+    costs = products.select("product_id", "unit_cost")
+    held = look_up(current.where(F.col("stock_on_hand") > 0), costs, ["product_id"])
     return held.groupBy("store_id", band.alias("age_band")).agg(
         measures.row_count().alias("products"),
         F.sum("stock_on_hand").alias("units"),
@@ -93,8 +95,9 @@ def inventory_turnover(snapshots: DataFrame, lines: DataFrame, products: DataFra
     """Per month and category, the cost of goods sold over the average value of the stock held."""
     costs = require_keys(products, "unit_cost").select("product_id", "category_l1", "unit_cost")
     days = look_up(_with_days_sales(require_keys(snapshots, "stock_on_hand"), lines), costs, ["product_id"], "inner")
+    stock_value = total(_sellable_stock() * F.col("unit_cost"))
     months = days.groupBy(dates.month_start("snapshot_date").alias("month_start"), "category_l1").agg(
-        ratio(total(_sellable_stock() * F.col("unit_cost")), F.count_distinct("snapshot_date")).alias("avg_stock_value"),
+        ratio(stock_value, F.count_distinct("snapshot_date")).alias("avg_stock_value"),
         or_zero(total(F.col("units") * F.col("unit_cost"))).alias("cost_of_sales"),
     )
     return months.withColumn("turnover", ratio(F.col("cost_of_sales"), F.col("avg_stock_value")))
@@ -117,7 +120,8 @@ def inventory_shrinkage(counts: DataFrame, lines: DataFrame, products: DataFrame
         F.sum(F.col("fall") - sold).alias("missing_units"),
     )
     costed = look_up(pairs, products.select("product_id", "unit_cost"), ["product_id"])
-    return costed.select(*pairs.columns, (F.col("missing_units") * F.col("unit_cost")).cast(TOTAL).alias("missing_value"))
+    missing_value = (F.col("missing_units") * F.col("unit_cost")).cast(TOTAL)
+    return costed.select(*pairs.columns, missing_value.alias("missing_value"))
 
 
 def supplier_lead_times(counts: DataFrame, products: DataFrame) -> DataFrame:

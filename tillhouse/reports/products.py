@@ -23,7 +23,9 @@ def abc_products(lines: DataFrame) -> DataFrame:
     before, everything = F.col("so_far") - F.col("revenue"), F.col("so_far_total")
     abc_class = rules.first_match({name: before * 100 < everything * pct for name, pct in ABC_LIMITS.items()}, "C")
     share = ratio(F.col("so_far"), everything)
-    return ranked.select("product_id", "revenue", "position", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    return ranked.select(
+        "product_id", "revenue", "position", share.alias("cumulative_share"), abc_class.alias("abc_class")
+    )
 
 
 def supplier_scorecard(products: DataFrame, lines: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -184,7 +184,8 @@ def store_rolling_revenue(lines: DataFrame, start: date = CALENDAR_START, end: d
     )
     timeline = Window.partitionBy("store_id").orderBy("date_day")
     trailing = (F.sum("revenue").over(timeline.rowsBetween(1 - days, 0)).alias(f"revenue_{days}d") for days in (7, 28))
-    return series.select("store_id", "date_day", dates.weekend_flag("date_day").alias("is_weekend"), "revenue", *trailing)
+    is_weekend = dates.weekend_flag("date_day").alias("is_weekend")
+    return series.select("store_id", "date_day", is_weekend, "revenue", *trailing)
 
 
 def sales_anomalies(lines: DataFrame, min_days: int = 8, limit: float = 3.5) -> DataFrame:

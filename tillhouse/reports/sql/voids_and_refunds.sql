@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, ifnull(quantity = 0, false) AS is_void, NOT is_void AND ifnull(least(quantity, total_amount) < 0, false) AS is_refund
+    SELECT *, ifnull(quantity = 0, false) AS is_void,
+        NOT is_void AND ifnull(least(quantity, total_amount) < 0, false) AS is_refund
     FROM ranked_sales
     WHERE age = 1 AND transaction_id IS NOT NULL)
 SELECT store_id, date_trunc('month', transaction_date)::DATE AS month_start, count(*) FILTER (is_sale) AS sale_lines,

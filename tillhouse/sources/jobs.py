@@ -35,7 +35,9 @@ def load_bronze_parquet(
     bronze = Bronze(spark, target_folder(spark, target))
     load = partial(landing.load_parquet_files, bronze, run_ts=run_ts)
     side_by_side(spark, *(partial(load, name, f"{source}/{name}.parquet") for name in schemas.BRONZE))
-    stored = (bronze.scan(name).select(F.lit(name).alias("table_name"), *schemas.AUDIT.names) for name in schemas.BRONZE)
+    stored = (
+        bronze.scan(name).select(F.lit(name).alias("table_name"), *schemas.AUDIT.names) for name in schemas.BRONZE
+    )
     return (
         reduce(DataFrame.union, stored)
         .groupBy("table_name", F.col("_source_system").alias("source_system"))

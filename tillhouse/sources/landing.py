@@ -60,8 +60,11 @@ def load_text_files(bronze: Bronze, files: str, text_format: TextFormat, run_ts:
             table.append(stamped.where(accepted).select(f"{RECORD}.*", *schemas.AUDIT.names), batch)
             quarantine.append(stamped.where(~accepted).select(*quarantine.schema.names), batch)
 
-    text = stream_files(bronze.spark, files, "text", schemas.record(value=schemas.TEXT))
-    lines = text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    # Lines end in LF or CRLF. Left alone, Spark would also cut them at a lone CR inside a field.
+    text = stream_files(bronze.spark, files, "text", schemas.record(value=schemas.TEXT), lineSep="\n")
+    line = F.col("value")
+    unterminated = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), unterminated.alias("line_text"))
     run_batches(lines, store, bronze.checkpoint(f"{text_format.table}{text_format.suffix}"))
 
 

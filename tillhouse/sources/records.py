@@ -40,7 +40,7 @@ def parse_csv(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     line = F.col(column)
     shape = ",".join(_csv_field(field.dataType) for field in schema)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_TEXT}),"))
-    unquoted = F.transform(quoted, lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
+    unquoted = F.transform(quoted, _unquoted)
     fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
     split = lines.withColumn("_fields", F.when(line.rlike(rf"\A{shape}\z"), fields))
     texts = {name: F.nullif(F.col("_fields")[index], F.lit("")) for index, name in enumerate(schema.names)}
@@ -74,6 +74,10 @@ def parse_json(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     return _with_record(parsed, texts, well_formed, schema).drop("_json")
 
 
+def _unquoted(field: Column) -> Column:
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
 def _csv_field(data_type: DataType) -> str:
     if data_type == TEXT:
         return _CSV_TEXT
@@ -83,7 +87,8 @@ def _csv_field(data_type: DataType) -> str:
 def _with_record(rows: DataFrame, texts: dict[str, Column], well_formed: Column, schema: StructType) -> DataFrame:
     """Cast the text of each field, and keep the record only if every cast succeeded."""
     fields = F.struct(*(text.alias(name) for name, text in texts.items()))
-    cast = rows.withColumn("_texts", F.when(well_formed, fields)).withColumn("_values", F.col("_texts").try_cast(schema))
+    with_texts = rows.withColumn("_texts", F.when(well_formed, fields))
+    cast = with_texts.withColumn("_values", F.col("_texts").try_cast(schema))
     typed = (field.name for field in schema if field.dataType != TEXT)
     fits = (F.col("_texts")[name].isNull() | F.col("_values")[name].isNotNull() for name in typed)
     # Leaving through a generator keeps Spark from repeating the parsing inside every later filter.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 # Spark's file stream forgets files after a week and then skips any that look older than that.
 _REMEMBER_FILES = "36500d"
 
+# The first foreachBatch of a process sets up PySpark's callbacks, which two threads must not do at once.
+_FIRST_CALLBACK = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,9 +26,11 @@ class Pace:
     batch_bytes: int = 256 * 1024**3
 
 
-def stream_files(spark: SparkSession, path: str, file_format: str, schema: StructType, pace: Pace = Pace()) -> DataFrame:
-    """Every file at a path or glob, present or future, as a stream."""
-    reader = spark.readStream.format(file_format).schema(schema)
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType, pace: Pace = Pace(), **options: str
+) -> DataFrame:
+    """Every file at a path or glob, present or future, as a stream. ``options`` are those of the format."""
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_REMEMBER_FILES, maxBytesPerTrigger=pace.batch_bytes)
     # As a glob, the last part of the path may name a single file as well as a folder.
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -49,8 +55,9 @@ def run_batches(
         store(rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    with _FIRST_CALLBACK:
+        writer = stream.writeStream.foreachBatch(handle)
+    query = writer.outputMode(output_mode).trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -40,7 +40,8 @@ class CustomerSegments:
             buyers = materialize(self._adjusted(_purchases(changes), _purchases(self.log.through(number - 1))))
             remaining = self._with_last_purchase(buyers.where(F.col("lifetime_orders") > 0), number)
             idle_days = elapsed_days("last_purchase_date", self._as_of)
-            segment = rules.customer_segment(idle_days, F.col("lifetime_orders"), F.col("lifetime_revenue"), self._limits)
+            orders, revenue = F.col("lifetime_orders"), F.col("lifetime_revenue")
+            segment = rules.customer_segment(idle_days, orders, revenue, self._limits)
             self.table.merge(buyers, ["customer_id"], remaining.withColumn("customer_segment", segment), number)
 
     def _adjusted(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:

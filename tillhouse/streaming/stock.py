@@ -84,7 +84,8 @@ def _latest_levels(series: DataFrame) -> DataFrame:
 def sightings(raw_sales: DataFrame, raw_stock: DataFrame) -> DataFrame:
     """Sales and stockouts as one stream. A stockout has no transaction and is dated the day it applies to."""
     sales = require_keys(raw_sales.where(F.col("quantity") > 0), *_SIGHTING.names).select(*_SIGHTING.names)
-    stockouts = raw_stock.where(F.col("stock_on_hand") == 0).withColumn("transaction_date", F.date_add("snapshot_date", 1))
+    day_after = F.date_add("snapshot_date", 1)
+    stockouts = raw_stock.where(F.col("stock_on_hand") == 0).withColumn("transaction_date", day_after)
     located = require_keys(stockouts, *_PLACE_AND_DAY, LOAD_TIME).select(*_PLACE_AND_DAY, LOAD_TIME)
     return sales.unionByName(located, allowMissingColumns=True)
 
@@ -103,7 +104,7 @@ class StockoutSales:
 
     def store(self, new: DataFrame, batch: str) -> None:
         """Store a batch of sightings once, under its name, and append the flags that it newly raises."""
-        order = [*_PLACE_AND_DAY, "transaction_id"]
+        order = [*_PLACE_AND_DAY, "transaction_id", LOAD_TIME]
         self.seen.append(new.distinct().repartitionByRange(*order).sortWithinPartitions(*order), batch)
         days = self.seen.read(batch).select(F.col("transaction_date").cast("string")).distinct().collect()
         on_those_days = F.col("transaction_date").isin([F.lit(day).cast("date") for (day,) in days])
@@ -122,4 +123,5 @@ class StockoutSales:
         )
         sales = seen.where(F.isnotnull("transaction_id")).withColumn("period", period)
         within_reach = loaded.between(F.col("reach_from"), F.col("reach_to"))
-        return look_up(sales, stockouts, [*_PLACE_AND_DAY, "period"], "semi", within_reach).select(*_FLAG.names).distinct()
+        matched = look_up(sales, stockouts, [*_PLACE_AND_DAY, "period"], "semi", within_reach)
+        return matched.select(*_FLAG.names).distinct()
