@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import Stop, assert_matches_spec, at, frame, stop_once, values
+from tests.support import Stop, assert_matches_spec, at, deliver, frame, stop_once, values
+from tillhouse.models import jobs as build
 from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans import jobs
+from tillhouse.plans.changes import merge_in_windows
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
 from tillhouse.plans.facts import DailySales, InventoryFact
 from tillhouse.quality import jobs as quality
@@ -82,6 +84,31 @@ def test_a_stopped_merge_resumes_and_a_repeat_writes_nothing(spark, tmp_path, me
     assert commits(tmp_path) == written
 
 
+def test_merging_takes_over_from_a_rebuild(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    deliver(source, raw_transactions=[version("voided", FIRST, 1), version("kept", THIRD, 1, quantity=2)])
+    build.fct_sales(spark, str(source), target)
+    build.fct_daily_sales(spark, str(source), target)
+    deliver(source, raw_transactions=[version("voided", FIRST, 2, quantity=0)])
+    daily = jobs.refresh_daily_sales(spark, str(source), target, cutoffs=[])
+    assert values(daily, "transaction_date", "units_sold") == [(THIRD, 2)]
+    assert values(Warehouse(spark, target).read("fct_sales"), "transaction_id") == [("kept",)]
+
+
+def test_a_run_starts_at_the_last_finished_cutoff(spark, tmp_path):
+    loads = frame(spark, "raw_stores", [{"_ingested_at": at(f"2025-01-0{day}")} for day in range(1, 6)])
+
+    def days_merged(*cutoffs):
+        batches = []
+        moments = [at(f"2025-01-0{day}") for day in cutoffs]
+        merge_in_windows(loads, "_ingested_at", moments, batches.append, str(tmp_path))
+        return [[loaded.day for (loaded,) in values(batch, "_ingested_at")] for batch in batches]
+
+    assert days_merged(3, 2) == [[1], [2], [3, 4, 5]]
+    assert days_merged(5) == [[3, 4], [5]]
+    assert days_merged(2) == [[5]]
+
+
 def test_other_batch_boundaries_give_the_same_fact(spark, messy_bronze):
     result = jobs.merge_fct_sales(spark, messy_bronze, cutoffs=[at("2025-12-21"), at("2020-01-01")])
     assert_matches_spec(result, "merge_fct_sales", messy_bronze)

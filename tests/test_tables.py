@@ -77,6 +77,24 @@ def test_a_hot_day_is_split_into_sorted_files_that_do_not_overlap(spark, tmp_pat
     assert sum(runs, []) == sorted(sum(runs, []))
 
 
+def test_a_small_table_is_not_shattered_by_a_large_cluster_s_shuffle_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    sales = session.range(4000).select("id", F.lit(MONDAY).alias("day"), F.lit("a").alias("store"))
+    Table(session, str(tmp_path), BY_DAY).replace(sales)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_only_folders_without_current_rows_are_superseded(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), BY_DAY)
+    table.replace(rows((0, MONDAY, "a")))
+    (first,) = table.folders()
+    table.replace(rows((1, MONDAY, "a"), (2, TUESDAY, "a")))
+    monday, _ = table.folders()
+    table.replace_partitions(rows((3, MONDAY, "a")), {str(MONDAY)})
+    assert sorted(table.superseded()) == sorted([first.partition("/")[0], monday])
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     assert Path(scratch.new_folder(spark, "trial")).parent == shared

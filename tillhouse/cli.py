@@ -12,6 +12,7 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import aware
 from tillhouse.session import build_session
 
 _PACKAGES = ("sources", "models", "plans", "quality", "reports", "streaming", "learning")
@@ -81,8 +82,7 @@ def _settings(kind: type, text: str) -> object:
 
 
 def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return aware(datetime.fromisoformat(text))
 
 
 def _flag(text: str) -> bool:

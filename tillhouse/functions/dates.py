@@ -12,14 +12,19 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _SUNDAY, _SATURDAY = 1, 7
 
 
+def aware(moment: datetime) -> datetime:
+    """A time with a zone; one that has none is taken as UTC."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal. A time without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    """A timestamp literal."""
+    return F.lit(aware(moment))
 
 
 def file_stamp(moment: datetime) -> str:
     """An instant as text that sorts by time and is safe in a file name."""
-    return f"{moment.astimezone(timezone.utc) if moment.tzinfo else moment:%Y%m%dT%H%M%S.%f}"
+    return f"{aware(moment).astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
 
 
 def period_number(timestamp: Column | str, length_micros: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import gold
 from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.settings import AS_OF, RUN_TS
+from tillhouse.settings import AS_OF, CALENDAR_END, CALENDAR_START, RUN_TS
 
 
 def stg_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -55,6 +55,13 @@ def dim_store(
     return Warehouse(spark, target).store("dim_store", Layers.over(spark, source, as_of, run_ts).dim_store())
 
 
+def dim_date(
+    spark: SparkSession, *, target: str | None = None, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
+    """Rebuild the calendar dimension, which needs no source."""
+    return Warehouse(spark, target).store("dim_date", gold.dim_date(spark, start, end))
+
+
 def fct_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the sales fact, stored by day and clustered by store and product."""
     return Warehouse(spark, target).store("fct_sales", Layers.over(spark, source).fct_sales())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillhouse.functions.dates import file_stamp
+from tillhouse.functions.dates import aware, file_stamp
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.versions import LOAD_TIME, arrived_between, latest_per_key, version_order
 from tillhouse.session import cached
@@ -45,7 +45,8 @@ class ChangeLog:
             return
         with cached(incoming), cached(self._changes_made_by(incoming)) as changes:
             if not changes.isEmpty():
-                self._sets.append(changes.sortWithinPartitions(*self.keys), _set_name(number))
+                ordered = changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+                self._sets.append(ordered, _set_name(number))
 
     def pending(self, table: Table) -> Iterator[tuple[int, DataFrame]]:
         """The numbers and rows of the change sets that a table has not yet applied, in order."""
@@ -101,16 +102,17 @@ def merge_in_windows(
 ) -> None:
     """Merge rows in batches that end at the cutoffs of a time column, and then those after the last.
 
-    A finished window leaves a marker in the folder ``progress`` and is skipped from then on. The open
-    window at the end is merged on every run, which picks up what has arrived since.
+    A cutoff promises that no earlier row is still to come. The last finished one is noted in the folder
+    ``progress``, and the next run starts there; the rows after it are merged on every run.
     """
     markers = Location(rows.sparkSession, progress)
-    for start, end in pairwise([None, *sorted(set(cutoffs)), None]):
-        marker = "-".join(file_stamp(moment) if moment else "open" for moment in (start, end))
-        if marker not in markers.names():
-            merge(rows.where(arrived_between(start, end, time)))
-            if end:
-                markers.publish_text(marker, "")
+    last = markers.last_name("[0-9]*")
+    finished = datetime.fromisoformat((markers / last).read_text()) if last else None
+    ends = sorted(end for end in set(map(aware, cutoffs)) if finished is None or end > finished)
+    for start, end in pairwise([finished, *ends, None]):
+        merge(rows.where(arrived_between(start, end, time)))
+        if end:
+            markers.publish_text(file_stamp(end), end.isoformat())
 
 
 def _set_name(number: int) -> str:

@@ -17,6 +17,10 @@ from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.files import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Up to this many ranges are written as they are; of more, Spark merges the small ones to keep files large.
+_MAX_FIXED_RANGES = 256
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -47,18 +51,23 @@ class Layout:
         """Write rows to a new folder in this arrangement."""
         partition = [self.partition_column] if self.partition_column else []
         order = [*partition, *self.cluster_by]
+        ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if self.hashed:
             rows = rows.withColumn(self.partition_column, self.partition_value()).hint("rebalance", *partition)
-        elif self.day:
-            # Spark would merge small ranges, leaving one task to write the files of hundreds of days in turn.
-            rows = rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+        elif self.day and ranges <= _MAX_FIXED_RANGES:
+            # Merging these few would leave one task to write the files of hundreds of days in turn.
+            rows = rows.repartitionByRange(ranges, *order)
         elif order:
             rows = rows.repartitionByRange(*order)
         (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
 
 
 class Table:
-    """A table with one writer at a time. Superseded folders stay, for readers that are still on them."""
+    """A table with one writer at a time. Superseded folders stay, for readers that are still on them.
+
+    A write may carry a ``position``, the number of the change set that it applies. The first change
+    set starts the table afresh, since rows from an earlier rebuild are unknown to the later ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
@@ -75,9 +84,17 @@ class Table:
         return self._head()["position"] if self.exists() else 0
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, relative to the table. All others may be expired."""
+        """The folders that hold the current rows, relative to the table."""
         return self._head()["folders"] if self.exists() else []
 
+    def superseded(self) -> list[str]:
+        """The folders without current rows, which may be expired while no job reads or writes the table."""
+        current = set(self.folders())
+        in_use = {folder.partition("/")[0] for folder in current}
+        unused = [write for write in self.location.names() if write not in in_use]
+        parts = (f"{write}/{name}" for write in sorted(in_use - current) for name in (self.location / write).names())
+        return unused + [part for part in parts if part not in current]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Filters on the day prune folders too."""
         head = self._head()
@@ -102,7 +119,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], position: int = 0) -> None:
         """Make ``rows`` the content of some partitions, emptying those it lacks. Others are not touched."""
-        kept = [folder for folder in self.folders() if _partition_of(folder) not in partitions]
+        kept = [] if position == 1 else [folder for folder in self.folders() if _partition_of(folder) not in partitions]
         written = self._write(rows) if partitions else []
         if stray := {_partition_of(folder) for folder in written}.difference(partitions):
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(stray)}")
@@ -113,7 +130,7 @@ class Table:
 
         ``touched`` also carries the partitioning columns, for both the old and the new place of a key.
         """
-        if not self.exists():
+        if position == 1 or not self.exists():
             self.replace(rows, position)
             return
         partitions = self.partitions_of(touched) if self.layout.partition_column else None

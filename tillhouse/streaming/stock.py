@@ -107,7 +107,7 @@ class StockoutSales:
         order = [*_PLACE_AND_DAY, "transaction_id", LOAD_TIME]
         self.seen.append(new.distinct().repartitionByRange(*order).sortWithinPartitions(*order), batch)
         days = self.seen.read(batch).select(F.col("transaction_date").cast("string")).distinct().collect()
-        on_those_days = F.col("transaction_date").isin([F.lit(day).cast("date") for (day,) in days])
+        on_those_days = F.col("transaction_date").isin([day for (day,) in days])
         matched = self._matches(self.seen.read().where(on_those_days))
         fresh = matched.join(self.flags.read().where(on_those_days), _FLAG.names, "anti")
         self.flags.append(fresh, batch)
