@@ -175,7 +175,7 @@ def basket_rows(spark, orders):
 def test_pairs_count_large_baskets_in_full(spark, orders, block_size):
     counts = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
     found = baskets.product_pairs(basket_rows(spark, orders), 4, block_size)
-    frequent = sorted((*pair, orders) for pair, orders in counts.items() if orders >= 4)
+    frequent = sorted((*pair, count) for pair, count in counts.items() if count >= 4)
     assert values(found, "product_a", "product_b", "pair_orders") == frequent
 
 

@@ -66,7 +66,7 @@ def score(tastes: DataFrame, purchases: DataFrame, top: int = 10) -> DataFrame:
     order = [F.asc("taste"), F.desc("buyers"), F.desc("overall"), F.asc("product_id")]
     places = materialize(with_running_totals(listed, order, {"place": F.lit(1)}).select("taste", "product_id", "place"))
 
-    extents = places.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    extents = materialize(places.groupBy("taste").agg(F.min("place").alias("first"), F.max("place").alias("last")))
     needed = F.col("bought") + top
     own = look_up(tastes, extents, ["taste"], "inner")
     short = own.where(F.col("last") - F.col("first") + 1 < needed).select("customer_id", "bought")

@@ -116,8 +116,17 @@ class Layers:
         return gold.fct_inventory(silver.stg_inventory(on_last_day), self.run_ts, self.limits)
 
     def last_stock_day(self) -> DataFrame:
-        """One row with the last date of ``fct_inventory``, found without deduplicating anything."""
-        return silver.identified_stock(self.raw("raw_inventory")).agg(F.max("snapshot_date"))
+        """One row with the last date of ``fct_inventory``."""
+        return self._stock_dates().agg(F.max("snapshot_date"))
+
+    def lines_since_stocktaking(self) -> DataFrame:
+        """The valid sale lines from the first date of ``fct_inventory`` on; earlier ones can meet no count."""
+        first_day = self._stock_dates().agg(F.min("snapshot_date"))
+        return self.lines().where(F.col("transaction_date") >= first_day.scalar())
+
+    def _stock_dates(self) -> DataFrame:
+        """The dates of the counts, which needs no deduplication."""
+        return silver.identified_stock(self.raw("raw_inventory")).select("snapshot_date")
 
 
 @dataclass(frozen=True)
@@ -162,5 +171,5 @@ class StoredLayers(Layers):
     def latest_stock(self) -> DataFrame:
         return self.fct_inventory().where(F.col("snapshot_date") == self.last_stock_day().scalar())
 
-    def last_stock_day(self) -> DataFrame:
-        return self.fct_inventory().agg(F.max("snapshot_date"))
+    def _stock_dates(self) -> DataFrame:
+        return self.fct_inventory().select("snapshot_date")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import all_present
+from tillhouse.scratch import materialize
 
 _SPANS_PER_SLICE = 16
 _MAX_SLICES = 1_000_000
@@ -47,10 +48,13 @@ def look_up_as_of(rows: DataFrame, spans: DataFrame, key: str, at: str, how: str
     ``spans`` has ``valid_from`` and an exclusive ``valid_to``, null while open; those of a key do
     not overlap. The timeline of a key with many spans is cut into slices that become part of the
     join key, so a row is compared with the few spans around it rather than with all of them.
+
+    Such keys are rare. Written down, their list is known to be small and costs the rows no shuffle.
     """
+    spans = materialize(spans)
     start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")
     slices = F.least(F.floor(F.count(F.lit(1)) / _SPANS_PER_SLICE), F.lit(_MAX_SLICES))
-    grids = (
+    grids = materialize(
         spans.groupBy(key)
         .agg(F.min(start).alias("_origin"), (F.max(start) - F.min(start)).alias("_length"), slices.alias("_slices"))
         .where(F.col("_slices") > 1)

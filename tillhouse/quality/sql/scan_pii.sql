@@ -9,4 +9,5 @@ WITH counts AS (
         FROM (SELECT * FROM raw_customers UNION ALL BY NAME SELECT NULL::TEXT AS customer_id)
     ) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL)
-SELECT * FROM counts UNPIVOT (matching_values FOR info_type IN (email, phone, address))
+SELECT column_name, info_type, scanned_values, matching_values
+FROM counts UNPIVOT (matching_values FOR info_type IN (email, phone, address))

@@ -28,9 +28,7 @@ def basket_items(lines: DataFrame) -> DataFrame:
 def product_pairs(items: DataFrame, min_orders: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pairs found in at least ``min_orders`` baskets, with confidence in both directions and lift."""
     popular = _popular_items(items, min_orders)
-    pairs = _frequent_pairs(look_up(items, popular, [ITEM], "semi"), min_orders, block_size)
-    for side in "ab":
-        pairs = look_up(pairs, popular.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"], "inner")
+    pairs = _with_orders(_frequent_pairs(look_up(items, popular, [ITEM], "semi"), min_orders, block_size), popular)
     together, a, b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
     return pairs.withColumns(
         {
@@ -47,20 +45,23 @@ def frequent_itemsets(
     """All sets of two or more products in at least ``min_orders`` baskets and one in ``one_in`` of them.
 
     Sets grow one product at a time, as in Apriori: a frequent set is extended only by products
-    that form a frequent pair with its last one, and only in the baskets that hold the set.
+    that form a frequent pair with its last one, and only in the baskets that hold the set. They
+    grow from the rarest product to the commonest, so a best seller's many baskets have little to try.
     """
     baskets = items.agg(orders()).first()[0]
     needed = max(min_orders, -(-baskets // one_in))
-    items = materialize(look_up(items, _popular_items(items, needed), [ITEM], "semi"))
-    pairs = materialize(_frequent_pairs(items, needed, block_size))
-    successors = pairs.select(F.col("product_a").alias("last"), F.col("product_b").alias(ITEM))
+    popular = _popular_items(items, needed)
+    items = materialize(look_up(items, popular, [ITEM], "semi"))
+    pairs = materialize(_with_orders(_frequent_pairs(items, needed, block_size), popular))
+    a, b, a_is_rarer = F.col("product_a"), F.col("product_b"), F.col("orders_a") <= F.col("orders_b")
+    successors = pairs.select(F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)).toDF("last", ITEM)
 
     def extended(found: DataFrame) -> DataFrame:
         proposed = found.withColumn("last", F.element_at("product_ids", -1)).join(successors, "last")
         present = proposed.join(items, [BASKET, ITEM], "semi")
         return present.select(BASKET, F.array_append("product_ids", F.col(ITEM)).alias("product_ids"))
 
-    levels = [pairs.select(F.array("product_a", "product_b"), "pair_orders").toDF("product_ids", "orders")]
+    levels = [pairs.select(F.array(a, b), "pair_orders").toDF("product_ids", "orders")]
     found = extended(items.select(BASKET, F.array(ITEM).alias("product_ids")))
     while not levels[-1].isEmpty():
         found = materialize(extended(found))
@@ -68,7 +69,7 @@ def frequent_itemsets(
         levels.append(materialize(counted.where(F.col("orders") >= needed)))
         found = found.join(levels[-1], "product_ids", "semi")
     return reduce(DataFrame.union, levels).select(
-        "product_ids",
+        F.sort_array("product_ids").alias("product_ids"),
         F.size("product_ids").cast("long").alias("set_size"),
         "orders",
         F.try_divide("orders", F.lit(baskets)).alias("support"),
@@ -80,6 +81,13 @@ def _popular_items(items: DataFrame, min_orders: int) -> DataFrame:
     return materialize(items.groupBy(ITEM).agg(row_count().alias("orders")).where(F.col("orders") >= min_orders))
 
 
+def _with_orders(pairs: DataFrame, popular: DataFrame) -> DataFrame:
+    """Add ``orders_a`` and ``orders_b``, the baskets that hold each product of a pair."""
+    for side in "ab":
+        pairs = look_up(pairs, popular.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"], "inner")
+    return pairs
+
+
 def _frequent_pairs(items: DataFrame, min_orders: int, block_size: int) -> DataFrame:
     """``product_a``, ``product_b`` and the exact ``pair_orders`` of every frequent pair."""
     sizes = items.groupBy(BASKET).agg(row_count().alias("size"))

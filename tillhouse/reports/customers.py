@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,30 +64,28 @@ def segment_migration(
         )
     )
 
-    def segment_on(day: date) -> Column:
+    def standing_on(day: date) -> Column:
         def before(column: str) -> Column:
             return F.when(F.col("month") < day, F.col(column))
 
-        idle_days = dates.elapsed_days(F.max(before("last_day")), day)
-        return rules.customer_segment(idle_days, F.sum(before("orders")), F.sum(before("revenue")), limits)
+        idle_days = dates.elapsed_days(F.max(before("last_day")), day).alias("idle_days")
+        return F.struct(idle_days, F.sum(before("orders")).alias("orders"), F.sum(before("revenue")).alias("revenue"))
 
-    paths = (
+    def segment_at(step: Column) -> Column:
+        standing = F.col("standings")[step]
+        return rules.customer_segment(standing["idle_days"], standing["orders"], standing["revenue"], limits)
+
+    counted = (
         customers.select("customer_id")
         .join(monthly, "customer_id", "left")
         .groupBy("customer_id")
-        .agg(*(segment_on(day).alias(f"on_{day:%Y%m}") for day in months))
-    )
-    moves = (
-        F.struct(
-            F.lit(day).alias("month_start"),
-            F.col(f"on_{earlier:%Y%m}").alias("from_segment"),
-            F.col(f"on_{day:%Y%m}").alias("to_segment"),
+        .agg(F.array(*map(standing_on, months)).alias("standings"))
+        .select("standings", F.posexplode(F.lit(list(months[1:]))).alias("step", "month_start"))
+        .groupBy(
+            "month_start",
+            segment_at(F.col("step")).alias("from_segment"),
+            segment_at(F.col("step") + 1).alias("to_segment"),
         )
-        for earlier, day in pairwise(months)
-    )
-    counted = (
-        paths.select(F.inline(F.array(*moves)))
-        .groupBy("month_start", "from_segment", "to_segment")
         .agg(measures.row_count().alias("customers"))
     )
     started = F.sum("customers").over(Window.partitionBy("month_start", "from_segment"))

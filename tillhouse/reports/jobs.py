@@ -179,7 +179,7 @@ def stockout_spells(spark: SparkSession, source: str, warehouse: str | None = No
 def lost_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The revenue each store lost on a product while it was out of stock."""
     layers = Layers.over(spark, source, warehouse=warehouse)
-    return inventory.lost_sales(layers.fct_inventory(), layers.lines())
+    return inventory.lost_sales(layers.fct_inventory(), layers.lines_since_stocktaking())
 
 
 def inventory_aging(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -191,13 +191,13 @@ def inventory_aging(spark: SparkSession, source: str, warehouse: str | None = No
 def inventory_turnover(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Monthly inventory turnover per category."""
     layers = Layers.over(spark, source, warehouse=warehouse)
-    return inventory.inventory_turnover(layers.fct_inventory(), layers.lines(), layers.dim_product())
+    return inventory.inventory_turnover(layers.fct_inventory(), layers.lines_since_stocktaking(), layers.dim_product())
 
 
 def inventory_shrinkage(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Stock that disappeared without being sold, per store and product and valued at cost."""
     layers = Layers.over(spark, source, warehouse=warehouse)
-    return inventory.inventory_shrinkage(layers.stg_inventory(), layers.lines(), layers.dim_product())
+    return inventory.inventory_shrinkage(layers.stg_inventory(), layers.lines_since_stocktaking(), layers.dim_product())
 
 
 def supplier_lead_times(spark: SparkSession, source: str) -> DataFrame:
