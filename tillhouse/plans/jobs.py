@@ -170,7 +170,10 @@ def apply_customer_feed(spark: SparkSession, source: str, target: str | None = N
 def merge_customer_history(
     spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = settings.FEED_CUTOFFS
 ) -> DataFrame:
-    """Start the type 2 customer history from bronze and keep it current from the change feed."""
+    """Start the type 2 customer history from bronze and keep it current from the change feed.
+
+    Where changes can arrive arbitrarily late, give no cutoffs: each run then checks the whole feed.
+    """
     bronze, warehouse = Bronze(spark, source), Warehouse(spark, target)
     history = CustomerHistory(warehouse)
     history.start(bronze.scan("raw_customers"))
