@@ -4,6 +4,8 @@ This is the alternating large-star and small-star method of Kiveris et al., "Con
 in MapReduce and Beyond" (2014). It never adds edges and never gathers a node's neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,16 @@ from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """For a two-column list of edges, each ``node`` with the least node of its component as ``root``.
 
-    The roots themselves are not listed.
+    The roots themselves are not listed. ``store`` writes down the links after each pass.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = store(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     return links
 
 

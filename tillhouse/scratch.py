@@ -1,11 +1,14 @@
 """Working folders in the storage that all executors share."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,7 +34,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size of the rows, from which it decides whether they may be broadcast.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose tables are removed when the block ends.
+
+    Inside the block Spark also drops the shuffle files of each finished step, so a job of many
+    steps needs the disk of its largest one. What must outlive the block is passed to ``materialize``.
+    """
+    folder = new_folder(spark, "steps")
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
