@@ -8,7 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, decontamination, secrets, substrings, token_counts
+from tillhouse.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    language_model,
+    near_duplicates,
+    neighbours,
+    secrets,
+    substrings,
+    token_counts,
+    toxicity,
+)
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -24,6 +35,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document belongs to the one fold in ``folds`` that no model learns from. One without an id does."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+
+
 def dedup_substrings(spark: SparkSession, folder: str, window: int = 20) -> DataFrame:
     """Remove the passages that occur earlier in the corpus, and say what each document keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, folder, "documents"), window)
@@ -48,6 +64,49 @@ def count_word_pieces(spark: SparkSession, folder: str, tokenizer_file: str | No
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def extract_articles(spark: SparkSession, folder: str, max_pages: int = 1000) -> DataFrame:
+    """Extract the main text of every web page, with a classifier learnt from ``max_pages`` of them."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_block_weights(pages, max_pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rate_toxicity(spark: SparkSession, folder: str, max_examples: int = 50_000) -> DataFrame:
+    """Score every document for toxicity. The labels of one document in five are held out."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out(5)), max_examples)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 3, percent: int = 90) -> DataFrame:
+    """Give every document the least id among those it is linked to by Jaccard similarity, directly or not."""
+    return near_duplicates.similarity_classes(read_table(spark, folder, "documents"), shingle_words, percent)
+
+
+def search_embeddings(spark: SparkSession, folder: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Find the nearest vectors among all for those whose id is divisible by ``query_every``."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def score_with_class_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a class-based bigram model. One document in ten is held out of its training."""
+    documents = read_table(spark, folder, "documents")
+    model = language_model.fit_class_model(documents.where(~held_out(10)))
+    return language_model.score_texts(documents, model).select(
+        "doc_id",
+        held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the credentials in every document."""
     found = secrets.find_secrets(read_table(spark, folder, "documents"))

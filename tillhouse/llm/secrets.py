@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.tasks import let
+
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -89,7 +91,7 @@ def find_secrets(rows: DataFrame, window: int = 20, allow_list: Sequence[str] =
     )
     kinds = F.array(*map(F.lit, KINDS))
     named = F.transform(
-        F.sort_array(_let(by_pattern, all_kinds)),
+        F.sort_array(let(by_pattern, all_kinds)),
         lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
     )
     return rows.withColumn("secrets", named)
@@ -112,7 +114,7 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
         return F.concat(F.array_join(F.transform(secrets, part), ""), tail)
 
     ends = _running(F.transform(secrets, lambda span: span["end"]), F.greatest)
-    changed = _let(F.split(text, ""), lambda characters: _let(ends, lambda covered: masked(characters, covered)))
+    changed = let(F.split(text, ""), lambda characters: let(ends, lambda covered: masked(characters, covered)))
     return F.when(F.size(secrets) > 0, changed).otherwise(text)
 
 
@@ -134,15 +136,15 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     def slide(slots: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
             left = F.when(at >= window, changed(state, slots[at - window], -1)).otherwise(state)
-            entered = _let(left, lambda state: changed(state, slots[at], 1))
-            return _let(entered, lambda s: F.when(at < window - 1, s).otherwise(_with_least(s)))
+            entered = let(left, lambda state: changed(state, slots[at], 1))
+            return let(entered, lambda s: F.when(at < window - 1, s).otherwise(_with_least(s)))
 
         counts = F.lit("\0" * len(_KEY_CHARACTERS)).alias("counts")
         empty = F.struct(counts, F.lit(0.0).alias("total"), F.lit(math.inf).alias("least"))
         return F.aggregate(F.sequence(F.lit(0), F.size(slots) - 1), empty, step)["least"]
 
     slots = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(_KEY_CHARACTERS)))
-    return math.log2(window) - _let(slots, slide) / window
+    return math.log2(window) - let(slots, slide) / window
 
 
 def _with_least(state: Column) -> Column:
@@ -155,7 +157,7 @@ def _looks_random(candidate: Column, window: int, allow_list: Sequence[str]) ->
     allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
     # The limits hold for windows of 20, and follow the greatest possible entropy for shorter ones.
     scale = min(1.0, math.log2(window) / math.log2(20))
-    return _let(bits, lambda bits: bits.isNotNull() & ~allowed & (peak_entropy(candidate, window) >= bits * scale))
+    return let(bits, lambda bits: bits.isNotNull() & ~allowed & (peak_entropy(candidate, window) >= bits * scale))
 
 
 def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]) -> Column:
@@ -172,9 +174,9 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
         return F.when(F.exists(lengths, F.isnotnull), found).otherwise(F.array().cast(_SPANS))
 
     def judged(matches: Column) -> Column:
-        return _let(F.transform(matches, lambda match: secret_length(match)), lambda lengths: located(matches, lengths))
+        return let(F.transform(matches, lambda match: secret_length(match)), lambda lengths: located(matches, lengths))
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), judged)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), judged)
 
 
 def _span(kind: str, start: Column, end: Column) -> Column:
@@ -195,9 +197,4 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def totals(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, doubled)
 
-    return _let(values, totals)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for an expression that uses it several times."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return let(values, totals)

@@ -87,6 +87,11 @@ def with_fields(rows: DataFrame, fields: Column, *names: str) -> DataFrame:
     return rows.withColumns({name: fields[name] for name in names})
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that uses it several times."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
