@@ -1,10 +1,13 @@
 """Scoring toxicity by searching each text for its maximum-scoring segments.
 
-A token scores its log-odds of standing in a toxic rather than a clean document, smoothed by a Dirichlet
-prior that leans on the token's stem, less a small drift. One linear scan (Ruzzo and Tompa, 1999) finds
-all maximal segments. In clean text their scores have an exponential tail, so the best of them follows
-an extreme-value law (Karlin and Altschul, 1990), which gives each segment an E-value for the length of
-its text. The surprise of all segments rarer than once per text is summed and mapped to a probability.
+A token scores its log-odds of standing in a toxic rather than a clean document, less a small drift.
+The odds are smoothed by a mixture of two Dirichlet priors: nearly all terms are neutral, and a few are
+abusive. A token counts as its word or as one of its stems, whichever is worse, so that unseen forms of
+an insult are caught. One linear scan (Ruzzo and Tompa, 1999) finds all maximal segments.
+
+In clean text their scores have an exponential tail, so the best of them follows an extreme-value law
+(Karlin and Altschul, 1990), which gives each segment an E-value for the length of its text. The
+surprise of all segments rarer than once per text is summed and mapped to a probability.
 """
 
 import math
@@ -15,16 +18,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.logistic import fit_logistic
+from tillhouse.llm.logistic import fit_logistic, sigmoid
 from tillhouse.llm.tasks import Columns, let, map_batches, per_value, with_fields
-from tillhouse.llm.words import LETTERS_AND_DIGITS, lists, offsets, owners, run_starts, split_words
+from tillhouse.llm.words import (
+    LETTERS_AND_DIGITS,
+    gram_hashes,
+    lists,
+    mix,
+    offsets,
+    owners,
+    ranges,
+    run_starts,
+    split_words,
+)
 from tillhouse.scratch import scratch_tables
 
-_STEM_BYTES = 5
-_PRIOR_DOCUMENTS = 10.0
+_STEM_BYTES = (3, 4, 5, 6, 8)
+# The neutral prior is worth this many documents. The abusive one is given as clean and toxic documents.
+_NEUTRAL_DOCUMENTS, _ABUSIVE_PRIOR, _ABUSIVE_TERMS = 100, (1, 19), 0.001
 _LEAST_DOCUMENTS = 2
 # Scores are whole thousandths of a nat, so that sums are exact however the rows are batched.
 _NAT = 1000
@@ -64,7 +78,8 @@ def fit_toxicity(
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     with scratch_tables(documents.sparkSession) as store:
-        examples = store(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
+        distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("id", F.xxhash64("text"))
+        examples = store(_without_near_copies(store(distinct)))
         lexicon = _count_terms(examples, max_terms)
 
         def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -148,18 +163,46 @@ def _evidence(passages: Column) -> Column:
     return F.log1p(F.aggregate(passages, F.lit(0.0), lambda total, passage: total + passage["surprise"]))
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Edited copies of one toxic text would make all its rare words look abusive, so one of them stands for all.
+
+    Examples of one label are taken for copies if two min-hashes of their shingles agree in any of four tries.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = split_words(batch["text"])
+            long = np.flatnonzero(words.counts() > 4)
+            windows = words.counts()[long] - 4
+            shingles = gram_hashes(words.hashes(), 5)[ranges(words.bounds[long], windows)]
+            least = [np.minimum.reduceat(mix(shingles + np.uint64(seed)), offsets(windows)[:-1]) for seed in range(8)]
+            for one, other in zip(least[::2], least[1::2]):
+                yield {name: batch[name].take(long) for name in ("id", "toxic")} | {"sign": (one + other).view(np.int64)}
+
+    signs = map_batches(examples, sign, "id long, toxic int, sign long")
+    first = F.min("id").over(Window.partitionBy("sign", "toxic"))
+    copies = signs.withColumn("first", first).where("id != first").select("id")
+    return examples.join(F.broadcast(copies), "id", "left_anti")
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each token and of its stem, and the number of tokens of each text."""
+    """The number of each token's word, the hashes of each such word and its stems, and the tokens per text."""
     words = split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
-    return words.hashes().view(np.int64), words.beginnings(_STEM_BYTES).view(np.int64), words.counts()
+    codes, hashes = pd.factorize(words.hashes())
+    somewhere = np.zeros(len(hashes), np.int64)
+    somewhere[codes] = np.arange(len(codes))
+    distinct = words._replace(starts=words.starts[somewhere], ends=words.ends[somewhere])
+    return codes, np.column_stack([hashes, *map(distinct.beginnings, _STEM_BYTES)]).view(np.int64), words.counts()
 
 
 def _count_terms(examples: DataFrame, max_terms: int) -> Lexicon:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            words, stems, counts = _terms(batch["text"])
-            codes, keys = pd.factorize(np.append(words, stems))
-            row, term = np.divmod(pd.unique(np.tile(owners(counts), 2) * len(keys) + codes), max(len(keys), 1))
+            codes, terms, counts = _terms(batch["text"])
+            row, word = np.divmod(pd.unique(owners(counts) * terms.size + codes), max(terms.size, 1))
+            numbers, keys = pd.factorize(terms.ravel())
+            held = row[:, None] * terms.size + numbers.reshape(terms.shape)[word]
+            row, term = np.divmod(pd.unique(held.ravel()), max(terms.size, 1))
             toxic = np.bincount(term, batch["toxic"].to_numpy()[row], len(keys)).astype(np.int64)
             yield {"key": keys, "clean": np.bincount(term, minlength=len(keys)) - toxic, "toxic": toxic}
 
@@ -173,17 +216,17 @@ def _count_terms(examples: DataFrame, max_terms: int) -> Lexicon:
 
 def _search(texts: pa.Array, lexicon: Lexicon, index: pd.Index, own_labels: np.ndarray | None = None) -> Columns:
     """The maximal segments of each text that reach the floor. Training texts come with their labels."""
-    words, stems, counts = _terms(texts)
-    codes, distinct = pd.factorize(words)
-    stem_of = np.zeros(len(distinct), np.int64)
-    stem_of[codes] = stems
-    padded = np.vstack([lexicon.holders, [0, 0]])
-    holders = [padded[index.get_indexer(keys)] for keys in (stem_of, distinct)]
+    codes, terms, counts = _terms(texts)
+    places, known = pd.factorize(index.get_indexer(terms.ravel()))
+    holders = np.vstack([lexicon.holders, [0, 0]])[known]
+
+    def word_scores(without: tuple[int, int]) -> np.ndarray:
+        return _term_scores(holders - without, lexicon.toxic_share)[places].reshape(terms.shape).max(axis=1)
+
     if own_labels is None:
-        scores = _token_scores(holders, lexicon.toxic_share)[codes]
+        scores = word_scores((0, 0))[codes]
     else:
-        without = [_token_scores([level - own for level in holders], lexicon.toxic_share) for own in np.eye(2)]
-        scores = np.array(without)[np.repeat(own_labels, counts), codes]
+        scores = np.array([word_scores((1, 0)), word_scores((0, 1))])[np.repeat(own_labels, counts), codes]
 
     # A segment never outlasts the moment at which the running total returns to its lowest level. Those
     # stretches are found for the whole batch at once; a steep drop before each text keeps texts apart.
@@ -205,11 +248,19 @@ def _search(texts: pa.Array, lexicon: Lexicon, index: pd.Index, own_labels: np.n
     return {"n_tokens": counts, "segments": lists(np.searchsorted(start, bounds), segments)}
 
 
-def _token_scores(levels: list[np.ndarray], toxic_share: float) -> np.ndarray:
-    """The corpus is the prior of a stem, and the stem that of its words."""
-    share = toxic_share
-    for holders in levels:
-        clean, toxic = np.where(holders.sum(axis=1) >= _LEAST_DOCUMENTS, np.maximum(holders.T, 0), 0)
-        share = (toxic + _PRIOR_DOCUMENTS * share) / (clean + toxic + _PRIOR_DOCUMENTS)
-    log_odds = np.log(share / (1 - share)) - math.log(toxic_share / (1 - toxic_share))
+def _term_scores(holders: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The posterior log-odds of each term over those of the corpus, less the drift."""
+    clean, toxic = np.where(holders.sum(axis=1) >= _LEAST_DOCUMENTS, np.maximum(holders.T, 0), 0)
+    usual = min(max(round(toxic_share * _NEUTRAL_DOCUMENTS), 1), _NEUTRAL_DOCUMENTS - 1)
+    log_gamma = np.append([0.0, 0.0], np.cumsum(np.log(np.arange(1, (clean + toxic).max(initial=0) + _NEUTRAL_DOCUMENTS))))
+
+    def under(prior_clean: int, prior_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+        """The log likelihood of the counts under a Dirichlet prior, and the posterior toxic share."""
+        a, b = clean + prior_clean, toxic + prior_toxic
+        before = log_gamma[prior_clean] + log_gamma[prior_toxic] - log_gamma[prior_clean + prior_toxic]
+        return log_gamma[a] + log_gamma[b] - log_gamma[a + b] - before, b / (a + b)
+
+    (neutral_fit, neutral), (abusive_fit, abusive) = under(_NEUTRAL_DOCUMENTS - usual, usual), under(*_ABUSIVE_PRIOR)
+    share = neutral + (abusive - neutral) * sigmoid(abusive_fit - neutral_fit + math.log(_ABUSIVE_TERMS))
+    log_odds = np.log(share / (1 - share)) - math.log(usual / (_NEUTRAL_DOCUMENTS - usual))
     return np.rint((log_odds - _DRIFT) * _NAT).astype(np.int64)
