@@ -67,17 +67,11 @@ def shared_windows(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         windows = store(reduce(DataFrame.union, (_item_windows(items, size) for size in sizes)).distinct())
         prints = store(windows.select("size", "fingerprint", "offset").distinct())
 
-        hits = _fingerprints(texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words")), sizes)
-        hits = hits.join(prints, ["size", "fingerprint"]).where(F.col("at") >= F.col("offset"))
-        place = F.struct((F.col("at") - F.col("offset")).alias("start"), "size")
-        suspects = store(hits.groupBy(DOCUMENT_KEY).agg(F.collect_set(place).alias("places")))
-
-        extended = (
-            join_null_safe(texts, suspects, DOCUMENT_KEY)
-            .select(*DOCUMENT_KEY, "places", _words(F.col("text")).alias("words"))
-            .select(*DOCUMENT_KEY, "words", F.inline_outer("places"))
-            .select(*DOCUMENT_KEY, "start", "size", _phrase(F.col("start"), F.col("size")))
-        )
+        found = _fingerprints(texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words")), sizes)
+        hits = found.join(prints, ["size", "fingerprint"])
+        start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+        phrase = _phrase("context", start - F.col("context_start"))
+        extended = hits.select(*DOCUMENT_KEY, start.alias("start"), "size", phrase)
         confirmed = extended.join(windows.select("phrase", "item_id"), "phrase")
         covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
         return materialize(
@@ -92,8 +86,8 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _phrase(start: Column, size: Column) -> Column:
-    return F.array_join(F.slice("words", start + 1, size), " ").alias("phrase")
+def _phrase(words: str, start: Column) -> Column:
+    return F.array_join(F.slice(words, start + 1, F.col("size")), " ").alias("phrase")
 
 
 def _gram_size(size: int) -> int:
@@ -109,21 +103,31 @@ def _item_windows(items: DataFrame, size: int) -> DataFrame:
     return each.select(
         "item_id",
         "size",
-        _phrase(F.col("start"), F.col("size")),
+        _phrase("words", F.col("start")),
         F.get("grams", at).alias("fingerprint"),
         (at - F.col("start")).alias("offset"),
     )
 
 
 def _fingerprints(documents: DataFrame, sizes: list[int]) -> DataFrame:
-    """The fingerprints of the documents for each size of window, each position once."""
+    """The fingerprints of the documents for each size of window, each position once.
+
+    Each comes with the words that a window around it can reach, so a hit never has to find its text again.
+    While the benchmark is small enough for Spark to broadcast, those words are cut out for hits only.
+    """
 
     def of_size(size: int) -> DataFrame:
-        winnowed = _winnow(documents, size)
-        chosen = winnowed.select(*DOCUMENT_KEY, "grams", F.explode_outer(F.array_distinct("minima")).alias("least"))
+        chosen = _winnow(documents, size).withColumn("least", F.explode_outer(F.array_distinct("minima")))
         at = F.col("least").bitwiseAND(_POSITION_BITS).cast("int")
-        fingerprint = F.coalesce(F.get("grams", at), F.lit(0))
-        return chosen.select(*DOCUMENT_KEY, F.lit(size).alias("size"), at.alias("at"), fingerprint.alias("fingerprint"))
+        context_start = F.greatest(at - size + _gram_size(size), F.lit(0))
+        return chosen.select(
+            *DOCUMENT_KEY,
+            F.lit(size).alias("size"),
+            at.alias("at"),
+            F.coalesce(F.get("grams", at), F.lit(0)).alias("fingerprint"),
+            context_start.alias("context_start"),
+            F.slice("words", context_start + 1, at + size - context_start).alias("context"),
+        )
 
     return reduce(DataFrame.union, map(of_size, sizes))
 
