@@ -7,9 +7,14 @@ WITH standings AS (
     GROUP BY account.customer_id, on_day),
 moves AS (
     SELECT on_day AS month_start,
-        ['vip_active', 'vip_at_risk', 'loyal', 'regular', 'occasional', 'prospect'][list_position([
-            spent >= 5000 AND idle <= 30, spent >= 5000, spent >= 1000 AND idle <= 60,
-            orders >= 3 AND idle <= 90, orders > 0, true], true)] AS to_segment,
+        CASE
+            WHEN spent >= 5000 AND idle <= 30 THEN 'vip_active'
+            WHEN spent >= 5000 THEN 'vip_at_risk'
+            WHEN spent >= 1000 AND idle <= 60 THEN 'loyal'
+            WHEN orders >= 3 AND idle <= 90 THEN 'regular'
+            WHEN orders >= 1 THEN 'occasional'
+            ELSE 'prospect'
+        END AS to_segment,
         lag(to_segment) OVER (PARTITION BY customer_id ORDER BY on_day) AS from_segment
     FROM standings)
 SELECT month_start, from_segment, to_segment, count(*) AS customers,
