@@ -1,6 +1,8 @@
 """Merging batches into stored tables: only touched days change, and replays and restarts are safe."""
 
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -9,11 +11,13 @@ from tillhouse.models import jobs as build
 from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans import jobs
-from tillhouse.plans.changes import merge_in_windows
+from tillhouse.plans.changes import merge_new_files
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
 from tillhouse.plans.facts import DailySales, InventoryFact
 from tillhouse.quality import jobs as quality
+from tillhouse.quality.checks import QualityLog
 from tillhouse.settings import RUN_TS
+from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.tables import Table
 
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
@@ -70,12 +74,19 @@ def test_a_recount_replaces_one_pair_of_its_day(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name, at_call",
-    [("merge_fct_sales", 2), ("refresh_daily_sales", 3), ("merge_fct_inventory", 1), ("merge_customer_history", 2)],
+    "name, method, at_call",
+    [
+        ("merge_fct_sales", "replace_partitions", 2),
+        ("refresh_daily_sales", "replace_partitions", 3),
+        ("merge_fct_inventory", "replace_partitions", 1),
+        ("merge_customer_history", "merge", 4),
+    ],
 )
-def test_a_stopped_merge_resumes_and_a_repeat_writes_nothing(spark, tmp_path, messy_bronze, monkeypatch, name, at_call):
+def test_a_stopped_merge_resumes_and_a_repeat_writes_nothing(
+    spark, tmp_path, messy_bronze, monkeypatch, name, method, at_call
+):
     job = getattr(jobs, name)
-    stop_once(monkeypatch, Table, "replace_partitions", at_call)
+    stop_once(monkeypatch, Table, method, at_call)
     with pytest.raises(Stop):
         job(spark, messy_bronze, str(tmp_path))
     assert_matches_spec(job(spark, messy_bronze, str(tmp_path)), name, messy_bronze)
@@ -95,18 +106,60 @@ def test_merging_takes_over_from_a_rebuild(spark, tmp_path):
     assert values(Warehouse(spark, target).read("fct_sales"), "transaction_id") == [("kept",)]
 
 
-def test_a_run_starts_at_the_last_finished_cutoff(spark, tmp_path):
-    loads = frame(spark, "raw_stores", [{"_ingested_at": at(f"2025-01-0{day}")} for day in range(1, 6)])
-
-    def days_merged(*cutoffs):
+def test_each_file_is_merged_once_in_its_windows_and_a_stopped_run_resumes(spark, tmp_path):
+    def days_merged(*days, stop_at=None):
+        if days:
+            deliver(tmp_path, raw_stores=[{"_ingested_at": at(f"2025-01-0{day}")} for day in days])
         batches = []
-        moments = [at(f"2025-01-0{day}") for day in cutoffs]
-        merge_in_windows(loads, "_ingested_at", moments, batches.append, str(tmp_path))
-        return [[loaded.day for (loaded,) in values(batch, "_ingested_at")] for batch in batches]
 
-    assert days_merged(3, 2) == [[1], [2], [3, 4, 5]]
-    assert days_merged(5) == [[3, 4], [5]]
-    assert days_merged(2) == [[5]]
+        def merge(batch):
+            if len(batches) == stop_at:
+                raise Stop
+            batches.append([loaded.day for (loaded,) in values(batch, "_ingested_at")])
+
+        source, cutoffs = Bronze(spark, str(tmp_path)).table("raw_stores"), [at("2025-01-03"), at("2025-01-02")]
+        with suppress(Stop):
+            merge_new_files(source, "_ingested_at", cutoffs, merge, str(tmp_path / "progress"))
+        return batches
+
+    assert days_merged(1, 2, 3, 4, stop_at=1) == [[1]]
+    assert days_merged() == [[2], [3, 4]]
+    assert days_merged() == []
+    assert days_merged(1, 5) == [[1], [], [5]]
+
+
+@pytest.mark.parametrize(
+    "name", ["merge_fct_sales", "refresh_daily_sales", "merge_fct_inventory", "merge_customer_history"]
+)
+def test_rows_with_old_and_null_times_that_come_after_a_finished_run_count(spark, tmp_path, messy_tables, messy_bronze, name):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    growing = {table: messy_tables[table] for table in ("raw_transactions", "raw_inventory", "customer_feed")}
+    assert any(row["_ingested_at"] is None for row in growing["raw_transactions"][1::2])
+    deliver(source, **messy_tables | {table: rows[::2] for table, rows in growing.items()})
+    getattr(jobs, name)(spark, str(source), target, cutoffs=[at("2026-06-01")])
+    deliver(source, **{table: rows[1::2] for table, rows in growing.items()})
+    assert_matches_spec(getattr(jobs, name)(spark, str(source), target, cutoffs=[at("2026-06-01")]), name, messy_bronze)
+
+
+def test_two_rebuilds_read_as_one_by_name_and_only_the_first_expires(spark, tmp_path, messy_bronze):
+    for _ in range(2):
+        stored = build.fct_inventory(spark, messy_bronze, str(tmp_path))
+    assert values(spark.newSession().table("fct_inventory")) == values(stored)
+
+    def expired(days_later):
+        listed = jobs.list_expired_folders(spark, str(tmp_path), 7, datetime.now(timezone.utc) + timedelta(days_later))
+        return [Path(folder) for (folder,) in values(listed.where("kind = 'superseded'"), "folder")]
+
+    assert expired(6) == []
+    (first,) = expired(8)
+    assert first.parent == tmp_path / "fct_inventory" and not any(first.name in file for file in stored.inputFiles())
+
+
+def test_no_later_quality_run_is_logged_before_an_earlier_one(spark, tmp_path, messy_bronze, monkeypatch):
+    stop_once(monkeypatch, QualityLog, "record", at_call=2)
+    with pytest.raises(Stop):
+        quality.quality_history(spark, messy_bronze, str(tmp_path), quality.MONTHLY_RUNS[::-1])
+    assert set(values(QualityLog(Warehouse(spark, str(tmp_path))).history(), "run_ts")) == {quality.MONTHLY_RUNS[:1]}
 
 
 def test_other_batch_boundaries_give_the_same_fact(spark, messy_bronze):

@@ -23,6 +23,7 @@ from tests.support import (
     values,
 )
 from tillhouse import specs
+from tillhouse.models import jobs as models
 from tillhouse.plans import jobs as plans
 from tillhouse.plans.rebuild import publish_silver
 from tillhouse.settings import AS_OF, LOAD_TS
@@ -143,6 +144,16 @@ def test_silver_views_show_later_loads_without_being_published_again(spark, tmp_
         assert spark.sql("SELECT * FROM stg_transactions").count() == lines
 
 
+def test_a_view_over_plain_files_shows_later_loads_and_files_in_any_session(spark, tmp_path):
+    source = deliver(tmp_path / "bronze layer", raw_stores=[{"store_id": "S1"}])
+    models.stg_stores(spark, source)
+    Bronze(spark, source).table("raw_stores").append(frame(spark, "raw_stores", [{"store_id": "S2"}]), "second")
+    assert spark.table("stg_stores").count() == 2
+    deliver(Path(source), raw_stores=[{"store_id": "S3"}])
+    assert spark.table("stg_stores").count() == spark.newSession().table("global_temp.stg_stores").count() == 3
+    assert models.stg_stores(spark, source).count() == 3
+
+
 def test_the_whole_run_survives_a_stop_and_a_repeat(spark, tmp_path, messy_tables, monkeypatch):
     source = deliver(tmp_path / "bronze", **messy_tables)
     originals = {file: file.read_bytes() for file in Path(source).rglob("*.parquet") if file.is_file()}

@@ -1,5 +1,7 @@
 """Stored tables: layout, atomic replacement and partition upkeep."""
 
+import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tillhouse import scratch
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.operators.pruning import near_values
+from tillhouse.sources.tables import Layout, Table, export
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 BY_DAY = Layout(day="day", cluster_by=("store", "id"))
+BY_STORE = Layout(cluster_by=("store",), keyed=True)
 
 
 @pytest.fixture
@@ -62,10 +66,51 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path, rows)
     assert not table.exists()
 
 
-def test_a_different_bucket_count_is_refused(spark, tmp_path, rows):
-    Table(spark, str(tmp_path), Layout(hashed=("id",), buckets=4)).replace(rows((1, MONDAY, "a")))
-    with pytest.raises(ValueError, match="partitioned by"):
-        Table(spark, str(tmp_path), Layout(hashed=("id",), buckets=8)).read()
+def test_a_different_key_is_refused(spark, tmp_path, rows):
+    Table(spark, str(tmp_path), BY_STORE).replace(rows((1, MONDAY, "a")))
+    with pytest.raises(ValueError, match="keyed by"):
+        Table(spark, str(tmp_path), Layout(cluster_by=("id",), keyed=True)).read()
+
+
+def test_a_keyed_table_follows_its_merges_and_compacts_them_without_rewriting_its_bulk(spark, tmp_path, rows):
+    table, chance = Table(spark, str(tmp_path), BY_STORE), random.Random(1)
+    history = spark.range(30_000).select(F.col("id").cast("int"), F.lit(MONDAY).alias("day"), F.lit("old").alias("store"))
+    table.replace(history.union(rows((0, MONDAY, "a"), (0, MONDAY, None))))
+    (bulk,), expected = table.folders(), {"a": [0], None: [0]}
+    for step in range(1, 9):
+        changed = {store: [step] * chance.randrange(3) for store in chance.sample(["a", "b", "c", None], 2)}
+        new = rows(*((number, MONDAY, store) for store, numbers in changed.items() for number in numbers))
+        table.merge(rows(*((0, None, store) for store in changed)), ["store"], new)
+        expected |= changed
+    wanted = spark.createDataFrame([(store,) for store in expected], "store string")
+    found = Counter(values(table.read_keys(wanted), "store", "id"))
+    assert found == Counter((store, number) for store, numbers in expected.items() for number in numbers)
+    assert Table(spark, str(tmp_path)).read().count() == 30_000 + found.total()
+    assert table.folders()[0] == bulk and len(table.folders()) <= 4
+
+
+@pytest.mark.parametrize("key", ["id", "concat('T', lpad(id, 9, '0'))", "date_add(date'1500-01-01', int(id))"])
+def test_one_old_key_does_not_open_all_history(spark, key):
+    history = spark.range(200_000).select("id", F.expr(key).alias("key"))
+    batch = history.where("id in (7, 12345) or id >= 199000")
+    assert batch.count() == history.where(near_values(batch, "key")).count()
+    assert history.where(near_values(batch.limit(0), "key")).isEmpty()
+
+
+def test_a_table_is_a_view_of_its_current_rows_in_any_session(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), BY_DAY, view_name="visits")
+    for _ in range(2):
+        table.replace(rows((1, MONDAY, "a"), (2, None, "b"), (3, TUESDAY, "c")))
+    table.replace_partitions(rows((4, MONDAY, "d")), {str(MONDAY), str(TUESDAY)})
+    assert values(spark.newSession().table("visits")) == [(2, None, "b"), (4, MONDAY, "d")]
+    table.replace(rows())
+    assert spark.table("visits").isEmpty()
+
+
+def test_an_export_holds_only_its_latest_rows(spark, tmp_path, rows):
+    for number in (1, 2):
+        export(rows((number, MONDAY, "a")), str(tmp_path), "audience")
+    assert pq.read_table(tmp_path / "audience")["id"].to_pylist() == [2]
 
 
 def test_a_hot_day_is_split_into_sorted_files_that_do_not_overlap(spark, tmp_path):

@@ -5,34 +5,35 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import gold
-from tillhouse.models.layers import Layers
+from tillhouse.models.layers import Layers, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.settings import AS_OF, CALENDAR_END, CALENDAR_START, RUN_TS
+from tillhouse.sources.bronze import Bronze
 
 
 def stg_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Publish the valid newest version of each sale line, with clean labels and a value tier."""
-    return Layers.over(spark, source).publish("stg_transactions")
+    return publish_silver_view(Bronze(spark, source), "stg_transactions")
 
 
 def stg_customers(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the newest record of each customer, standardised and with an activity status."""
-    return Layers.over(spark, source, as_of).publish("stg_customers")
+    return publish_silver_view(Bronze(spark, source), "stg_customers", as_of)
 
 
 def stg_products(spark: SparkSession, source: str) -> DataFrame:
     """Publish the newest record of each product, with clean categories, margin and price tier."""
-    return Layers.over(spark, source).publish("stg_products")
+    return publish_silver_view(Bronze(spark, source), "stg_products")
 
 
 def stg_stores(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every load of a store, with clean geography and its years open."""
-    return Layers.over(spark, source, as_of).publish("stg_stores")
+    return publish_silver_view(Bronze(spark, source), "stg_stores", as_of)
 
 
 def stg_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Publish the newest count per day, store and product, flagged for stockouts and low stock."""
-    return Layers.over(spark, source).publish("stg_inventory")
+    return publish_silver_view(Bronze(spark, source), "stg_inventory")
 
 
 def dim_customer(

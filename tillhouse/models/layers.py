@@ -17,11 +17,18 @@ SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view of the session, which stores no rows, and return it."""
+    """Create or replace a view, which stores no rows, and return it. Other sessions find it in ``global_temp``."""
     rows.createOrReplaceTempView(name)
+    rows.createOrReplaceGlobalTempView(name)
     return rows.sparkSession.table(name)
 
 
+def publish_silver_view(bronze: Bronze, view: str, as_of: date = AS_OF, limits: Thresholds = THRESHOLDS) -> DataFrame:
+    """Publish a silver model under its name, so that each read of it sees the loads made until then."""
+    layers = Layers(lambda name: bronze.table(name).live(), as_of, limits=limits)
+    return publish_view(getattr(layers, view)(), view)
+
+
 @dataclass(frozen=True)
 class Layers:
     """Each model as a lazy DataFrame over the raw tables that ``raw`` returns by name."""
@@ -53,10 +60,6 @@ class Layers:
         sales = gathered_by(self.raw("raw_transactions"), "transaction_id")
         return replace(self, raw=lambda name: sales if name == "raw_transactions" else self.raw(name))
 
-    def publish(self, view: str) -> DataFrame:
-        """Publish one of the silver models under its name."""
-        return publish_view(getattr(self, view)(), view)
-
     def stg_transactions(self) -> DataFrame:
         return silver.stg_transactions(self.raw("raw_transactions"), self.limits)
 

@@ -1,18 +1,25 @@
 """The folder that holds the stored tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.gold import LAYOUTS
 from tillhouse.scratch import target_folder
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.files import Location
+from tillhouse.sources.tables import REPLACED, Layout, Table, export
 
 
 class Warehouse:
-    """Stored tables by name. Without a root it is a new folder in the cluster's shared storage."""
+    """Stored tables by name. The star schema's tables are also views of those names in the session's catalog.
+
+    Without a root it is a trial run in a new folder of the cluster's shared storage, and leaves the catalog alone.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = target_folder(spark, root).rstrip("/")
+        self._published = LAYOUTS.keys() if root else ()
 
     def path(self, name: str) -> str:
         """Where a table or fitted model lives."""
@@ -24,7 +31,8 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """A table, which need not exist yet. The gold models know their own layouts."""
-        return Table(self.spark, self.path(name), layout or LAYOUTS.get(name, Layout()))
+        view_name = name if name in self._published else None
+        return Table(self.spark, self.path(name), layout or LAYOUTS.get(name, Layout()), view_name)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -35,3 +43,16 @@ class Warehouse:
         table = self.table(name, layout)
         table.replace(rows)
         return table.read()
+
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a plain Parquet folder that other tools read, and return what it now holds."""
+        return export(rows, self.root, name)
+
+    def unused_folders(self, since: datetime) -> list[str]:
+        """The folders of tables and exports that no reader can have needed since a time."""
+        root = Location(self.spark, self.root)
+        names = [*root.names(), *(f"models/{name}" for name in (root / "models").names())]
+        tables = (table for table in map(self.table, names) if table.exists())
+        superseded = [f"{table.location.path}/{folder}" for table in tables for folder in table.superseded(since)]
+        exports = (root / REPLACED / name for name in (root / REPLACED).names())
+        return superseded + [folder.path for folder in exports if folder.modified() < since]

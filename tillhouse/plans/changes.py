@@ -1,20 +1,21 @@
-"""What incremental upkeep rests on: a log of changed versions, and loading by time window."""
+"""What incremental upkeep rests on: a log of changed versions, and merging each bronze file once."""
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from hashlib import sha256
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillhouse.functions.dates import aware, file_stamp
+from tillhouse.functions.dates import aware
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.versions import LOAD_TIME, arrived_between, latest_per_key, version_order
 from tillhouse.session import cached
 from tillhouse.sources.bronze import AppendTable
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Layout, Table
 
 WEIGHT = "_weight"
 
@@ -26,6 +27,9 @@ class ChangeLog:
     weight -1, which tells a table where the old row lies. Rows that are no newer than what the log
     has are left out, so late and repeated batches change nothing. A table that follows the log
     commits the number of a change set along with its rows, and so applies each exactly once.
+
+    The first follower is the log's own keyed table of newest versions. A batch reads only the key
+    ranges it names from there, so its cost does not grow with history.
     """
 
     def __init__(
@@ -35,6 +39,7 @@ class ChangeLog:
         self._newest_by = newest_by
         self._columns = schema.names
         self._sets = AppendTable(spark, path, StructType([*schema, StructField(WEIGHT, IntegerType())])).create()
+        self._newest = Table(spark, f"{path}_newest", Layout(cluster_by=tuple(keys), keyed=True))
 
     def record(self, batch: DataFrame) -> None:
         """Add the changes that a batch of versions makes, if it makes any."""
@@ -42,35 +47,34 @@ class ChangeLog:
         number = self._last_number() + 1
         if number == 1:
             self._sets.append(incoming.withColumn(WEIGHT, F.lit(1)), _set_name(number))
-            return
-        with cached(incoming), cached(self._changes_made_by(incoming)) as changes:
-            if not changes.isEmpty():
-                ordered = changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-                self._sets.append(ordered, _set_name(number))
+        else:
+            with cached(incoming), cached(self._changes_made_by(incoming)) as changes:
+                if not changes.isEmpty():
+                    self._sets.append(changes.hint("rebalance"), _set_name(number))
+        self._update_newest()
 
     def pending(self, table: Table) -> Iterator[tuple[int, DataFrame]]:
         """The numbers and rows of the change sets that a table has not yet applied, in order."""
         for number in range(table.position() + 1, self._last_number() + 1):
             yield number, self._sets.read(_set_name(number))
 
-    def through(self, number: int) -> DataFrame:
-        """The weighted rows of all change sets up to a number."""
-        return self._sets.read(*map(_set_name, range(1, number + 1))) if number else self._sets.read().limit(0)
-
-    def newest(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+    def newest(self, wanted: DataFrame) -> DataFrame:
         """The newest versions of the keys that match ``wanted`` in the key columns it has."""
-        versions = added(self._sets.read() if where is None else self._sets.read().where(where))
-        return latest_per_key(join_null_safe(versions, wanted, wanted.columns, "semi"), self.keys, self._newest_by)
+        self._update_newest()
+        return self._newest.read_keys(wanted)
+
+    def _update_newest(self) -> None:
+        for number, changes in self.pending(self._newest):
+            self._newest.merge(changes, self.keys, added(changes), number)
 
     def _last_number(self) -> int:
         return int(self._sets.last_load() or 0)
 
     def _changes_made_by(self, incoming: DataFrame) -> DataFrame:
         version = F.struct(*version_order(self._columns, self.keys, self._newest_by))
-        stored = self.newest(incoming.select(*self.keys), within_range_of(incoming, self.keys[0]))
         both = join_null_safe(
             incoming.select(*self.keys, version.alias("new")),
-            stored.select(*self.keys, version.alias("old")),
+            self.newest(incoming.select(*self.keys)).select(*self.keys, version.alias("old")),
             self.keys,
             "left",
         )
@@ -88,31 +92,31 @@ def added(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(WEIGHT) > 0).drop(WEIGHT)
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """True for null and for values between the least and greatest in ``rows``.
-
-    The log is sorted by key and ids grow with time, so with this filter a scan skips most of it.
-    """
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends)) | F.isnull(column)
-
-
-def merge_in_windows(
-    rows: DataFrame, time: str, cutoffs: Sequence[datetime], merge: Callable[[DataFrame], None], progress: str
+def merge_new_files(
+    source: AppendTable, time: str, cutoffs: Sequence[datetime], merge: Callable[[DataFrame], None], progress: str
 ) -> None:
-    """Merge rows in batches that end at the cutoffs of a time column, and then those after the last.
+    """Merge all rows of the files that no finished run has merged, however old or null their times are.
 
-    A cutoff promises that no earlier row is still to come. The last finished one is noted in the folder
-    ``progress``, and the next run starts there; the rows after it are merged on every run.
+    The cutoffs of a time column only divide those rows into batches. The folder ``progress`` notes each
+    finished batch, so a stopped run resumes with the next, and then the files. ``merge`` must be idempotent.
     """
-    markers = Location(rows.sparkSession, progress)
-    last = markers.last_name("[0-9]*")
-    finished = datetime.fromisoformat((markers / last).read_text()) if last else None
-    ends = sorted(end for end in set(map(aware, cutoffs)) if finished is None or end > finished)
-    for start, end in pairwise([finished, *ends, None]):
-        merge(rows.where(arrived_between(start, end, time)))
-        if end:
-            markers.publish_text(file_stamp(end), end.isoformat())
+    spark, files = source.spark, source.files()
+    ledger = AppendTable(spark, f"{progress}/files", files.schema).create()
+    new = sorted(files.exceptAll(ledger.read()).collect())
+    if ledger.last_load() and not new:
+        return
+    rows = source.read_files([file.path for file in new])
+    finished = Location(spark, f"{progress}/batches")
+    for start, end in pairwise([None, *sorted(set(map(aware, cutoffs))), None]):
+        batch = _digest(new, start, end)
+        if not (finished / batch).exists():
+            merge(rows.where(arrived_between(start, end, time)))
+            finished.publish_text(batch, f"from {start} to {end}")
+    ledger.append(spark.createDataFrame(new, files.schema).coalesce(1), _digest(new))
+
+
+def _digest(*values: object) -> str:
+    return sha256(repr(values).encode()).hexdigest()[:32]
 
 
 def _set_name(number: int) -> str:

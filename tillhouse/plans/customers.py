@@ -12,7 +12,7 @@ from tillhouse.sources import schemas
 from tillhouse.sources.schemas import COUNT, FLAG, INSTANT, TEXT
 from tillhouse.sources.tables import Layout
 
-BY_CUSTOMER = Layout(hashed=("customer_id",), cluster_by=("customer_id",))
+BY_CUSTOMER = Layout(cluster_by=("customer_id",), keyed=True)
 
 _EVENT = schemas.record(
     customer_id=TEXT,
@@ -64,7 +64,8 @@ class CustomerReplica:
         if not self.table.exists():
             self.table.replace(latest)
             return
-        applied = self.table.read().select("customer_id", F.col("last_change_id").alias("applied"))
+        stored = self.table.read_keys(feed.select("customer_id"))
+        applied = stored.select("customer_id", F.col("last_change_id").alias("applied"))
         is_newer = F.isnull("applied") | (F.col("last_change_id") > F.col("applied"))
         with cached(latest.join(applied, "customer_id", "left").where(is_newer).drop("applied")) as newer:
             if not newer.isEmpty():

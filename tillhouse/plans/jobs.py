@@ -1,25 +1,28 @@
 """Jobs that build or update several stored tables from the bronze layer at ``source``."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import settings
+from tillhouse.functions.dates import aware
 from tillhouse.models import gold
 from tillhouse.models.layers import SILVER_VIEWS, Layers
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.versions import LOAD_TIME, arrived_between
 from tillhouse.plans import rebuild
-from tillhouse.plans.changes import merge_in_windows
+from tillhouse.plans.changes import merge_new_files
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
 from tillhouse.plans.facts import DailySales, InventoryFact, SalesFact
 from tillhouse.reports.sales import sale_essentials
+from tillhouse.scratch import SHARED_FOLDER_SETTING
 from tillhouse.session import side_by_side
 from tillhouse.sources import landing, schemas
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.files import Location
 
 
 def rebuild_warehouse(
@@ -123,10 +126,11 @@ def reprocess_segments(
 def merge_fct_sales(
     spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = settings.LOAD_CUTOFFS
 ) -> DataFrame:
-    """Merge new, late and corrected lines into the stored sales fact, one load window at a time."""
+    """Merge the new, late and corrected lines of new bronze files into the stored sales fact, by load window."""
     layers, warehouse = Layers.over(spark, source), Warehouse(spark, target)
     fact = SalesFact(warehouse, layers.stg_products(), layers.stg_stores())
-    merge_in_windows(layers.raw("raw_transactions"), LOAD_TIME, cutoffs, fact.merge, warehouse.progress("sales"))
+    lines = Bronze(spark, source).table("raw_transactions")
+    merge_new_files(lines, LOAD_TIME, cutoffs, fact.merge, warehouse.progress("fct_sales"))
     return sale_essentials(fact.table.read())
 
 
@@ -140,7 +144,8 @@ def refresh_daily_sales(
     """Refresh the days of the stored daily summary that each load window changes."""
     layers, warehouse = Layers.over(spark, source), Warehouse(spark, target)
     daily = DailySales(warehouse, layers.stg_products(), layers.stg_stores(), run_ts)
-    merge_in_windows(layers.raw("raw_transactions"), LOAD_TIME, cutoffs, daily.merge, warehouse.progress("sales"))
+    lines = Bronze(spark, source).table("raw_transactions")
+    merge_new_files(lines, LOAD_TIME, cutoffs, daily.merge, warehouse.progress("fct_daily_sales"))
     return daily.table.read().drop("_updated_at")
 
 
@@ -154,28 +159,42 @@ def merge_fct_inventory(
     """Merge new snapshots, late store files and recounts into the stored inventory fact."""
     warehouse = Warehouse(spark, target)
     fact = InventoryFact(warehouse, run_ts)
-    counts = Bronze(spark, source).scan("raw_inventory")
-    merge_in_windows(counts, LOAD_TIME, cutoffs, fact.merge, warehouse.progress("stock"))
+    counts = Bronze(spark, source).table("raw_inventory")
+    merge_new_files(counts, LOAD_TIME, cutoffs, fact.merge, warehouse.progress("fct_inventory"))
     return fact.table.read().drop("inventory_key", "is_below_reorder_point", "is_stockout", "_updated_at")
 
 
 def apply_customer_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the feed of customer inserts, updates and deletes to the newest bronze records."""
-    bronze, replica = Bronze(spark, source), CustomerReplica(Warehouse(spark, target))
+    bronze, warehouse = Bronze(spark, source), Warehouse(spark, target)
+    replica = CustomerReplica(warehouse)
     replica.start(bronze.scan("raw_customers"))
-    replica.merge(bronze.scan("customer_feed"))
+    merge_new_files(bronze.table("customer_feed"), "committed_at", (), replica.merge, warehouse.progress("replica"))
     return replica.customers()
 
 
 def merge_customer_history(
     spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = settings.FEED_CUTOFFS
 ) -> DataFrame:
-    """Start the type 2 customer history from bronze and keep it current from the change feed.
-
-    Where changes can arrive arbitrarily late, give no cutoffs: each run then checks the whole feed.
-    """
+    """Start the type 2 customer history from bronze and keep it current from the change feed."""
     bronze, warehouse = Bronze(spark, source), Warehouse(spark, target)
     history = CustomerHistory(warehouse)
     history.start(bronze.scan("raw_customers"))
-    merge_in_windows(bronze.scan("customer_feed"), "committed_at", cutoffs, history.merge, warehouse.progress("feed"))
+    merge_new_files(bronze.table("customer_feed"), "committed_at", cutoffs, history.merge, warehouse.progress("feed"))
     return history.table.read()
+
+
+def list_expired_folders(
+    spark: SparkSession, target: str, retention_days: int = 7, run_ts: datetime = settings.RUN_TS
+) -> DataFrame:
+    """List the superseded and scratch folders that have been out of use for longer than the retention.
+
+    No current row lies in any of them. Removing them is left to the operator or the storage's own rules.
+    """
+    since = aware(run_ts) - timedelta(retention_days)
+    expired = [(folder, "superseded") for folder in Warehouse(spark, target).unused_folders(since)]
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        folders = (Location(spark, f"{shared}/{name}") for name in Location(spark, shared).names())
+        scratch = (folder for folder in folders if folder.path.rpartition("/")[2].startswith(("scratch-", "steps-")))
+        expired += [(folder.path, "scratch") for folder in scratch if folder.modified() < since]
+    return spark.createDataFrame(expired, "folder string, kind string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import row_count
 from tillhouse.functions.money import TOTAL, or_zero, total
 from tillhouse.models import gold
-from tillhouse.models.layers import SILVER_VIEWS, Layers
+from tillhouse.models.layers import SILVER_VIEWS, Layers, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.quality import checks
 from tillhouse.session import side_by_side
@@ -23,8 +23,7 @@ GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sale
 
 def publish_silver(bronze: Bronze, as_of: date, limits: Thresholds = THRESHOLDS) -> dict[str, DataFrame]:
     """Publish the five silver views, so that each read of them sees the loads made until then."""
-    layers = Layers(lambda name: bronze.table(name).live(), as_of, limits=limits)
-    return {view: layers.publish(view) for view in SILVER_VIEWS}
+    return {view: publish_silver_view(bronze, view, as_of, limits) for view in SILVER_VIEWS}
 
 
 def rebuild(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import settings
+from tillhouse.functions.dates import aware
 from tillhouse.models import gold, silver
 from tillhouse.models.layers import Layers, publish_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.versions import arrived_between
 from tillhouse.quality import audits, checks, privacy
-from tillhouse.session import side_by_side
 from tillhouse.sources import schemas
 from tillhouse.sources.bronze import Bronze
 
@@ -38,11 +38,11 @@ def quality_history(
     """Test the warehouse as it stood at each run time, and show how the failures changed."""
     bronze, log = Bronze(spark, source), checks.QualityLog(Warehouse(spark, target))
 
-    def run(run_ts: datetime) -> None:
-        known_then = arrived_between(None, run_ts)
-        _test_and_log(Layers(lambda name: bronze.scan(name).where(known_then), run_ts.date(), run_ts), log)
+    def known_at(run_ts: datetime, name: str) -> DataFrame:
+        return bronze.scan(name).where(arrived_between(None, run_ts))
 
-    side_by_side(spark, *(partial(run, run_ts) for run_ts in set(runs)))
+    for run_ts in sorted(set(map(aware, runs))):
+        _test_and_log(Layers(partial(known_at, run_ts), run_ts.date(), run_ts), log)
     return log.history()
 
 

@@ -20,6 +20,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.enabled": "false",
+            # Left alone, Spark starts a task for each day's folder just to list it, and then never lists it again.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+            "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
             **(settings or {}),
         }
     )

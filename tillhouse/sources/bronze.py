@@ -1,9 +1,13 @@
 """Append-only tables, and the bronze layer that is made of them."""
 
+from collections.abc import Sequence
 from hashlib import sha256
+from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.sources import schemas
@@ -12,6 +16,9 @@ from tillhouse.sources.streams import Pace, stream_files
 
 _LOAD = "load_id"
 
+# Spark checks for a catalog table and creates it in two steps, which two threads must not interleave.
+_REGISTERING = Lock()
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table with other columns or types."""
@@ -57,21 +64,41 @@ class AppendTable:
         paths = [f"{self.location.path}/{_LOAD}={load}" for load in loads] or [self.location.path]
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each stored file, without reading any."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location.path)
+        return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the stored files."""
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.read().limit(0)
+
     def live(self) -> DataFrame:
         """The table as a plan that finds later loads each time it runs.
 
-        A plain read lists its files once. A catalog table asks for its partitions on every read,
-        so the loads are registered as partitions. Files that lie in no load can only be read plainly.
+        A plain read lists its files once. A catalog table asks for its partitions on every read, so the
+        loads are registered as partitions, and so is every other folder that holds files. A table that
+        is a single file cannot be appended to and is read plainly.
         """
-        if len(self.loads()) < len(self.location.names()):
-            return self.read()
+        stored = self.read()
+        if self.location.is_file():
+            return stored
+        root = self.location.qualified()
+        folders = {unquote(file).rpartition("/")[0].replace(":///", ":/") for file in stored.inputFiles()}
         columns = StructType([*self.schema, StructField(_LOAD, StringType())]).toDDL()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({columns}) "
-            f"USING parquet PARTITIONED BY ({_LOAD}) LOCATION :path",
-            {"path": self.location.qualified()},
-        )
-        self.spark.catalog.recoverPartitions(self._catalog_name)
+        with _REGISTERING:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({columns}) "
+                f"USING parquet PARTITIONED BY ({_LOAD}) LOCATION :path",
+                {"path": root},
+            )
+            self.spark.catalog.recoverPartitions(self._catalog_name)
+            for folder in {root, *(folder for folder in folders if not folder.startswith(f"{root}/{_LOAD}="))}:
+                self.spark.sql(
+                    f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS "
+                    f"PARTITION ({_LOAD} = 'plain-{sha256(folder.encode()).hexdigest()[:16]}') LOCATION :path",
+                    {"path": folder},
+                )
         return self.spark.table(self._catalog_name).drop(_LOAD)
 
     def append(self, rows: DataFrame, load: str) -> None:

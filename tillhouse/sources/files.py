@@ -1,5 +1,6 @@
 """Paths on whatever file system the cluster uses, reached through Hadoop. Nothing here deletes."""
 
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,19 @@ class Location:
         """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether the path is a file rather than a folder or nothing."""
+        return self._file_system.isFile(self._hadoop_path)
+
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def modified(self) -> datetime:
+        """When a file was written, or when a folder last gained or lost an entry."""
+        millis = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)

@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced, whole or by partition, without readers seeing a half state.
+"""Parquet tables that can be replaced, whole, by day or by key, without readers seeing a half state.
 
 Overwriting a folder in place deletes the old rows before the new ones are safe. Here every write
 goes to a new folder, and a small commit file then lists the folders that make up the table.
@@ -7,21 +7,27 @@ goes to a new folder, and a small commit file then lists the folders that make u
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.pruning import near_values
 from tillhouse.sources.files import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+REPLACED = "_replaced"
 
 # Up to this many ranges are written as they are; of more, Spark merges the small ones to keep files large.
 _MAX_FIXED_RANGES = 256
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# In a keyed table, a row with this flag says that its write holds all current rows of its key.
+_MARKER = "_replaces_key"
+_WRITES_PER_COMPACTION = 4
 
 
 @dataclass(frozen=True)
@@ -30,33 +36,23 @@ class Layout:
 
     ``day`` gives each value of a date column its own folder. ``cluster_by`` gives each file a sorted
     range of these columns; ending it with a unique one lets a hot day or value span many files.
-    ``hashed`` instead spreads the rows over ``buckets`` folders and only sorts within each file.
+    In a ``keyed`` table these columns are the key, and a merge writes only the keys it changes.
     """
 
     day: str | None = None
-    hashed: tuple[str, ...] = ()
-    buckets: int = 16
     cluster_by: tuple[str, ...] = ()
-
-    @property
-    def partition_column(self) -> str | None:
-        """The name in the folders of the partitions, if there are any."""
-        return f"bucket_of_{self.buckets}" if self.hashed else self.day
-
-    def partition_value(self) -> Column:
-        """The partition that a row belongs to."""
-        return F.pmod(F.xxhash64(*self.hashed), F.lit(self.buckets)) if self.hashed else F.col(self.day)
+    keyed: bool = False
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a new folder in this arrangement."""
-        partition = [self.partition_column] if self.partition_column else []
+        partition = [self.day] if self.day else []
         order = [*partition, *self.cluster_by]
         ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if self.hashed:
-            rows = rows.withColumn(self.partition_column, self.partition_value()).hint("rebalance", *partition)
-        elif self.day and ranges <= _MAX_FIXED_RANGES:
+        if self.day and ranges <= _MAX_FIXED_RANGES:
             # Merging these few would leave one task to write the files of hundreds of days in turn.
             rows = rows.repartitionByRange(ranges, *order)
+        elif self.keyed:
+            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
         elif order:
             rows = rows.repartitionByRange(*order)
         (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
@@ -67,13 +63,15 @@ class Table:
 
     A write may carry a ``position``, the number of the change set that it applies. The first change
     set starts the table afresh, since rows from an earlier rebuild are unknown to the later ones.
+    With a ``view_name``, each commit also points a view in the session's catalog at the current rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), view_name: str | None = None):
         self.spark = spark
         self.layout = layout
         self.location = Location(spark, path)
         self._commits = self.location / "_commits"
+        self._view_name = view_name
 
     def exists(self) -> bool:
         """Whether a write has been committed."""
@@ -87,30 +85,35 @@ class Table:
         """The folders that hold the current rows, relative to the table."""
         return self._head()["folders"] if self.exists() else []
 
-    def superseded(self) -> list[str]:
-        """The folders without current rows, which may be expired while no job reads or writes the table."""
-        current = set(self.folders())
-        in_use = {folder.partition("/")[0] for folder in current}
+    def superseded(self, since: datetime | None = None) -> list[str]:
+        """The folders that hold no current rows, and have neither held any nor been written ``since`` a time."""
+        needed = set()
+        for number in range(self._last_commit(), 0, -1):
+            commit = self._commits / _commit_name(number)
+            needed.update(json.loads(commit.read_text())["folders"])
+            if since is None or commit.modified() < since:
+                break
+        in_use = {folder.partition("/")[0] for folder in needed}
         unused = [write for write in self.location.names() if write not in in_use]
-        parts = (f"{write}/{name}" for write in sorted(in_use - current) for name in (self.location / write).names())
-        return unused + [part for part in parts if part not in current]
+        parts = (f"{write}/{name}" for write in sorted(in_use - needed) for name in (self.location / write).names())
+        settled = [write for write in unused if since is None or (self.location / write).modified() < since]
+        return settled + [part for part in parts if part not in needed]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Filters on the day prune folders too."""
+        """The current rows, or those of some days. Filters on the day prune folders too."""
         head = self._head()
-        schema = StructType.fromJson(head["schema"])
-        folders = [f for f in head["folders"] if partitions is None or _partition_of(f) in partitions]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            # Left alone, Spark starts a task for each folder just to list it.
-            self.spark.conf.set(_LISTING_TASKS, max(self.spark.sparkContext.defaultParallelism, 16))
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(f"{self.location.path}/{folder}" for folder in folders)).select(*schema.names)
+        return self._current(head, [f for f in head["folders"] if partitions is None or _partition_of(f) in partitions])
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted`` in the key columns it has. Files and pages far from them are skipped."""
+        head, wanted = self._head(), wanted.distinct()
+        leading = next(key for key in self.layout.cluster_by if key in wanted.columns)
+        nearby = self._current(head, head["folders"], near_values(wanted, leading))
+        return join_null_safe(nearby, wanted, wanted.columns, "semi")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall into: at most one name per calendar day or bucket."""
-        values = rows.select(self.layout.partition_value().cast("string")).distinct().collect()
+        """The days that rows fall into: at most one name per calendar day."""
+        values = rows.select(F.col(self.layout.day).cast("string")).distinct().collect()
         return {_NULL_PARTITION if value is None else value for (value,) in values}
 
     def replace(self, rows: DataFrame, position: int = 0) -> None:
@@ -118,7 +121,7 @@ class Table:
         self._commit(rows.schema, self._write(rows), position)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], position: int = 0) -> None:
-        """Make ``rows`` the content of some partitions, emptying those it lacks. Others are not touched."""
+        """Make ``rows`` the content of some days, emptying those it lacks. Others are not touched."""
         kept = [] if position == 1 else [folder for folder in self.folders() if _partition_of(folder) not in partitions]
         written = self._write(rows) if partitions else []
         if stray := {_partition_of(folder) for folder in written}.difference(partitions):
@@ -128,36 +131,104 @@ class Table:
     def merge(self, touched: DataFrame, keys: Sequence[str], rows: DataFrame, position: int = 0) -> None:
         """Delete the rows whose keys are in ``touched`` and insert ``rows``, in one commit.
 
-        ``touched`` also carries the partitioning columns, for both the old and the new place of a key.
+        In a table by day, ``touched`` also carries the day, for both the old and the new place of a key.
         """
         if position == 1 or not self.exists():
             self.replace(rows, position)
-            return
-        partitions = self.partitions_of(touched) if self.layout.partition_column else None
-        merged = join_null_safe(self.read(partitions), touched.select(*keys), keys, "anti").unionByName(rows)
-        if partitions is None:
-            self.replace(merged, position)
+        elif self.layout.keyed:
+            self._add_write(rows, touched.select(*keys), position)
         else:
-            self.replace_partitions(merged, partitions, position)
+            days = self.partitions_of(touched) if self.layout.day else None
+            merged = join_null_safe(self.read(days), touched.select(*keys), keys, "anti").unionByName(rows)
+            if days is None:
+                self.replace(merged, position)
+            else:
+                self.replace_partitions(merged, days, position)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a keyed table beside those it has."""
+        self._add_write(rows, rows.select(*self.layout.cluster_by).limit(0), self.position())
 
     def checkpoint(self) -> str:
         """Where the stream that writes the table keeps its progress, so that the two stay together."""
         return f"{self.location.path}/_checkpoint"
 
+    def _add_write(self, rows: DataFrame, replaced_keys: DataFrame, position: int) -> None:
+        """Store a change on its own. The latest writes are compacted once they weigh as much as the one before.
+
+        A table thus has a logarithmic number of writes, and a row is rewritten a logarithmic number of times.
+        """
+        folders = self.folders() + self._write(_with_markers(rows, replaced_keys))
+        sizes = [(self.location / folder).size() for folder in folders]
+        first = next((at for at in range(len(sizes)) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes))
+        if len(folders) - first >= _WRITES_PER_COMPACTION:
+            head = self._head()
+            compacted = self._current(head, folders[first:])
+            if first:
+                markers = self._stored(head, folders[first:]).where(_MARKER)
+                compacted = _with_markers(compacted, markers.select(*head["keys"]))
+            folders[first:] = self._write(compacted)
+        self._commit(rows.schema, folders, position)
+
+    def _stored(self, head: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(head["schema"])
+        reader = self.spark.read.schema(schema.add(_MARKER, BooleanType()) if head.get("keys") else schema)
+        return reader.option("basePath", self.location.path).parquet(*(f"{self.location.path}/{f}" for f in folders))
+
+    def _current(self, head: dict, folders: list[str], where: Column | None = None) -> DataFrame:
+        schema = StructType.fromJson(head["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self._stored(head, folders)
+        if where is not None:
+            rows = rows.where(where)
+        if keys := head.get("keys"):
+            markers, rows = rows.where(_MARKER), rows.where(F.isnull(_MARKER))
+            if len(folders) > 1:
+                order = F.array_position(F.lit([_partition_of(folder) for folder in folders]), F.col("write"))
+                latest = markers.groupBy(*keys).agg(F.max(order).alias("_latest"))
+                rows = join_null_safe(rows, latest, keys, "anti", order < F.col("_latest"))
+        return rows.select(*schema.names)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
         target = self.location / folder
         self.layout.write(rows, target.path)
-        return [f"{folder}/{name}" for name in target.names()] if self.layout.partition_column else [folder]
+        return [f"{folder}/{name}" for name in target.names()] if self.layout.day else [folder]
 
     def _commit(self, schema: StructType, folders: list[str], position: int) -> None:
         commit = {
             "schema": schema.jsonValue(),
-            "partition_column": self.layout.partition_column,
+            "partition_column": self.layout.day,
+            "keys": self.layout.cluster_by if self.layout.keyed else None,
             "folders": folders,
             "position": position,
         }
         self._commits.publish_text(_commit_name(self._last_commit() + 1), json.dumps(commit))
+        if self._view_name:
+            self._publish(schema, folders)
+
+    def _publish(self, schema: StructType, folders: list[str]) -> None:
+        """The folders become partitions of an external table, and the view picks the current ones."""
+        parts = ["`write`", *([self.layout.day] if self.layout.day else [])]
+        columns = StructType([StructField(f.name, f.dataType) for f in schema]).add("write", StringType()).toDDL()
+        files = f"tillhouse_{sha256(f'{self.location.path} {columns}'.encode()).hexdigest()[:16]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({columns}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
+            "LOCATION :path",
+            {"path": self.location.qualified()},
+        )
+        places = [[_partition_of(step) for step in folder.split("/")] for folder in folders]
+        if places:
+            specs = (", ".join(f"{part} = '{value}'" for part, value in zip(parts, place)) for place in places)
+            added = " ".join(f"PARTITION ({spec})".replace(f"'{_NULL_PARTITION}'", "NULL") for spec in specs)
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
+        place = ", ".join(f"coalesce(string({part}), '{_NULL_PARTITION}')" for part in parts)
+        current = ", ".join(f"'{'/'.join(place)}'" for place in places) or "''"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._view_name} AS SELECT {', '.join(schema.names)} FROM {files} "
+            f"WHERE concat_ws('/', {place}) IN ({current})"
+        )
 
     def _last_commit(self) -> int:
         name = self._commits.last_name("*.json")
@@ -168,11 +239,32 @@ class Table:
         if not number:
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
         head = json.loads((self._commits / _commit_name(number)).read_text())
-        if self.layout.partition_column not in (None, head["partition_column"]):
+        if self.layout.day not in (None, head["partition_column"]):
             raise ValueError(f"{self.location.path} is partitioned by {head['partition_column']}")
+        if self.layout.keyed and list(self.layout.cluster_by) != head.get("keys"):
+            raise ValueError(f"{self.location.path} is keyed by {head.get('keys')}")
         return head
 
 
+def export(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Make ``rows`` all that a plain Parquet folder holds, for tools that know nothing of commits.
+
+    The rows are staged and then renamed into place. The previous export moves to the root's ``_replaced``.
+    """
+    folder = Location(rows.sparkSession, root)
+    staged, target = folder / f"_staged-{uuid4().hex}", folder / name
+    rows.write.parquet(staged.path)
+    if target.exists():
+        (folder / REPLACED).make_folder()
+        target.move_to(folder / REPLACED / f"{name}-{uuid4().hex}")
+    staged.move_to(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+
+
+def _with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.unionByName(keys.distinct().withColumn(_MARKER, F.lit(True)), allowMissingColumns=True)
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

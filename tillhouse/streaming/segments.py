@@ -11,40 +11,55 @@ from tillhouse.functions.money import total
 from tillhouse.models.silver import identified_customer_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.cleansing import require_keys
-from tillhouse.operators.joins import look_up
-from tillhouse.plans.changes import WEIGHT, within_range_of
+from tillhouse.plans.changes import WEIGHT
 from tillhouse.plans.customers import BY_CUSTOMER
 from tillhouse.plans.facts import sales_log
 from tillhouse.scratch import materialize
+from tillhouse.session import cached
 from tillhouse.settings import THRESHOLDS, Thresholds
+from tillhouse.sources.tables import Layout
 
 _ORDER = ["customer_id", "transaction_id"]
+_VISIT = ("customer_id", "transaction_date")
 
 
 class CustomerSegments:
     """Each buyer's orders, revenue, last purchase and segment.
 
     A batch adjusts the stored figures, so a card with a third of all lines costs no more than its
-    new ones. Only a customer whose latest purchase is withdrawn has their history read again.
+    new ones. Lines are also counted per customer and day, for when a latest purchase is withdrawn.
     """
 
     def __init__(self, warehouse: Warehouse, as_of: date, limits: Thresholds = THRESHOLDS):
         self.log = sales_log(warehouse, "buyer_changes")
         self.table = warehouse.table("customer_segments", BY_CUSTOMER)
+        self._visits = warehouse.table("buyer_days", Layout(cluster_by=_VISIT, keyed=True))
         self._as_of, self._limits = as_of, limits
 
     def merge(self, raw: DataFrame) -> None:
         """Apply a batch of bronze sale rows."""
+        # A change set is compared with the newest versions, so one that a stop left over goes first.
+        self._follow_log()
         self.log.record(require_keys(raw, "transaction_id"))
+        self._follow_log()
+
+    def _follow_log(self) -> None:
+        for number, changes in self.log.pending(self._visits):
+            lines = _purchases(changes).select(*_VISIT, F.col(WEIGHT).cast("long").alias("lines"))
+            if number > 1:
+                lines = lines.unionByName(self._visits.read_keys(lines.select(*_VISIT)))
+            with cached(lines.groupBy(*_VISIT).agg(F.sum("lines").alias("lines"))) as visits:
+                self._visits.merge(visits, _VISIT, visits.where(F.col("lines") > 0), number)
+
         for number, changes in self.log.pending(self.table):
-            buyers = materialize(self._adjusted(_purchases(changes), _purchases(self.log.through(number - 1))))
-            remaining = self._with_last_purchase(buyers.where(F.col("lifetime_orders") > 0), number)
+            buyers = materialize(self._adjusted(_purchases(changes)))
+            remaining = self._with_last_purchase(buyers.where(F.col("lifetime_orders") > 0))
             idle_days = elapsed_days("last_purchase_date", self._as_of)
             orders, revenue = F.col("lifetime_orders"), F.col("lifetime_revenue")
             segment = rules.customer_segment(idle_days, orders, revenue, self._limits)
             self.table.merge(buyers, ["customer_id"], remaining.withColumn("customer_segment", segment), number)
 
-    def _adjusted(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _adjusted(self, changes: DataFrame) -> DataFrame:
         """The new figures of the customers in a change set, and the latest date each had withdrawn."""
         weight, day = F.col(WEIGHT), F.col("transaction_date")
         touched = changes.groupBy(*_ORDER).agg(
@@ -53,16 +68,15 @@ class CustomerSegments:
             F.max(F.when(weight > 0, day)).alias("last_purchase_date"),
             F.max(F.when(weight < 0, day)).alias("last_withdrawn"),
         )
-        lines_before = F.lit(0)
+        lines = F.col("lines_added")
         if self.table.exists():
-            nearby = earlier.where(within_range_of(changes, "transaction_id")).join(changes, _ORDER, "semi")
-            touched = touched.join(nearby.groupBy(*_ORDER).agg(F.sum(weight).alias("lines_before")), _ORDER, "left")
-            lines_before = F.coalesce("lines_before", lines_before)
-        opened = (lines_before + F.col("lines_added") > 0).cast("long") - (lines_before > 0).cast("long")
+            current = _purchases(self.log.newest(changes.select("transaction_id")))
+            touched = touched.join(current.groupBy(*_ORDER).count(), _ORDER, "left")
+            lines = F.coalesce("count", F.lit(0))
+        opened = (lines > 0).cast("long") - (lines > F.col("lines_added")).cast("long")
         parts = touched.withColumn("lifetime_orders", opened)
         if self.table.exists():
-            stored = self.table.read().join(changes, "customer_id", "semi")
-            parts = parts.unionByName(stored, allowMissingColumns=True)
+            parts = parts.unionByName(self.table.read_keys(changes.select("customer_id")), allowMissingColumns=True)
         return parts.groupBy("customer_id").agg(
             F.sum("lifetime_orders").alias("lifetime_orders"),
             total("lifetime_revenue").alias("lifetime_revenue"),
@@ -70,20 +84,13 @@ class CustomerSegments:
             F.max("last_withdrawn").alias("last_withdrawn"),
         )
 
-    def _with_last_purchase(self, buyers: DataFrame, number: int) -> DataFrame:
+    def _with_last_purchase(self, buyers: DataFrame) -> DataFrame:
         """Look up the last purchase date of those who may just have lost it."""
         is_doubtful = F.coalesce(F.col("last_withdrawn") >= F.col("last_purchase_date"), F.lit(False))
         doubtful = buyers.where(is_doubtful).select("customer_id")
         if doubtful.isEmpty():
             return buyers.drop("last_withdrawn")
-        found = (
-            look_up(_purchases(self.log.through(number)), doubtful, ["customer_id"], "semi")
-            .groupBy("customer_id", "transaction_date")
-            .agg(F.sum(WEIGHT).alias("lines"))
-            .where(F.col("lines") > 0)
-            .groupBy("customer_id")
-            .agg(F.max("transaction_date").alias("found"))
-        )
+        found = self._visits.read_keys(doubtful).groupBy("customer_id").agg(F.max("transaction_date").alias("found"))
         last = F.when(is_doubtful, F.col("found")).otherwise(F.col("last_purchase_date"))
         corrected = buyers.join(found, "customer_id", "left").withColumn("last_purchase_date", last)
         return corrected.drop("last_withdrawn", "found")

@@ -15,7 +15,6 @@ from tillhouse.plans.facts import stock_log
 from tillhouse.scratch import materialize
 from tillhouse.session import cached
 from tillhouse.sources import schemas
-from tillhouse.sources.bronze import AppendTable
 from tillhouse.sources.schemas import DATE, INSTANT, TEXT
 from tillhouse.sources.tables import Layout
 
@@ -37,7 +36,7 @@ class ReorderAlerts:
 
     def __init__(self, warehouse: Warehouse):
         self.log = stock_log(warehouse, "alert_changes")
-        self.table = warehouse.table("stock_alerts", Layout(hashed=tuple(PAIR), cluster_by=tuple(PAIR)))
+        self.table = warehouse.table("stock_alerts", Layout(cluster_by=("product_id", "store_id"), keyed=True))
 
     def merge(self, raw: DataFrame) -> None:
         """Open, update and clear alerts for a batch of bronze counts."""
@@ -56,7 +55,7 @@ class ReorderAlerts:
     def _continued(self, new: DataFrame) -> DataFrame:
         """New snapshots, with as much of their pairs' past as decides when an alert began."""
         first_new = new.groupBy(*PAIR).agg(F.min("snapshot_date").alias("first_new"))
-        known = materialize(self.table.read().join(first_new, PAIR))
+        known = materialize(self.table.read_keys(new.select(*PAIR)).join(first_new, PAIR))
         in_order = F.col("first_new") > F.col("snapshot_date")
         running = known.where(in_order & F.isnotnull("alert_since")).withColumn("snapshot_date", F.col("alert_since"))
         series = new.union(running.select(*PAIR, *_LEVEL))
@@ -94,34 +93,39 @@ class StockoutSales:
     """Flags sales of a product on the day after its store reported it out of stock.
 
     Either side may arrive first and arbitrarily late, which a stream-stream join could only meet by
-    holding all history as state. Both sides are stored by day instead, and a batch rematches its own days.
+    holding all history as state. Both sides are stored in tables sorted by day instead. New sales are
+    matched with the stored stockouts of their days, and new stockouts with the stored sales.
     """
 
     def __init__(self, warehouse: Warehouse, max_hours_apart: int = 168):
-        self.seen = AppendTable(warehouse.spark, warehouse.path("stockout_sightings"), _SIGHTING).create()
-        self.flags = AppendTable(warehouse.spark, warehouse.path("sales_during_stockout"), _FLAG).create()
+        by_day = Layout(cluster_by=tuple(_PLACE_AND_DAY), keyed=True)
+        self.flags = warehouse.table("sales_during_stockout", by_day)
+        self._sales = warehouse.table("sighted_sales", by_day)
+        self._stockouts = warehouse.table("sighted_stockouts", by_day)
         self._reach = max_hours_apart * MICROS_PER_HOUR
 
-    def store(self, new: DataFrame, batch: str) -> None:
-        """Store a batch of sightings once, under its name, and append the flags that it newly raises."""
-        order = [*_PLACE_AND_DAY, "transaction_id", LOAD_TIME]
-        self.seen.append(new.distinct().repartitionByRange(*order).sortWithinPartitions(*order), batch)
-        days = self.seen.read(batch).select(F.col("transaction_date").cast("string")).distinct().collect()
-        on_those_days = F.col("transaction_date").isin([day for (day,) in days])
-        matched = self._matches(self.seen.read().where(on_those_days))
-        fresh = matched.join(self.flags.read().where(on_those_days), _FLAG.names, "anti")
-        self.flags.append(fresh, batch)
-
-    def _matches(self, seen: DataFrame) -> DataFrame:
+    def store(self, new: DataFrame) -> None:
+        """Store a batch of sightings and append the flags that it newly raises. A repeat raises none."""
+        with cached(new.distinct()) as new:
+            sales, stockouts = new.where(F.isnotnull("transaction_id")), new.where(F.isnull("transaction_id"))
+            self._stockouts.append(stockouts)
+            matched = self._matches(sales, self._stockouts.read_keys(sales.select("transaction_date")))
+            if self._sales.exists():
+                matched = matched.union(self._matches(self._sales.read_keys(stockouts.select(*_PLACE_AND_DAY)), stockouts))
+            fresh = materialize(matched.distinct())
+            if self.flags.exists():
+                fresh = fresh.join(self.flags.read_keys(fresh), _FLAG.names, "anti")
+            self.flags.append(fresh)
+            self._sales.append(sales)
+
+    def _matches(self, sales: DataFrame, stockouts: DataFrame) -> DataFrame:
         """Stockouts are reduced to their first and last load time per period, so a sale meets at most three."""
         loaded, period = F.unix_micros(LOAD_TIME), period_number(LOAD_TIME, self._reach)
-        stockouts = (
-            seen.where(F.isnull("transaction_id"))
-            .groupBy(*_PLACE_AND_DAY, period.alias("period"))
+        reaches = (
+            stockouts.groupBy(*_PLACE_AND_DAY, period.alias("period"))
             .agg((F.min(loaded) - self._reach).alias("reach_from"), (F.max(loaded) + self._reach).alias("reach_to"))
             .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
         )
-        sales = seen.where(F.isnotnull("transaction_id")).withColumn("period", period)
         within_reach = loaded.between(F.col("reach_from"), F.col("reach_to"))
-        matched = look_up(sales, stockouts, [*_PLACE_AND_DAY, "period"], "semi", within_reach)
-        return matched.select(*_FLAG.names).distinct()
+        matched = look_up(sales.withColumn("period", period), reaches, [*_PLACE_AND_DAY, "period"], "semi", within_reach)
+        return matched.select(*_FLAG.names)
