@@ -19,6 +19,9 @@ BASKET, ITEM = LINE_KEY
 # A basket with more products than this is large, and is paired in blocks of about this size.
 BLOCK_SIZE = 256
 
+# The most large baskets of a product that are looked up instead of being paired out.
+_SPARED_BASKETS = 4
+
 
 def basket_items(lines: DataFrame) -> DataFrame:
     """The products of each order, written down because mining reads them many times."""
@@ -115,10 +118,11 @@ def _add_large_baskets(in_small: DataFrame, items: DataFrame, min_orders: int, b
     """Count pairs over small and large baskets, leaving the very largest unpaired.
 
     A frequent pair shares ``min_orders`` baskets, so it still turns up when each product is spared
-    its ``min_orders - 1`` largest. Those are afterwards only looked up, for the pairs that did.
+    its few largest. Those are afterwards only looked up, for the pairs that they could still make frequent.
     """
+    n_spared = min(min_orders - 1, _SPARED_BASKETS)
     largest_first = Window.partitionBy(ITEM).orderBy(F.desc("size"), BASKET)
-    spared = materialize(items.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") < min_orders))
+    spared = materialize(items.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= n_spared))
     paired = items.join(spared, [BASKET, ITEM], "anti")
 
     blocks = F.ceil(F.col("size") / block_size)
@@ -126,7 +130,8 @@ def _add_large_baskets(in_small: DataFrame, items: DataFrame, min_orders: int, b
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     visitors = paired.select(BASKET, F.col(ITEM).alias("product_b"), every_block)
     in_large = home.join(visitors, [BASKET, "block"]).where(F.col("product_a") < F.col("product_b"))
-    candidates = materialize(_count_pairs(in_small.union(in_large.select("product_a", "product_b"))))
+    counted = _count_pairs(in_small.union(in_large.select("product_a", "product_b")))
+    candidates = materialize(counted.where(F.col("pair_orders") + n_spared >= min_orders))
 
     def spared_by(one: str, other: str) -> DataFrame:
         skipped = look_up(candidates, spared.select(BASKET, F.col(ITEM).alias(one)), [one], "inner")

@@ -38,20 +38,30 @@ def link_duplicate_customers(accounts: DataFrame, placeholder_above: int = 20) -
     return look_up(identified, sizes, ["identity_id"]).fillna(1, "accounts")
 
 
-def match_customers_fuzzy(accounts: DataFrame) -> DataFrame:
-    """Pairs of accounts with the same birth date and country whose names are at most two edits apart."""
+def match_customers_fuzzy(accounts: DataFrame, part_size: int = 256) -> DataFrame:
+    """Pairs of accounts with the same birth date and country whose names are at most two edits apart.
+
+    The holders of a name are divided into parts of about ``part_size``, so no task pairs a whole group.
+    """
     block = ["date_of_birth", "country_code"]
     complete = is_filled("first_name") & is_filled("last_name") & is_filled("country_code")
     name = F.lower(F.concat_ws(" ", "first_name", "last_name")).alias("name")
     people = materialize(require_keys(accounts, "date_of_birth").where(complete).select("customer_id", *block, name))
 
-    namesakes = people.groupBy(*block, "name").count().where(F.col("count") > 1)
-    name_pairs = near_texts(people, block, "name").union(namesakes.select(*block, "name", "name", F.lit(0)))
+    parts = F.ceil(F.col("count") / part_size)
+    names = materialize(people.groupBy(*block, "name").count().withColumn("parts", parts))
+    namesakes = names.where(F.col("count") > 1).select(*block, "name", "name", F.lit(0))
+    tiles = near_texts(people, block, "name").union(namesakes)
+    for side in "ab":
+        key = [*block, f"text_{side}"]
+        sized = tiles.join(names.drop("count").toDF(*key, "parts"), key)
+        tiles = sized.withColumn(f"part_{side}", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
-    def holders(side: str) -> DataFrame:
-        return people.withColumnsRenamed({"name": f"text_{side}", "customer_id": side})
-
-    pairs = name_pairs.join(holders("a"), [*block, "text_a"]).join(holders("b"), [*block, "text_b"])
+    placed = people.join(names, [*block, "name"]).select(
+        *block, "name", "customer_id", F.pmod(F.xxhash64("customer_id"), F.col("parts"))
+    )
+    left = tiles.join(placed.toDF(*block, "text_a", "a", "part_a"), [*block, "text_a", "part_a"])
+    pairs = left.join(placed.toDF(*block, "text_b", "b", "part_b"), [*block, "text_b", "part_b"])
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("customer_a"),
         F.greatest("a", "b").alias("customer_b"),

@@ -166,6 +166,7 @@ def stock_transfers(current: DataFrame, stores: DataFrame, limits: Thresholds =
         look_up(current, stores.where(is_filled("region")).select("store_id", "region"), ["store_id"], "inner")
         .where(F.col("inventory_status") != "healthy")
         .select("product_id", "region", "store_id", is_giver.alias("is_giver"), amount.alias("amount"))
+        .where(F.col("amount") > 0)
     )
     market = Window.partitionBy("product_id", "region")
     queue = Window.partitionBy("product_id", "region", "is_giver").orderBy(F.desc("amount"), "store_id")

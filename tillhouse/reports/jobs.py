@@ -4,7 +4,7 @@ By itself a job derives what it needs from the bronze layer at ``source``, and i
 Given a built ``warehouse``, it reads the stored facts and dimensions instead, which costs far less.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +30,11 @@ def recent_sales(
     warehouse: str | None = None,
 ) -> DataFrame:
     """The last days of the stored sales fact, for all or one store or product. No other day is read."""
-    fact = Warehouse(spark, warehouse).read("fct_sales") if warehouse else build.fct_sales(spark, source)
-    return sales.recent_sales(fact, as_of, days, store, product)
+    fact = Warehouse(spark, warehouse).table("fct_sales")
+    if not warehouse:
+        fact.replace(Layers.over(spark, source).fct_sales())
+    wanted = {(as_of - timedelta(back)).isoformat() for back in range(days + 1)}
+    return sales.recent_sales(fact.read(wanted), as_of, days, store, product)
 
 
 def sales_trend(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -141,7 +144,7 @@ def win_back_audience(
     """Export the lapsed VIPs who may be emailed, replacing the previous export."""
     layers = Layers.over(spark, source, as_of, warehouse=warehouse)
     audience = customers.win_back_audience(layers.stg_customers(), layers.lines(), layers.dim_product(), as_of)
-    return Warehouse(spark, target).store("win_back_audience", audience)
+    return Warehouse(spark, target).export("win_back_audience", audience)
 
 
 def link_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
