@@ -28,6 +28,7 @@ from tillhouse.operators.joins import look_up
 from tillhouse.scratch import materialize, scratch_tables
 
 _CELLS = 16
+_EXTRA_ONE_IN = 50
 # What a member of a region weighs beside its text, in bytes.
 _ROW_BYTES = 4000
 _RARITY_BITS, _COMMONEST = np.uint64(6), 63
@@ -130,7 +131,7 @@ def _commonness(texts: DataFrame, counters: int) -> np.ndarray:
 
 def _profile(shingler: _Shingler, percent: int, batch: pa.RecordBatch) -> Columns:
     shingles, sizes = shingler.sets(batch["text"])
-    bounds, kept = offsets(sizes), np.minimum(sizes, sizes * (100 - percent) // 100 + 1)
+    bounds, kept = offsets(sizes), np.minimum(sizes, sizes * (100 - percent) // 100 + 1 + sizes // _EXTRA_ONE_IN)
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": sizes,
@@ -144,16 +145,29 @@ def _regions(profiles: DataFrame, percent: int, store: Store) -> DataFrame:
 
     The larger of two linked sets misses at most ``1 - t`` of its shingles in the other, and the smaller
     one at most ``(1 - t) / (1 + t)``. Their rarest common shingle lies within both those prefixes.
+
+    In a large corpus most texts share some rare shingle by chance. The prefixes are therefore read a
+    little further: linked sets share one more shingle for each extra place, and a set that shares
+    fewer with all the others together joins no region.
     """
-    short = F.expr(f"int(n_shingles * {100 - percent} div {100 + percent}) + 1")
-    held = profiles.select("doc_id", "n_shingles", F.explode(F.slice("prefix", 1, short)).alias("shingle"))
-    pivots = held.groupBy("shingle").agg(
-        F.min("doc_id").alias("region"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+    size, at = F.col("n_shingles"), F.col("at")
+    held = profiles.select("doc_id", size, F.posexplode("prefix").alias("at", "shingle"))
+    may_be_smaller = at * (100 + percent) <= size * (100 - percent)
+    shared = held.groupBy("shingle").agg(
+        F.count("doc_id").alias("holders"),
+        F.min(F.when(may_be_smaller, F.col("doc_id"))).alias("region"),
+        F.min(F.when(may_be_smaller, size)).alias("least"),
+        F.max(F.when(may_be_smaller, size)).alias("most"),
+    )
+    fits = (at * 100 <= size * (100 - percent)) & (size >= F.col("least")) & (percent * size <= 100 * F.col("most"))
+    candidates = (
+        held.join(store(shared.where("holders > 1")).hint("shuffle_hash"), "shingle")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.count("shingle").alias("shared"), F.collect_set(F.when(fits, F.col("region"))).alias("regions"))
+        .where(F.col("shared") > F.floor(size * percent / (100 * _EXTRA_ONE_IN)))
     )
-    probes = profiles.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    fits = (F.col("n_shingles") >= F.col("least")) & (percent * F.col("n_shingles") <= 100 * F.col("most"))
-    joined = probes.join(store(pivots).hint("shuffle_hash"), "shingle").where(fits & (F.col("doc_id") != F.col("region")))
-    return joined.select("region", F.explode(F.array("doc_id", "region")).alias("doc_id")).distinct()
+    members = store(candidates.select("doc_id", F.explode("regions").alias("region")).distinct())
+    return look_up(members, members.groupBy("region").count().where("count > 1").select("region"), ["region"], "semi")
 
 
 def _join_regions(members: DataFrame, shingler: _Shingler, percent: int, region_bytes: int, store: Store) -> DataFrame:
@@ -191,7 +205,7 @@ def _measure(members: DataFrame, large: DataFrame, shingler: _Shingler, percent:
     crowded = members.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(large, "region")
     draw = F.xxhash64("doc_id", "text")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(draw))
-    pivots = crowded.withColumn("rank", rank).where(F.col("rank") <= _CELLS)
+    pivots = crowded.withColumn("rank", rank).where(F.col("rank") <= _CELLS).where(F.col("rank") <= F.col("parts"))
     dealt = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).unionByName(
         crowded.withColumn("part", F.pmod(draw, F.col("parts"))).dropDuplicates(["doc_id", "region", "text"]),
         allowMissingColumns=True,
