@@ -18,8 +18,8 @@ from tillhouse.scratch import materialize
 
 HORIZON_DAYS = 90
 
-# Purchases older than this say little, and counting them would make later cutoffs look different.
-_MEMORY_DAYS = 240
+# By default purchases older than this are forgotten: they say little, and would make later cutoffs look different.
+MEMORY_DAYS = 240
 
 # Errors count in proportion to a customer's spending plus this much, so no single account decides the fit.
 _SMALL_SPEND = 1000.0
@@ -31,42 +31,44 @@ def purchase_days(lines: DataFrame, cutoff: date) -> DataFrame:
     return materialize(known.groupBy("customer_id", "transaction_date").agg(measures.revenue().alias("revenue")))
 
 
-def train_churn(days: DataFrame, cutoff: date) -> DataFrame:
+def train_churn(days: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS) -> DataFrame:
     """Weights for the chance that a customer buys nothing in the next 90 days."""
-    churned = F.isnull("next_revenue")
-    return fitting.fit_probability(_examples(days, cutoff), ["customer_id"], _churn_features(), churned)
+    examples = _examples(days, cutoff, memory_days)
+    return fitting.fit_probability(examples, ["customer_id"], _churn_features(memory_days), F.isnull("next_revenue"))
 
 
-def score_churn(model: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:
+def score_churn(model: DataFrame, days: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS) -> DataFrame:
     """Each customer's chance of buying nothing in the 90 days from the cutoff."""
-    probability = fitting.predicted_probability(model, _churn_features())
-    return _profiles(days, cutoff).select("customer_id", "recency_days", probability.alias("churn_probability"))
+    probability = fitting.predicted_probability(model, _churn_features(memory_days))
+    profiles = _profiles(days, cutoff, memory_days)
+    return profiles.select("customer_id", "recency_days", probability.alias("churn_probability"))
 
 
-def train_value(days: DataFrame, cutoff: date) -> DataFrame:
+def train_value(days: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS) -> DataFrame:
     """Weights for a customer's revenue in the next 90 days."""
-    features = _value_features()
+    examples, features = _examples(days, cutoff, memory_days), _value_features()
     weight = F.pow(1 + features["usual_revenue"] / _SMALL_SPEND, -2)
-    return fitting.fit_amount(_examples(days, cutoff), features, or_zero("next_revenue"), weight, "usual_revenue")
+    return fitting.fit_amount(examples, features, or_zero("next_revenue"), weight, "usual_revenue")
 
 
-def score_value(model: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:
+def score_value(model: DataFrame, days: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS) -> DataFrame:
     """Each customer's expected revenue in the 90 days from the cutoff, beside that of the 90 days before."""
     predicted = fitting.predicted_amount(model, _value_features())
-    return _profiles(days, cutoff).select("customer_id", "prior_revenue", predicted.alias("predicted_revenue"))
+    profiles = _profiles(days, cutoff, memory_days)
+    return profiles.select("customer_id", "prior_revenue", predicted.alias("predicted_revenue"))
 
 
-def _examples(days: DataFrame, cutoff: date) -> DataFrame:
-    return _profiles(days, cutoff - timedelta(HORIZON_DAYS))
+def _examples(days: DataFrame, cutoff: date, memory_days: int) -> DataFrame:
+    return _profiles(days, cutoff - timedelta(HORIZON_DAYS), memory_days)
 
 
-def _profiles(days: DataFrame, origin: date) -> DataFrame:
+def _profiles(days: DataFrame, origin: date, memory_days: int) -> DataFrame:
     """The customers who had bought before a date, as they looked then, and their revenue from then on."""
     age, revenue = elapsed_days("transaction_date", origin), F.col("revenue")
-    recent, remembered = age.between(1, HORIZON_DAYS), age.between(1, _MEMORY_DAYS)
+    recent, remembered = age.between(1, HORIZON_DAYS), age.between(1, memory_days)
     profiles = days.groupBy("customer_id").agg(
         F.min(F.when(age > 0, age)).alias("recency_days"),
-        F.least(F.max(age), F.lit(_MEMORY_DAYS)).alias("known_days"),
+        F.least(F.max(age), F.lit(memory_days)).alias("known_days"),
         F.count_if(recent).alias("recent_visits"),
         F.count_if(remembered).alias("visits"),
         or_zero(total(F.when(recent, revenue))).alias("prior_revenue"),
@@ -76,8 +78,8 @@ def _profiles(days: DataFrame, origin: date) -> DataFrame:
     return profiles.where(F.isnotnull("recency_days"))
 
 
-def _churn_features() -> dict[str, Column]:
-    idle = F.least("recency_days", F.lit(_MEMORY_DAYS))
+def _churn_features(memory_days: int) -> dict[str, Column]:
+    idle = F.least("recency_days", F.lit(memory_days))
     return {
         "idle_days": idle,
         "log_idle_days": F.log(idle),

@@ -5,6 +5,7 @@ regression on the four weeks before the cutoff then learns how far to trust a se
 its last four and its last eight.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,20 @@ from tillhouse.scratch import materialize
 SERIES = ("store_id", "category_l1")
 HORIZON_DAYS = 28
 
-_LEVEL_DAYS = (7, 28, 56)
-_YEAR_DAYS = 52 * 7
+
+@dataclass(frozen=True)
+class Memory:
+    """The days over which a series' three levels are averaged, and the length of the season that repeats."""
+
+    short_days: int = 7
+    medium_days: int = 28
+    long_days: int = 56
+    season_days: int = 52 * 7
+
+    def levels(self) -> dict[str, int]:
+        """The days of each level by the name of its column."""
+        return {"short_level": self.short_days, "medium_level": self.medium_days, "long_level": self.long_days}
+
 
 # Factors are pulled towards 1 as if this many more units had sold at the usual rate.
 _PRIOR_UNITS = 50
@@ -36,38 +49,39 @@ def daily_units(lines: DataFrame, products: DataFrame, cutoff: date) -> DataFram
     return materialize(sold.groupBy(*SERIES, "transaction_date").agg(measures.units().alias("units")))
 
 
-def train(units: DataFrame, cutoff: date) -> DataFrame:
+def train(units: DataFrame, cutoff: date, memory: Memory = Memory()) -> DataFrame:
     """Weights for the recent levels of a series, from forecasting the four weeks before the cutoff."""
-    outlook = _outlook(units, cutoff - timedelta(HORIZON_DAYS))
-    weight = 1 / (1 + F.col("level_56"))
-    return fitting.fit_amount(outlook, _features(), F.col("actual_units"), weight, "level_28")
+    outlook = _outlook(units, cutoff - timedelta(HORIZON_DAYS), memory)
+    weight = 1 / (1 + F.col("long_level"))
+    return fitting.fit_amount(outlook, _features(memory), F.col("actual_units"), weight, "medium_level")
 
 
-def score(model: DataFrame, units: DataFrame, cutoff: date) -> DataFrame:
+def score(model: DataFrame, units: DataFrame, cutoff: date, memory: Memory = Memory()) -> DataFrame:
     """The forecast for the 28 days from the cutoff, beside the naive one that repeats the last week."""
-    forecast = fitting.predicted_amount(model, _features())
-    return _outlook(units, cutoff).select(*SERIES, "forecast_date", "naive_units", forecast.alias("forecast_units"))
+    forecast = fitting.predicted_amount(model, _features(memory))
+    outlook = _outlook(units, cutoff, memory)
+    return outlook.select(*SERIES, "forecast_date", "naive_units", forecast.alias("forecast_units"))
 
 
-def _features() -> dict[str, Column]:
-    return {f"level_{days}": F.col(f"level_{days}") * F.col("day_factor") for days in _LEVEL_DAYS}
+def _features(memory: Memory) -> dict[str, Column]:
+    return {level: F.col(level) * F.col("day_factor") for level in memory.levels()}
 
 
-def _outlook(units: DataFrame, origin: date) -> DataFrame:
+def _outlook(units: DataFrame, origin: date, memory: Memory) -> DataFrame:
     """One row per active series and day from ``origin`` on, with what was known before it."""
     offset = elapsed_days(origin, "transaction_date")
-    factors = _day_factors(units, origin)
-    window = units.where(offset.between(-max(_LEVEL_DAYS), HORIZON_DAYS - 1)).withColumn("offset", offset)
+    factors, levels = _day_factors(units, origin, memory), memory.levels()
+    window = units.where(offset.between(-memory.long_days, HORIZON_DAYS - 1)).withColumn("offset", offset)
     offset, adjusted = F.col("offset"), F.col("units") / F.col("day_factor")
     series = (
         window.join(factors, "offset")
         .groupBy(*SERIES)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("offset", "units"))).alias("sold"),
-            *(F.sum(F.when(offset.between(-days, -1), adjusted / days)).alias(f"level_{days}") for days in _LEVEL_DAYS),
+            *(F.sum(F.when(offset.between(-days, -1), adjusted / days)).alias(name) for name, days in levels.items()),
         )
-        .where(F.isnotnull(f"level_{max(_LEVEL_DAYS)}"))
-        .fillna(0.0, [f"level_{days}" for days in _LEVEL_DAYS])
+        .where(F.isnotnull("long_level"))
+        .fillna(0.0, list(levels))
     )
     ahead = series.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1)).cast("array<long>")))
     return ahead.join(factors, "offset").withColumns(
@@ -79,19 +93,19 @@ def _outlook(units: DataFrame, origin: date) -> DataFrame:
     )
 
 
-def _day_factors(units: DataFrame, origin: date) -> DataFrame:
+def _day_factors(units: DataFrame, origin: date, memory: Memory) -> DataFrame:
     """For each day around ``origin``, how busy the chain is on that weekday and was in that week a year ago.
 
-    The windows here span one row per day of a year and eight weeks.
+    The windows here span one row per day of a season and the longest level.
     """
-    first, offset, sold = -_YEAR_DAYS - max(_LEVEL_DAYS) - 3, F.col("offset"), F.col("units")
+    first, offset, sold = -memory.season_days - memory.long_days - 3, F.col("offset"), F.col("units")
     chain = units.groupBy(elapsed_days(origin, "transaction_date").alias("offset")).agg(F.sum("units").alias("units"))
     calendar = units.sparkSession.range(first, HORIZON_DAYS, numPartitions=1).toDF("offset")
     days = calendar.join(chain.where(offset < 0), "offset", "left")
 
     year = Window.partitionBy(F.lit(0))
     weekday = Window.partitionBy(F.pmod(offset, F.lit(7)))
-    last_year = year.orderBy(offset).rangeBetween(-_YEAR_DAYS - 3, -_YEAR_DAYS + 3)
+    last_year = year.orderBy(offset).rangeBetween(-memory.season_days - 3, -memory.season_days + 3)
     usual = F.avg(sold).over(year)
 
     def factor(days_like_it: Window) -> Column:
@@ -99,4 +113,4 @@ def _day_factors(units: DataFrame, origin: date) -> DataFrame:
         return F.coalesce((F.sum(sold).over(days_like_it) + _PRIOR_UNITS) / (expected + _PRIOR_UNITS), F.lit(1.0))
 
     factors = days.select(offset, (factor(weekday) * factor(last_year)).alias("day_factor"))
-    return factors.where(offset >= -max(_LEVEL_DAYS))
+    return factors.where(offset >= -memory.long_days)

@@ -15,9 +15,6 @@ from tillhouse.session import cached
 
 INTERCEPT = "intercept"
 
-# With fewer examples than this, or of the rarer outcome, a fit would be noise and a simple rule stands in.
-MIN_EXAMPLES = 20
-
 _EXAMPLES_PER_TASK = 20_000
 _RIDGE = 1e-3
 
@@ -38,29 +35,29 @@ def training_set(examples: DataFrame, keys: Sequence[str]) -> Iterator[tuple[Dat
 def fit_probability(
     examples: DataFrame, keys: Sequence[str], features: Mapping[str, Column], label: Column
 ) -> DataFrame:
-    """Logistic regression weights for a true-or-false label; with too few examples, just its smoothed rate."""
+    """Logistic regression weights for a true-or-false label. If only one outcome occurs, its smoothed rate."""
     prepared = examples.select(*keys, _as_array(features), label.cast("double").alias("label"))
     with training_set(prepared, keys) as (rows, count):
         positives = rows.where(F.col("label") > 0).count()
-        if min(positives, count - positives) < MIN_EXAMPLES:
-            weights = {INTERCEPT: math.log((positives + 1) / (count - positives + 1))}
-        else:
-            model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_with_vectors(rows))
-            weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
-    return _weight_table(examples.sparkSession, weights)
+        if positives in (0, count):
+            rate = {INTERCEPT: math.log((positives + 1) / (count - positives + 1))}
+            return _weight_table(examples.sparkSession, rate, fitted=False)
+        model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_with_vectors(rows))
+    weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
+    return _weight_table(examples.sparkSession, weights, fitted=True)
 
 
 def fit_amount(
     examples: DataFrame, features: Mapping[str, Column], label: Column, weight: Column, otherwise: str
 ) -> DataFrame:
-    """Weighted least-squares weights without an intercept; with too few examples, the feature ``otherwise``."""
+    """Weighted least-squares weights without an intercept. If the label never varies, the feature ``otherwise``."""
     prepared = examples.select(_as_array(features), label.cast("double").alias("label"), weight.alias("weight"))
     rows = materialize(prepared)
-    weights = {otherwise: 1.0}
-    if rows.where(F.col("label") > 0).count() >= MIN_EXAMPLES:
-        regression = LinearRegression(fitIntercept=False, regParam=_RIDGE, weightCol="weight", solver="normal")
-        weights = dict(zip(features, regression.fit(_with_vectors(rows)).coefficients))
-    return _weight_table(examples.sparkSession, weights)
+    if not rows.agg(F.min("label") < F.max("label")).first()[0]:
+        return _weight_table(examples.sparkSession, {otherwise: 1.0}, fitted=False)
+    regression = LinearRegression(fitIntercept=False, regParam=_RIDGE, weightCol="weight", solver="normal")
+    weights = dict(zip(features, regression.fit(_with_vectors(rows)).coefficients))
+    return _weight_table(examples.sparkSession, weights, fitted=True)
 
 
 def predicted_probability(model: DataFrame, features: Mapping[str, Column]) -> Column:
@@ -75,7 +72,7 @@ def predicted_amount(model: DataFrame, features: Mapping[str, Column]) -> Column
 
 def _weighted_sum(model: DataFrame, features: Mapping[str, Column]) -> Column:
     terms = {INTERCEPT: F.lit(1.0), **features}
-    return sum((terms[term] * weight for term, weight in sorted(model.collect())), F.lit(0.0))
+    return sum((terms[term] * weight for term, weight in sorted(model.select("term", "weight").collect())), F.lit(0.0))
 
 
 def _as_array(features: Mapping[str, Column]) -> Column:
@@ -86,6 +83,7 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _weight_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
+def _weight_table(spark: SparkSession, weights: Mapping[str, float], fitted: bool) -> DataFrame:
+    """The model as it is stored. ``is_fitted`` is false where no fit was defined and a simple rule stands in."""
     rows = (F.struct(F.lit(term).alias("term"), F.lit(float(weights[term])).alias("weight")) for term in weights)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)), F.lit(fitted).alias("is_fitted"))

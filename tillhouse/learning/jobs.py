@@ -2,11 +2,13 @@
 
 With ``retrain`` false they apply the model already stored in ``target``. Nothing dated after a
 ``cutoff`` is looked at, so the days after a past cutoff show how good a model is. Given a built
-``warehouse``, they read its stored facts instead of deriving them.
+``warehouse``, they read its stored facts instead of deriving them. ``memory`` and ``memory_days`` say how
+far back the features of an example look; a stored model must be applied with those it was trained with.
 """
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,12 @@ def predict_churn(
     cutoff: date = settings.CUSTOMER_CUTOFF,
     retrain: bool = True,
     warehouse: str | None = None,
+    memory_days: int = customers.MEMORY_DAYS,
 ) -> DataFrame:
     """Each customer's chance of buying nothing in the 90 days from the cutoff."""
     days = customers.purchase_days(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
-    model = _model(Warehouse(spark, target), "churn", retrain, lambda: customers.train_churn(days, cutoff))
-    return customers.score_churn(model, days, cutoff)
+    model = _model(Warehouse(spark, target), "churn", retrain, partial(customers.train_churn, days, cutoff, memory_days))
+    return customers.score_churn(model, days, cutoff, memory_days)
 
 
 def predict_customer_value(
@@ -41,11 +44,13 @@ def predict_customer_value(
     cutoff: date = settings.CUSTOMER_CUTOFF,
     retrain: bool = True,
     warehouse: str | None = None,
+    memory_days: int = customers.MEMORY_DAYS,
 ) -> DataFrame:
     """Each customer's expected revenue in the 90 days from the cutoff."""
     days = customers.purchase_days(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
-    model = _model(Warehouse(spark, target), "customer_value", retrain, lambda: customers.train_value(days, cutoff))
-    return customers.score_value(model, days, cutoff)
+    train = partial(customers.train_value, days, cutoff, memory_days)
+    model = _model(Warehouse(spark, target), "customer_value", retrain, train)
+    return customers.score_value(model, days, cutoff, memory_days)
 
 
 def cluster_customers(
@@ -68,11 +73,13 @@ def forecast_store_demand(
     cutoff: date = settings.DEMAND_CUTOFF,
     retrain: bool = True,
     warehouse: str | None = None,
+    memory: demand.Memory = demand.Memory(),
 ) -> DataFrame:
     """Daily units per store and category for four weeks. Stored by cutoff, replacing that cutoff's last forecast."""
     layers, results = Layers.over(spark, source, warehouse=warehouse), Warehouse(spark, target)
     units = demand.daily_units(layers.lines(), layers.dim_product(), cutoff)
-    forecast = demand.score(_model(results, "demand", retrain, lambda: demand.train(units, cutoff)), units, cutoff)
+    model = _model(results, "demand", retrain, partial(demand.train, units, cutoff, memory))
+    forecast = demand.score(model, units, cutoff, memory)
     table = results.table("demand_forecast", Layout(day="cutoff", cluster_by=demand.SERIES))
     table.replace_partitions(forecast.withColumn("cutoff", F.lit(cutoff)), {cutoff.isoformat()})
     return table.read({cutoff.isoformat()}).drop("cutoff")
@@ -85,11 +92,12 @@ def predict_stockouts(
     cutoff: date = settings.STOCK_CUTOFF,
     retrain: bool = True,
     warehouse: str | None = None,
+    memory_days: int = stockouts.MEMORY_DAYS,
 ) -> DataFrame:
     """For each pair with stock on the cutoff, the chance of running out within a week."""
     snapshots = Layers.over(spark, source, warehouse=warehouse).fct_inventory()
-    model = _model(Warehouse(spark, target), "stockouts", retrain, lambda: stockouts.train(snapshots, cutoff))
-    return stockouts.score(model, snapshots, cutoff)
+    train = partial(stockouts.train, snapshots, cutoff, memory_days)
+    return stockouts.score(_model(Warehouse(spark, target), "stockouts", retrain, train), snapshots, cutoff, memory_days)
 
 
 def recommend_products(
@@ -98,10 +106,11 @@ def recommend_products(
     target: str | None = None,
     cutoff: date = settings.CUSTOMER_CUTOFF,
     warehouse: str | None = None,
+    groups: int = recommendations.GROUPS,
 ) -> DataFrame:
     """Store ten products for each customer that they have not bought and that similar customers have."""
     purchases = recommendations.purchases_before(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
-    offers = recommendations.score(recommendations.train(purchases), purchases)
+    offers = recommendations.score(recommendations.train(purchases, groups), purchases)
     return Warehouse(spark, target).store("recommendations", offers)
 
 

@@ -22,8 +22,10 @@ from tillhouse.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
 
-# Products are hashed to this many dimensions, which also bounds the row of a customer who bought everything.
-_DIMENSIONS = 8192
+GROUPS = 32
+
+# Products are hashed to this many dimensions each, so few of them share one however large the range is.
+_DIMENSIONS_PER_PRODUCT = 4
 
 # The group that holds all customers. Its list sorts last and fills up what a taste group's leaves open.
 _EVERYONE = 2**31 - 1
@@ -35,19 +37,19 @@ def purchases_before(lines: DataFrame, cutoff: date) -> DataFrame:
     return materialize(known.select(*_PURCHASE).distinct())
 
 
-def train(purchases: DataFrame, groups: int = 32, seed: int = 0) -> DataFrame:
+def train(purchases: DataFrame, groups: int = GROUPS, seed: int = 0) -> DataFrame:
     """Each customer's ``taste`` group, by cosine k-means with rare products weighted up, and the number ``bought``."""
-    slot = F.pmod(F.xxhash64("product_id"), F.lit(_DIMENSIONS * 4))
-    customers = purchases.groupBy("customer_id").agg(row_count().alias("bought"), F.collect_set(slot).alias("slots"))
+    dimensions = _DIMENSIONS_PER_PRODUCT * purchases.select("product_id").distinct().count()
+    slots = F.sort_array(F.collect_list(F.xxhash64("product_id"))).alias("slots")
+    customers = purchases.groupBy("customer_id").agg(row_count().alias("bought"), slots)
     with training_set(customers, ["customer_id"]) as (rows, count):
-        if count < groups:
+        k = min(groups, count)
+        if k < 2:
             return materialize(rows.select("customer_id", "bought", F.lit(0).alias("taste")))
-        owned = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="slots", outputCol="owned").transform(rows)
+        owned = HashingTF(numFeatures=dimensions, binary=True, inputCol="slots", outputCol="owned").transform(rows)
         rarity = IDF(inputCol="owned").fit(owned).idf + 0.01
         vectors = ElementwiseProduct(scalingVec=rarity, inputCol="owned", outputCol="features").transform(owned)
-        kmeans = KMeans(
-            k=groups, distanceMeasure="cosine", initMode="random", maxIter=15, seed=seed, predictionCol="taste"
-        )
+        kmeans = KMeans(k=k, distanceMeasure="cosine", initMode="random", maxIter=15, seed=seed, predictionCol="taste")
         return materialize(kmeans.fit(vectors).transform(vectors).select("customer_id", "bought", "taste"))
 
 

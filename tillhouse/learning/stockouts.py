@@ -9,34 +9,32 @@ from tillhouse.learning import fitting
 from tillhouse.reports.inventory import PAIR
 
 HORIZON_DAYS = 7
+MEMORY_DAYS = 21
 
-_MEMORY_DAYS = 21
-_TRAINING_WEEKS = 4
 
-
-def train(snapshots: DataFrame, cutoff: date) -> DataFrame:
-    """Weights from the same weekday of the last weeks, whose following seven days are known by the cutoff."""
-    origins = [cutoff - timedelta(HORIZON_DAYS * weeks) for weeks in range(1, _TRAINING_WEEKS + 1)]
-    examples = _situations(snapshots, origins, cutoff)
+def train(snapshots: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS) -> DataFrame:
+    """Weights from every day whose following seven days are known by the cutoff."""
+    situations = _situations(snapshots.where(F.col("snapshot_date") <= cutoff), memory_days)
+    examples = situations.where(F.col("snapshot_date") <= cutoff - timedelta(HORIZON_DAYS))
     return fitting.fit_probability(examples, [*PAIR, "snapshot_date"], _features(), F.col("ran_out"))
 
 
-def score(model: DataFrame, snapshots: DataFrame, cutoff: date) -> DataFrame:
+def score(model: DataFrame, snapshots: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS) -> DataFrame:
     """For each pair with stock on the cutoff, the chance of a stockout in the next seven days."""
     probability = fitting.predicted_probability(model, _features())
-    stocked = _situations(snapshots, [cutoff], cutoff)
+    remembered = snapshots.where(F.col("snapshot_date").between(cutoff - timedelta(memory_days), cutoff))
+    stocked = _situations(remembered, memory_days).where(F.col("snapshot_date") == cutoff)
     return stocked.select(*PAIR, "stock_on_hand", probability.alias("stockout_probability"))
 
 
-def _situations(snapshots: DataFrame, origins: list[date], cutoff: date) -> DataFrame:
-    """The snapshots with stock on some days, with the weeks before them and the outcome as far as known."""
+def _situations(snapshots: DataFrame, memory_days: int) -> DataFrame:
+    """The snapshots with stock, with what the days before them showed and the outcome as far as known."""
     day, stock = F.col("snapshot_date"), F.col("stock_on_hand").cast("double")
     series = Window.partitionBy(*PAIR).orderBy(F.unix_date(day))
-    past, future = series.rangeBetween(1 - _MEMORY_DAYS, 0), series.rangeBetween(1, HORIZON_DAYS)
+    past, future = series.rangeBetween(1 - memory_days, 0), series.rangeBetween(1, HORIZON_DAYS)
     fall = F.greatest(F.lag(stock).over(series) - stock, F.lit(0.0))
     return (
-        snapshots.where(day.between(min(origins) - timedelta(_MEMORY_DAYS), cutoff))
-        .withColumn("fall", fall)
+        snapshots.withColumn("fall", fall)
         .withColumns(
             {
                 "daily_use": F.avg("fall").over(past),
@@ -45,7 +43,7 @@ def _situations(snapshots: DataFrame, origins: list[date], cutoff: date) -> Data
                 "ran_out": F.count_if(stock == 0).over(future) > 0,
             }
         )
-        .where(day.isin(origins) & (stock > 0))
+        .where(stock > 0)
     )
 
 
