@@ -131,7 +131,7 @@ def test_each_file_is_merged_once_in_its_windows_and_a_stopped_run_resumes(spark
 @pytest.mark.parametrize(
     "name", ["merge_fct_sales", "refresh_daily_sales", "merge_fct_inventory", "merge_customer_history"]
 )
-def test_rows_with_old_and_null_times_that_come_after_a_finished_run_count(spark, tmp_path, messy_tables, messy_bronze, name):
+def test_old_and_undated_rows_count_after_a_finished_run(spark, tmp_path, messy_tables, messy_bronze, name):
     source, target = tmp_path / "in", str(tmp_path / "out")
     growing = {table: messy_tables[table] for table in ("raw_transactions", "raw_inventory", "customer_feed")}
     assert any(row["_ingested_at"] is None for row in growing["raw_transactions"][1::2])

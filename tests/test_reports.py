@@ -41,7 +41,7 @@ def test_transfers_serve_the_largest_need_first_and_skip_stores_that_need_nothin
 
 def test_a_customer_who_withdraws_consent_leaves_the_export(spark, tmp_path):
     def account(customer, consent, loaded):
-        return {"customer_id": customer, "email": "a@b.example", "marketing_opt_in": consent, "_ingested_at": at(loaded)}
+        return {"customer_id": customer, "email": "a@example", "marketing_opt_in": consent, "_ingested_at": at(loaded)}
 
     accounts = [account(customer, True, "2025-01-01") for customer in ("stays", "withdraws")]
     lines = [sale(5000, customer_id=row["customer_id"]) for row in accounts]
@@ -84,7 +84,8 @@ def test_a_purchase_on_the_first_counts_from_the_next_month(spark, tmp_path):
 
 
 def test_equal_customers_get_equal_scores_and_anonymous_or_undated_lines_none(spark, tmp_path):
-    lines = [sale(10, customer_id="A"), sale(10, customer_id="B"), sale(99, customer_id=""), sale(99, None, customer_id="A")]
+    lines = [sale(10, customer_id="A"), sale(10, customer_id="B"), sale(99, customer_id="")]
+    lines += [sale(99, None, customer_id="A")]
     lines += [sale(10, date(2025, 12, 31), customer_id="C", transaction_id="one", product_id=p) for p in ("P1", "P2")]
     lines += [sale(1, date(2025, 1, 1), customer_id="D") for _ in range(2)]
     scores = jobs.rfm_scores(spark, deliver(tmp_path, raw_transactions=lines))
@@ -120,7 +121,8 @@ def test_restatements_are_the_changes_to_closed_days_only(spark, tmp_path):
         "relabelled": {"channel": "online"},
     }
     lines = [sale(transaction_id=name, product_id=None, **before) for name in later]
-    lines += [line | close | change for line, change in zip(lines, later.values())] + [sale(transaction_id="late", **close)]
+    lines += [line | close | change for line, change in zip(lines, later.values())]
+    lines += [sale(transaction_id="late", **close)]
     found = jobs.sales_restatement(spark, deliver(tmp_path, raw_transactions=lines))
     assert values(found, "transaction_id", "change_type", "revenue_change") == [
         ("late", "added", 10),
@@ -131,10 +133,10 @@ def test_restatements_are_the_changes_to_closed_days_only(spark, tmp_path):
 
 
 def test_elasticity_compares_each_product_with_itself_at_net_prices(spark, tmp_path):
-    products = [{"product_id": p, "category_l1": category} for p, category in (("P1", "a"), ("P2", "a"), ("P3", "flat"))]
+    products = [{"product_id": p, "category_l1": name} for p, name in (("P1", "a"), ("P2", "a"), ("P3", "flat"))]
     bought = [("P1", 4, 1, 0), ("P1", 1, 3, 1), ("P2", 40, 100, None), ("P2", 10, 200, 0), ("P2", 2, 1, 2)]
     bought += [("P3", 1, 5, 0), ("P3", 2, 5, 0), ("unknown", 1, 5, 0)]
-    lines = [sale(product_id=p, quantity=units, unit_price=price, discount_amount=off) for p, units, price, off in bought]
+    lines = [sale(product_id=p, quantity=n, unit_price=price, discount_amount=off) for p, n, price, off in bought]
     found = jobs.price_elasticity(spark, deliver(tmp_path, raw_products=products, raw_transactions=lines))
     assert values(found, "category_l1", "line_count", "products", "elasticity") == [
         ("a", 4, 2, pytest.approx(-math.log(4) / math.log(2))),
@@ -190,7 +192,7 @@ def test_namesakes_in_many_parts_are_each_paired_once(spark, tmp_path):
 
 
 def test_a_pair_that_only_just_reaches_a_high_support_in_large_baskets_is_found(spark):
-    products = F.expr("filter(array('A', 'B', if(id > 0, 'C', null), concat('own', id)), product -> product is not null)")
+    products = F.expr("array_compact(array('A', 'B', if(id > 0, 'C', null), concat('own', id)))")
     items = spark.range(1200).select(F.col("id").cast("string"), F.explode(products)).toDF(baskets.BASKET, baskets.ITEM)
     pairs = baskets.product_pairs(items, min_orders=1200, block_size=1)
     assert values(pairs, "product_a", "product_b", "pair_orders") == [("A", "B", 1200)]

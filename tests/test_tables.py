@@ -74,7 +74,7 @@ def test_a_different_key_is_refused(spark, tmp_path, rows):
 
 def test_a_keyed_table_follows_its_merges_and_compacts_them_without_rewriting_its_bulk(spark, tmp_path, rows):
     table, chance = Table(spark, str(tmp_path), BY_STORE), random.Random(1)
-    history = spark.range(30_000).select(F.col("id").cast("int"), F.lit(MONDAY).alias("day"), F.lit("old").alias("store"))
+    history = spark.range(30_000).selectExpr("int(id) AS id", f"date'{MONDAY}' AS day", "'old' AS store")
     table.replace(history.union(rows((0, MONDAY, "a"), (0, MONDAY, None))))
     (bulk,), expected = table.folders(), {"a": [0], None: [0]}
     for step in range(1, 9):

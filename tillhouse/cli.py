@@ -18,9 +18,9 @@ from tillhouse.session import build_session
 _PACKAGES = ("sources", "models", "plans", "quality", "reports", "streaming", "learning")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's ``jobs`` module, by name."""
-    modules = (import_module(f"tillhouse.{package}.jobs") for package in _PACKAGES)
+    modules = (import_module(f"tillhouse.{package}.jobs") for package in packages)
     return {
         name: job
         for module in modules
@@ -29,13 +29,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _PACKAGES) -> argparse.ArgumentParser:
     """The parser. Unlike in the library, the reporting date and run time default to the present."""
     now = datetime.now(timezone.utc).replace(microsecond=0)
     present = {"as_of": now.date(), "run_ts": now}
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail data warehouse on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -50,10 +50,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, output = all_jobs()[arguments.pop("job")], arguments.pop("output")
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES) -> None:
+    """Run one job of some packages."""
+    arguments = vars(build_parser(packages).parse_args(argv))
+    job, output = all_jobs(packages)[arguments.pop("job")], arguments.pop("output")
     result = job(build_session(), **arguments)
     if output:
         result.write.parquet(output)

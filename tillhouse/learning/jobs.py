@@ -33,7 +33,8 @@ def predict_churn(
 ) -> DataFrame:
     """Each customer's chance of buying nothing in the 90 days from the cutoff."""
     days = customers.purchase_days(Layers.over(spark, source, warehouse=warehouse).lines(), cutoff)
-    model = _model(Warehouse(spark, target), "churn", retrain, partial(customers.train_churn, days, cutoff, memory_days))
+    train = partial(customers.train_churn, days, cutoff, memory_days)
+    model = _model(Warehouse(spark, target), "churn", retrain, train)
     return customers.score_churn(model, days, cutoff, memory_days)
 
 
@@ -97,7 +98,8 @@ def predict_stockouts(
     """For each pair with stock on the cutoff, the chance of running out within a week."""
     snapshots = Layers.over(spark, source, warehouse=warehouse).fct_inventory()
     train = partial(stockouts.train, snapshots, cutoff, memory_days)
-    return stockouts.score(_model(Warehouse(spark, target), "stockouts", retrain, train), snapshots, cutoff, memory_days)
+    model = _model(Warehouse(spark, target), "stockouts", retrain, train)
+    return stockouts.score(model, snapshots, cutoff, memory_days)
 
 
 def recommend_products(

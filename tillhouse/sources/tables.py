@@ -105,7 +105,7 @@ class Table:
         return self._current(head, [f for f in head["folders"] if partitions is None or _partition_of(f) in partitions])
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` in the key columns it has. Files and pages far from them are skipped."""
+        """The current rows that match ``wanted`` in the key columns it has. Pages far from them are skipped."""
         head, wanted = self._head(), wanted.distinct()
         leading = next(key for key in self.layout.cluster_by if key in wanted.columns)
         nearby = self._current(head, head["folders"], near_values(wanted, leading))

@@ -111,7 +111,8 @@ class StockoutSales:
             self._stockouts.append(stockouts)
             matched = self._matches(sales, self._stockouts.read_keys(sales.select("transaction_date")))
             if self._sales.exists():
-                matched = matched.union(self._matches(self._sales.read_keys(stockouts.select(*_PLACE_AND_DAY)), stockouts))
+                earlier = self._sales.read_keys(stockouts.select(*_PLACE_AND_DAY))
+                matched = matched.union(self._matches(earlier, stockouts))
             fresh = materialize(matched.distinct())
             if self.flags.exists():
                 fresh = fresh.join(self.flags.read_keys(fresh), _FLAG.names, "anti")
@@ -127,5 +128,5 @@ class StockoutSales:
             .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
         )
         within_reach = loaded.between(F.col("reach_from"), F.col("reach_to"))
-        matched = look_up(sales.withColumn("period", period), reaches, [*_PLACE_AND_DAY, "period"], "semi", within_reach)
-        return matched.select(*_FLAG.names)
+        sales = sales.withColumn("period", period)
+        return look_up(sales, reaches, [*_PLACE_AND_DAY, "period"], "semi", within_reach).select(*_FLAG.names)
