@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, decontamination, near_duplicates, secrets, toxicity
-from tillhouse.llm.jobs import WORD_BPE, held_out, read_table, tokenizer_path
+from tillhouse.llm.corpus import WORD_BPE, held_out, read_table, tokenizer_path
 from tillhouse.scratch import materialize, scratch_tables
 
 

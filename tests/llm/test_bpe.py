@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from tillhouse.llm import bpe
-from tillhouse.llm.jobs import BYTE_BPE, WORD_BPE, tokenizer_path
+from tillhouse.llm.corpus import BYTE_BPE, WORD_BPE, tokenizer_path
 
 FRAGMENTS = [
     *"abetAZ09.,;:!?'-<|> \t\n\r\v\x1c\x85  　éßİΣ日🙂̸́;",

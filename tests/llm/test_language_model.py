@@ -63,7 +63,8 @@ def test_no_single_move_improves_the_clustering():
 
     def likelihood(classes):
         table = class_bigrams(bigrams, classes, 4)
-        return sum(sign * (x * np.log(np.maximum(x, 1))).sum() for sign, x in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
+        pairs, left, right = ((x * np.log(np.maximum(x, 1))).sum() for x in (table, table.sum(0), table.sum(1)))
+        return pairs - left - right
 
     classes = exchange(bigrams, 4)
     for word in range(1, 12):

@@ -22,7 +22,8 @@ def test_recall_scores_and_ties_against_brute_force(spark):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(3000, 16)) * chance.uniform(0.5, 2, (3000, 1))
     vectors[::3] = vectors[0] * 2
-    found = search(spark, list(enumerate(vectors.tolist())), 20, sample_rows=1500, calibration_queries=60, shard_rows=100)
+    rows = list(enumerate(vectors.tolist()))
+    found = search(spark, rows, 20, sample_rows=1500, calibration_queries=60, shard_rows=100)
     assert sorted(found) == list(range(0, 3000, 20))
     reached = 0
     for query, neighbours in found.items():

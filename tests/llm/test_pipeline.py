@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, bag, prose
 from tests.llm.test_toxicity import text_of
-from tillhouse.llm.jobs import WORD_BPE, read_table, tokenizer_path
+from tillhouse.llm.corpus import WORD_BPE, read_table, tokenizer_path
 
 QUESTION = prose(-1, 25)
 CLEAN = [(number, text_of(number)) for number in range(400) if number % 6] + [(405, prose(405, 30_000))]

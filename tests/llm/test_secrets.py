@@ -31,8 +31,8 @@ def found(spark, *texts, **options):
 
 def test_patterns_match_brute_force(spark):
     chance = random.Random(3)
-    fragments = ["token", "PassWord", "api_key", "ſecret", " ", " ", "=", ":", '"', "'", "🙂", "é", "\n", "AKIA", "x"]
-    fragments += ["0123abcd" * 2, "ABCD1234", "short"]
+    fragments = ["token", "PassWord", "api_key", "ſecret", " ", " ", "=", ":", '"', "'", "🙂", "é", "\n"]
+    fragments += ["AKIA", "x", "0123abcd" * 2, "ABCD1234", "short"]
     rows = [(number, "".join(chance.choices(fragments, k=80))) for number in range(300)]
     rows += [(300, f"é token='{'ab12' * 9}' " * 20_000), (301, "token=a token=token=abcdefgh"), *ODD_ROWS]
     result = secrets.find_secrets(documents(spark, rows, "secrets")).collect()
@@ -49,7 +49,8 @@ def test_incremental_entropy_equals_counting_each_window(spark):
     rows = documents(spark, list(enumerate(candidates))).select("text", secrets.peak_entropy(F.col("text"), 20))
     for text, bits in rows.collect():
         windows = (Counter(text[start : start + 20]).values() for start in range(len(text) - 19))
-        assert bits == pytest.approx(max(-sum(c / 20 * math.log2(c / 20) for c in counts) for counts in windows), abs=1e-9)
+        entropies = (-sum(count / 20 * math.log2(count / 20) for count in counts) for counts in windows)
+        assert bits == pytest.approx(max(entropies), abs=1e-9)
 
 
 def test_random_keys_are_found_and_ordinary_strings_are_not(spark):

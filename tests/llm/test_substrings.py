@@ -29,7 +29,7 @@ def cleaned(spark, rows, window):
 def test_copies_passages_crowds_and_odd_rows_match_brute_force(spark):
     passage, line = prose(1, 70), prose(2, 12)
     rows = [(number, f"{prose(number, 30)} {line}\n{prose(-number - 1, 25)}") for number in range(100, 190)]
-    rows += [(number, f"{prose(number, number % 9)}\t{passage} {prose(number + 500, 40)}") for number in range(200, 290)]
+    rows += [(n, f"{prose(n, n % 9)}\t{passage} {prose(n + 500, 40)}") for n in range(200, 290)]
     rows += [(3, passage), (3, passage), (4, passage.replace(" ", "\n ")), (None, passage), (5, "a " * 21)]
     rows += [(6, "b " * 20), (7, "c d e " * 400), (8, f"{prose(8, 60_000)} {prose(8, 30_000)}"), *ODD_ROWS]
     random.Random(0).shuffle(rows)

@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
-from tillhouse.llm.jobs import BYTE_BPE, tokenizer_path
+from tillhouse.llm.corpus import BYTE_BPE, tokenizer_path
 from tillhouse.llm.token_counts import LongestMatch, count_tokens, read_pieces
 
 
@@ -26,9 +26,9 @@ def test_documents_are_counted_like_greedy_matching(spark):
     pieces = set(read_pieces(tokenizer_path(BYTE_BPE)))
     rows = [(1, prose(1, 300)), (2, "Unbelievably, tokenization works."), (3, prose(3, 5) * 400), *ODD_ROWS]
     counts = {word: greedy_count(pieces, word.encode()) for word in {word for _, text in rows for word in words(text)}}
-    result = count_tokens(documents(spark, rows, "n_tokens"), pieces).select("doc_id", "n_words", "n_tokens", "n_unknown")
+    result = count_tokens(documents(spark, rows, "n_tokens"), pieces)
     expected = [(doc_id, len(words(text)), sum(map(counts.get, words(text))), 0) for doc_id, text in rows]
-    assert bag(result.collect()) == bag(expected)
+    assert bag(result.select("doc_id", "n_words", "n_tokens", "n_unknown").collect()) == bag(expected)
 
 
 def test_a_word_piece_file_counts_like_the_library(spark, tmp_path):

@@ -3,8 +3,6 @@
 Long results, such as kept texts and token ids, are reported as digests. The operators return them whole.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +18,7 @@ from tillhouse.llm import (
     token_counts,
     toxicity,
 )
-
-WORD_BPE = "word_bpe_49k.json"
-BYTE_BPE = "byte_bpe_50k.json"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table of the corpus."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def tokenizer_path(name: str) -> str:
-    """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def held_out(folds: int) -> Column:
-    """Whether a document belongs to the one fold in ``folds`` that no model learns from. One without an id does."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+from tillhouse.llm.corpus import BYTE_BPE, WORD_BPE, held_out, read_table, tokenizer_path
 
 
 def dedup_substrings(spark: SparkSession, folder: str, window: int = 20) -> DataFrame:
@@ -76,7 +57,11 @@ def rate_toxicity(spark: SparkSession, folder: str, max_examples: int = 50_000)
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     model = toxicity.fit_toxicity(documents, labels.where(~held_out(5)), max_examples)
     return toxicity.score_toxicity(documents, model).select(
-        "doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
+        "doc_id",
+        held_out(5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
     )
 
 

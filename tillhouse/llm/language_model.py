@@ -28,6 +28,7 @@ _END = 0
 _ENDING_BYTES = 3
 _PENDING_WORDS = 2_000_000
 
+_WORDS = "word long, ending int, count long"
 _BIGRAMS = "unit int, following array<int>, counts array<long>"
 _PARTIAL = """doc_id long, variant int, n_tokens long, n_known long, word_part double, class_part double,
     rare array<long>"""
@@ -76,8 +77,8 @@ def fit_class_model(
     if n_classes < 2:
         raise ValueError("the end of a text and the words need a class each")
     texts = keyed_texts(documents).select("text")
-    counted = map_batches(texts, lambda batches: _count_words(batches, ending_groups), "word long, ending int, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
+    by_word = map_batches(texts, lambda batches: _count_words(batches, ending_groups), _WORDS).groupBy("word")
+    vocabulary = materialize(by_word.agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
     common = vocabulary.orderBy(F.desc("count"), "word").limit(max(common_words, clustered_words)).toArrow()
     units = _Units(common["word"].to_numpy(), min(clustered_words, len(common)), ending_groups)
 
@@ -142,13 +143,14 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
             F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"),
         )
         word_part = F.col("word_part") + F.col("gain") / F.col("copies")
+        base = word_part - F.col("n_tokens") * math.log10(model.tokens + SMOOTHING * (model.types + 1))
         total = word_part + F.col("class_part")
         return materialize(
             merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
                 "doc_id",
                 "n_tokens",
                 F.expr("n_known + found div copies").alias("n_known"),
-                (word_part - F.col("n_tokens") * math.log10(model.tokens + SMOOTHING * (model.types + 1))).alias("base_score"),
+                base.alias("base_score"),
                 total.alias("score"),
                 F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
             )
@@ -194,12 +196,13 @@ def _count_bigrams(texts: DataFrame, units: _Units) -> np.ndarray:
     def rows_of(names: np.ndarray, table: np.ndarray) -> Columns:
         row, column = np.nonzero(table)
         firsts = run_starts(row)
-        bounds = np.append(firsts, len(row))
-        return {"unit": names[row[firsts]], "following": lists(bounds, column), "counts": lists(bounds, table[row, column])}
+        bounds, counts = np.append(firsts, len(row)), table[row, column]
+        return {"unit": names[row[firsts]], "following": lists(bounds, column), "counts": lists(bounds, counts)}
 
     def add_rows(table: np.ndarray, places: np.ndarray, rows: pa.RecordBatch) -> None:
         row = np.repeat(places, rows["counts"].value_lengths().to_numpy())
-        np.add.at(table.ravel(), row * singles.size + rows["following"].flatten().to_numpy(), rows["counts"].flatten().to_numpy())
+        column, counts = (rows[name].flatten().to_numpy() for name in ("following", "counts"))
+        np.add.at(table.ravel(), row * singles.size + column, counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index, table = pd.Index(singles.common), np.zeros((singles.size, singles.size), np.int64)

@@ -1,4 +1,4 @@
-"""Cutting a web page into blocks of visible text, each with its place in the page. Broken markup is taken as it comes."""
+"""Cutting a web page into blocks of visible text, each with its place in the page. Markup may be broken."""
 
 import html
 import re

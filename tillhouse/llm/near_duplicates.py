@@ -91,7 +91,7 @@ def similarity_classes(
 
         usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = store(usable.groupBy("fingerprint").agg(F.min("doc_id").alias("root")))
-        copies = store(usable.join(originals, "fingerprint").where("doc_id != root").select("fingerprint", "doc_id", "root"))
+        copies = store(usable.select("fingerprint", "doc_id").join(originals, "fingerprint").where("doc_id != root"))
         distinct = store(usable.join(copies, ["fingerprint", "doc_id"], "left_anti").drop("fingerprint"))
 
         # The list of members grows with the corpus, so it is never broadcast.

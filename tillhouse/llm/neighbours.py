@@ -85,7 +85,8 @@ def nearest_neighbours(
         fitting = F.size("vector") == commonest.length
         vectors, queries = vectors.where(fitting), store(_usable(queries).where(fitting))
 
-        tree = grow_tree(_matrix(_sample(vectors, settings.sample_rows).toArrow()), settings.branching, settings.leaf_size)
+        sample = _sample(vectors, settings.sample_rows)
+        tree = grow_tree(_matrix(sample.toArrow()), settings.branching, settings.leaf_size)
         index, filed = _file(vectors, tree, settings.shard_rows, store)
 
         def search(asked: DataFrame, visits: int | None) -> DataFrame:
@@ -97,7 +98,7 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
@@ -204,4 +205,5 @@ def _best(asking: pa.RecordBatch, held: pa.RecordBatch, k: int, nodes: int) -> C
         exact += asked[row] * stored[column]
     order, counts = np.lexsort((ids[column], -exact, row)), np.bincount(row, minlength=len(asking))
     best = order[ranges(offsets(counts)[:-1], np.minimum(counts, k))]
-    return {"query_id": query_ids[row[best]], "vec_id": ids[column[best]], "leaf": leaves[column[best]], "score": exact[best]}
+    row, column = row[best], column[best]
+    return {"query_id": query_ids[row], "vec_id": ids[column], "leaf": leaves[column], "score": exact[best]}

@@ -89,12 +89,7 @@ def find_secrets(rows: DataFrame, window: int = 20, allow_list: Sequence[str] =
         _spans(text, "access", _ACCESS_KEY, F.length),
         _spans(text, "hex", _HEX_KEY, F.length),
     )
-    kinds = F.array(*map(F.lit, KINDS))
-    named = F.transform(
-        F.sort_array(let(by_pattern, all_kinds)),
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
-    return rows.withColumn("secrets", named)
+    return rows.withColumn("secrets", F.transform(F.sort_array(let(by_pattern, all_kinds)), _named))
 
 
 def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
@@ -180,7 +175,13 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
 
 
 def _span(kind: str, start: Column, end: Column) -> Column:
-    return F.struct(start.cast("int").alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.cast("int").alias("end"))
+    rank = F.lit(KINDS.index(kind))
+    return F.struct(start.cast("int").alias("start"), rank.alias("rank"), end.cast("int").alias("end"))
+
+
+def _named(span: Column) -> Column:
+    kind = F.lit(list(KINDS))[span["rank"]]
+    return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
 
 def _packed(span: Column) -> Column:

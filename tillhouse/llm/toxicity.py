@@ -75,7 +75,8 @@ def fit_toxicity(
     left out of its own counts. A model that has seen no toxic example calls nothing toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     with scratch_tables(documents.sparkSession) as store:
         distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("id", F.xxhash64("text"))
@@ -176,8 +177,9 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
             windows = words.counts()[long] - 4
             shingles = gram_hashes(words.hashes(), 5)[ranges(words.bounds[long], windows)]
             least = [np.minimum.reduceat(mix(shingles + np.uint64(seed)), offsets(windows)[:-1]) for seed in range(8)]
+            signed = {name: batch[name].take(long) for name in ("id", "toxic")}
             for one, other in zip(least[::2], least[1::2]):
-                yield {name: batch[name].take(long) for name in ("id", "toxic")} | {"sign": (one + other).view(np.int64)}
+                yield signed | {"sign": (one + other).view(np.int64)}
 
     signs = map_batches(examples, sign, "id long, toxic int, sign long")
     first = F.min("id").over(Window.partitionBy("sign", "toxic"))
@@ -252,7 +254,8 @@ def _term_scores(holders: np.ndarray, toxic_share: float) -> np.ndarray:
     """The posterior log-odds of each term over those of the corpus, less the drift."""
     clean, toxic = np.where(holders.sum(axis=1) >= _LEAST_DOCUMENTS, np.maximum(holders.T, 0), 0)
     usual = min(max(round(toxic_share * _NEUTRAL_DOCUMENTS), 1), _NEUTRAL_DOCUMENTS - 1)
-    log_gamma = np.append([0.0, 0.0], np.cumsum(np.log(np.arange(1, (clean + toxic).max(initial=0) + _NEUTRAL_DOCUMENTS))))
+    factors = np.arange(1, (clean + toxic).max(initial=0) + _NEUTRAL_DOCUMENTS)
+    log_gamma = np.append([0.0, 0.0], np.cumsum(np.log(factors)))
 
     def under(prior_clean: int, prior_toxic: int) -> tuple[np.ndarray, np.ndarray]:
         """The log likelihood of the counts under a Dirichlet prior, and the posterior toxic share."""

@@ -28,9 +28,9 @@ def exchange(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
 
             terms, own = _x_log_x(table), table.diagonal()
             gains = (_x_log_x(table + after) - terms).sum(axis=1) + (_x_log_x(table.T + before) - terms.T).sum(axis=1)
-            gains += _x_log_x(own + after + before + loops) - _x_log_x(own + after) - _x_log_x(own + before) + _x_log_x(own)
-            for totals, count in ((table.sum(axis=1) + before, leaving[word]), (table.sum(axis=0) + after, entering[word])):
-                gains -= _x_log_x(totals + count) - _x_log_x(totals)
+            # The diagonal cell takes both kinds of neighbour at once, not each in turn as counted above.
+            gains += _gain(own + after, before + loops) - _gain(own, before)
+            gains -= _gain(table.sum(axis=1) + before, leaving[word]) + _gain(table.sum(axis=0) + after, entering[word])
 
             classes[word] = best = 1 + gains[1:].argmax()
             _shift(table, best, after, before, loops)
@@ -52,5 +52,9 @@ def _shift(table: np.ndarray, target: int, after: np.ndarray, before: np.ndarray
     table[target, target] += loops
 
 
+def _gain(counts: np.ndarray, more: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
