@@ -54,6 +54,18 @@ def test_classes_match_brute_force_however_regions_are_divided(spark, size, perc
     assert bag(result.collect()) == bag(brute_force(rows, size, percent))
 
 
+def test_every_pair_of_different_sets_is_listed_and_copies_only_with_their_original(spark):
+    rows = [(doc_id, text) for doc_id, text in families(1) if doc_id is not None and words(text)]
+    originals, expected = {}, set()
+    for doc_id, text in sorted(rows):
+        expected.add((doc_id, originals.setdefault(frozenset(shingles(text, 3)), doc_id)))
+    for (a, one), (b, other) in itertools.combinations(originals.items(), 2):
+        if 100 * len(a & b) >= 90 * len(a | b):
+            expected.add((other, one))
+    result = near_duplicates.similar_pairs(documents(spark, rows), 3, 90, region_bytes=100_000)
+    assert bag(result.collect()) == bag(pair for pair in expected if pair[0] != pair[1])
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_a_region_is_joined_exactly(percent):
     chance = random.Random(percent)

@@ -36,32 +36,50 @@ class Region:
         union = self.sizes[members, None] + self.sizes[pivots] - common
         return 1 - common / union, 100 * common >= self.percent * union
 
+    def pairs(self) -> np.ndarray:
+        """Every two linked sets, as rows of two. A pair may come more than once."""
+        found, cells = [np.empty((0, 2), np.int64)], [np.arange(len(self.sizes))]
+        while cells:
+            members = cells.pop()
+            if len(members) > 1:
+                pivots = _spread(members)
+                distances, linked = self.compare(members, pivots)
+                member, pivot = np.nonzero(linked & (members[:, None] != pivots))
+                found.append(np.column_stack([members[member], pivots[pivot]]))
+                cells += self._divide(members, pivots, distances)
+        return np.concatenate(found)
+
     def components(self) -> np.ndarray:
         """For each set, the first set that links lead to from it.
 
         Sets already known to be connected need no comparison, so pivots are taken from outside the
         largest component, and a crowd of near copies is finished after a few of them.
         """
-        radius = 1 - self.percent / 100
         labels = np.arange(len(self.sizes))
         cells = [labels.copy()]
         while cells:
             members = cells.pop()
-            outside = members[labels[members] != np.bincount(labels[members]).argmax()]
-            if not len(outside):
-                continue
-            pivots = outside[:: -(-len(outside) // _PIVOTS)]
-            distances, linked = self.compare(members, pivots)
-            for column in linked.T:
-                joined = labels[members[column]]
-                labels[np.isin(labels, joined)] = joined.min()
-
-            rest = ~np.isin(members, pivots)
-            members, distances = members[rest], distances[rest]
-            in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + SLACK
-            inside = in_window & (np.arange(len(pivots)) <= distances.argmin(axis=1)[:, None])
-            parts = [members[column] for column in inside.T]
-            # Pivots that are equally far from everything divide nothing; the next ones may.
-            worthwhile = sum(len(part) ** 2 for part in parts) < len(members) ** 2
-            cells += [part for part in (parts if worthwhile else [members]) if len(part) > 1]
+            outside = members[labels[members] != np.bincount(labels[members], minlength=1).argmax()]
+            if len(outside):
+                pivots = _spread(outside)
+                distances, linked = self.compare(members, pivots)
+                for column in linked.T:
+                    joined = labels[members[column]]
+                    labels[np.isin(labels, joined)] = joined.min()
+                cells += self._divide(members, pivots, distances)
         return labels
+
+    def _divide(self, members: np.ndarray, pivots: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
+        """The Voronoi cells of the members other than the pivots, each with its window into the later cells."""
+        rest = ~np.isin(members, pivots)
+        members, distances = members[rest], distances[rest]
+        in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * (1 - self.percent / 100) + SLACK
+        inside = in_window & (np.arange(len(pivots)) <= distances.argmin(axis=1)[:, None])
+        parts = [members[column] for column in inside.T]
+        # Pivots that are equally far from everything divide nothing; the next ones may.
+        worthwhile = sum(len(part) ** 2 for part in parts) < len(members) ** 2
+        return [part for part in (parts if worthwhile else [members]) if len(part) > 1]
+
+
+def _spread(members: np.ndarray) -> np.ndarray:
+    return members[:: -(-len(members) // _PIVOTS)]

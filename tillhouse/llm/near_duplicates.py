@@ -82,24 +82,29 @@ def similarity_classes(
     component. Rows of one id are one node with the links of all its texts, and each is returned. Other
     columns are ignored, and no rows give no rows.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
-    texts = keyed_texts(documents).drop("variant")
     with scratch_tables(documents.sparkSession) as store:
-        shingler = _Shingler(shingle_words, _commonness(texts, word_counters))
-        profiles = store(map_batches(texts, partial(map, partial(_profile, shingler, percent)), _PROFILES))
+        join = _Join(documents, shingle_words, percent, region_bytes, word_counters, store)
+        roots = connected_components(join.links(every_pair=False), store).withColumnRenamed("node", "doc_id")
+        classes = look_up(join.profiles.select("doc_id", "n_shingles"), roots, ["doc_id"])
+        return materialize(classes.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
-        usable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        originals = store(usable.groupBy("fingerprint").agg(F.min("doc_id").alias("root")))
-        copies = store(usable.select("fingerprint", "doc_id").join(originals, "fingerprint").where("doc_id != root"))
-        distinct = store(usable.join(copies, ["fingerprint", "doc_id"], "left_anti").drop("fingerprint"))
 
-        # The list of members grows with the corpus, so it is never broadcast.
-        members = store(texts.join(store(_regions(distinct, percent, store)).hint("shuffle_hash"), "doc_id"))
-        links = _join_regions(members, shingler, percent, region_bytes, store).union(copies.select("doc_id", "root"))
-        roots = connected_components(links, store).withColumnRenamed("node", "doc_id")
-        classes = look_up(profiles.select("doc_id", "n_shingles"), roots, ["doc_id"])
-        return materialize(classes.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    region_bytes: int = 4_000_000,
+    word_counters: int = 1 << 20,
+) -> DataFrame:
+    """The links behind ``similarity_classes``, each once, as a ``doc_id`` and a smaller ``other_id``.
+
+    Documents with the very same set are represented by their least id, and the others are paired with that
+    one alone. Every link between different sets is listed, so a crowd of near copies gives very many rows.
+    """
+    with scratch_tables(documents.sparkSession) as store:
+        links = _Join(documents, shingle_words, percent, region_bytes, word_counters, store).links(every_pair=True)
+        ordered = links.select(F.greatest(*links.columns).alias("doc_id"), F.least(*links.columns).alias("other_id"))
+        return materialize(ordered.where("doc_id != other_id").distinct())
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -114,6 +119,44 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     return kept.dropDuplicates(["doc_id", "text"])
 
 
+class _Join:
+    """The corpus as ``profiles`` of its sets, ``copies`` of the same set, and the ``members`` of regions."""
+
+    def __init__(
+        self, documents: DataFrame, shingle_words: int, percent: int, region_bytes: int, counters: int, store: Store
+    ):
+        if shingle_words < 1 or not 0 < percent <= 100:
+            raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
+        texts = keyed_texts(documents).drop("variant")
+        self.percent, self.region_bytes, self.store = percent, region_bytes, store
+        self.shingler = _Shingler(shingle_words, _commonness(texts, counters))
+        self.profiles = store(map_batches(texts, partial(map, partial(_profile, self.shingler, percent)), _PROFILES))
+
+        usable = self.profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        originals = store(usable.groupBy("fingerprint").agg(F.min("doc_id").alias("root")))
+        copies = usable.select("fingerprint", "doc_id").join(originals, "fingerprint").where("doc_id != root")
+        self.copies = store(copies)
+        distinct = store(usable.join(self.copies, ["fingerprint", "doc_id"], "left_anti").drop("fingerprint"))
+        # The list of members grows with the corpus, so it is never broadcast.
+        self.members = store(texts.join(store(_regions(distinct, percent, store)).hint("shuffle_hash"), "doc_id"))
+
+    def links(self, every_pair: bool) -> DataFrame:
+        """All links, or only enough of them to connect what is connected."""
+        members, store = self.members, self.store
+        large = store(members.groupBy("region").agg(_parts(self.region_bytes).alias("parts")).where("parts > 1"))
+        tiles = members.join(large, "region", "left_anti").select(F.col("region").alias("tile"), "doc_id", "text")
+        known = self.copies.select("doc_id", "root")
+        if not large.isEmpty():
+            measured = store(_measure(members, large, self.shingler, self.percent))
+            if every_pair:
+                measured = measured.withColumn("linked", F.slice("linked", 1, 0))
+            to_pivots = measured.select("doc_id", F.explode("linked").alias("root"))
+            cells = store(_cells(measured, connected_components(to_pivots, store)))
+            tiles, known = tiles.union(_tiles(cells, self.percent, self.region_bytes, store)), known.union(to_pivots)
+        link = partial(_link, self.shingler, self.percent, every_pair)
+        return map_groups(tiles, "tile", link, "doc_id long, root long").union(known)
+
+
 def _commonness(texts: DataFrame, counters: int) -> np.ndarray:
     """A fixed number of counters over all words of the corpus, on a logarithmic scale."""
 
@@ -170,19 +213,6 @@ def _regions(profiles: DataFrame, percent: int, store: Store) -> DataFrame:
     return look_up(members, members.groupBy("region").count().where("count > 1").select("region"), ["region"], "semi")
 
 
-def _join_regions(members: DataFrame, shingler: _Shingler, percent: int, region_bytes: int, store: Store) -> DataFrame:
-    """Links that connect what is connected within each region."""
-    large = store(members.groupBy("region").agg(_parts(region_bytes).alias("parts")).where("parts > 1"))
-    tiles = members.join(large, "region", "left_anti").select(F.col("region").alias("tile"), "doc_id", "text")
-    join = partial(map_groups, key="tile", work=partial(_link, shingler, percent), schema="doc_id long, root long")
-    if large.isEmpty():
-        return join(tiles)
-    measured = store(_measure(members, large, shingler, percent))
-    to_pivots = measured.select("doc_id", F.explode("linked").alias("root"))
-    cells = store(_cells(measured, connected_components(to_pivots, store)))
-    return join(tiles.union(_tiles(cells, percent, region_bytes, store))).union(to_pivots)
-
-
 def _parts(region_bytes: int) -> Column:
     return F.ceil(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES) / region_bytes)
 
@@ -244,11 +274,11 @@ def _tiles(cells: DataFrame, percent: int, region_bytes: int, store: Store) -> D
     return paired.select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"), "doc_id", "text")
 
 
-def _link(shingler: _Shingler, percent: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    links = [np.empty((2, 0), np.int64)]
+def _link(shingler: _Shingler, percent: int, every_pair: bool, batch: pa.RecordBatch) -> Iterator[Columns]:
+    links = [np.empty((0, 2), np.int64)]
     for tile in groups(batch, "tile"):
         shingles, sizes = shingler.sets(tile["text"])
-        ids = tile["doc_id"].to_numpy()[sizes > 0]
-        roots = ids[Region(shingles, sizes[sizes > 0], percent).components()]
-        links.append(np.array([ids, roots])[:, ids != roots])
-    yield dict(zip(("doc_id", "root"), np.concatenate(links, axis=1)))
+        region, ids = Region(shingles, sizes[sizes > 0], percent), tile["doc_id"].to_numpy()[sizes > 0]
+        links.append(ids[region.pairs()] if every_pair else np.column_stack([ids, ids[region.components()]]))
+    one, other = np.concatenate(links).T
+    yield {"doc_id": one[one != other], "root": other[one != other]}
