@@ -97,6 +97,12 @@ def test_one_old_key_does_not_open_all_history(spark, key):
     assert history.where(near_values(batch.limit(0), "key")).isEmpty()
 
 
+def test_the_ranges_hold_keys_of_every_length(spark):
+    keys = [None, "", "T1", "T1" + "x" * 256, "é" * 40, *(f"T{number}" for number in range(100, 130))]
+    batch = spark.createDataFrame([(key,) for key in keys], "key string")
+    assert batch.where(near_values(batch, "key")).count() == len(keys)
+
+
 def test_a_table_is_a_view_of_its_current_rows_in_any_session(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), BY_DAY, view_name="visits")
     for _ in range(2):

@@ -16,7 +16,8 @@ def near_values(rows: DataFrame, column: str) -> Column:
     a range of its own, where a single range from least to greatest would take in all of history.
     """
     value = F.col(column)
-    text = F.concat(F.char(F.length(value.cast("string"))), value.cast("string"))
+    # The length comes first, so that numbers of different sizes never share a group.
+    text = F.concat(F.char(F.least(F.length(value.cast("string")), F.lit(255))), value.cast("string"))
     prefixes = (
         rows.select(value)
         .dropna()
