@@ -21,9 +21,11 @@ LAYOUTS = [
     f"""<header><h1>Site</h1></header><main><article><header><h1>Title</h1><p>By someone</header><p>{FIRST}</p>
         <div class="adSlot">{NOISE}</div><p>Short<aside>{NOISE}</aside><p>{SECOND}<span class=share>Share</span>{MENU}
         <section id=comments><article><p>{NOISE}</article></section></article></main>""",
-    f"""<form><div class="with-sidebar"><main>{BODY}</main><div class=sidebar><p>{NOISE}</div></div></form>
+    f"""<form><div class="sidebar-layout"><main>{BODY}</main><div class=sidebar><p>{NOISE}</div></div></form>
         <div class="cookie-notice">{NOISE}<button>Accept</button></div>""",
     f"<div>{MENU}</div><div><div>{BODY}</div></div><div><div><div>All rights reserved</div></div></div>",
+    f"""<div class="post has-sidebar"><div class=post-header><h1>Title</h1>Posted today</div><p>{FIRST}</p>
+        <h2 class=section-header>Short</h2><p>{SECOND}</p></div><div><p>{NOISE}</p></div>""",
     f"<table><tr><td>{MENU}<td><div title='a > b'>{BODY}<p hidden>{NOISE}</div></table>",
 ]
 

@@ -14,6 +14,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Class names such as "has-sidebar" describe the page's layout, not the element.
+_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,7 +34,7 @@ _ASIDE_NAMES = frozenset(
     """alert alertdialog breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies dialog
     disqus navigation recommended related replies reply""".split()
 )
-# These may also wrap a whole page, as in <div class="with-sidebar">, so an article inside them still counts.
+# These may also wrap a whole page, as in <div class="sidebar-layout">, so an article inside them still counts.
 _FRAME_TAGS = frozenset({"form", "header"})
 _FRAME_NAMES = frozenset(
     """ad ads advert advertisement adverts banner consent copyright footer header masthead menu modal nav navbar
@@ -63,18 +65,20 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. ``header_of`` is set within the header of an article, of which only the headings are content."""
+
     tag: str
     zone: Zone
     lineage: tuple[int, int, int]
     in_link: bool
     unseen: bool
-    in_article_header: bool
+    header_of: Zone | None
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed."""
     blocks: list[Block] = []
-    stack, open_tags = [_Element("", Zone.UNMARKED, (0, 0, 0), False, False, False)], Counter()
+    stack, open_tags = [_Element("", Zone.UNMARKED, (0, 0, 0), False, False, None)], Counter()
     pending: list[tuple[str, _Element]] = []
 
     def end_block() -> None:
@@ -119,21 +123,22 @@ def blocks_of(page: str) -> list[Block]:
 
 def _opened(parent: _Element, tag: str, attribute_text: str, number: int) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    described = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    described = _LAYOUT_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
     names = set() if tag in ("html", "body") else {part.lower() for part in _NAME_PART.findall(described)}
     style = attributes.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
 
-    in_article_header = parent.in_article_header
+    header_of = parent.header_of
     if parent.zone == Zone.ASIDE or tag in _ASIDE_TAGS or names & _ASIDE_NAMES:
         zone = Zone.ASIDE
     elif tag in ("article", "main") and not (names & _FRAME_NAMES and parent.zone >= Zone.MAIN):
         zone = Zone.ARTICLE if tag == "article" or parent.zone == Zone.ARTICLE else Zone.MAIN
-    elif in_article_header and tag in _HEADINGS:
-        zone = Zone.ARTICLE
+    elif tag in _HEADINGS and (parent.header_of or "header" in names):
+        zone = parent.header_of or parent.zone
     elif tag in _FRAME_TAGS or names & _FRAME_NAMES:
         zone = Zone.FRAME
-        in_article_header = parent.zone >= Zone.MAIN and (tag == "header" or "header" in names)
+        if parent.zone >= Zone.MAIN and (tag == "header" or "header" in names):
+            header_of = parent.zone
     elif names & _CONTENT_NAMES and (parent.zone == Zone.UNMARKED or "main" in names):
         zone = max(Zone.MAIN, parent.zone)
     else:
@@ -146,5 +151,5 @@ def _opened(parent: _Element, tag: str, attribute_text: str, number: int) -> _El
         (number, *parent.lineage[:2]) if tag in _BLOCKS else parent.lineage,
         parent.in_link or tag == "a" and "href" in attributes,
         parent.unseen or hidden or tag in _UNSEEN or inline_boilerplate,
-        in_article_header,
+        header_of,
     )
