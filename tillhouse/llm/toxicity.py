@@ -11,7 +11,7 @@ surprise of all segments rarer than once per text is summed and mapped to a prob
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.logistic import fit_logistic, sigmoid
+from tillhouse.llm.samples import most_frequent, sample_by_hash
 from tillhouse.llm.tasks import Columns, let, map_batches, per_value, with_fields
 from tillhouse.llm.words import (
     LETTERS_AND_DIGITS,
@@ -75,13 +76,12 @@ def fit_toxicity(
     left out of its own counts. A model that has seen no toxic example calls nothing toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = sample_by_hash(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     with scratch_tables(documents.sparkSession) as store:
         distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("id", F.xxhash64("text"))
         examples = store(_without_near_copies(store(distinct)))
-        lexicon = _count_terms(examples, max_terms)
+        lexicon = _count_terms(examples, max_terms, store)
 
         def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             index = pd.Index(lexicon.keys)
@@ -197,7 +197,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.column_stack([hashes, *map(distinct.beginnings, _STEM_BYTES)]).view(np.int64), words.counts()
 
 
-def _count_terms(examples: DataFrame, max_terms: int) -> Lexicon:
+def _count_terms(examples: DataFrame, max_terms: int, store: Callable[[DataFrame], DataFrame]) -> Lexicon:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             codes, terms, counts = _terms(batch["text"])
@@ -210,8 +210,8 @@ def _count_terms(examples: DataFrame, max_terms: int) -> Lexicon:
 
     terms = map_batches(examples, counted, "key long, clean long, toxic long").groupBy("key")
     terms = terms.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    holders = F.col("clean") + F.col("toxic")
-    table = terms.where(holders >= _LEAST_DOCUMENTS).orderBy(holders.desc(), "key").limit(max_terms).toArrow()
+    terms = terms.withColumn("holders", F.col("clean") + F.col("toxic")).where(F.col("holders") >= _LEAST_DOCUMENTS)
+    table = most_frequent(store(terms), "holders", "key", max_terms).toArrow()
     counts = np.column_stack([table["clean"].to_numpy(), table["toxic"].to_numpy()]).astype(np.int32)
     return Lexicon(table["key"].to_numpy(), counts, (counts[:, 1].sum() + 1) / (counts.sum() + 2))
 
