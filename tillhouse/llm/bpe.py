@@ -9,7 +9,7 @@ which every two neighbours encode to themselves is the encoding of its text, so
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from tillhouse.llm.tasks import Columns, per_value, with_fields
 from tillhouse.llm.words import cut, flatten, lists, offsets, owners, ranges, run_starts, sums
 
 _LEAF_SYMBOLS = 16
-_CACHED_CHUNKS = 600_000
+_CACHED_CHUNKS = 400_000
 _NO_TOKEN = -1
 
 # Text may be divided between a character that ends a word and one that cannot continue it.
@@ -41,12 +41,11 @@ def encode(rows: DataFrame, tokenizer_file: str, round_trip: bool = False) -> Da
     mark after it. A null text is empty and has no tokens. Each row is encoded whole and on its own,
     and keeps its other columns, except those that have the name of a result.
     """
-    description = _load(tokenizer_file)
+    tokenizer = _load(tokenizer_file)
+    encoder, decoder = _Encoder(tokenizer), _Decoder(tokenizer)
 
     def work(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        encoder, decoder = _Encoder(description), _Decoder(description)
-        for texts in batches:
-            ids = encoder.encode(texts)
+        for ids in encoder.encode(batches):
             yield {"token_ids": ids} | ({"decoded": decoder.decode(ids)} if round_trip else {})
 
     result = per_value(work, "token_ids array<int>, decoded string")(F.col("text").cast("string"))
@@ -58,19 +57,18 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A null list is empty, and ids that are null or outside the vocabulary are skipped.
     """
-    description = _load(tokenizer_file)
+    decoder = _Decoder(_load(tokenizer_file))
 
     def work(batches: Iterator[pa.Array]) -> Iterator[Columns]:
-        decoder = _Decoder(description)
         return ({"decoded": decoder.decode(ids)} for ids in batches)
 
     ids = F.coalesce(F.array_compact("token_ids"), F.array()).cast("array<int>")
     return with_fields(rows, per_value(work, "decoded string")(ids), "decoded")
 
 
-def _load(tokenizer_file: str) -> str:
-    description = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8")).to_str()
-    settings = json.loads(description)
+def _load(tokenizer_file: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
+    settings = json.loads(tokenizer.to_str())
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     steps = splitter.get("pretokenizers", [splitter])
     if (
@@ -80,7 +78,7 @@ def _load(tokenizer_file: str) -> str:
         or any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-    return description
+    return tokenizer
 
 
 class Merges:
@@ -153,10 +151,9 @@ class Merges:
 class _Encoder:
     """Encodes each distinct chunk of text, about a word, once, and remembers a bounded number of them."""
 
-    def __init__(self, description: str):
-        tokenizer, settings = Tokenizer.from_str(description), json.loads(description)
-        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+    def __init__(self, tokenizer: Tokenizer):
+        settings = json.loads(tokenizer.to_str())
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -166,24 +163,27 @@ class _Encoder:
         characters = [chr(point) for point in range(512)]
         self.inner = np.array([vocabulary.get(character, _NO_TOKEN) for character in characters])
         self.final = np.array([vocabulary.get(character + word_end, _NO_TOKEN) for character in characters])
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, text_edges = flatten(texts)
-        edges = _chunk_edges(data, text_edges)
-        chunks = cut(data, edges).dictionary_encode()
-        distinct = chunks.dictionary.to_pylist()
-        if len(self.known) > _CACHED_CHUNKS:
-            self.known.clear()
-        self._learn([chunk for chunk in distinct if chunk not in self.known])
-
-        packed = [self.known[chunk] for chunk in distinct]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        chosen = chunks.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets(sizes)[chosen], sizes[chosen])]
-        return lists(offsets(sizes[chosen])[np.searchsorted(edges, text_edges)], ids)
-
-    def _learn(self, chunks: list[str]) -> None:
+
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each batch. The ids of ``known[i]`` are ``ids[bounds[i]:bounds[i + 1]]``."""
+        known, ids, bounds = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+        for texts in batches:
+            if len(known) > _CACHED_CHUNKS:
+                known, ids, bounds = known[:0], ids[:0], bounds[:1]
+            data, text_edges = flatten(texts)
+            edges = _chunk_edges(data, text_edges)
+            coded = pa.concat_arrays([known, cut(data, edges)]).dictionary_encode()
+            chosen = coded.indices.to_numpy()[len(known) :]
+
+            new_ids, new_sizes = self._encode_chunks(coded.dictionary[len(known) :].to_pylist())
+            known, ids = coded.dictionary, np.append(ids, new_ids)
+            bounds = np.append(bounds, bounds[-1] + np.cumsum(new_sizes))
+            sizes = bounds[chosen + 1] - bounds[chosen]
+            yield lists(offsets(sizes)[np.searchsorted(edges, text_edges)], ids[ranges(bounds[chosen], sizes)])
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in a row, and how many each has."""
+        normalize, split = self.normalizer.normalize_str if self.normalizer else str, self.splitter.pre_tokenize_str
         pieces, piece_bounds, added = [], [0], {}
         for chunk in chunks:
             for part in self.added_pattern.split(chunk):
@@ -191,7 +191,7 @@ class _Encoder:
                     added[len(pieces)] = self.added[part]
                     pieces.append("?")
                 else:
-                    pieces += [piece for piece, _ in self.split(self.normalize(part))]
+                    pieces += [piece for piece, _ in split(normalize(part))]
             piece_bounds.append(len(pieces))
 
         bounds = offsets(np.fromiter(map(len, pieces), np.int64, len(pieces)))
@@ -200,10 +200,7 @@ class _Encoder:
         symbols[bounds[1:] - 1] = self.final[points[bounds[1:] - 1]]
         symbols[bounds[list(added)]] = list(added.values())
         tokens = self.merges.by_tree(symbols, bounds)
-
-        packed = tokens[tokens != _NO_TOKEN].astype(np.int32).tobytes()
-        edges = (4 * offsets(sums(tokens != _NO_TOKEN, bounds[piece_bounds]))).tolist()
-        self.known.update(zip(chunks, (packed[start:end] for start, end in zip(edges, edges[1:]))))
+        return tokens[tokens != _NO_TOKEN].astype(np.int32), sums(tokens != _NO_TOKEN, bounds[piece_bounds])
 
 
 def _chunk_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
@@ -222,8 +219,7 @@ def _chunk_edges(data: bytes, text_edges: np.ndarray) -> np.ndarray:
 class _Decoder:
     """Without a decoder in the file, the library joins the tokens by spaces. That case is done in Arrow."""
 
-    def __init__(self, description: str):
-        tokenizer = Tokenizer.from_str(description)
+    def __init__(self, tokenizer: Tokenizer):
         self.library = tokenizer if tokenizer.decoder else None
         self.names = pa.array([tokenizer.id_to_token(number) for number in range(tokenizer.get_vocab_size())])
 

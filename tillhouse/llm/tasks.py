@@ -36,6 +36,7 @@ def map_batches(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _parts(batch)):
             yield _batch(columns, shape)
+        _release_memory()
 
     return rows.mapInArrow(task, schema)
 
@@ -78,6 +79,7 @@ def per_value(work: Callable[[Iterator[pa.Array]], Iterable[Columns]], schema: s
         parts = (part["text"] for array in arrays for part in _parts(pa.record_batch({"text": array})))
         for columns in work(parts):
             yield _batch(columns, shape).to_struct_array()
+        _release_memory()
 
     return F.arrow_udf(task, StructType.fromDDL(schema))
 
@@ -92,6 +94,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and Arrow would hold on to all that the task has used."""
+    pa.default_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
