@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.markup import Block, Zone, blocks_of
 from tillhouse.llm.min_cut import source_side
+from tillhouse.llm.samples import sample_by_hash
 from tillhouse.llm.tasks import Columns, map_batches, per_value, with_fields
 
 # Weights of a constant, log2 of the length, the share of link text, and ending like a sentence.
@@ -61,8 +62,8 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 1000) -> tuple[float, .
                 "content": [block.zone == Zone.ARTICLE for block in marked],
             }
 
-    texts = pages.select(F.col("html").cast("string").alias("text")).dropna()
-    sample = texts.orderBy(F.xxhash64("text")).limit(max_pages).distinct()
+    texts = pages.select(F.col("html").cast("string").alias("text"))
+    sample = sample_by_hash(texts, "text", max_pages).dropna().distinct()
     counted = map_batches(sample, examples, "features array<double>, content boolean").groupBy("features", "content")
     rows = sorted(counted.count().collect())
     features = np.array([row.features for row in rows]).reshape(-1, len(PRIOR_WEIGHTS))
