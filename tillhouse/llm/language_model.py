@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.samples import most_frequent
 from tillhouse.llm.tasks import DOCUMENT_KEY, Columns, keyed_texts, map_batches, map_groups
 from tillhouse.llm.word_classes import class_bigrams, exchange
 from tillhouse.llm.words import lists, offsets, run_starts, split_words, sums
@@ -79,7 +80,7 @@ def fit_class_model(
     texts = keyed_texts(documents).select("text")
     by_word = map_batches(texts, lambda batches: _count_words(batches, ending_groups), _WORDS).groupBy("word")
     vocabulary = materialize(by_word.agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
-    common = vocabulary.orderBy(F.desc("count"), "word").limit(max(common_words, clustered_words)).toArrow()
+    common = most_frequent(vocabulary, "count", "word", max(common_words, clustered_words)).toArrow()
     units = _Units(common["word"].to_numpy(), min(clustered_words, len(common)), ending_groups)
 
     bigrams = _count_bigrams(texts, units)
