@@ -12,7 +12,9 @@ from tillhouse.llm.corpus import WORD_BPE, read_table, tokenizer_path
 QUESTION = prose(-1, 25)
 CLEAN = [(number, text_of(number)) for number in range(400) if number % 6] + [(405, prose(405, 30_000))]
 PLANTED = [(number, text_of(number)) for number in range(0, 400, 6)]
-PLANTED += [(401, text_of(1)), (407, f"{prose(405, 30_000)} and more"), (403, f"{prose(403, 40)} {QUESTION.upper()}")]
+PLANTED += [(401, text_of(1)), (407, f"{prose(405, 30_000)} and more")]
+# Only A-Z are compared without case, so only they are capitalised.
+PLANTED += [(403, f"{prose(403, 40)} {QUESTION.encode().upper().decode()}")]
 
 
 def write_corpus(spark, folder, rows):
