@@ -10,9 +10,12 @@ from tillhouse.llm import bpe, decontamination, near_duplicates, secrets, toxici
 from tillhouse.llm.corpus import WORD_BPE, held_out, read_table, tokenizer_path
 from tillhouse.scratch import materialize, scratch_tables
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely clean than toxic. Null and empty texts hold no evidence."""
+    _use_small_batches(spark)
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out(5)))
     return docs.where(toxicity.assess(F.col("text"), model)["score"] < 0.5)
 
@@ -22,6 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words and rows without an id are in no class. Of rows that repeat id and text, one stays.
     """
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
@@ -43,6 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids`` and a digest of what they decode to. A null text has no tokens."""
+    _use_small_batches(spark)
     return bpe.encode(docs, tokenizer_path(WORD_BPE), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -51,6 +56,12 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Texts fill Spark's 64 MB batches, which lie outside the heap on both sides. A session's own choice stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "1m")
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
