@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.kmeans_tree import KMeansTree, grow_tree
+from tillhouse.llm.samples import sample_by_hash
 from tillhouse.llm.tasks import Columns, groups, map_batches, map_groups
 from tillhouse.llm.words import lists, offsets, owners, ranges, run_starts
 from tillhouse.scratch import materialize, scratch_tables
@@ -85,14 +86,14 @@ def nearest_neighbours(
         fitting = F.size("vector") == commonest.length
         vectors, queries = vectors.where(fitting), store(_usable(queries).where(fitting))
 
-        sample = _sample(vectors, settings.sample_rows)
+        sample = sample_by_hash(vectors, "id", settings.sample_rows)
         tree = grow_tree(_matrix(sample.toArrow()), settings.branching, settings.leaf_size)
         index, filed = _file(vectors, tree, settings.shard_rows, store)
 
         def search(asked: DataFrame, visits: int | None) -> DataFrame:
             return _search(index, filed, asked, k, visits, settings.shard_rows, store)
 
-        trial = store(_sample(queries, settings.calibration_queries))
+        trial = store(sample_by_hash(queries, "id", settings.calibration_queries))
         visits = _calibrate(tree, trial.toArrow(), search(trial, None).toArrow(), settings.recall)
         return materialize(search(queries, visits).select("query_id", "rank", "vec_id", "score"))
 
@@ -104,10 +105,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("id")).limit(size)
-
-
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks() if isinstance(rows, pa.Table) else rows["vector"]
     return vectors.flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 0)
@@ -173,7 +170,9 @@ def _search(
             for start in range(0, len(asking) if len(held) else 0, _QUERIES_AT_ONCE):
                 yield _best(asking.slice(start, _QUERIES_AT_ONCE), held, k, len(index.bounds))
 
-    visitors = store(map_batches(queries, travel, _VISITS))
+    # Queries are few bytes and much work, so their files alone would give too few tasks.
+    spread = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    visitors = store(map_batches(spread, travel, _VISITS))
     blocks = store(visitors.groupBy("shard").agg(F.ceil(F.count("id") / block_rows).alias("blocks")))
     asking = visitors.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     held = filed.join(blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
