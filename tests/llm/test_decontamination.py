@@ -48,6 +48,14 @@ def test_text_of_two_words_matches_brute_force(spark, window):
     assert bag(judged(spark, rows, items, window)) == bag(brute_force(rows, items, window))
 
 
+def test_items_that_begin_like_longer_ones_mark_only_their_own_words(spark):
+    questions = [prose(number, 10).split() for number in range(40)]
+    starts = [question[: 1 + number % 9] for number, question in enumerate(questions)]
+    items = list(enumerate(map(" ".join, questions + starts)))
+    rows = [(number, f"{prose(number + 100, 12)} {' '.join(start)}") for number, start in enumerate(starts)]
+    assert bag(judged(spark, rows, items)) == bag(brute_force(rows, items, 10))
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], [(1, "some item")]) == []
     assert bag(judged(spark, ODD_ROWS, [])) == bag(brute_force(ODD_ROWS, [], 10))

@@ -72,7 +72,8 @@ def shared_windows(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
         phrase = _phrase("context", start - F.col("context_start"))
         extended = hits.select(*DOCUMENT_KEY, start.alias("start"), "size", phrase)
-        confirmed = extended.join(windows.select("phrase", "item_id"), "phrase")
+        # The end of a text can cut a window down to the phrase of a shorter item, so the sizes must agree too.
+        confirmed = extended.join(windows.select("size", "phrase", "item_id"), ["size", "phrase"])
         covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
         return materialize(
             confirmed.groupBy(DOCUMENT_KEY).agg(
