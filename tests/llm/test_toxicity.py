@@ -58,6 +58,15 @@ def test_each_passage_is_found_even_at_the_end_of_a_long_text(spark, model):
     assert row.score > 0.5 and [passage[:2] for passage in strongest] == [(100, 102), (200_102, 200_104)]
 
 
+def test_an_insult_is_learnt_from_two_examples_but_not_from_one_that_dwells_on_a_word(spark):
+    extra = {6: " Wuzzle wuzzles" * 2, 12: " wuzzle" * 4, 18: " jabberwock" * 50}
+    rows = documents(spark, [(number, text_of(number) + extra.get(number, "")) for number in range(300)])
+    model = toxicity.fit_toxicity(rows, labelled(spark, [(number, int(number % 6 == 0)) for number in range(300)]))
+    unseen = [(1, f"{text_of(1001)} wuzzled wuzzling"), (2, f"{text_of(1001)} jabberwock jabberwock")]
+    scores = dict(toxicity.score_toxicity(documents(spark, unseen), model).select("doc_id", "score").collect())
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     rows = toxicity.score_toxicity(documents(spark, ODD_ROWS, "score", "segments"), model).collect()
     assert bag((row.doc_id, row.text) for row in rows) == bag(ODD_ROWS)

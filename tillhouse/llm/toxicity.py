@@ -3,7 +3,8 @@
 A token scores its log-odds of standing in a toxic rather than a clean document, less a small drift.
 The odds are smoothed by a mixture of two Dirichlet priors: nearly all terms are neutral, and a few are
 abusive. A token counts as its word or as one of its stems, whichever is worse, so that unseen forms of
-an insult are caught. One linear scan (Ruzzo and Tompa, 1999) finds all maximal segments.
+an insult are caught. Abuse repeats itself, but so does a text's topic, so only the first few mentions
+of a term in a document are counted. One linear scan (Ruzzo and Tompa, 1999) finds all maximal segments.
 
 In clean text their scores have an exponential tail, so the best of them follows an extreme-value law
 (Karlin and Altschul, 1990), which gives each segment an E-value for the length of its text. The
@@ -38,9 +39,10 @@ from tillhouse.llm.words import (
 from tillhouse.scratch import scratch_tables
 
 _STEM_BYTES = (3, 4, 5, 6, 8)
-# The neutral prior is worth this many documents. The abusive one is given as clean and toxic documents.
-_NEUTRAL_DOCUMENTS, _ABUSIVE_PRIOR, _ABUSIVE_TERMS = 100, (1, 19), 0.001
-_LEAST_DOCUMENTS = 2
+# The neutral prior is worth this many mentions. The abusive one is given as clean and toxic mentions.
+_NEUTRAL_MENTIONS, _ABUSIVE_PRIOR, _ABUSIVE_TERMS = 100, (1, 19), 0.001
+_LEAST_DOCUMENTS, _MOST_MENTIONS = 2, 4
+_TALLIES = ("clean", "toxic", "holders")
 # Scores are whole thousandths of a nat, so that sums are exact however the rows are batched.
 _NAT = 1000
 _DRIFT, _FLOOR = 0.4, 0.5
@@ -50,10 +52,10 @@ _SEGMENTS = "n_tokens long, segments array<struct<start: int, end: int, score: d
 
 
 class Lexicon(NamedTuple):
-    """For hashes of words and stems, the clean and the toxic documents that hold them."""
+    """For hashes of words and stems, their mentions in clean and in toxic documents, and the documents in all."""
 
     keys: np.ndarray
-    holders: np.ndarray
+    tallies: np.ndarray
     toxic_share: float
 
 
@@ -66,6 +68,19 @@ class ToxicityModel(NamedTuple):
     curve: tuple[float, float]
 
 
+class _Mentions(NamedTuple):
+    """What examples add to a lexicon: ``tallies[i]`` to the term ``keys[term[i]]``, one entry per text and term.
+
+    Token ``t`` and its stems have the entries ``entries[codes[t]]``.
+    """
+
+    keys: np.ndarray
+    term: np.ndarray
+    tallies: np.ndarray
+    codes: np.ndarray
+    entries: np.ndarray
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 1_000_000
 ) -> ToxicityModel:
@@ -197,38 +212,46 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.column_stack([hashes, *map(distinct.beginnings, _STEM_BYTES)]).view(np.int64), words.counts()
 
 
+def _mentions(codes: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> _Mentions:
+    numbers, keys = pd.factorize(terms.ravel())
+    codes, used = pd.factorize(owners(counts) * len(terms) + codes)
+    row, word = np.divmod(used, max(len(terms), 1))
+    entries, held = pd.factorize((row[:, None] * len(keys) + numbers.reshape(terms.shape)[word]).ravel())
+    # The stems of a short word coincide, and count once.
+    distinct = np.diff(terms, axis=1, prepend=0) != 0
+    times = np.bincount(entries, (np.bincount(codes)[:, None] * distinct[word]).ravel())
+    row, term = np.divmod(held, max(len(keys), 1))
+    tallies = np.zeros((len(held), len(_TALLIES)), np.int8)
+    tallies[np.arange(len(held)), labels[row]], tallies[:, -1] = np.minimum(times, _MOST_MENTIONS), 1
+    return _Mentions(keys, term, tallies, codes, entries.reshape(-1, terms.shape[1]))
+
+
 def _count_terms(examples: DataFrame, max_terms: int, store: Callable[[DataFrame], DataFrame]) -> Lexicon:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            codes, terms, counts = _terms(batch["text"])
-            row, word = np.divmod(pd.unique(owners(counts) * terms.size + codes), max(terms.size, 1))
-            numbers, keys = pd.factorize(terms.ravel())
-            held = row[:, None] * terms.size + numbers.reshape(terms.shape)[word]
-            row, term = np.divmod(pd.unique(held.ravel()), max(terms.size, 1))
-            toxic = np.bincount(term, batch["toxic"].to_numpy()[row], len(keys)).astype(np.int64)
-            yield {"key": keys, "clean": np.bincount(term, minlength=len(keys)) - toxic, "toxic": toxic}
-
-    terms = map_batches(examples, counted, "key long, clean long, toxic long").groupBy("key")
-    terms = terms.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    terms = terms.withColumn("holders", F.col("clean") + F.col("toxic")).where(F.col("holders") >= _LEAST_DOCUMENTS)
+            own = _mentions(*_terms(batch["text"]), batch["toxic"].to_numpy())
+            totals = (np.bincount(own.term, column).astype(np.int64) for column in own.tallies.T)
+            yield {"key": own.keys} | dict(zip(_TALLIES, totals))
+
+    terms = map_batches(examples, counted, "key long, clean long, toxic long, holders long").groupBy("key")
+    terms = terms.agg(*(F.sum(name).alias(name) for name in _TALLIES)).where(F.col("holders") >= _LEAST_DOCUMENTS)
     table = most_frequent(store(terms), "holders", "key", max_terms).toArrow()
-    counts = np.column_stack([table["clean"].to_numpy(), table["toxic"].to_numpy()]).astype(np.int32)
-    return Lexicon(table["key"].to_numpy(), counts, (counts[:, 1].sum() + 1) / (counts.sum() + 2))
+    tallies = np.column_stack([table[name].to_numpy().astype(np.int32) for name in _TALLIES])
+    clean, toxic, _ = tallies.sum(axis=0)
+    return Lexicon(table["key"].to_numpy(), tallies, (toxic + 1) / (clean + toxic + 2))
 
 
 def _search(texts: pa.Array, lexicon: Lexicon, index: pd.Index, own_labels: np.ndarray | None = None) -> Columns:
     """The maximal segments of each text that reach the floor. Training texts come with their labels."""
     codes, terms, counts = _terms(texts)
-    places, known = pd.factorize(index.get_indexer(terms.ravel()))
-    holders = np.vstack([lexicon.holders, [0, 0]])[known]
-
-    def word_scores(without: tuple[int, int]) -> np.ndarray:
-        return _term_scores(holders - without, lexicon.toxic_share)[places].reshape(terms.shape).max(axis=1)
-
+    tallies = np.pad(lexicon.tallies, ((0, 1), (0, 0)))
     if own_labels is None:
-        scores = word_scores((0, 0))[codes]
+        entries, known = pd.factorize(index.get_indexer(terms.ravel()))
+        entries, tallies = entries.reshape(terms.shape), tallies[known]
     else:
-        scores = np.array([word_scores((1, 0)), word_scores((0, 1))])[np.repeat(own_labels, counts), codes]
+        own = _mentions(codes, terms, counts, own_labels)
+        codes, entries, tallies = own.codes, own.entries, tallies[index.get_indexer(own.keys)[own.term]] - own.tallies
+    scores = _term_scores(tallies, lexicon.toxic_share)[entries].max(axis=1)[codes]
 
     # A segment never outlasts the moment at which the running total returns to its lowest level. Those
     # stretches are found for the whole batch at once; a steep drop before each text keeps texts apart.
@@ -250,11 +273,13 @@ def _search(texts: pa.Array, lexicon: Lexicon, index: pd.Index, own_labels: np.n
     return {"n_tokens": counts, "segments": lists(np.searchsorted(start, bounds), segments)}
 
 
-def _term_scores(holders: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The posterior log-odds of each term over those of the corpus, less the drift."""
-    clean, toxic = np.where(holders.sum(axis=1) >= _LEAST_DOCUMENTS, np.maximum(holders.T, 0), 0)
-    usual = min(max(round(toxic_share * _NEUTRAL_DOCUMENTS), 1), _NEUTRAL_DOCUMENTS - 1)
-    factors = np.arange(1, (clean + toxic).max(initial=0) + _NEUTRAL_DOCUMENTS)
+def _term_scores(tallies: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The posterior log-odds of each term over those of the corpus, less the drift. Equal counts are scored once."""
+    clean, toxic, holders = tallies.T
+    kinds, packed = pd.factorize(np.where(holders >= _LEAST_DOCUMENTS, clean.astype(np.int64) * 2**32 + toxic, 0))
+    clean, toxic = np.divmod(packed, 2**32)
+    usual = min(max(round(toxic_share * _NEUTRAL_MENTIONS), 1), _NEUTRAL_MENTIONS - 1)
+    factors = np.arange(1, (clean + toxic).max(initial=0) + _NEUTRAL_MENTIONS)
     log_gamma = np.append([0.0, 0.0], np.cumsum(np.log(factors)))
 
     def under(prior_clean: int, prior_toxic: int) -> tuple[np.ndarray, np.ndarray]:
@@ -263,7 +288,7 @@ def _term_scores(holders: np.ndarray, toxic_share: float) -> np.ndarray:
         before = log_gamma[prior_clean] + log_gamma[prior_toxic] - log_gamma[prior_clean + prior_toxic]
         return log_gamma[a] + log_gamma[b] - log_gamma[a + b] - before, b / (a + b)
 
-    (neutral_fit, neutral), (abusive_fit, abusive) = under(_NEUTRAL_DOCUMENTS - usual, usual), under(*_ABUSIVE_PRIOR)
+    (neutral_fit, neutral), (abusive_fit, abusive) = under(_NEUTRAL_MENTIONS - usual, usual), under(*_ABUSIVE_PRIOR)
     share = neutral + (abusive - neutral) * sigmoid(abusive_fit - neutral_fit + math.log(_ABUSIVE_TERMS))
-    log_odds = np.log(share / (1 - share)) - math.log(usual / (_NEUTRAL_DOCUMENTS - usual))
-    return np.rint((log_odds - _DRIFT) * _NAT).astype(np.int64)
+    log_odds = np.log(share / (1 - share)) - math.log(usual / (_NEUTRAL_MENTIONS - usual))
+    return np.rint((log_odds - _DRIFT) * _NAT).astype(np.int64)[kinds]
