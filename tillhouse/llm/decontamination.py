@@ -4,11 +4,15 @@ After Schleimer, Wilkerson and Aiken, "Winnowing" (2003). Of the k-grams in each
 one with the least hash is a fingerprint. Equal windows choose the same k-gram at the same offset, so
 joining the fingerprints of both sides finds every shared window while only a fraction of the k-grams
 takes part. Each hit is then extended to the whole window around it and compared word for word.
+
+Short items need shorter k-grams. Windows with the same k share one pass over the corpus, which is
+winnowed for the shortest of them; a longer one takes the fingerprint of its beginning.
 """
 
 import string
 from collections.abc import Callable
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,11 +68,13 @@ def shared_windows(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
         items = store(items.withColumn("size", F.least(F.size("words"), F.lit(window))).where("size > 0"))
         sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [window]
-        windows = store(reduce(DataFrame.union, (_item_windows(items, size) for size in sizes)).distinct())
-        prints = store(windows.select("size", "fingerprint", "offset").distinct())
+        passes = [list(alike) for _, alike in groupby(sizes, _gram_size)]
+        windows = store(reduce(DataFrame.union, (_item_windows(items, alike) for alike in passes)).distinct())
+        prints = store(windows.select("gram", "fingerprint", "size", "offset").distinct())
 
-        found = _fingerprints(texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words")), sizes)
-        hits = found.join(prints, ["size", "fingerprint"])
+        corpus = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
+        found = reduce(DataFrame.union, (_fingerprints(corpus, alike) for alike in passes))
+        hits = found.join(prints, ["gram", "fingerprint"])
         start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
         phrase = _phrase("context", start - F.col("context_start"))
         extended = hits.select(*DOCUMENT_KEY, start.alias("start"), "size", phrase)
@@ -96,41 +102,40 @@ def _gram_size(size: int) -> int:
     return 2 ** max(0, size.bit_length() - 2)
 
 
-def _item_windows(items: DataFrame, size: int) -> DataFrame:
-    """Every window of the items that have windows of one size, with its fingerprint and where that lies."""
-    winnowed = _winnow(items.where(F.col("size") == size), size)
-    each = winnowed.select("*", F.posexplode("minima").alias("start", "least"))
+def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every window of the items whose windows have one of these sizes, with its fingerprint and where that lies."""
+    winnowed = _winnow(items.where(F.col("size").isin(sizes)), min(sizes))
+    whole = F.slice("minima", 1, F.size("words") - F.col("size") + 1)
+    each = winnowed.select("*", F.posexplode(whole).alias("start", "least"))
     at = F.col("least").bitwiseAND(_POSITION_BITS).cast("int")
     return each.select(
         "item_id",
         "size",
         _phrase("words", F.col("start")),
+        F.lit(_gram_size(min(sizes))).alias("gram"),
         F.get("grams", at).alias("fingerprint"),
         (at - F.col("start")).alias("offset"),
     )
 
 
 def _fingerprints(documents: DataFrame, sizes: list[int]) -> DataFrame:
-    """The fingerprints of the documents for each size of window, each position once.
+    """The fingerprints of the documents for windows of these sizes, each position once.
 
     Each comes with the words that a window around it can reach, so a hit never has to find its text again.
     While the benchmark is small enough for Spark to broadcast, those words are cut out for hits only.
     """
-
-    def of_size(size: int) -> DataFrame:
-        chosen = _winnow(documents, size).withColumn("least", F.explode_outer(F.array_distinct("minima")))
-        at = F.col("least").bitwiseAND(_POSITION_BITS).cast("int")
-        context_start = F.greatest(at - size + _gram_size(size), F.lit(0))
-        return chosen.select(
-            *DOCUMENT_KEY,
-            F.lit(size).alias("size"),
-            at.alias("at"),
-            F.coalesce(F.get("grams", at), F.lit(0)).alias("fingerprint"),
-            context_start.alias("context_start"),
-            F.slice("words", context_start + 1, at + size - context_start).alias("context"),
-        )
-
-    return reduce(DataFrame.union, map(of_size, sizes))
+    shortest, gram = min(sizes), _gram_size(min(sizes))
+    chosen = _winnow(documents, shortest).withColumn("least", F.explode_outer(F.array_distinct("minima")))
+    at = F.col("least").bitwiseAND(_POSITION_BITS).cast("int")
+    context_start = F.greatest(at - shortest + gram, F.lit(0))
+    return chosen.select(
+        *DOCUMENT_KEY,
+        F.lit(gram).alias("gram"),
+        at.alias("at"),
+        F.coalesce(F.get("grams", at), F.lit(0)).alias("fingerprint"),
+        context_start.alias("context_start"),
+        F.slice("words", context_start + 1, at + max(sizes) - context_start).alias("context"),
+    )
 
 
 def _winnow(rows: DataFrame, size: int) -> DataFrame:
