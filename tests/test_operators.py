@@ -74,6 +74,21 @@ def test_rows_are_gathered_by_key_unless_one_is_hot(spark, hot_share, shuffles):
     assert orders.agg(F.sum("count")).first()[0] == 90_000
 
 
+def test_keys_are_sampled_again_only_after_their_files_have_changed(spark, tmp_path):
+    def sampling_jobs(group):
+        rows = spark.read.parquet(str(tmp_path))
+        spark.sparkContext.setJobGroup(group, "sampling keys")
+        gathered_by(rows, "id")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    spark.range(100).write.mode("append").parquet(str(tmp_path))
+    assert sampling_jobs("first") and not sampling_jobs("same files")
+    spark.range(100).write.mode("append").parquet(str(tmp_path))
+    assert sampling_jobs("more files")
+
+
 def test_neighbours_are_found_within_and_across_hours(spark, dice):
     versions = timelines(dice)
     timed = [(key, minute(n), n) for key in versions for n in versions[key]]

@@ -12,6 +12,10 @@ _SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this is never worth avoiding.
 _HOT_ROWS = 10_000
 
+# The sampled counts of the keys last asked about, by plan and listing of files.
+_SAMPLES: dict[tuple[int, int], tuple[int, int]] = {}
+_REMEMBERED_SAMPLES = 256
+
 
 def gathered_by(rows: DataFrame, key: str) -> DataFrame:
     """The rows with a non-null key, partitioned by it unless one value would overload a task.
@@ -19,10 +23,10 @@ def gathered_by(rows: DataFrame, key: str) -> DataFrame:
     All later windows and aggregations that include the key then run without a shuffle of their own.
     If a sample of the column shows a value with more than half a partition's share, the rows are
     left as they are and each step shuffles by its own, finer keys. The results are the same.
+    Sampling reads the whole column, so it is done again only once the files have changed.
     """
     keyed = require_keys(rows, key)
-    counts = keyed.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    largest, sampled = counts.agg(F.max("count"), F.sum("count")).first()
+    largest, sampled = _sampled_counts(keyed.select(key))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = sampled and largest > max(_HOT_ROWS * _SAMPLE_FRACTION, sampled / partitions / 2)
     return keyed if is_hot else keyed.repartition(key)
@@ -51,3 +55,15 @@ def rollup_count(depth: str, rows: str, levels: Sequence[str]) -> Column:
     """In a rollup, the distinct keys of each group, from the number of ``rows`` at each ``first_depth``."""
     counts = (F.sum(F.when(F.col(depth) <= at, F.col(rows)).otherwise(0)) for at in range(len(levels) + 1))
     return F.array(*counts)[rollup_depth(levels)]
+
+
+def _sampled_counts(keys: DataFrame) -> tuple[int, int]:
+    """In a sample of a column, the rows of its commonest value and all rows."""
+    listing = keys.semanticHash(), hash(frozenset(keys.inputFiles()))
+    if (known := _SAMPLES.get(listing)) is None:
+        counts = keys.sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys.columns).agg(F.count("*").alias("_rows"))
+        known = tuple(counts.agg(F.max("_rows"), F.sum("_rows")).first())
+        if len(_SAMPLES) >= _REMEMBERED_SAMPLES:
+            _SAMPLES.clear()
+        _SAMPLES[listing] = known
+    return known
