@@ -20,6 +20,9 @@ ODD_ROWS = [
     (905, "the same row twice over"),
     (906, "one id and a first text"),
     (906, "one id and a second text, which is longer"),
+    # These two texts have the same 32-bit hash in Spark.
+    (907, "note 53848 holds a second text"),
+    (907, "note 75398"),
     (-7, "x" * 5000),
 ]
 

@@ -65,5 +65,5 @@ def test_only_contaminated_rows_are_dropped(spark):
     benchmark = spark.createDataFrame([(1, "second text"), (2, "an id")], "item_id long, text string")
     kept = decontamination.drop_contaminated(documents(spark, ODD_ROWS), benchmark)
     assert kept.columns == ["doc_id", "text", "variant"]
-    dropped = {"one id and a second text, which is longer", "a row without an id"}
+    dropped = {"one id and a second text, which is longer", "note 53848 holds a second text", "a row without an id"}
     assert bag(kept.select("doc_id", "text").collect()) == bag(row for row in ODD_ROWS if row[1] not in dropped)

@@ -17,7 +17,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import DOCUMENT_KEY, keyed_texts
+from tillhouse.llm.tasks import DOCUMENT_KEY, keyed_texts, variant_of
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.scratch import materialize, scratch_tables
 
@@ -56,7 +56,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     hits = shared_windows(documents, benchmark, window)
     rows, hits = documents.alias("rows"), hits.select(DOCUMENT_KEY).alias("hits")
     same_id = F.col("rows.doc_id").eqNullSafe(F.col("hits.doc_id"))
-    return rows.join(hits, same_id & (F.hash(F.col("rows.text").cast("string")) == F.col("hits.variant")), "left_anti")
+    return rows.join(hits, same_id & (variant_of(F.col("rows.text")) == F.col("hits.variant")), "left_anti")
 
 
 def shared_windows(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

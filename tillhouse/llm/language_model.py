@@ -31,7 +31,7 @@ _PENDING_WORDS = 2_000_000
 
 _WORDS = "word long, ending int, count long"
 _BIGRAMS = "unit int, following array<int>, counts array<long>"
-_PARTIAL = """doc_id long, variant int, n_tokens long, n_known long, word_part double, class_part double,
+_PARTIAL = """doc_id long, variant long, n_tokens long, n_known long, word_part double, class_part double,
     rare array<long>"""
 
 

@@ -40,8 +40,8 @@ from tillhouse.scratch import materialize, scratch_tables
 # An anchor that one batch holds this often is crowded: its windows are dealt out singly, by their own hash.
 _CROWD = 16
 
-_ANCHORS = "anchor long, doc_id long, variant int, start int, windows int, in_batch int"
-_FACTORS = "doc_id long, variant int, start int, length int, source_doc_id long, source_start int"
+_ANCHORS = "anchor long, doc_id long, variant long, start int, windows int, in_batch int"
+_FACTORS = "doc_id long, variant long, start int, length int, source_doc_id long, source_start int"
 _PASSAGES = f"block long, text string, {_FACTORS}"
 _CLEANED = "doc_id long, n_words long, n_removed long, text string, spans array<struct<start: int, end: int>>"
 

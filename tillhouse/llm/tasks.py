@@ -21,7 +21,12 @@ Columns = dict[str, pa.Array | np.ndarray | list]
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with a ``variant`` that tells different texts of one id apart."""
     text = F.col("text").cast("string")
-    return documents.select(F.col("doc_id").cast("long"), F.hash(text).alias("variant"), text.alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), variant_of(text).alias("variant"), text.alias("text"))
+
+
+def variant_of(text: Column) -> Column:
+    """A 64-bit hash, since one id, or none, may stand for so many texts that 32 bits would confuse some."""
+    return F.xxhash64(text.cast("string"))
 
 
 def map_batches(
