@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -3,22 +3,31 @@
 Long results, such as kept texts and token ids, are reported as digests. The operators return them whole.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import (
+    alignment,
     bpe,
     decontamination,
     extraction,
+    filter_audit,
     language_model,
     near_duplicates,
     neighbours,
     secrets,
     substrings,
+    text_filters,
     token_counts,
     toxicity,
+    warc,
 )
-from tillhouse.llm.corpus import BYTE_BPE, WORD_BPE, held_out, read_table, tokenizer_path
+from tillhouse.llm.corpus import BYTE_BPE, PIECE_BPE, WORD_BPE, held_out, read_table, tokenizer_path
+from tillhouse.llm.tokenizer_pair import TokenizerFiles
+from tillhouse.scratch import materialize, new_folder, scratch_tables
+from tillhouse.settings import RUN_TS
 
 
 def dedup_substrings(spark: SparkSession, folder: str, window: int = 20) -> DataFrame:
@@ -125,5 +134,40 @@ def find_benchmark_overlap(spark: SparkSession, folder: str, window: int = 10) -
     )
 
 
+def archive_pages(
+    spark: SparkSession, folder: str, target: str | None = None, revisit_bytes: int = 0, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Write all pages to WARC archives in a new folder, and report each record as it is read back and verified."""
+    archives = target or new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives, run_ts, revisit_bytes)
+    records = warc.resolve_revisits(warc.read_archives(spark, archives, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "fault")
+
+
+def align_tokenizers(
+    spark: SparkSession, folder: str, byte_bpe_file: str | None = None, piece_bpe_file: str | None = None
+) -> DataFrame:
+    """Align two tokenizers on every document, and rate its links by how many documents share them."""
+    documents = read_table(spark, folder, "documents")
+    files = TokenizerFiles.read(byte_bpe_file or tokenizer_path(BYTE_BPE), piece_bpe_file or tokenizer_path(PIECE_BPE))
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(_digest(groups))
+
+    aligned = alignment.align(documents, files, alignment.count_pairs(documents, files), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five text filters removes at each step of each of their orders."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    marks = labels.groupBy("doc_id").agg(F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic"))
+    fails, losses = text_filters.failure_conditions(), {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    with scratch_tables(spark) as store:
+        measured = text_filters.measure_documents(documents, store).join(marks, "doc_id", "left")
+        edges = materialize(filter_audit.audit_edges(measured, fails, F.coalesce("source", F.lit("")), losses))
+    return filter_audit.order_steps(edges, list(fails))
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
