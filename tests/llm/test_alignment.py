@@ -124,6 +124,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
     check()
 
 
+def test_every_character_of_a_plain_word_is_split_as_the_tokenizer_splits_it():
+    texts = [f"a{sign}b 1{sign}2 .{sign}{sign}. x{sign} y" for sign in map(chr, range(0x560))]
+    a, _ = TokenizerPair(files()).encode(pa.array(texts))
+    assert a.to_pylist() == [libraries()[0].encode(f" {text}").ids for text in texts]
+
+
 def test_the_job_matches_brute_force_on_the_sample_corpus(spark):
     folder = data_folder("sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()]

@@ -66,7 +66,7 @@ def count_pairs(documents: DataFrame, files: TokenizerFiles) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pending: list[pa.Table] = []
-        for _, groups in _aligned(batches, TokenizerPair(shared.value)):
+        for _, groups in _aligned(batches, shared.value.pair):
             pending.append(_links(groups).group_by("pair", use_threads=False).aggregate([([], "count_all")]))
             if sum(map(len, pending)) > _PENDING_PAIRS:
                 yield totals(pending)
@@ -109,7 +109,7 @@ def align(
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         content, keys, *figures = shared.value
-        tokenizers, index = TokenizerPair(content), pd.Index(keys)
+        tokenizers, index = content.pair, pd.Index(keys)
         holders, is_best = (np.append(column, 0) for column in figures)
         numerals = _numerals(max(map(len, tokenizers.widths)))
         for batch, groups in _aligned(batches, tokenizers):

@@ -2,14 +2,16 @@
 
 import json
 import re
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, count
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillhouse.llm.words import cut, flatten, lists, offsets, sums
@@ -17,10 +19,17 @@ from tillhouse.llm.words import cut, flatten, lists, offsets, sums
 # For each byte, whether no character that starts with it is white space.
 _STARTS_WORD = np.array([0x21 <= byte <= 0x7E or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
 _SPACE = ord(" ")
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 12 << 20
 
+# The pattern by which byte-level BPE tokenizers split a text.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Words that stay apart when laid end to end, in scripts that all versions of Unicode class alike.
+_PLAIN_WORD = r"\A [!-~\x{c0}-\x{52f}][\x00-\x1f!-\x{52f}]*\z"
+_LONGEST_PLAIN_WORD = 200
 
-class TokenizerFiles(NamedTuple):
+
+@dataclass(frozen=True)
+class TokenizerFiles:
     """The content of both files, so that executors need not see them."""
 
     byte_bpe: str
@@ -31,12 +40,18 @@ class TokenizerFiles(NamedTuple):
         """Read a ``tokenizers`` JSON file and a SentencePiece model."""
         return TokenizerFiles(Path(byte_bpe_path).read_text(encoding="utf-8"), Path(piece_bpe_path).read_bytes())
 
+    @cached_property
+    def pair(self) -> "TokenizerPair":
+        """The loaded tokenizers. Those of a broadcast serve all tasks of a Python worker."""
+        return TokenizerPair(self)
+
 
 class TokenizerPair:
     """Both tokenizers with the bytes of their tokens.
 
     Neither lets a token reach across the single space before a word. Texts are therefore cut there, and
     the libraries see each word once. A bounded number of words is remembered from batch to batch.
+    If A's ids follow the order of its merges, ``tiktoken`` gives the same tokens faster, and encodes plain words.
     """
 
     def __init__(self, files: TokenizerFiles):
@@ -46,11 +61,13 @@ class TokenizerPair:
         self._a.no_padding()
         self._b = SentencePieceProcessor(model_proto=files.piece_bpe)
         spellings = _byte_level_spellings(self._a), _piece_spellings(self._b)
-        splitter = json.loads(files.byte_bpe)["pre_tokenizer"] or {}
+        described = json.loads(files.byte_bpe)
+        splitter = described["pre_tokenizer"] or {}
         if not splitter.get("use_regex") or any(re.search(b"[^ ] ", piece) for piece in spellings[1]):
             raise ValueError("the tokenizers must be byte-level BPE and SentencePiece, and keep words apart")
         self._spellings = [pa.array(side, pa.binary()) for side in spellings]
         self.widths = [pc.binary_length(side).cast(pa.int64()) for side in self._spellings]
+        self._ranked = _by_rank(described["model"], spellings[0])
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
@@ -70,26 +87,49 @@ class TokenizerPair:
         return [lists(ids.offsets.to_numpy()[bounds], ids.values) for ids in by_word]
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
+        self._words, self._misspelt = pa.array([], pa.string()), np.zeros(0, bool)
         self._ids = [pa.array([], pa.list_(pa.int32()))] * 2
-        self._misspelt, self._bytes = np.zeros(0, bool), 0
 
     def _slots_of(self, words: pa.Array) -> np.ndarray:
-        if self._bytes > _REMEMBERED_BYTES:
+        """Where distinct words stand among the remembered ones, which the new ones join."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known = self._slots
-        slots = np.array([known.setdefault(word, len(known)) for word in words.to_numpy(False)], np.int64)
-        new = words.filter(slots >= len(self._misspelt))
+        places, slots = pc.index_in(self._words, words), np.full(len(words), -1)
+        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(slots < 0)
         if len(new):
-            a = [self._a.encode(word, add_special_tokens=False).ids for word in new.to_numpy(False)]
-            b = self._b.encode([word[1:] for word in new.to_numpy(False)], num_threads=1)
-            encoded = [_id_lists(a), _id_lists(b)]
+            slots[slots < 0] = len(self._words) + np.arange(len(new))
+            unspaced = pc.utf8_slice_codeunits(new, 1).to_numpy(False).tolist()
+            encoded = [self._encode_a(new), _id_lists(self._b.encode(unspaced, num_threads=1))]
             wrong = (pc.not_equal(_joined(*side), new.cast(pa.binary())) for side in zip(encoded, self._spellings))
             self._misspelt = np.append(self._misspelt, pc.or_(*wrong).to_numpy(False))
             self._ids = [pa.concat_arrays(side) for side in zip(self._ids, encoded)]
-            self._bytes += new.nbytes
+            self._words = pa.concat_arrays([self._words, new])
         return slots
 
+    def _encode_a(self, words: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(words).to_numpy()
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False) & (sizes <= _LONGEST_PLAIN_WORD)
+        plain &= self._ranked is not None
+        others = words.filter(~plain).to_pylist()
+        singly = _id_lists([self._a.encode(word, add_special_tokens=False).ids for word in others])
+        if not plain.any():
+            return singly
+        text = flatten(words.filter(plain))[0].decode()
+        ids = self._ranked.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        bounds = np.searchsorted(offsets(self.widths[0].to_numpy()[ids]), offsets(sizes[plain]))
+        places = np.where(plain, len(singly) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        return pa.concat_arrays([singly, lists(bounds, ids)]).take(places)
+
+
+def _by_rank(model: dict, spellings: list[bytes]) -> Encoding | None:
+    """The same BPE with ids as ranks, if the 256 bytes come first and then the merges in their order."""
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    ranks = {spelling: rank for rank, spelling in enumerate(spellings[: 256 + len(merged)])}
+    return Encoding("ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
 
 def _id_lists(ids: list[list[int]]) -> pa.ListArray:
     return lists(offsets(np.fromiter(map(len, ids), np.int64)), np.fromiter(chain.from_iterable(ids), np.int32))
