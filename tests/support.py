@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse import specs
 from tillhouse.sources import schemas
+from tillhouse.sources.bronze import Bronze
 
 
 def data_folder(scale: str) -> str:
@@ -53,6 +54,19 @@ def deliver(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     return str(folder)
 
 
+def load(spark: SparkSession, folder: Path, name: str, **tables: Iterable[Mapping]) -> str:
+    """Append one load to each named table of a bronze folder, as the loaders do."""
+    bronze = Bronze(spark, str(folder)).create()
+    for table, rows in tables.items():
+        bronze.table(table).create().append(frame(spark, table, rows).coalesce(1), name)
+    return str(folder)
+
+
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """The Parquet files under a folder with the times at which they were written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
 def records(rows: DataFrame, *columns: str) -> list[dict]:
     """A result as dictionaries, with instants in UTC."""
     return (rows.select(*columns) if columns else rows).toArrow().to_pylist()

@@ -8,17 +8,16 @@ import pytest
 
 from tests.support import Stop, assert_matches_spec, at, deliver, frame, stop_once, values
 from tillhouse.models import jobs as build
-from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans import jobs
 from tillhouse.plans.changes import merge_new_files
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
-from tillhouse.plans.facts import DailySales, InventoryFact
 from tillhouse.quality import jobs as quality
 from tillhouse.quality.checks import QualityLog
-from tillhouse.settings import RUN_TS
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.streams import Pace
 from tillhouse.sources.tables import Table
+from tillhouse.streaming import jobs as streaming
 
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
 
@@ -32,41 +31,44 @@ def commits(folder):
     return sorted(folder.rglob("_commits/*.json")) + sorted(folder.rglob("load_id=*"))
 
 
-def test_a_line_is_moved_voided_and_revived_without_touching_other_days(spark, tmp_path, empty_bronze):
-    layers = Layers.over(spark, empty_bronze)
-    daily = DailySales(Warehouse(spark, str(tmp_path)), layers.stg_products(), layers.stg_stores(), RUN_TS)
+def test_a_line_is_moved_voided_and_revived_without_touching_other_days(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
 
     def merge(*versions):
-        daily.merge(frame(spark, "raw_transactions", versions))
-        return values(daily.table.read(), "transaction_date", "transaction_count")
+        source = deliver(tmp_path / "in", raw_transactions=versions)
+        daily = jobs.refresh_daily_sales(spark, source, warehouse.root, cutoffs=[])
+        return values(daily, "transaction_date", "transaction_count")
+
+    def folders():
+        return warehouse.table("fct_daily_sales").folders() + warehouse.table("fct_sales").folders()
 
     def folders_of_third():
-        folders = daily.table.folders() + daily.fact.table.folders()
-        return [folder for folder in folders if str(THIRD) in folder]
+        return [folder for folder in folders() if str(THIRD) in folder]
 
     assert merge(version("T1", FIRST, 5), version("T2", THIRD, 5)) == [(FIRST, 1), (THIRD, 1)]
     untouched = folders_of_third()
     assert merge(version("T1", None, 6)) == [(None, 1), (THIRD, 1)]
     assert merge(version("T1", SECOND, 8, quantity=0)) == [(THIRD, 1)]
-    written = commits(tmp_path)
+    written = folders()
     assert merge(version("T1", FIRST, 7), version("T2", THIRD, 5)) == [(THIRD, 1)]
-    assert commits(tmp_path) == written
+    assert folders() == written
     assert merge(version("T1", SECOND, 9)) == [(SECOND, 1), (THIRD, 1)]
     assert folders_of_third() == untouched
 
 
 def test_a_recount_replaces_one_pair_of_its_day(spark, tmp_path):
-    fact = InventoryFact(Warehouse(spark, str(tmp_path)), RUN_TS)
+    def merge(counts):
+        source = deliver(tmp_path / "in", raw_inventory=counts)
+        return jobs.merge_fct_inventory(spark, source, str(tmp_path / "out"), cutoffs=[])
 
     def count(product, day, stock, loaded):
         pair = {"store_id": "S1", "product_id": product, "reorder_point": 5}
         return {**pair, "snapshot_date": day, "stock_on_hand": stock, "_ingested_at": at(f"2025-03-{loaded:02d}")}
 
     counts = [count("P1", FIRST, 9, 2), count("P2", FIRST, 9, 2), count("P1", None, 9, 2)]
-    fact.merge(frame(spark, "raw_inventory", counts))
+    merge(counts)
     recounts = [count("P1", FIRST, 0, 3), count("P1", None, 1, 3), count("P2", FIRST, 0, 1)]
-    fact.merge(frame(spark, "raw_inventory", recounts))
-    assert values(fact.table.read(), "snapshot_date", "product_id", "inventory_status") == [
+    assert values(merge(recounts), "snapshot_date", "product_id", "inventory_status") == [
         (None, "P1", "low_stock"),
         (FIRST, "P1", "stockout"),
         (FIRST, "P2", "healthy"),
@@ -106,6 +108,21 @@ def test_merging_takes_over_from_a_rebuild(spark, tmp_path):
     assert values(Warehouse(spark, target).read("fct_sales"), "transaction_id") == [("kept",)]
 
 
+@pytest.mark.parametrize("job", [jobs.merge_fct_sales, streaming.stream_fct_sales])
+def test_a_merge_after_a_rebuild_never_shows_older_rows_and_rewrites_only_its_day(spark, tmp_path, job):
+    source, warehouse = tmp_path / "in", Warehouse(spark, str(tmp_path / "out"))
+    batching = {"cutoffs": [at("2025-03-02")]} if job is jobs.merge_fct_sales else {"pace": Pace(batch_bytes=1)}
+    job(spark, deliver(source, raw_transactions=[version("T1", FIRST, 1)]), warehouse.root, **batching)
+    deliver(source, raw_transactions=[version("T2", SECOND, 3)])
+    build.fct_sales(spark, deliver(source, raw_transactions=[version("T3", SECOND, 4)]), warehouse.root)
+    rebuilt, folders = warehouse.builds.last().number, warehouse.table("fct_sales").folders()
+
+    job(spark, deliver(source, raw_transactions=[version("T4", THIRD, 5)]), warehouse.root, **batching)
+    shown = [warehouse.builds.tables(entry).read("fct_sales").count() for entry in warehouse.builds.entries(rebuilt)]
+    assert shown == sorted(shown) and (shown[0], shown[-1]) == (3, 4)
+    assert warehouse.table("fct_sales").folders()[:-1] == folders
+
+
 def test_each_file_is_merged_once_in_its_windows_and_a_stopped_run_resumes(spark, tmp_path):
     def days_merged(*days, stop_at=None):
         if days:
@@ -141,10 +158,10 @@ def test_old_and_undated_rows_count_after_a_finished_run(spark, tmp_path, messy_
     assert_matches_spec(getattr(jobs, name)(spark, str(source), target, cutoffs=[at("2026-06-01")]), name, messy_bronze)
 
 
-def test_two_rebuilds_read_as_one_by_name_and_only_the_first_expires(spark, tmp_path, messy_bronze):
+def test_two_rebuilds_read_as_one_and_only_the_first_expires(spark, tmp_path, messy_bronze):
     for _ in range(2):
         stored = build.fct_inventory(spark, messy_bronze, str(tmp_path))
-    assert values(spark.newSession().table("fct_inventory")) == values(stored)
+    assert values(Warehouse(spark.newSession(), str(tmp_path)).read("fct_inventory")) == values(stored)
 
     def expired(days_later):
         listed = jobs.list_expired_folders(spark, str(tmp_path), 7, datetime.now(timezone.utc) + timedelta(days_later))

@@ -28,7 +28,8 @@ from tillhouse.plans import jobs as plans
 from tillhouse.plans.rebuild import publish_silver
 from tillhouse.settings import AS_OF, LOAD_TS
 from tillhouse.sources import jobs, schemas
-from tillhouse.sources.bronze import AppendTable, Bronze, SchemaMismatch
+from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.loads import AppendTable, SchemaMismatch
 from tillhouse.sources.tables import Table
 
 HEADER = ",".join(schemas.SALE.names)

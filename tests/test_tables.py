@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.support import values
 from tillhouse import scratch
+from tillhouse.operators import pruning
 from tillhouse.operators.pruning import near_values
+from tillhouse.sources import tables
 from tillhouse.sources.tables import Layout, Table, export
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -103,14 +105,41 @@ def test_the_ranges_hold_keys_of_every_length(spark):
     assert batch.where(near_values(batch, "key")).count() == len(keys)
 
 
-def test_a_table_is_a_view_of_its_current_rows_in_any_session(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), BY_DAY, view_name="visits")
-    for _ in range(2):
-        table.replace(rows((1, MONDAY, "a"), (2, None, "b"), (3, TUESDAY, "c")))
-    table.replace_partitions(rows((4, MONDAY, "d")), {str(MONDAY), str(TUESDAY)})
-    assert values(spark.newSession().table("visits")) == [(2, None, "b"), (4, MONDAY, "d")]
-    table.replace(rows())
-    assert spark.table("visits").isEmpty()
+@pytest.mark.parametrize("listed", [3, 1000])
+def test_searching_files_and_pages_finds_the_current_rows_of_any_keys(spark, tmp_path, monkeypatch, rows, listed):
+    monkeypatch.setattr(tables, "_SEARCHED_BYTES", 5000)
+    monkeypatch.setattr(pruning, "_MAX_LISTED_VALUES", listed)
+    monkeypatch.setitem(pruning.SEARCHABLE_FILES, "maxRecordsPerFile", 150)
+    history = [(number, MONDAY, f"s{number // 3:03d}" if number % 3 else "hot") for number in range(1, 1500)]
+    table = Table(spark, str(tmp_path), BY_STORE)
+    table.replace(rows(*history, (0, MONDAY, None)))
+    table.merge(rows((0, None, "s007"), (0, None, "s008")), ["store"], rows((-1, TUESDAY, "s007")))
+    keys = [None, "a", "hot", "s000", "s007", "s008", "s250x", "s499", "z"]
+    expected = [-1, 0, *(number for number, _, store in history if store in ("hot", "s000", "s499"))]
+    found = table.read_keys(spark.createDataFrame([(key,) for key in keys * 2], "store string"))
+    assert values(found, "id") == [(number,) for number in expected]
+
+
+def test_scattered_keys_cost_about_the_same_at_tenfold_history(spark, tmp_path):
+    session = spark.newSession()
+    # Hadoop does not count the bytes of vectored reads.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+
+    def bytes_read():
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def cost(size):
+        key = "concat('T', lpad(id, 10, '0')) AS store"
+        table = Table(session, str(tmp_path / str(size)), BY_STORE)
+        table.replace(session.range(size).selectExpr(key, "xxhash64(id) AS one", "xxhash64(id, 1) AS other"))
+        corrections = session.range(1000).selectExpr(f"id * {size // 1000} + pmod(hash(id), {size // 1000}) AS id")
+        before = bytes_read()
+        assert table.read_keys(corrections.union(session.range(size, size + 50_000)).selectExpr(key)).count() == 1000
+        return bytes_read() - before, table.location.size()
+
+    (small, _), (large, stored) = cost(500_000), cost(5_000_000)
+    print(f"1,000 scattered keys: {small} bytes read, and {large} of {stored} at tenfold history")
+    assert large < 1.6 * small and large < stored / 4
 
 
 def test_an_export_holds_only_its_latest_rows(spark, tmp_path, rows):

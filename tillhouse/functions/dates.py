@@ -22,6 +22,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(aware(moment))
 
 
+def iso_instant(moment: datetime) -> str:
+    """An instant as ISO text in UTC, which sorts by time."""
+    return aware(moment).astimezone(timezone.utc).isoformat(timespec="microseconds")
+
+
 def file_stamp(moment: datetime) -> str:
     """An instant as text that sorts by time and is safe in a file name."""
     return f"{aware(moment).astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"

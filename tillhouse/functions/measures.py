@@ -44,9 +44,14 @@ def average_line_value() -> Column:
     return rounded_ratio(revenue(), row_count(), 2)
 
 
+def online_lines() -> Column:
+    """The number of lines sold online."""
+    return F.count_if(F.col("channel") == "online")
+
+
 def online_share() -> Column:
     """The percentage of lines sold online, to 1 decimal."""
-    return rounded_ratio(F.count_if(F.col("channel") == "online") * 100, row_count(), 1)
+    return rounded_ratio(online_lines() * 100, row_count(), 1)
 
 
 def weighted_margin() -> Column:
@@ -54,11 +59,12 @@ def weighted_margin() -> Column:
     return margin_pct(profit(), revenue())
 
 
+def purchase_dates() -> list[Column]:
+    """The first and last purchase date."""
+    day = F.col("transaction_date")
+    return [F.min(day).alias("first_purchase_date"), F.max(day).alias("last_purchase_date")]
+
+
 def purchase_span(as_of: date) -> list[Column]:
     """The first and last purchase date, and the days since the last."""
-    last = F.max("transaction_date")
-    return [
-        F.min("transaction_date").alias("first_purchase_date"),
-        last.alias("last_purchase_date"),
-        elapsed_days(last, as_of).alias("days_since_last_purchase"),
-    ]
+    return [*purchase_dates(), elapsed_days(F.max("transaction_date"), as_of).alias("days_since_last_purchase")]

@@ -13,7 +13,7 @@ WHITE_SPACE = (
 )
 
 # A word starts after white space or after ASCII punctuation other than the apostrophe.
-_WORD_START = r"(?<=[\p{IsWhite_Space}\p{Punct}&&[^']])"
+WORD_START = r"(?<=[\p{IsWhite_Space}\p{Punct}&&[^']])"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -35,7 +35,7 @@ def code(text: Column | str) -> Column:
 
 def proper_name(text: Column | str) -> Column:
     """Trimmed and in title case: ``mary-jane o'NEIL`` becomes ``Mary-Jane O'neil``."""
-    words = F.split(label(text), _WORD_START)
+    words = F.split(label(text), WORD_START)
     capitalised = F.transform(words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))))
     return F.array_join(capitalised, "")
 

@@ -15,11 +15,17 @@ from tillhouse.settings import CALENDAR_END, CALENDAR_START, THRESHOLDS, Thresho
 from tillhouse.sources import schemas
 from tillhouse.sources.tables import Layout
 
+GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sales", "fct_daily_sales", "fct_inventory")
+
+# What each buyer has bought. It is committed with the star schema, so that upkeep need not add up history again.
+BUYER_TOTALS = "buyer_totals"
+
 LAYOUTS = {
+    BUYER_TOTALS: Layout(),
     "dim_customer": Layout(cluster_by=("customer_id", "loyalty_tier")),
     "dim_product": Layout(cluster_by=("category_l1", "brand", "product_id")),
     "dim_store": Layout(cluster_by=("region", "country_code", "store_id")),
-    "dim_date": Layout(cluster_by=("date_day",)),
+    "dim_date": Layout(day="year", cluster_by=("date_day",)),
     "fct_sales": Layout(day="transaction_date", cluster_by=("store_id", "product_id", "transaction_id")),
     "fct_daily_sales": Layout(day="transaction_date", cluster_by=("store_region", "store_id")),
     "fct_inventory": Layout(day="snapshot_date", cluster_by=("store_id", "product_id")),
@@ -30,8 +36,8 @@ DAILY_GRAIN = ("transaction_date", "store_id", "store_region", "channel")
 # The most store ids that are fetched to be named in a filter.
 _MAX_LISTED_STORES = 1000
 
-_PRODUCT_ATTRIBUTES = ("product_name", "category_l1", "category_l2", "brand", "unit_cost", "price_tier")
-_STORE_ATTRIBUTES = {
+PRODUCT_ATTRIBUTES = ("product_name", "category_l1", "category_l2", "brand", "unit_cost", "price_tier")
+STORE_ATTRIBUTES = {
     "store_name": "store_name",
     "store_type": "store_type",
     "city": "store_city",
@@ -77,12 +83,16 @@ def dim_customer(
     customers: DataFrame, lines: DataFrame, as_of: date, run_ts: datetime, limits: Thresholds = THRESHOLDS
 ) -> DataFrame:
     """Customers with lifetime metrics and a segment, so that all reports segment alike."""
+    return segmented_customers(customers, customer_lifetime_metrics(lines, as_of), run_ts, limits)
+
+
+def segmented_customers(customers: DataFrame, metrics: DataFrame, run_ts: datetime, limits: Thresholds) -> DataFrame:
+    """The customer dimension from lifetime metrics that are known already."""
     accounts = customers.select(
         surrogate_key("customer_id").alias("customer_key"),
         *("customer_id", "first_name", "last_name", "email", "city", "country_code", "loyalty_tier"),
         *("signup_date", "is_active", "activity_status", "days_since_signup"),
     )
-    metrics = customer_lifetime_metrics(lines, as_of)
     joined = join_customer_metrics(accounts, metrics).select(*accounts.columns, *metrics.columns[1:])
     return stamp_updated_at(with_segment(joined, limits), run_ts)
 
@@ -122,13 +132,13 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
 
 def join_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add each line's product attributes and its profit at the latest cost; null for an unknown product."""
-    joined = look_up(lines, products.select("product_id", *_PRODUCT_ATTRIBUTES), ["product_id"])
+    joined = look_up(lines, products.select("product_id", *PRODUCT_ATTRIBUTES), ["product_id"])
     return joined.withColumn("gross_profit", money.line_profit())
 
 
 def join_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Add each line's store attributes. A store with several rows repeats its lines."""
-    attributes = (F.col(column).alias(name) for column, name in _STORE_ATTRIBUTES.items())
+    attributes = (F.col(column).alias(name) for column, name in STORE_ATTRIBUTES.items())
     return look_up(lines, stores.select("store_id", *attributes), ["store_id"])
 
 
@@ -137,9 +147,9 @@ def fct_sales(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataF
     parts = dates.calendar_parts("transaction_date")
     return join_stores(join_products(lines, products), stores).select(
         surrogate_key(*schemas.LINE_KEY).alias("sale_key"),
-        *(*schemas.SALE.names, "transaction_tier", *_PRODUCT_ATTRIBUTES, "gross_profit"),
+        *(*schemas.SALE.names, "transaction_tier", *PRODUCT_ATTRIBUTES, "gross_profit"),
         money.margin_pct(F.col("gross_profit"), F.col("total_amount")).alias("margin_pct"),
-        *_STORE_ATTRIBUTES.values(),
+        *STORE_ATTRIBUTES.values(),
         parts["year"].alias("txn_year"),
         parts["month"].alias("txn_month"),
         parts["day_of_week"].alias("day_of_week"),

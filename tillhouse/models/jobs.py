@@ -5,10 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import gold
+from tillhouse.models.builds import Basis
 from tillhouse.models.layers import Layers, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.settings import AS_OF, CALENDAR_END, CALENDAR_START, RUN_TS
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.snapshots import Snapshot
 
 
 def stg_transactions(spark: SparkSession, source: str) -> DataFrame:
@@ -40,20 +42,22 @@ def dim_customer(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Rebuild the customer dimension, with lifetime metrics and a marketing segment."""
-    customers = Layers.over(spark, source, as_of, run_ts).by_order().dim_customer()
-    return Warehouse(spark, target).store("dim_customer", customers)
+    basis, layers = _pinned(spark, source, as_of, run_ts)
+    return Warehouse(spark, target).store("dim_customer", layers.by_order().dim_customer(), basis=basis)
 
 
 def dim_product(spark: SparkSession, source: str, target: str | None = None, run_ts: datetime = RUN_TS) -> DataFrame:
     """Rebuild the product dimension, with the category path, margin and price tier."""
-    return Warehouse(spark, target).store("dim_product", Layers.over(spark, source, run_ts=run_ts).dim_product())
+    basis, layers = _pinned(spark, source, run_ts=run_ts)
+    return Warehouse(spark, target).store("dim_product", layers.dim_product(), basis=basis)
 
 
 def dim_store(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Rebuild the store dimension, with the region, country and city hierarchy."""
-    return Warehouse(spark, target).store("dim_store", Layers.over(spark, source, as_of, run_ts).dim_store())
+    basis, layers = _pinned(spark, source, as_of, run_ts)
+    return Warehouse(spark, target).store("dim_store", layers.dim_store(), basis=basis)
 
 
 def dim_date(
@@ -65,20 +69,22 @@ def dim_date(
 
 def fct_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the sales fact, stored by day and clustered by store and product."""
-    return Warehouse(spark, target).store("fct_sales", Layers.over(spark, source).fct_sales())
+    basis, layers = _pinned(spark, source)
+    return Warehouse(spark, target).store("fct_sales", layers.fct_sales(), basis=basis)
 
 
 def fct_daily_sales(
     spark: SparkSession, source: str, target: str | None = None, run_ts: datetime = RUN_TS
 ) -> DataFrame:
     """Rebuild the daily summary per store and channel that dashboards read."""
-    summary = Layers.over(spark, source, run_ts=run_ts).by_order().fct_daily_sales()
-    return Warehouse(spark, target).store("fct_daily_sales", summary)
+    basis, layers = _pinned(spark, source, run_ts=run_ts)
+    return Warehouse(spark, target).store("fct_daily_sales", layers.by_order().fct_daily_sales(), basis=basis)
 
 
 def fct_inventory(spark: SparkSession, source: str, target: str | None = None, run_ts: datetime = RUN_TS) -> DataFrame:
     """Rebuild the inventory fact, with each snapshot's stock status."""
-    return Warehouse(spark, target).store("fct_inventory", Layers.over(spark, source, run_ts=run_ts).fct_inventory())
+    basis, layers = _pinned(spark, source, run_ts=run_ts)
+    return Warehouse(spark, target).store("fct_inventory", layers.fct_inventory(), basis=basis)
 
 
 def order_baskets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -90,3 +96,9 @@ def order_baskets(spark: SparkSession, source: str, target: str | None = None) -
 def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild the type 2 history of each customer's tier, home and active flag from all bronze versions."""
     return Warehouse(spark, target).store("customer_history", Layers.over(spark, source).customer_history())
+
+
+def _pinned(spark: SparkSession, source: str, as_of: date = AS_OF, run_ts: datetime = RUN_TS) -> tuple[Basis, Layers]:
+    """The loads that bronze has now, and the models over exactly those."""
+    snapshot = Snapshot.of(Bronze(spark, source))
+    return Basis(snapshot, as_of), Layers(snapshot.rows, as_of, run_ts)

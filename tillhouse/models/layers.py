@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import gold, history, silver
+from tillhouse.models.builds import Tables
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.grouping import gathered_by
 from tillhouse.settings import AS_OF, RUN_TS, THRESHOLDS, Thresholds
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.withdrawals import is_withdrawn
 
 SILVER_VIEWS = ("stg_transactions", "stg_customers", "stg_products", "stg_stores", "stg_inventory")
 
@@ -25,8 +27,11 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 
 def publish_silver_view(bronze: Bronze, view: str, as_of: date = AS_OF, limits: Thresholds = THRESHOLDS) -> DataFrame:
     """Publish a silver model under its name, so that each read of it sees the loads made until then."""
-    layers = Layers(lambda name: bronze.table(name).live(), as_of, limits=limits)
-    return publish_view(getattr(layers, view)(), view)
+
+    def live(name: str) -> DataFrame:
+        return bronze.table(name).live().where(f"NOT {is_withdrawn(bronze.withdrawn(name))}")
+
+    return publish_view(getattr(Layers(live, as_of, limits=limits), view)(), view)
 
 
 @dataclass(frozen=True)
@@ -48,12 +53,12 @@ class Layers:
         warehouse: str | None = None,
     ) -> "Layers":
         """The models over the bronze layer in a folder as it is now, with gold read from a warehouse if given."""
-        layers = Layers(Bronze(spark, source).scan, as_of, run_ts, limits)
+        layers = Layers(Bronze(spark, source).accepted, as_of, run_ts, limits)
         return layers.served_from(Warehouse(spark, warehouse)) if warehouse else layers
 
     def served_from(self, warehouse: Warehouse) -> "StoredLayers":
-        """The same models with gold read from a warehouse."""
-        return StoredLayers(self.raw, self.as_of, self.run_ts, self.limits, warehouse=warehouse)
+        """The same models with gold read from the build of a warehouse that is live now."""
+        return StoredLayers(self.raw, self.as_of, self.run_ts, self.limits, stored=warehouse.gold())
 
     def by_order(self) -> "Layers":
         """The same models for work per order, which then shares the one shuffle that deduplicates the lines."""
@@ -139,28 +144,28 @@ class StoredLayers(Layers):
     Sales and stock then need no deduplication, and a filter on their day reads only those days.
     """
 
-    warehouse: Warehouse = field(kw_only=True)
+    stored: Tables = field(kw_only=True)
 
     def by_order(self) -> "Layers":
         return self
 
     def dim_customer(self) -> DataFrame:
-        return self.warehouse.read("dim_customer")
+        return self.stored.read("dim_customer")
 
     def dim_product(self) -> DataFrame:
-        return self.warehouse.read("dim_product")
+        return self.stored.read("dim_product")
 
     def dim_store(self) -> DataFrame:
-        return self.warehouse.read("dim_store")
+        return self.stored.read("dim_store")
 
     def fct_sales(self) -> DataFrame:
-        return self.warehouse.read("fct_sales")
+        return self.stored.read("fct_sales")
 
     def fct_daily_sales(self) -> DataFrame:
-        return self.warehouse.read("fct_daily_sales")
+        return self.stored.read("fct_daily_sales")
 
     def fct_inventory(self) -> DataFrame:
-        return self.warehouse.read("fct_inventory")
+        return self.stored.read("fct_inventory")
 
     def lines(self) -> DataFrame:
         return self.labelled_lines().drop(*silver.SALE_LABELS)

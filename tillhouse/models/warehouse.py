@@ -4,22 +4,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.models.builds import Basis, BuildLog, LiveVersion, Tables
 from tillhouse.models.gold import LAYOUTS
 from tillhouse.scratch import target_folder
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import REPLACED, Layout, Table, export
+from tillhouse.sources.tables import Layout, Table, export
 
 
 class Warehouse:
-    """Stored tables by name. The star schema's tables are also views of those names in the session's catalog.
+    """Stored tables by name. Those of the star schema are committed together; any other is on its own.
 
-    Without a root it is a trial run in a new folder of the cluster's shared storage, and leaves the catalog alone.
+    Without a root it is a trial run in a new folder of the cluster's shared storage.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = target_folder(spark, root).rstrip("/")
-        self._published = LAYOUTS.keys() if root else ()
+        self.location = Location(spark, self.root)
+        self.builds = BuildLog(self.location)
 
     def path(self, name: str) -> str:
         """Where a table or fitted model lives."""
@@ -29,30 +31,36 @@ class Warehouse:
         """Where an incremental job notes how far it has come."""
         return self.path(f"_progress/{name}")
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
+    def table(self, name: str, layout: Layout = Layout()) -> Table:
         """A table, which need not exist yet. The gold models know their own layouts."""
-        view_name = name if name in self._published else None
-        return Table(self.spark, self.path(name), layout or LAYOUTS.get(name, Layout()), view_name)
+        if name in LAYOUTS:
+            return Table(self.spark, self.path(name), LAYOUTS[name], LiveVersion(self.builds, name))
+        return Table(self.spark, self.path(name), layout)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Replace a table and return what is now stored."""
-        table = self.table(name, layout)
-        table.replace(rows)
-        return table.read()
+    def gold(self, run_ts: datetime | None = None) -> Tables:
+        """The star schema of one build: the live one, or that of a run time."""
+        return self.builds.tables(run_ts and self.builds.at(run_ts))
+
+    def store(self, name: str, rows: DataFrame, layout: Layout = Layout(), basis: Basis | None = None) -> DataFrame:
+        """Replace a table and return what is now stored. Upkeep can go on from a gold table that has a basis."""
+        if name not in LAYOUTS:
+            self.table(name, layout).replace(rows)
+            return self.read(name)
+        with self.builds.draft() as draft:
+            draft.table(name).replace(rows, note=basis and draft.note(basis))
+            self.builds.amend(draft)
+        return draft.read(name)
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a plain Parquet folder that other tools read, and return what it now holds."""
         return export(rows, self.root, name)
 
-    def unused_folders(self, since: datetime) -> list[str]:
-        """The folders of tables and exports that no reader can have needed since a time."""
-        root = Location(self.spark, self.root)
-        names = [*root.names(), *(f"models/{name}" for name in (root / "models").names())]
-        tables = (table for table in map(self.table, names) if table.exists())
-        superseded = [f"{table.location.path}/{folder}" for table in tables for folder in table.superseded(since)]
-        exports = (root / REPLACED / name for name in (root / REPLACED).names())
-        return superseded + [folder.path for folder in exports if folder.modified() < since]
+    def side_tables(self) -> list[Table]:
+        """The stored tables that are no part of the star schema."""
+        names = [*self.location.names(), *(f"models/{name}" for name in (self.location / "models").names())]
+        tables = (self.table(name) for name in names if name not in LAYOUTS)
+        return [table.as_stored() for table in tables if table.exists()]

@@ -1,14 +1,67 @@
-"""Filters that let a scan of sorted Parquet skip what a batch of keys cannot touch."""
+"""Letting a scan of sorted Parquet skip what a batch of keys cannot touch.
+
+Files are ruled out by the range of keys that each holds, for any number of keys. That also rules out the
+keys that no file can hold, such as a day's new orders. Those that remain are handed to Parquet, whose
+page index then leads to the one small page of each. The bytes read follow the keys, not the table.
+"""
 
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import with_running_totals
+from tillhouse.session import configured
+
+# Small pages, and no dictionary that would have to be read for the sake of one page.
+SEARCHABLE_FILES = {
+    "maxRecordsPerFile": 1_000_000,
+    "parquet.page.row.count.limit": 512,
+    "parquet.enable.dictionary": False,
+    "compression": "zstd",
+}
+
+# Parquet tests the values of a longer list than this setting allows only by their least and greatest.
+_LIST_SETTING, _VALUES_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 256
+_MAX_LISTED_VALUES = 16_384
 _MAX_RANGES = 64
 _LONGEST_PREFIX = 32
 
 
+def file_ranges(rows: DataFrame, column: str, file: Column) -> DataFrame:
+    """The ``low`` and ``high`` value of a column in each ``file``, with null as the lowest of all."""
+    low = F.when(F.count(column) == F.count(F.lit(1)), F.min(column))
+    return rows.groupBy(file.alias("file")).agg(low.alias("low"), F.max(column).alias("high"))
+
+
+@contextmanager
+def searching(wanted: DataFrame, column: str, ranges: DataFrame) -> Iterator[tuple[list[str], Column]]:
+    """The files whose range holds a wanted value, and a filter for them that takes effect within the block.
+
+    One sorted sweep over the values and the ends of the ranges finds both, without pairing them.
+    """
+    ends = ranges.selectExpr("file", "stack(2, low, 1, high, -1) AS (value, opens)")
+    values = wanted.select(F.col(column).alias("value"), F.lit(0).alias("opens")).distinct()
+    swept = with_running_totals(
+        ends.unionByName(values, allowMissingColumns=True),
+        [F.asc("value"), F.desc("opens"), F.asc("file")],
+        {"open_files": F.col("opens"), "values": (F.col("opens") == 0).cast("int")},
+    )
+    hit = swept.dropna(subset="file").groupBy("file").agg((F.max("values") > F.min("values")).alias("hit"))
+    possible = swept.where("opens = 0 AND open_files > 0").select(F.col("value").alias(column))
+
+    listed = [value for (value,) in possible.dropna().take(_MAX_LISTED_VALUES + 1)]
+    if len(listed) > _MAX_LISTED_VALUES:
+        condition = near_values(possible, column)
+    else:
+        lists = (listed[start : start + _VALUES_PER_LIST] for start in range(0, len(listed), _VALUES_PER_LIST))
+        condition = _any_of([F.isnull(column), *map(F.col(column).isin, lists)])
+    with configured(wanted.sparkSession, _LIST_SETTING, _VALUES_PER_LIST):
+        yield [file for file, _ in hit.where("hit").collect()], condition
+
+
 def near_values(rows: DataFrame, column: str) -> Column:
     """True for null and within at most 64 ranges that together hold every value of a column.
 
@@ -39,7 +92,12 @@ def near_values(rows: DataFrame, column: str) -> Column:
         ended = [entry for entry in ranges if entry[2]]
 
     kind = rows.schema[column].dataType
-    tests = [value.isNull(), *(value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for low, high, _ in ranges)]
+    within = (value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for low, high, _ in ranges)
+    return _any_of([value.isNull(), *within])
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced tree, since a long chain of conditions would overflow the planner's stack."""
     while len(tests) > 1:
         tests = [*tests[2:], tests[0] | tests[1]]
     return tests[0]

@@ -1,4 +1,4 @@
-"""What incremental upkeep rests on: a log of changed versions, and merging each bronze file once."""
+"""For tables that follow a feed row by row: a log of changed versions, and merging each bronze load once."""
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.functions.dates import aware
+from tillhouse.operators.differences import WEIGHT
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.versions import LOAD_TIME, arrived_between, latest_per_key, version_order
 from tillhouse.session import cached
-from tillhouse.sources.bronze import AppendTable
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Journal, Location
+from tillhouse.sources.loads import LOAD, AppendTable
 from tillhouse.sources.tables import Layout, Table
 
-WEIGHT = "_weight"
-
 
 class ChangeLog:
     """Numbered change sets that say how each batch changed the newest version of its keys.
@@ -28,8 +27,8 @@ class ChangeLog:
     has are left out, so late and repeated batches change nothing. A table that follows the log
     commits the number of a change set along with its rows, and so applies each exactly once.
 
-    The first follower is the log's own keyed table of newest versions. A batch reads only the key
-    ranges it names from there, so its cost does not grow with history.
+    The first follower is the log's own keyed table of newest versions. A batch reads only the pages
+    of the keys it names from there, so its cost does not grow with history.
     """
 
     def __init__(
@@ -95,24 +94,24 @@ def added(changes: DataFrame) -> DataFrame:
 def merge_new_files(
     source: AppendTable, time: str, cutoffs: Sequence[datetime], merge: Callable[[DataFrame], None], progress: str
 ) -> None:
-    """Merge all rows of the files that no finished run has merged, however old or null their times are.
+    """Merge all rows of the loads that no finished run has merged, however old or null their times are.
 
     The cutoffs of a time column only divide those rows into batches. The folder ``progress`` notes each
-    finished batch, so a stopped run resumes with the next, and then the files. ``merge`` must be idempotent.
+    finished batch, so a stopped run resumes with the next, and then the loads. ``merge`` must be idempotent.
     """
-    spark, files = source.spark, source.files()
-    ledger = AppendTable(spark, f"{progress}/files", files.schema).create()
-    new = sorted(files.exceptAll(ledger.read()).collect())
-    if ledger.last_load() and not new:
+    folder, contents = Location(source.spark, progress), source.contents()
+    ledger, finished = Journal(folder / "loads"), folder / "batches"
+    merged = ledger.last()
+    new = sorted(contents.loads.items() - (merged or {}).items())
+    if merged is not None and not new:
         return
-    rows = source.read_files([file.path for file in new])
-    finished = Location(spark, f"{progress}/batches")
+    rows = source.read_loads(contents, dict(new)).drop(LOAD)
     for start, end in pairwise([None, *sorted(set(map(aware, cutoffs))), None]):
         batch = _digest(new, start, end)
         if not (finished / batch).exists():
             merge(rows.where(arrived_between(start, end, time)))
             finished.publish_text(batch, f"from {start} to {end}")
-    ledger.append(spark.createDataFrame(new, files.schema).coalesce(1), _digest(new))
+    ledger.add(contents.loads)
 
 
 def _digest(*values: object) -> str:

@@ -38,6 +38,13 @@ def feed_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def records_after_feed(raw_customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Bronze customer rows, in which those of each customer that the feed names give way to the latest change."""
+    latest = latest_per_key(feed_records(feed), ["customer_id"], "last_change_id")
+    remaining = latest.where(~F.col("is_deleted")).select(*schemas.CUSTOMER.names)
+    return raw_customers.join(latest, "customer_id", "anti").unionByName(remaining, allowMissingColumns=True)
+
+
 class CustomerReplica:
     """The customer table as of each customer's greatest change id.
 

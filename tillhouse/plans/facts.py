@@ -1,75 +1,113 @@
-"""Keeping the stored facts current by rewriting only the days that a batch changes.
-
-After each ``merge`` a table equals a full rebuild over all rows merged so far, in whatever order
-and batches they came. Merging a batch again changes nothing and finishes what a stop left undone.
-"""
-
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-
-from tillhouse.functions.rules import is_valid_sale
-from tillhouse.models import gold, silver
-from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.cleansing import require_keys
-from tillhouse.plans.changes import ChangeLog, added
-from tillhouse.scratch import materialize
+"""What changes in bronze do to the stored sales: which lines move, which days they touch, and the buyers' totals."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions import measures
+from tillhouse.functions.dates import elapsed_days
+from tillhouse.functions.money import rounded_ratio, total
+from tillhouse.models import silver
+from tillhouse.operators.differences import WEIGHT, net_difference, weighted
+from tillhouse.operators.joins import join_null_safe, look_up
+from tillhouse.settings import Thresholds
 from tillhouse.sources import schemas
 
-
-def sales_log(warehouse: Warehouse, name: str = "sales_changes") -> ChangeLog:
-    """The log of sale lines. It keeps voids too, so that an older version cannot revive a line."""
-    return ChangeLog(warehouse.spark, warehouse.path(name), schemas.BRONZE["raw_transactions"], schemas.LINE_KEY)
-
-
-def stock_log(warehouse: Warehouse, name: str = "stock_changes") -> ChangeLog:
-    """The log of stock counts."""
-    return ChangeLog(warehouse.spark, warehouse.path(name), schemas.BRONZE["raw_inventory"], schemas.SNAPSHOT_KEY)
-
-
-class SalesFact:
-    """``fct_sales``, with silver products and stores as fixed lookups."""
-
-    def __init__(self, warehouse: Warehouse, products: DataFrame, stores: DataFrame):
-        self.log = sales_log(warehouse)
-        self.table = warehouse.table("fct_sales")
-        self._products, self._stores = materialize(products), stores
-
-    def merge(self, raw: DataFrame) -> None:
-        """Insert new lines, move or replace corrected ones and delete voided ones."""
-        self.log.record(require_keys(raw, "transaction_id"))
-        for number, changes in self.log.pending(self.table):
-            sales = gold.fct_sales(silver.clean_sales(added(changes)), self._products, self._stores)
-            self.table.merge(changes.where(is_valid_sale()), schemas.LINE_KEY, sales, number)
-
-
-class DailySales:
-    """``fct_daily_sales``. Distinct counts cannot be adjusted, so a changed day is summed anew from the fact."""
-
-    def __init__(self, warehouse: Warehouse, products: DataFrame, stores: DataFrame, run_ts: datetime):
-        self.fact = SalesFact(warehouse, products, stores)
-        self.table = warehouse.table("fct_daily_sales")
-        self._run_ts = run_ts
-
-    def merge(self, raw: DataFrame) -> None:
-        """Merge lines into the fact, then refresh the days they left or entered."""
-        self.fact.merge(raw)
-        for number, changes in self.fact.log.pending(self.table):
-            days = self.table.partitions_of(changes.where(is_valid_sale()))
-            self.table.replace_partitions(gold.fct_daily_sales(self.fact.table.read(days), self._run_ts), days, number)
-
-
-class InventoryFact:
-    """``fct_inventory``."""
-
-    def __init__(self, warehouse: Warehouse, run_ts: datetime):
-        self.log = stock_log(warehouse)
-        self.table = warehouse.table("fct_inventory")
-        self._run_ts = run_ts
-
-    def merge(self, raw: DataFrame) -> None:
-        """Insert new and late snapshots and replace recounted ones."""
-        self.log.record(silver.identified_stock(raw))
-        for number, changes in self.log.pending(self.table):
-            snapshots = gold.fct_inventory(silver.clean_stock(added(changes)), self._run_ts)
-            self.table.merge(added(changes), schemas.SNAPSHOT_KEY, snapshots, number)
+Store = Callable[[DataFrame], DataFrame]
+
+_COUNTS = ("orders", "lines", "online_lines")
+_SPAN = ("first_purchase_date", "last_purchase_date")
+
+
+@dataclass(frozen=True)
+class LineChanges:
+    """``orders`` has all lines of the touched orders, before with weight -1 and after with 1; ``moved`` those that differ.
+
+    A row that is only sent again, or is older than its line's newest, therefore moves nothing.
+    """
+
+    orders: DataFrame
+    moved: DataFrame
+
+    @staticmethod
+    def between(before: DataFrame, after: DataFrame, limits: Thresholds, store: Store) -> "LineChanges":
+        """Compare two sets of bronze rows of the same orders."""
+        old, new = (silver.stg_transactions(rows, limits).drop(*schemas.AUDIT.names) for rows in (before, after))
+        orders = store(weighted(old, new))
+        return LineChanges(orders, store(net_difference(orders)))
+
+    def without_moved(self, sales: DataFrame) -> DataFrame:
+        """Stored rows but for those of the lines that moved."""
+        return join_null_safe(sales, self.moved.select(*schemas.LINE_KEY), schemas.LINE_KEY, "anti")
+
+    def arrivals(self) -> DataFrame:
+        """The lines that moved, as they are now."""
+        return self.moved.where(F.col(WEIGHT) > 0).drop(WEIGHT)
+
+
+def changed_ids(before: DataFrame, after: DataFrame, *columns: str) -> DataFrame:
+    """The values of the first column whose rows differ in any of the columns, or in their number."""
+    return net_difference(weighted(before.select(*columns), after.select(*columns))).select(columns[0]).distinct()
+
+
+def buyer_totals(lines: DataFrame, *also_by: str) -> DataFrame:
+    """What each identified buyer has bought, in figures that later changes can be added to."""
+    by_buyer = silver.identified_customer_lines(lines).groupBy("customer_id", *also_by)
+    return by_buyer.agg(
+        measures.orders().alias("orders"),
+        measures.row_count().alias("lines"),
+        measures.online_lines().alias("online_lines"),
+        measures.revenue().alias("revenue"),
+        *measures.purchase_dates(),
+    )
+
+
+def adjusted_totals(totals: DataFrame, changes: LineChanges, sales: DataFrame, store: Store) -> DataFrame:
+    """Buyers' totals after some changes, which the fact ``sales`` has already.
+
+    Whole orders are taken out and put back, so the count of orders stays exact. A first or last date cannot
+    be subtracted. Only if a buyer may have lost one is the fact consulted, and then only for two columns.
+    """
+    parts = totals.withColumn(WEIGHT, F.lit(0)).unionByName(buyer_totals(changes.orders, WEIGHT))
+    sign, (first, last) = F.when(F.col(WEIGHT) < 0, -1).otherwise(1), _SPAN
+
+    def dated(name: str, weight: int) -> Column:
+        return F.max(F.when(F.col(WEIGHT) == weight, F.col(name)))
+
+    earliest, latest = F.least(dated(first, 0), dated(first, 1)), F.greatest(dated(last, 0), dated(last, 1))
+    lost = (
+        dated(name, -1).eqNullSafe(end) & ~dated(name, 1).eqNullSafe(end) for name, end in zip(_SPAN, (earliest, latest))
+    )
+    adjusted = store(
+        parts.groupBy("customer_id")
+        .agg(
+            *(F.sum(sign * F.col(name)).alias(name) for name in _COUNTS),
+            total(sign * F.col("revenue")).alias("revenue"),
+            earliest.alias(first),
+            latest.alias(last),
+            F.greatest(*lost).alias("doubtful"),
+        )
+        .where("lines > 0")
+    )
+    settled, doubtful = adjusted.where("NOT doubtful"), adjusted.where("doubtful").drop(*_SPAN)
+    if not doubtful.isEmpty():
+        purchases = look_up(sales, store(doubtful.select("customer_id")), ["customer_id"], "semi")
+        spans = purchases.groupBy("customer_id").agg(*measures.purchase_dates())
+        settled = settled.unionByName(doubtful.join(spans, "customer_id", "left"))
+    return settled.drop("doubtful")
+
+
+def lifetime_metrics(totals: DataFrame, as_of: date) -> DataFrame:
+    """The columns of ``gold.customer_lifetime_metrics``, from buyers' totals instead of their lines."""
+    return totals.select(
+        "customer_id",
+        F.col("orders").alias("lifetime_orders"),
+        F.col("revenue").alias("lifetime_revenue"),
+        rounded_ratio(F.col("revenue"), F.col("lines"), 2).alias("avg_order_value"),
+        *_SPAN,
+        elapsed_days("last_purchase_date", as_of).alias("days_since_last_purchase"),
+        rounded_ratio(F.col("online_lines") * 100, F.col("lines"), 1).alias("online_pct"),
+    )

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import settings
-from tillhouse.functions.dates import aware
+from tillhouse.functions.dates import aware, iso_instant
 from tillhouse.models import gold
-from tillhouse.models.layers import SILVER_VIEWS, Layers
+from tillhouse.models.builds import ROLLED_BACK, Basis
+from tillhouse.models.layers import SILVER_VIEWS, Layers, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.versions import LOAD_TIME, arrived_between
-from tillhouse.plans import rebuild
+from tillhouse.operators.versions import arrived_between
+from tillhouse.plans import erasure, expiry, publishing, rebuild, upkeep
 from tillhouse.plans.changes import merge_new_files
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
-from tillhouse.plans.facts import DailySales, InventoryFact, SalesFact
 from tillhouse.reports.sales import sale_essentials
-from tillhouse.scratch import SHARED_FOLDER_SETTING
-from tillhouse.session import side_by_side
+from tillhouse.session import few_rows, side_by_side
 from tillhouse.sources import landing, schemas
 from tillhouse.sources.bronze import Bronze
-from tillhouse.sources.files import Location
+from tillhouse.sources.snapshots import Snapshot
 
 
 def rebuild_warehouse(
@@ -38,11 +37,145 @@ def rebuild_warehouse(
     failed = results.groupBy(F.col("model").alias("table_name")).agg(
         F.count_if(F.col("status") == "fail").alias("failed_tests")
     )
-    revenue = {"fct_sales": "total_amount", "fct_daily_sales": "gross_revenue", "dim_customer": "lifetime_revenue"}
-    totals = rebuild.table_totals({name: warehouse.read(name) for name in rebuild.GOLD_TABLES}, revenue)
+    totals = rebuild.gold_totals(warehouse.gold()).drop("profit")
     return totals.join(failed, "table_name", "left").fillna(0, "failed_tests")
 
 
+def refresh_warehouse(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = settings.AS_OF,
+    run_ts: datetime = settings.RUN_TS,
+    follow_feed: bool = False,
+) -> DataFrame:
+    """The nightly run: bring the star schema up to date with bronze, test it, and report what changed in each table.
+
+    The result equals a rebuild, but only the fact days that new sales, counts, products or stores affect are
+    rewritten. With ``follow_feed`` the customers are as their change feed leaves them.
+    """
+    warehouse = Warehouse(spark, target)
+    basis = Basis(Snapshot.of(Bronze(spark, source)), as_of, follows_feed=follow_feed)
+    before = warehouse.gold()
+    rebuild.release(warehouse, basis, run_ts, afresh=False)
+    return rebuild.differences(before, warehouse.gold())
+
+
+def release_warehouse(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = settings.AS_OF,
+    run_ts: datetime = settings.RUN_TS,
+    allowed_share: float = 0.2,
+    afresh: bool = True,
+) -> DataFrame:
+    """Build and test the star schema, and release it unless a test fails for over a share of its model's rows.
+
+    Unless built ``afresh``, it is refreshed from the live tables. Returns the outcome and what readers now get.
+    """
+    warehouse, basis = Warehouse(spark, target), Basis(Snapshot.of(Bronze(spark, source)), as_of)
+    return rebuild.live_report(warehouse, rebuild.release(warehouse, basis, run_ts, afresh, allowed_share).outcome)
+
+
+def roll_back_release(
+    spark: SparkSession, target: str, run_ts: datetime = settings.RUN_TS, only_from: datetime | None = None
+) -> DataFrame:
+    """Return all gold tables to the release before the live one, without building anything.
+
+    It is refused if there is no such release, or if the live one has another run time than ``only_from``.
+    Naming that makes the job safe to repeat.
+    """
+    warehouse = Warehouse(spark, target)
+    log = warehouse.builds
+    log.republish()
+    is_meant = only_from is None or log.entry(log.live().release).run_ts == iso_instant(only_from)
+    is_repeat = (log.last().outcome, log.last().run_ts) == (ROLLED_BACK, iso_instant(run_ts))
+    done = log.roll_back(run_ts) if is_meant else is_repeat
+    return rebuild.live_report(warehouse, ROLLED_BACK if done else "refused")
+
+
+def list_builds(spark: SparkSession, target: str, totals: bool = False) -> DataFrame:
+    """List a warehouse's builds, changes and rollbacks, each as current, retained or expired.
+
+    With ``totals``, every table of a build that can still be read has its rows, revenue and profit.
+    """
+    return rebuild.build_history(Warehouse(spark, target), totals)
+
+
+def compare_builds(spark: SparkSession, target: str, earlier: datetime, later: datetime | None = None) -> DataFrame:
+    """Count the rows of each table that differ between the builds of two run times; by default the live one is later."""
+    warehouse = Warehouse(spark, target)
+    return rebuild.differences(warehouse.gold(earlier), warehouse.gold(later))
+
+
+def publish_catalog(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    names: publishing.Namespaces = publishing.Namespaces(),
+    fixed_date: date | None = None,
+    take_over: bool = False,
+) -> DataFrame:
+    """Give bronze, silver, gold and the test history lasting names in the catalog, and list those of the layers.
+
+    Silver counts ages to the day on which it is read, unless it is given a fixed date.
+    """
+    publishing.publish(Bronze(spark, source), Warehouse(spark, target), names, fixed_date, take_over=take_over)
+    named = ((layer, f"{getattr(names, layer)}.{name}") for layer, held in publishing.LAYERS.items() for name in held)
+    return few_rows(spark, (row for row in named if spark.catalog.tableExists(row[1])), "layer string, name string")
+
+
+def withdraw_loads(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    systems: Sequence[str],
+    start: datetime,
+    end: datetime,
+    run_ts: datetime = settings.RUN_TS,
+) -> DataFrame:
+    """Take the sales that some source systems sent in a range of load times out of silver and gold.
+
+    Bronze keeps the rows. Each line falls back to its newest remaining version. Returns gold's totals by day.
+    """
+    Bronze(spark, source).set_withdrawn(systems, start, end, withdraw=True)
+    return _follow_withdrawals(Bronze(spark, source), Warehouse(spark, target), run_ts)
+
+
+def reinstate_loads(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    systems: Sequence[str],
+    start: datetime,
+    end: datetime,
+    run_ts: datetime = settings.RUN_TS,
+) -> DataFrame:
+    """Put withdrawn sales of some source systems and load times back into silver and gold, and return its totals."""
+    Bronze(spark, source).set_withdrawn(systems, start, end, withdraw=False)
+    return _follow_withdrawals(Bronze(spark, source), Warehouse(spark, target), run_ts)
+
+
+def erase_customers(spark: SparkSession, source: str, target: str, run_ts: datetime = settings.RUN_TS) -> DataFrame:
+    """Erase the customers that the feed has deleted from bronze and the warehouse; their sales become anonymous.
+
+    Returns the replaced folders. The erasure is complete once those that are not ``removed`` have been deleted.
+    """
+    return expiry.free(spark, erasure.erase(Bronze(spark, source), Warehouse(spark, target), run_ts))
+
+
+def expire_builds(
+    spark: SparkSession, target: str, run_ts: datetime = settings.RUN_TS, retention_days: int = 7
+) -> DataFrame:
+    """Let the builds expire that were replaced at least the retention ago, and free what only they used.
+
+    Returns the superseded, abandoned and scratch folders. Those that this program wrote are ``removed``;
+    those of earlier programs are safe to delete and are left to the operator.
+    """
+    return expiry.free(spark, expiry.expire(Warehouse(spark, target), aware(run_ts) - timedelta(retention_days)))
+
+
 def landing_to_gold(
     spark: SparkSession,
     source: str,
@@ -61,14 +194,14 @@ def landing_to_gold(
     layers = {
         "bronze": {name: bronze.scan(name) for name in schemas.BRONZE},
         "silver": {name: spark.table(name) for name in SILVER_VIEWS},
-        "gold": {name: warehouse.read(name) for name in rebuild.GOLD_TABLES},
+        "gold": {name: warehouse.read(name) for name in gold.GOLD_TABLES},
     }
     revenue = dict.fromkeys(("raw_transactions", "stg_transactions", "fct_sales"), "total_amount")
     first, second, third = (
-        rebuild.table_totals(tables, revenue).select("table_name", F.lit(layer).alias("layer"), "row_count", "revenue")
+        rebuild.table_totals(tables, revenue=revenue).withColumn("layer", F.lit(layer))
         for layer, tables in layers.items()
     )
-    return first.union(second).union(third)
+    return first.union(second).union(third).select("table_name", "layer", "row_count", "revenue")
 
 
 def publish_silver_views(
@@ -127,11 +260,8 @@ def merge_fct_sales(
     spark: SparkSession, source: str, target: str | None = None, cutoffs: Sequence[datetime] = settings.LOAD_CUTOFFS
 ) -> DataFrame:
     """Merge the new, late and corrected lines of new bronze files into the stored sales fact, by load window."""
-    layers, warehouse = Layers.over(spark, source), Warehouse(spark, target)
-    fact = SalesFact(warehouse, layers.stg_products(), layers.stg_stores())
-    lines = Bronze(spark, source).table("raw_transactions")
-    merge_new_files(lines, LOAD_TIME, cutoffs, fact.merge, warehouse.progress("fct_sales"))
-    return sale_essentials(fact.table.read())
+    bronze, warehouse = Bronze(spark, source), Warehouse(spark, target)
+    return sale_essentials(upkeep.merge_in_batches(bronze, warehouse, "fct_sales", settings.RUN_TS, cutoffs))
 
 
 def refresh_daily_sales(
@@ -142,11 +272,8 @@ def refresh_daily_sales(
     cutoffs: Sequence[datetime] = settings.LOAD_CUTOFFS,
 ) -> DataFrame:
     """Refresh the days of the stored daily summary that each load window changes."""
-    layers, warehouse = Layers.over(spark, source), Warehouse(spark, target)
-    daily = DailySales(warehouse, layers.stg_products(), layers.stg_stores(), run_ts)
-    lines = Bronze(spark, source).table("raw_transactions")
-    merge_new_files(lines, LOAD_TIME, cutoffs, daily.merge, warehouse.progress("fct_daily_sales"))
-    return daily.table.read().drop("_updated_at")
+    bronze, warehouse = Bronze(spark, source), Warehouse(spark, target)
+    return upkeep.merge_in_batches(bronze, warehouse, "fct_daily_sales", run_ts, cutoffs).drop("_updated_at")
 
 
 def merge_fct_inventory(
@@ -157,11 +284,8 @@ def merge_fct_inventory(
     cutoffs: Sequence[datetime] = settings.LOAD_CUTOFFS,
 ) -> DataFrame:
     """Merge new snapshots, late store files and recounts into the stored inventory fact."""
-    warehouse = Warehouse(spark, target)
-    fact = InventoryFact(warehouse, run_ts)
-    counts = Bronze(spark, source).table("raw_inventory")
-    merge_new_files(counts, LOAD_TIME, cutoffs, fact.merge, warehouse.progress("fct_inventory"))
-    return fact.table.read().drop("inventory_key", "is_below_reorder_point", "is_stockout", "_updated_at")
+    fact = upkeep.merge_in_batches(Bronze(spark, source), Warehouse(spark, target), "fct_inventory", run_ts, cutoffs)
+    return fact.drop("inventory_key", "is_below_reorder_point", "is_stockout", "_updated_at")
 
 
 def apply_customer_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -187,14 +311,14 @@ def merge_customer_history(
 def list_expired_folders(
     spark: SparkSession, target: str, retention_days: int = 7, run_ts: datetime = settings.RUN_TS
 ) -> DataFrame:
-    """List the superseded and scratch folders that have been out of use for longer than the retention.
+    """List the folders that ``expire_builds`` would let go, without changing anything."""
+    warehouse, since = Warehouse(spark, target), aware(run_ts) - timedelta(retention_days)
+    unused = *expiry.unused_folders(warehouse, warehouse.builds.in_use(since), since), *expiry.old_scratch(warehouse, since)
+    return few_rows(spark, ((folder.path, kind) for folder, kind in unused), "folder string, kind string")
 
-    No current row lies in any of them. Removing them is left to the operator or the storage's own rules.
-    """
-    since = aware(run_ts) - timedelta(retention_days)
-    expired = [(folder, "superseded") for folder in Warehouse(spark, target).unused_folders(since)]
-    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None):
-        folders = (Location(spark, f"{shared}/{name}") for name in Location(spark, shared).names())
-        scratch = (folder for folder in folders if folder.path.rpartition("/")[2].startswith(("scratch-", "steps-")))
-        expired += [(folder.path, "scratch") for folder in scratch if folder.modified() < since]
-    return spark.createDataFrame(expired, "folder string, kind string")
+
+def _follow_withdrawals(bronze: Bronze, warehouse: Warehouse, run_ts: datetime) -> DataFrame:
+    publish_silver_view(bronze, "stg_transactions")
+    publishing.republish_sales(bronze)
+    upkeep.catch_up(bronze, warehouse, run_ts)
+    return rebuild.sales_by_day(warehouse.gold())

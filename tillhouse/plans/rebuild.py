@@ -1,24 +1,41 @@
-"""The main batch run, from bronze to tested gold tables."""
+"""The main batch runs, from bronze to tested gold tables: rebuilding, refreshing and releasing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from fractions import Fraction
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import iso_instant
 from tillhouse.functions.measures import row_count
 from tillhouse.functions.money import TOTAL, or_zero, total
-from tillhouse.models import gold
-from tillhouse.models.layers import SILVER_VIEWS, Layers, publish_silver_view
+from tillhouse.models.builds import HELD, RELEASED, Basis, Build, Tables
+from tillhouse.models.gold import GOLD_TABLES
+from tillhouse.models.layers import SILVER_VIEWS, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
+from tillhouse.operators.differences import WEIGHT, net_difference, weighted
+from tillhouse.plans.upkeep import Upkeep, catch_up
 from tillhouse.quality import checks
-from tillhouse.session import side_by_side
-from tillhouse.settings import THRESHOLDS, Thresholds
-from tillhouse.sources import schemas
+from tillhouse.scratch import scratch_tables
+from tillhouse.session import few_rows, side_by_side
+from tillhouse.settings import RUN_TS, THRESHOLDS, Thresholds
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.snapshots import Snapshot
+from tillhouse.sources.tables import partition_of
 
-GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sales", "fct_daily_sales", "fct_inventory")
+REVENUE = {"fct_sales": "total_amount", "fct_daily_sales": "gross_revenue", "dim_customer": "lifetime_revenue"}
+PROFIT = dict.fromkeys(("fct_sales", "fct_daily_sales"), "gross_profit")
+
+# For each raw table, the gold table that takes in all of it.
+_MADE_FROM = {
+    "raw_transactions": "fct_sales",
+    "raw_customers": "dim_customer",
+    "raw_products": "dim_product",
+    "raw_stores": "dim_store",
+    "raw_inventory": "fct_inventory",
+}
 
 
 def publish_silver(bronze: Bronze, as_of: date, limits: Thresholds = THRESHOLDS) -> dict[str, DataFrame]:
@@ -32,43 +49,151 @@ def rebuild(
     """Publish silver, replace the seven gold tables, test them and return the logged test results.
 
     Bronze is listed once, so all tables see the same loads. Its sales are deduplicated once, into the
-    fact, from which the daily summary and the customer metrics follow. Each table is replaced in one
-    commit, so after a stop every table is whole, old or new, and running again finishes the build.
+    fact, from which the daily summary and the customer metrics follow. All tables are replaced in one
+    commit, so after a stop readers have the whole old build or the whole new one.
     """
-    spark = warehouse.spark
-    raw = {name: bronze.scan(name) for name in schemas.BRONZE}
-    layers = Layers(raw.__getitem__, as_of, run_ts, limits)
-    stored = layers.served_from(warehouse)
-    models = {
-        "dim_customer": lambda: gold.dim_customer(
-            layers.stg_customers(), stored.labelled_lines(), as_of, run_ts, limits
-        ),
-        "dim_product": layers.dim_product,
-        "dim_store": layers.dim_store,
-        "dim_date": partial(gold.dim_date, spark),
-        "fct_sales": layers.fct_sales,
-        "fct_daily_sales": lambda: gold.fct_daily_sales(stored.fct_sales(), run_ts),
-        "fct_inventory": layers.fct_inventory,
-    }
-
-    def build(name: str) -> None:
-        warehouse.table(name).replace(models[name]())
-
-    def build_sales() -> None:
-        build("fct_sales")
-        side_by_side(spark, partial(build, "fct_daily_sales"), partial(build, "dim_customer"))
-
-    others = (partial(build, name) for name in ("fct_inventory", "dim_product", "dim_store", "dim_date"))
-    side_by_side(spark, build_sales, *others, partial(publish_silver, bronze, as_of, limits))
-    return checks.QualityLog(warehouse).record(checks.run_checks(checks.gold_checks(), warehouse.read), run_ts)
-
-
-def table_totals(tables: Mapping[str, DataFrame], revenue_columns: Mapping[str, str]) -> DataFrame:
-    """The rows of each table, and the revenue of those that have a column named for it."""
+    return log_tests(warehouse, _build(warehouse, Basis(Snapshot.of(bronze), as_of, limits), run_ts, afresh=True))
+
+
+def built_warehouse(spark: SparkSession, source: str, root: str | None) -> Warehouse:
+    """The warehouse in a folder or, for a trial run without one, a new one that is built from bronze."""
+    warehouse = Warehouse(spark, root)
+    if not root:
+        catch_up(Bronze(spark, source), warehouse, RUN_TS, GOLD_TABLES)
+    return warehouse
+
+
+def release(
+    warehouse: Warehouse, basis: Basis, run_ts: datetime, afresh: bool, allowed_share: float | None = None
+) -> Build:
+    """Build the seven tables, afresh or from the live ones, and test them before they go live.
+
+    The build is held back if a test fails for more than the allowed share of its model's rows. A run that is
+    on record already is not built again: it is only finished, or judged anew if it was held.
+    """
+    log = warehouse.builds
+    last = log.last()
+    log.republish()
+    if last.tests:
+        log_tests(warehouse, last)
+    if (last.run_ts, last.basis) != (iso_instant(run_ts), log.tables().note(basis)):
+        last = _build(warehouse, basis, run_ts, afresh, allowed_share)
+        log_tests(warehouse, last)
+    elif last.outcome == HELD and _passes(log.tables(last), last.tests, allowed_share):
+        held = Tables(warehouse.location, last.tables, log.live().tables)
+        last = log.record(held, RELEASED, run_ts, basis, last.tests)
+    return last
+
+
+def log_tests(warehouse: Warehouse, build: Build) -> DataFrame:
+    """Add a build's test results to the history unless its run is there, and return what the history has for it."""
+    results = few_rows(warehouse.spark, build.tests, "test_name string, model string, failing_rows long, status string")
+    return checks.QualityLog(warehouse).record(results, datetime.fromisoformat(build.run_ts))
+
+
+def table_totals(tables: Mapping[str, DataFrame], **amounts: Mapping[str, str]) -> DataFrame:
+    """The rows of each table, and each amount for those tables that have a column named for it."""
 
     def totals(name: str) -> DataFrame:
-        revenue = or_zero(total(revenue_columns[name])) if name in revenue_columns else F.lit(None).cast(TOTAL)
-        figures = (row_count().alias("row_count"), revenue.alias("revenue"))
-        return tables[name].agg(F.lit(name).alias("table_name"), *figures)
+        sums = (
+            (or_zero(total(columns[name])) if name in columns else F.lit(None).cast(TOTAL)).alias(amount)
+            for amount, columns in amounts.items()
+        )
+        return tables[name].agg(F.lit(name).alias("table_name"), row_count().alias("row_count"), *sums)
 
     return reduce(DataFrame.union, map(totals, tables))
+
+
+def gold_totals(tables: Tables) -> DataFrame:
+    """The rows, revenue and profit of each gold table that a build has."""
+    stored = {name: tables.read(name) for name in GOLD_TABLES if name in tables.versions}
+    if not stored:
+        raise FileNotFoundError(f"no gold table has been written to {tables.root.path}")
+    return table_totals(stored, revenue=REVENUE, profit=PROFIT)
+
+
+def sales_by_day(tables: Tables) -> DataFrame:
+    """The rows and revenue per ``sale_date`` of each table that has revenue. Customers count on their last purchase."""
+
+    def summed(name: str) -> DataFrame:
+        day = F.col("last_purchase_date" if name == "dim_customer" else "transaction_date")
+        by_day = tables.read(name).groupBy(F.lit(name).alias("table_name"), day.alias("sale_date"))
+        return by_day.agg(row_count().alias("row_count"), total(REVENUE[name]).alias("revenue"))
+
+    none = few_rows(tables.root.spark, [], "table_name string, sale_date date, row_count long, revenue decimal(38,4)")
+    return reduce(DataFrame.union, (summed(name) for name in REVENUE if name in tables.versions), none)
+
+
+def build_history(warehouse: Warehouse, totals: bool) -> DataFrame:
+    """Each entry of the journal with its status, or one row for each of its tables with their ``totals``."""
+    log = warehouse.builds
+    entries, status = list(log.entries()), dict.fromkeys(log.retained(), "retained") | {log.live().number: "current"}
+    rows = (
+        (e.number, e.run_ts, e.outcome, status.get(e.number, "expired"), [name for name in GOLD_TABLES if name in e.tables])
+        for e in entries
+    )
+    history = few_rows(warehouse.spark, rows, "number long, run_ts timestamp, outcome string, status string, tables array<string>")
+    readable = [entry for entry in entries if entry.number in status and entry.tables]
+    if not (totals and readable):
+        return history
+    figures = (gold_totals(log.tables(entry)).withColumn("number", F.lit(entry.number)) for entry in readable)
+    by_table = history.withColumn("table_name", F.explode("tables")).drop("tables")
+    return by_table.join(reduce(DataFrame.union, figures), ["number", "table_name"], "left")
+
+
+def live_report(warehouse: Warehouse, outcome: str) -> DataFrame:
+    """For each table, what readers get: the release's run time and bronze rows, and its own rows and revenue."""
+    log = warehouse.builds
+    report = few_rows(warehouse.spark, ((name, outcome) for name in GOLD_TABLES), "table_name string, outcome string")
+    if not (live := log.live()).release:
+        kinds = {"live_run_ts": "timestamp", "bronze_rows": "long", "row_count": "long", "revenue": TOTAL}
+        return report.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+    tables = log.tables(live)
+    raw = (tables.basis(model).snapshot.rows(name).select() for name, model in _MADE_FROM.items())
+    return report.join(gold_totals(tables), "table_name").select(
+        *report.columns,
+        F.lit(log.entry(live.release).run_ts).cast("timestamp").alias("live_run_ts"),
+        reduce(DataFrame.union, raw).agg(row_count()).scalar().alias("bronze_rows"),
+        "row_count",
+        "revenue",
+    )
+
+
+def differences(before: Tables, after: Tables) -> DataFrame:
+    """Per table, the rows that one build has added and removed against another, ``_updated_at`` aside.
+
+    A changed row counts in both. Days whose files the two builds share are not read.
+    """
+
+    def counted(name: str) -> DataFrame:
+        old, new = before.table(name), after.table(name)
+        if old.exists():
+            differing = {partition_of(folder) for folder in set(old.folders()) ^ set(new.folders())}
+            net = net_difference(weighted(old.read(differing), new.read(differing)).drop("_updated_at"))
+        else:
+            net = new.read().withColumn(WEIGHT, F.lit(1))
+        added, removed = (F.zeroifnull(F.sum(F.greatest(sign * F.col(WEIGHT), F.lit(0)))) for sign in (1, -1))
+        return net.agg(F.lit(name).alias("table_name"), added.alias("rows_added"), removed.alias("rows_removed"))
+
+    counts = reduce(DataFrame.union, (counted(name) for name in GOLD_TABLES if name in after.versions))
+    both = gold_totals(after).join(counts, "table_name")
+    return both.select("table_name", "row_count", "rows_added", "rows_removed", "revenue", "profit")
+
+
+def _build(
+    warehouse: Warehouse, basis: Basis, run_ts: datetime, afresh: bool, allowed_share: float | None = None
+) -> Build:
+    spark = warehouse.spark
+    with warehouse.builds.draft(afresh) as draft, scratch_tables(spark) as store:
+        advance = partial(Upkeep(draft, basis, run_ts, store).advance, GOLD_TABLES)
+        side_by_side(spark, advance, partial(publish_silver, basis.snapshot.bronze, basis.as_of, basis.limits))
+        tests = [list(result) for result in checks.run_checks(checks.gold_checks(), draft.read).collect()]
+        outcome = RELEASED if _passes(draft, tests, allowed_share) else HELD
+        return warehouse.builds.record(draft, outcome, run_ts, basis, tests)
+
+
+def _passes(tables: Tables, tests: Sequence[Sequence], allowed_share: float | None) -> bool:
+    if allowed_share is None:
+        return True
+    sizes = {model: tables.read(model).count() for model in {model for _, model, failing, _ in tests if failing}}
+    return all(failing <= Fraction(str(allowed_share)) * sizes.get(model, 0) for _, model, failing, _ in tests)

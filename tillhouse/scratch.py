@@ -7,12 +7,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import configured
+from tillhouse.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without that setting."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -20,7 +23,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return Location(spark, shared)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).path}/{purpose}-{uuid4().hex}"
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
@@ -34,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size of the rows, from which it decides whether they may be broadcast.
     """
-    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+    return _written(rows, shared_folder(rows.sparkSession).fresh("scratch-").path)
 
 
 @contextmanager
@@ -45,12 +53,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     steps needs the disk of its largest one. What must outlive the block is passed to ``materialize``.
     """
     folder = new_folder(spark, "steps")
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+        with configured(spark, _SHUFFLE_CLEANUP_SETTING, True):
+            yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 

@@ -1,12 +1,15 @@
 """Creating a session, and running independent Spark jobs side by side in one."""
 
-from collections.abc import Callable, Iterator, Mapping
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
@@ -31,11 +34,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run actions that do not depend on each other at once, so that small ones leave no cores idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a setting of the session a value for the actions of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Bookkeeping that the driver holds, as a DataFrame that needs no Python on the executors."""
+    struct = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(struct.names, row)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. They keep their lineage, so lost blocks are computed again."""

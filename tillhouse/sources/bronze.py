@@ -1,116 +1,17 @@
-"""Append-only tables, and the bronze layer that is made of them."""
+"""The bronze layer: every row as it was sent."""
 
-from collections.abc import Sequence
-from hashlib import sha256
-from threading import Lock
-from urllib.parse import unquote
-from uuid import uuid4
+from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.sources import schemas
-from tillhouse.sources.files import Location
-from tillhouse.sources.streams import Pace, stream_files
+from tillhouse.sources.files import Journal, Location
+from tillhouse.sources.loads import AppendTable
+from tillhouse.sources.streams import Pace
+from tillhouse.sources.withdrawals import Withdrawal, is_withdrawn, revised
 
-_LOAD = "load_id"
-
-# Spark checks for a catalog table and creates it in two steps, which two threads must not interleave.
-_REGISTERING = Lock()
-
-
-class SchemaMismatch(ValueError):
-    """Rows were offered to a table with other columns or types."""
-
-
-def check_schema(offered: StructType, declared: StructType) -> None:
-    """Refuse missing, extra and differently typed columns. Their order does not matter."""
-    have, want = ({f"{field.name} {field.dataType.simpleString()}" for field in s} for s in (offered, declared))
-    if have != want:
-        raise SchemaMismatch(f"missing {sorted(want - have)}, unexpected {sorted(have - want)}")
-
-
-class AppendTable:
-    """Plain Parquet files that are only ever added to, with one subfolder per load.
-
-    A load is written to a hidden folder and then renamed, so readers see all of it or none, and
-    the folder's name records that it was done.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.schema = schema
-        self.location = Location(spark, path)
-        self._catalog_name = f"tillhouse_{sha256(self.location.path.encode()).hexdigest()[:16]}"
-
-    def create(self) -> "AppendTable":
-        """Start the table empty unless it exists."""
-        if not self.location.exists():
-            self.location.make_folder()
-        return self
-
-    def loads(self) -> list[str]:
-        """The names of the finished loads, sorted."""
-        return [name.removeprefix(f"{_LOAD}=") for name in self.location.names() if name.startswith(f"{_LOAD}=")]
-
-    def last_load(self) -> str | None:
-        """The greatest name of a finished load."""
-        name = self.location.last_name(f"{_LOAD}=*")
-        return name and name.removeprefix(f"{_LOAD}=")
-
-    def read(self, *loads: str) -> DataFrame:
-        """The rows stored at this moment, or those of some loads."""
-        paths = [f"{self.location.path}/{_LOAD}={load}" for load in loads] or [self.location.path]
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def files(self) -> DataFrame:
-        """The ``path``, ``length`` and ``modified`` time of each stored file, without reading any."""
-        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location.path)
-        return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
-
-    def read_files(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of some of the stored files."""
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.read().limit(0)
-
-    def live(self) -> DataFrame:
-        """The table as a plan that finds later loads each time it runs.
-
-        A plain read lists its files once. A catalog table asks for its partitions on every read, so the
-        loads are registered as partitions, and so is every other folder that holds files. A table that
-        is a single file cannot be appended to and is read plainly.
-        """
-        stored = self.read()
-        if self.location.is_file():
-            return stored
-        root = self.location.qualified()
-        folders = {unquote(file).rpartition("/")[0].replace(":///", ":/") for file in stored.inputFiles()}
-        columns = StructType([*self.schema, StructField(_LOAD, StringType())]).toDDL()
-        with _REGISTERING:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({columns}) "
-                f"USING parquet PARTITIONED BY ({_LOAD}) LOCATION :path",
-                {"path": root},
-            )
-            self.spark.catalog.recoverPartitions(self._catalog_name)
-            for folder in {root, *(folder for folder in folders if not folder.startswith(f"{root}/{_LOAD}="))}:
-                self.spark.sql(
-                    f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS "
-                    f"PARTITION ({_LOAD} = 'plain-{sha256(folder.encode()).hexdigest()[:16]}') LOCATION :path",
-                    {"path": folder},
-                )
-        return self.spark.table(self._catalog_name).drop(_LOAD)
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Store rows as the named load, unless a load of that name is already there."""
-        check_schema(rows.schema, self.schema)
-        target = self.location / f"{_LOAD}={load}"
-        if not target.exists():
-            staged = self.location / f"_staged-{uuid4().hex}"
-            rows.select(*self.schema.names).write.parquet(staged.path)
-            staged.move_to(target)
-        if self.spark.catalog.tableExists(self._catalog_name):
-            self.spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS PARTITION ({_LOAD} = '{load}')")
+SALES = "raw_transactions"
 
 
 class Bronze:
@@ -119,6 +20,8 @@ class Bronze:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.location = Location(spark, root)
+        self.withdrawal_log = Journal(self.location / "_withdrawn")
 
     def create(self) -> "Bronze":
         """Start the five raw tables empty unless they exist."""
@@ -134,10 +37,25 @@ class Bronze:
         """All rows of a table, every version and repeat included."""
         return self.table(name).read()
 
-    def stream(self, name: str, pace: Pace = Pace()) -> DataFrame:
-        """The stored rows of a table and all later ones, as a stream."""
-        table = self.table(name)
-        return stream_files(self.spark, table.location.path, "parquet", table.schema, pace)
+    def accepted(self, name: str) -> DataFrame:
+        """The rows of a table that are not withdrawn, from which silver is made."""
+        withdrawn = self.withdrawn(name)
+        return self.scan(name).where(f"NOT {is_withdrawn(withdrawn)}") if withdrawn else self.scan(name)
+
+    def withdrawn(self, name: str = SALES) -> list[Withdrawal]:
+        """What is withdrawn from a table at this moment. Only sales can be."""
+        last = self.withdrawal_log.last() if name == SALES else None
+        return [Withdrawal(*entry) for entry in last["withdrawn"]] if last else []
+
+    def set_withdrawn(self, sources: Collection[str], start: datetime, end: datetime, withdraw: bool) -> None:
+        """Withdraw, or put back, the sale rows that some sources sent in a range of load times, later ones too."""
+        before = self.withdrawn()
+        if (after := revised(before, sources, start, end, withdraw)) != before:
+            self.withdrawal_log.add({"withdrawn": after})
+
+    def stream(self, name: str, checkpoint: str, pace: Pace = Pace()) -> DataFrame:
+        """The stored rows of a table and all later ones, for the stream that keeps its progress in ``checkpoint``."""
+        return self.table(name).stream(f"{checkpoint}/loads/{name}", pace)
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that loads this layer keeps its progress."""

@@ -1,9 +1,24 @@
-"""Paths on whatever file system the cluster uses, reached through Hadoop. Nothing here deletes."""
+"""Paths on whatever file system the cluster uses, reached through Hadoop.
 
+The library deletes only what it has itself written since the program started. All else that has fallen
+out of use is reported, and left to whoever runs the storage.
+"""
+
+import json
+import re
 from datetime import datetime, timezone
+from functools import cached_property
+from itertools import accumulate
+from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SPARK_OUTPUT = re.compile(r"_SUCCESS|part-\d+-[0-9a-f-]{36}[.-]c\d+\b.*\.parquet")
+
+# The folders that this program has made.
+_MADE: set[str] = set()
 
 
 class Location:
@@ -12,16 +27,29 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def qualified(self) -> str:
         """The absolute path with its file system's scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def relative(self, uri: Column) -> Column:
+        """The path under this one of a file that Spark names by its URI."""
+        own = self.qualified()
+        own = own.partition(urlsplit(own).netloc or ":")[2]
+        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.instr(path, own) + len(own) + 1)
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._hadoop_path)
@@ -43,22 +71,38 @@ class Location:
         """Create the folder and its parents unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names of a folder's entries, without those that Spark treats as hidden."""
-        if not self.exists():
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names of a folder's entries; those that Spark passes over only if ``hidden`` is set."""
+        if not self._file_system.isDirectory(self._hadoop_path):
             return []
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob. The others never cross from the JVM."""
         entries = self._file_system.globStatus((self / pattern)._hadoop_path)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def fresh(self, prefix: str) -> "Location":
+        """An unused path in this folder, for a folder that this program is about to write and may remove again."""
+        child = self / f"{prefix}{uuid4().hex}"
+        _MADE.add(child.qualified())
+        return child
+
+    def is_own(self) -> bool:
+        """Whether this program made the folder, or the one that it lies in."""
+        return not _MADE.isdisjoint(accumulate(self.qualified().split("/"), "{}/{}".format))
+
+    def remove_if_own(self) -> bool:
+        """Remove a folder that this program wrote, and say whether it is gone. Files of others in it stay."""
+        return self.is_own() and self._remove_output()
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is still free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}; is another writer at work?")
+        if self.qualified() in _MADE:
+            _MADE.add(target.qualified())
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -77,3 +121,48 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self / name)
+
+    def _remove_output(self) -> bool:
+        emptied = True
+        for name in self.names(hidden=True):
+            if _SPARK_OUTPUT.fullmatch(name):
+                self._file_system.delete((self / name)._hadoop_path, False)
+            else:
+                emptied &= not (self / name).is_file() and (self / name)._remove_output()
+        if emptied:
+            self._file_system.delete(self._hadoop_path, False)
+            _MADE.discard(self.qualified())
+        return emptied
+
+
+class Journal:
+    """JSON records in a folder, numbered from one. Each appears whole or not at all, and none is ever changed."""
+
+    def __init__(self, location: Location):
+        self.location = location
+
+    def last_number(self) -> int:
+        """How many records there are."""
+        name = self.location.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def read(self, number: int) -> dict:
+        """One record."""
+        return json.loads((self.location / _record_name(number)).read_text())
+
+    def written(self, number: int) -> datetime:
+        """When a record was added."""
+        return (self.location / _record_name(number)).modified()
+
+    def last(self) -> dict | None:
+        """The newest record, if there is any."""
+        number = self.last_number()
+        return self.read(number) if number else None
+
+    def add(self, record: dict, number: int | None = None) -> None:
+        """Append a record. Given its ``number``, this fails if another writer has taken that."""
+        self.location.publish_text(_record_name(number or self.last_number() + 1), json.dumps(record))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -1,17 +1,25 @@
-"""Jobs that bring landed files into bronze and account for them."""
+"""Jobs that bring landed files into bronze, account for them and keep bronze in shape."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import aware
 from tillhouse.functions.measures import row_count
-from tillhouse.scratch import target_folder
-from tillhouse.session import side_by_side
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.scratch import materialize, target_folder
+from tillhouse.session import few_rows, side_by_side
 from tillhouse.settings import LOAD_TS
-from tillhouse.sources import landing, schemas
+from tillhouse.sources import compaction, landing, schemas
 from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.loads import MONTH
+from tillhouse.sources.orders import OrderIndex
+
+# The tables that get a load every few minutes, with their columns of units.
+GROWING_TABLES = {"raw_transactions": "quantity", "raw_inventory": "stock_on_hand"}
 
 
 def load_bronze_csv(
@@ -54,6 +62,54 @@ def landing_load_audit(spark: SparkSession, source: str) -> DataFrame:
     return landing.audit_lines(Bronze(spark, source).scan("landed_lines"))
 
 
+def compact_bronze(
+    spark: SparkSession,
+    source: str,
+    target_bytes: int = compaction.TARGET_BYTES,
+    tables: Sequence[str] = tuple(GROWING_TABLES),
+    profile: bool = False,
+) -> DataFrame:
+    """Pack the small files of bronze tables into files of about a target size, and count each month's before and after.
+
+    The small files stay for the readers and streams that are on them, until ``expire_loads`` lets them go.
+    A ``profile`` adds each month's distinct rows and units, at the cost of shuffling the table.
+    """
+
+    def compacted(name: str) -> DataFrame:
+        table = Bronze(spark, source).table(name)
+        before = materialize(compaction.files_by_month(table).select(MONTH, F.col("files").alias("files_before")))
+        compaction.compact(table, target_bytes)
+        report = compaction.files_by_month(table)
+        if profile:
+            report = join_null_safe(report, compaction.month_profile(table, GROWING_TABLES.get(name)), [MONTH])
+        report = join_null_safe(report, before, [MONTH], "left").withColumn("files_after", F.col("files"))
+        return report.select(F.lit(name).alias("table_name"), *report.drop("files").columns)
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(compacted, name) for name in tables)))
+
+
+def expire_loads(spark: SparkSession, source: str, run_ts: datetime = LOAD_TS, retention_days: int = 7) -> DataFrame:
+    """Free the bronze files that compaction or the order index replaced at least the retention ago, and list them.
+
+    Those that this program wrote are ``removed``; the others are safe to delete and are left to the operator.
+    The retention must outlast the longest time for which a stream may be stopped with a backlog.
+    """
+    bronze, since = Bronze(spark, source), aware(run_ts) - timedelta(retention_days)
+    unused, index = [], OrderIndex(bronze).table
+    for table in map(bronze.table, schemas.TABLES):
+        if table.location.exists():
+            table.republish()
+            unused += table.unused(since)
+    if index.exists():
+        unused += [index.location / folder for folder in index.superseded(since)]
+    return few_rows(spark, [(folder.path, folder.remove_if_own()) for folder in unused], "folder string, removed boolean")
+
+
+def index_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Add new loads of sales to the copy sorted by order, which ``trace_orders`` searches. It lies in bronze by default."""
+    return few_rows(spark, [[OrderIndex(Bronze(spark, source), target).update()]], "loads_added long")
+
+
 def _load_text(
     spark: SparkSession, files: str, text_format: landing.TextFormat, target: str | None, run_ts: datetime
 ) -> DataFrame:

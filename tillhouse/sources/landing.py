@@ -17,7 +17,8 @@ from tillhouse.functions.dates import instant
 from tillhouse.functions.measures import row_count
 from tillhouse.session import cached
 from tillhouse.sources import schemas
-from tillhouse.sources.bronze import Bronze, check_schema
+from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.loads import check_schema
 from tillhouse.sources.records import RECORD, parse_csv, parse_json
 from tillhouse.sources.streams import run_batches, stream_files
 

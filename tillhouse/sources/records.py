@@ -31,7 +31,7 @@ _CSV_TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 # Spark's parser takes some non-ASCII characters for hexadecimal digits.
-_SOUND_ESCAPES = r"\A(?:[^\\]++|\\u\p{XDigit}{4}|\\[^u])*+\z"
+SOUND_ESCAPES = r"\A(?:[^\\]++|\\u\p{XDigit}{4}|\\[^u])*+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -61,7 +61,7 @@ def parse_json(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
 
     items = F.col("_json.items")
     well_formed = F.col("_json.corrupt").isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["end"]
-    well_formed &= ~F.col(column).contains("\\u") | F.col(column).rlike(_SOUND_ESCAPES)
+    well_formed &= ~F.col(column).contains("\\u") | F.col(column).rlike(SOUND_ESCAPES)
     texts = {}
     for field in schema:
         token = F.get(items, 0)[f":{field.name}"]

@@ -4,23 +4,23 @@ Overwriting a folder in place deletes the old rows before the new ones are safe.
 goes to a new folder, and a small commit file then lists the folders that make up the table.
 """
 
-import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from hashlib import sha256
+from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
+from tillhouse.operators import pruning
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.pruning import near_values
-from tillhouse.sources.files import Location
+from tillhouse.scratch import materialize
+from tillhouse.sources.files import Journal, Location
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-REPLACED = "_replaced"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+REPLACED, EXPORT_MARK, WRITE = "_replaced", "_exported", "write=w"
 
 # Up to this many ranges are written as they are; of more, Spark merges the small ones to keep files large.
 _MAX_FIXED_RANGES = 256
@@ -29,12 +29,16 @@ _MAX_FIXED_RANGES = 256
 _MARKER = "_replaces_key"
 _WRITES_PER_COMPACTION = 4
 
+# A keyed write of this size or more notes the range of keys in each of its files. Smaller ones are read whole.
+_SEARCHED_BYTES = 4 << 20
+_FILE_RANGES = "_file_ranges"
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in files.
 
-    ``day`` gives each value of a date column its own folder. ``cluster_by`` gives each file a sorted
+    ``day`` gives each value of a date, or of a part of one, its own folder. ``cluster_by`` gives each file a sorted
     range of these columns; ending it with a unique one lets a hot day or value span many files.
     In a ``keyed`` table these columns are the key, and a merge writes only the keys it changes.
     """
@@ -55,78 +59,121 @@ class Layout:
             rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
         elif order:
             rows = rows.repartitionByRange(*order)
-        (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition).parquet(path)
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*partition)
+        writer.options(**(pruning.SEARCHABLE_FILES if self.keyed else {})).parquet(path)
+
+
+class Versions(Protocol):
+    """Where a table's commits go."""
+
+    def last(self) -> dict | None:
+        """The current commit, if there is one."""
+
+    def add(self, record: dict) -> None:
+        """Make a commit the current one."""
 
 
 class Table:
     """A table with one writer at a time. Superseded folders stay, for readers that are still on them.
 
-    A write may carry a ``position``, the number of the change set that it applies. The first change
-    set starts the table afresh, since rows from an earlier rebuild are unknown to the later ones.
-    With a ``view_name``, each commit also points a view in the session's catalog at the current rows.
+    A write may carry a ``position``, the number of the change set that it applies, or a ``note`` on what the
+    rows were made from. The first change set starts the table afresh. Commits go to a journal in the table's
+    folder, unless the table is one of several that are committed together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), view_name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), versions: Versions | None = None):
         self.spark = spark
         self.layout = layout
         self.location = Location(spark, path)
-        self._commits = self.location / "_commits"
-        self._view_name = view_name
+        self._journal = Journal(self.location / "_commits")
+        self._versions = versions or self._journal
 
     def exists(self) -> bool:
         """Whether a write has been committed."""
-        return self._last_commit() > 0
+        return self._versions.last() is not None
 
     def position(self) -> int:
         """The number of the last change set that was merged in; 0 if none was."""
-        return self._head()["position"] if self.exists() else 0
+        return (self._versions.last() or {}).get("position", 0)
+
+    def note(self) -> dict | None:
+        """What the last write said of its rows."""
+        return (self._versions.last() or {}).get("note")
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, relative to the table."""
-        return self._head()["folders"] if self.exists() else []
+        return (self._versions.last() or {}).get("folders", [])
+
+    def as_stored(self) -> "Table":
+        """The same table with the day or key that it was written by."""
+        head = self._head()
+        layout = Layout(head["partition_column"], tuple(head.get("keys") or ()), bool(head.get("keys")))
+        return Table(self.spark, self.location.path, layout, self._versions)
 
     def superseded(self, since: datetime | None = None) -> list[str]:
         """The folders that hold no current rows, and have neither held any nor been written ``since`` a time."""
-        needed = set()
-        for number in range(self._last_commit(), 0, -1):
-            commit = self._commits / _commit_name(number)
-            needed.update(json.loads(commit.read_text())["folders"])
-            if since is None or commit.modified() < since:
+        needed, last = set(), self._journal.last_number()
+        for number in range(last, 0, -1):
+            needed.update(self._journal.read(number)["folders"])
+            if since is None or self._journal.written(number) < since:
                 break
-        in_use = {folder.partition("/")[0] for folder in needed}
-        unused = [write for write in self.location.names() if write not in in_use]
-        parts = (f"{write}/{name}" for write in sorted(in_use - needed) for name in (self.location / write).names())
-        settled = [write for write in unused if since is None or (self.location / write).modified() < since]
-        return settled + [part for part in parts if part not in needed]
+        # A folder that is younger than the last commit may belong to the next one.
+        settled = min(filter(None, (since, self._journal.written(last))))
+        return [name for name in self.other_folders(needed) if (self.location / name).modified() <= settled]
+
+    def other_folders(self, needed: Collection[str]) -> list[str]:
+        """The table's stored folders but for the needed ones. A write with none of those is named as a whole."""
+        needed, in_use = set(needed), {folder.partition("/")[0] for folder in needed}
+        writes = [name for name in self.location.names() if name.startswith(WRITE) and name not in in_use]
+        days = (f"{write}/{name}" for write in sorted(in_use - needed) for name in (self.location / write).names())
+        return writes + [day for day in days if day not in needed and day.count("=") == 2]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some days. Filters on the day prune folders too."""
         head = self._head()
-        return self._current(head, [f for f in head["folders"] if partitions is None or _partition_of(f) in partitions])
+        return self._current(head, [f for f in head["folders"] if partitions is None or partition_of(f) in partitions])
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` in the key columns it has. Pages far from them are skipped."""
-        head, wanted = self._head(), wanted.distinct()
-        leading = next(key for key in self.layout.cluster_by if key in wanted.columns)
-        nearby = self._current(head, head["folders"], near_values(wanted, leading))
-        return join_null_safe(nearby, wanted, wanted.columns, "semi")
+        """The current rows that match ``wanted`` in the key columns it has, which must include the first.
+
+        Of a large write only the files, and in them the pages, that can hold the keys are read.
+        """
+        head, wanted, leading = self._head(), wanted.distinct(), self.layout.cluster_by[0]
+        folders = head["folders"]
+        large = [folder for folder in folders if (self.location / folder / _FILE_RANGES).exists()]
+        if not large:
+            return join_null_safe(self._current(head, folders), wanted, wanted.columns, "semi")
+        wanted = materialize(wanted)
+        ranges = self.spark.read.parquet(*(f"{self.location.path}/{folder}/{_FILE_RANGES}/*.parquet" for folder in large))
+        with pruning.searching(wanted, leading, ranges) as (files, condition):
+            small = self._stored(head, [folder for folder in folders if folder not in large])
+            nearby = self._current(head, folders, self._stored(head, files).where(condition).unionByName(small))
+            return materialize(join_null_safe(nearby, wanted, wanted.columns, "semi"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The days that rows fall into: at most one name per calendar day."""
         values = rows.select(F.col(self.layout.day).cast("string")).distinct().collect()
-        return {_NULL_PARTITION if value is None else value for (value,) in values}
+        return {NULL_PARTITION if value is None else value for (value,) in values}
 
-    def replace(self, rows: DataFrame, position: int = 0) -> None:
+    def within(self, partitions: Collection[str]) -> Column:
+        """True for rows that fall into some days."""
+        day = F.col(self.layout.day)
+        dated = day.isin([F.lit(name).cast("date") for name in partitions if name != NULL_PARTITION])
+        return dated | day.isNull() if NULL_PARTITION in partitions else dated
+
+    def replace(self, rows: DataFrame, position: int = 0, note: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.schema, self._write(rows), position)
+        self._commit(rows.schema, self._write(rows), position, note)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], position: int = 0) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], position: int = 0, note: dict | None = None
+    ) -> None:
         """Make ``rows`` the content of some days, emptying those it lacks. Others are not touched."""
-        kept = [] if position == 1 else [folder for folder in self.folders() if _partition_of(folder) not in partitions]
+        kept = [] if position == 1 else [folder for folder in self.folders() if partition_of(folder) not in partitions]
         written = self._write(rows) if partitions else []
-        if stray := {_partition_of(folder) for folder in written}.difference(partitions):
+        if stray := {partition_of(folder) for folder in written}.difference(partitions):
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(stray)}")
-        self._commit(rows.schema, kept + written, position)
+        self._commit(rows.schema, kept + written, position, note)
 
     def merge(self, touched: DataFrame, keys: Sequence[str], rows: DataFrame, position: int = 0) -> None:
         """Delete the rows whose keys are in ``touched`` and insert ``rows``, in one commit.
@@ -145,15 +192,15 @@ class Table:
             else:
                 self.replace_partitions(merged, days, position)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows to a keyed table beside those it has."""
-        self._add_write(rows, rows.select(*self.layout.cluster_by).limit(0), self.position())
+        self._add_write(rows, rows.select(*self.layout.cluster_by).limit(0), self.position(), note)
 
     def checkpoint(self) -> str:
         """Where the stream that writes the table keeps its progress, so that the two stay together."""
         return f"{self.location.path}/_checkpoint"
 
-    def _add_write(self, rows: DataFrame, replaced_keys: DataFrame, position: int) -> None:
+    def _add_write(self, rows: DataFrame, replaced_keys: DataFrame, position: int, note: dict | None = None) -> None:
         """Store a change on its own. The latest writes are compacted once they weigh as much as the one before.
 
         A table thus has a logarithmic number of writes, and a row is rewritten a logarithmic number of times.
@@ -168,77 +215,50 @@ class Table:
                 markers = self._stored(head, folders[first:]).where(_MARKER)
                 compacted = _with_markers(compacted, markers.select(*head["keys"]))
             folders[first:] = self._write(compacted)
-        self._commit(rows.schema, folders, position)
+        self._commit(rows.schema, folders, position, note)
 
-    def _stored(self, head: dict, folders: list[str]) -> DataFrame:
+    def _stored(self, head: dict, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(head["schema"])
-        reader = self.spark.read.schema(schema.add(_MARKER, BooleanType()) if head.get("keys") else schema)
-        return reader.option("basePath", self.location.path).parquet(*(f"{self.location.path}/{f}" for f in folders))
+        if head.get("keys"):
+            schema.add(_MARKER, BooleanType()).add("write", StringType())
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*(f"{self.location.path}/{path}" for path in paths))
 
-    def _current(self, head: dict, folders: list[str], where: Column | None = None) -> DataFrame:
-        schema = StructType.fromJson(head["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = self._stored(head, folders)
-        if where is not None:
-            rows = rows.where(where)
+    def _current(self, head: dict, folders: list[str], rows: DataFrame | None = None) -> DataFrame:
+        rows = self._stored(head, folders) if rows is None else rows
         if keys := head.get("keys"):
             markers, rows = rows.where(_MARKER), rows.where(F.isnull(_MARKER))
             if len(folders) > 1:
-                order = F.array_position(F.lit([_partition_of(folder) for folder in folders]), F.col("write"))
+                order = F.array_position(F.lit([partition_of(folder) for folder in folders]), F.col("write"))
                 latest = markers.groupBy(*keys).agg(F.max(order).alias("_latest"))
                 rows = join_null_safe(rows, latest, keys, "anti", order < F.col("_latest"))
-        return rows.select(*schema.names)
+        return rows.select(*(field["name"] for field in head["schema"]["fields"]))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid4().hex}"
-        target = self.location / folder
+        target = self.location.fresh(WRITE)
+        folder = target.path.rpartition("/")[2]
         self.layout.write(rows, target.path)
+        if self.layout.keyed and target.size() >= _SEARCHED_BYTES:
+            file = F.concat(F.lit(f"{folder}/"), F.col("_metadata.file_name"))
+            ranges = pruning.file_ranges(self.spark.read.parquet(target.path), self.layout.cluster_by[0], file)
+            ranges.write.parquet((target / _FILE_RANGES).path)
         return [f"{folder}/{name}" for name in target.names()] if self.layout.day else [folder]
 
-    def _commit(self, schema: StructType, folders: list[str], position: int) -> None:
+    def _commit(self, schema: StructType, folders: list[str], position: int, note: dict | None) -> None:
         commit = {
             "schema": schema.jsonValue(),
             "partition_column": self.layout.day,
-            "keys": self.layout.cluster_by if self.layout.keyed else None,
+            "keys": list(self.layout.cluster_by) if self.layout.keyed else None,
             "folders": folders,
             "position": position,
+            "note": note,
         }
-        self._commits.publish_text(_commit_name(self._last_commit() + 1), json.dumps(commit))
-        if self._view_name:
-            self._publish(schema, folders)
-
-    def _publish(self, schema: StructType, folders: list[str]) -> None:
-        """The folders become partitions of an external table, and the view picks the current ones."""
-        parts = ["`write`", *([self.layout.day] if self.layout.day else [])]
-        columns = StructType([StructField(f.name, f.dataType) for f in schema]).add("write", StringType()).toDDL()
-        files = f"tillhouse_{sha256(f'{self.location.path} {columns}'.encode()).hexdigest()[:16]}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({columns}) USING parquet PARTITIONED BY ({', '.join(parts)}) "
-            "LOCATION :path",
-            {"path": self.location.qualified()},
-        )
-        places = [[_partition_of(step) for step in folder.split("/")] for folder in folders]
-        if places:
-            specs = (", ".join(f"{part} = '{value}'" for part, value in zip(parts, place)) for place in places)
-            added = " ".join(f"PARTITION ({spec})".replace(f"'{_NULL_PARTITION}'", "NULL") for spec in specs)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
-        place = ", ".join(f"coalesce(string({part}), '{_NULL_PARTITION}')" for part in parts)
-        current = ", ".join(f"'{'/'.join(place)}'" for place in places) or "''"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._view_name} AS SELECT {', '.join(schema.names)} FROM {files} "
-            f"WHERE concat_ws('/', {place}) IN ({current})"
-        )
-
-    def _last_commit(self) -> int:
-        name = self._commits.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        self._versions.add(commit)
 
     def _head(self) -> dict:
-        number = self._last_commit()
-        if not number:
+        head = self._versions.last()
+        if head is None:
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
-        head = json.loads((self._commits / _commit_name(number)).read_text())
         if self.layout.day not in (None, head["partition_column"]):
             raise ValueError(f"{self.location.path} is partitioned by {head['partition_column']}")
         if self.layout.keyed and list(self.layout.cluster_by) != head.get("keys"):
@@ -252,8 +272,9 @@ def export(rows: DataFrame, root: str, name: str) -> DataFrame:
     The rows are staged and then renamed into place. The previous export moves to the root's ``_replaced``.
     """
     folder = Location(rows.sparkSession, root)
-    staged, target = folder / f"_staged-{uuid4().hex}", folder / name
+    staged, target = folder.fresh("_staged-"), folder / name
     rows.write.parquet(staged.path)
+    (staged / EXPORT_MARK).make_folder()
     if target.exists():
         (folder / REPLACED).make_folder()
         target.move_to(folder / REPLACED / f"{name}-{uuid4().hex}")
@@ -261,13 +282,10 @@ def export(rows: DataFrame, root: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
-def _with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.unionByName(keys.distinct().withColumn(_MARKER, F.lit(True)), allowMissingColumns=True)
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:012d}.json"
+def partition_of(folder: str) -> str:
+    """The day, or the write, that a folder of a table is named for."""
+    return folder.rpartition("=")[2]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _with_markers(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.unionByName(keys.distinct().withColumn(_MARKER, F.lit(True)), allowMissingColumns=True)

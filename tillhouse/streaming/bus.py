@@ -8,7 +8,8 @@ from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.rules import is_valid_sale
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.cleansing import require_keys
-from tillhouse.plans.changes import WEIGHT, ChangeLog
+from tillhouse.operators.differences import WEIGHT
+from tillhouse.plans.changes import ChangeLog
 from tillhouse.session import cached
 from tillhouse.sources import schemas
 from tillhouse.sources.bronze import Bronze

@@ -11,12 +11,13 @@ from tillhouse.functions.money import total
 from tillhouse.models.silver import identified_customer_lines
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.cleansing import require_keys
-from tillhouse.plans.changes import WEIGHT
+from tillhouse.operators.differences import WEIGHT
+from tillhouse.plans.changes import ChangeLog
 from tillhouse.plans.customers import BY_CUSTOMER
-from tillhouse.plans.facts import sales_log
 from tillhouse.scratch import materialize
 from tillhouse.session import cached
 from tillhouse.settings import THRESHOLDS, Thresholds
+from tillhouse.sources.schemas import BRONZE, LINE_KEY
 from tillhouse.sources.tables import Layout
 
 _ORDER = ["customer_id", "transaction_id"]
@@ -31,7 +32,7 @@ class CustomerSegments:
     """
 
     def __init__(self, warehouse: Warehouse, as_of: date, limits: Thresholds = THRESHOLDS):
-        self.log = sales_log(warehouse, "buyer_changes")
+        self.log = ChangeLog(warehouse.spark, warehouse.path("buyer_changes"), BRONZE["raw_transactions"], LINE_KEY)
         self.table = warehouse.table("customer_segments", BY_CUSTOMER)
         self._visits = warehouse.table("buyer_days", Layout(cluster_by=_VISIT, keyed=True))
         self._as_of, self._limits = as_of, limits

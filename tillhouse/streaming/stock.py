@@ -10,8 +10,7 @@ from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.versions import LOAD_TIME
-from tillhouse.plans.changes import added
-from tillhouse.plans.facts import stock_log
+from tillhouse.plans.changes import ChangeLog, added
 from tillhouse.scratch import materialize
 from tillhouse.session import cached
 from tillhouse.sources import schemas
@@ -31,11 +30,12 @@ class ReorderAlerts:
     """Each store and product's latest snapshot and, while that is low or out of stock, since when.
 
     Snapshots that continue a pair's series extend what is stored. Only pairs with a recount or a
-    late file have their series read again.
+    late file have their series read again, from a log that is sorted by pair.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.log = stock_log(warehouse, "alert_changes")
+        by_pair = ("product_id", "store_id", "snapshot_date")
+        self.log = ChangeLog(warehouse.spark, warehouse.path("alert_changes"), schemas.BRONZE["raw_inventory"], by_pair)
         self.table = warehouse.table("stock_alerts", Layout(cluster_by=("product_id", "store_id"), keyed=True))
 
     def merge(self, raw: DataFrame) -> None:
