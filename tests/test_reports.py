@@ -3,6 +3,7 @@
 import itertools
 import math
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +197,79 @@ def test_a_pair_that_only_just_reaches_a_high_support_in_large_baskets_is_found(
     items = spark.range(1200).select(F.col("id").cast("string"), F.explode(products)).toDF(baskets.BASKET, baskets.ITEM)
     pairs = baskets.product_pairs(items, min_orders=1200, block_size=1)
     assert values(pairs, "product_a", "product_b", "pair_orders") == [("A", "B", 1200)]
+
+
+def test_the_bridge_adds_up_with_each_product_rounded_on_its_own(spark, tmp_path):
+    january, february, april = MONDAY, date(2025, 2, 28), date(2025, 4, 1)
+    sold = [("A", january, 3, 10), ("B", january, 3, 10), ("gone", january, 1, 7), ("C", january, 2, "0.0001")]
+    sold += [("A", february, 1, 4), ("B", february, 4, 12), ("new", february, 1, 5), ("C", february, 1, 0)]
+    sold += [("unknown", april, 1, 9), ("A", None, 1, 99), (None, february, 1, 99)]
+    lines = [sale(total, day, product_id=product, quantity=units) for product, day, units, total in sold]
+    products = [{"product_id": product, "category_l1": " Home"} for product in ("A", "B", "C", "gone", "new")]
+    bridge = values(jobs.revenue_bridge(spark, deliver(tmp_path, raw_transactions=lines, raw_products=products)))
+    # At old prices: 3.3333 + 13.3333 + 0.0001 = 16.6667. At the old mix: 20.0001 * 6 / 8 = 15.0001.
+    assert [(category, month.month, *map(float, amounts)) for category, month, *amounts in bridge] == [
+        (None, 4, 0, 9, 0, 0, 0, 9, 0),
+        ("home", 1, 0, 27.0001, 0, 0, 0, 27.0001, 0),
+        ("home", 2, 27.0001, 21, -5, 1.6666, -0.6667, 5, -7),
+        ("home", 3, 21, 0, 0, 0, 0, 0, -21),
+    ]
+    assert all(sum(effects) == revenue - previous for _, _, previous, revenue, *effects in bridge)
+
+
+def test_regions_round_halves_away_from_zero_and_take_their_margin_from_unrounded_sums(spark, tmp_path):
+    stores = [("S1", " emea"), ("S1", "EMEA"), ("S2", "latam"), ("S3", "apac"), ("S4", None)]
+    lines = [sale("10.25", transaction_id="one"), sale(30, transaction_id="one", product_id="unknown")]
+    lines += [sale("7.5", store_id="S2"), sale(0, store_id="S3"), sale(99, store_id="S3", quantity=0)]
+    lines += [sale(1, store_id=store, product_id=None) for store in ("S4", "unknown")]
+    source = deliver(
+        tmp_path,
+        raw_transactions=lines,
+        raw_stores=[{"store_id": store, "region": region} for store, region in stores],
+        raw_products=[{"product_id": "P1", "unit_cost": 10}],
+    )
+    assert list(map(tuple, jobs.revenue_by_region(spark, source).collect())) == [
+        ("EMEA", 1, 81, 1, Decimal("0.6")),
+        ("LATAM", 1, 8, -3, Decimal("-33.3")),
+        (None, 2, 2, None, None),
+        ("APAC", 1, 0, -10, None),
+    ]
+
+
+def test_the_trend_adds_the_summary_s_rounded_amounts(spark, tmp_path):
+    tuesday = MONDAY + timedelta(1)
+    lines = [sale("1.005", channel=channel) for channel in ("online", None)] + [sale(5, store_id="twice", quantity=3)]
+    lines += [sale(2, tuesday, product_id="unknown"), sale(99, None), sale(99, tuesday + timedelta(1), quantity=0)]
+    products, stores = [{"product_id": "P1", "unit_cost": 1}], [{"store_id": "twice"}] * 2
+    source = deliver(tmp_path, raw_transactions=lines, raw_products=products, raw_stores=stores)
+    assert values(jobs.sales_trend(spark, source)) == [
+        (MONDAY, Decimal("12.02"), Decimal("4.02"), 8),
+        (tuesday, 2, None, 1),
+    ]
+
+
+@pytest.fixture
+def last_counts(tmp_path):
+    def count(product, stock, point=10, **others):
+        pair = {"snapshot_date": MONDAY, "store_id": "S1", "product_id": product}
+        return pair | {"stock_on_hand": stock, "reorder_point": point} | others
+
+    counts = [count("out", 0, None, last_sold_date=MONDAY - timedelta(3)), count("negative", -2, None)]
+    counts += [count("on the point", 10, stock_on_order=500), count("unknown", None), count("five times", 50)]
+    counts += [count("recounted", 0), count("recounted", 11, _ingested_at=at("2025-01-07"))]
+    counts += [count("tied", 0), count("tied", 51), *(count(f"no point {number}", 1, None) for number in range(9))]
+    counts += [count("earlier", 0, snapshot_date=MONDAY - timedelta(1)), count("undated", 0, snapshot_date=None)]
+    return deliver(tmp_path, raw_inventory=[*counts, count(None, 0, snapshot_date=MONDAY + timedelta(1))])
+
+
+def test_stock_health_counts_the_last_day_and_rounds_halves_up(spark, last_counts):
+    health = [(status, pairs, float(pct)) for status, pairs, pct in jobs.inventory_health(spark, last_counts).collect()]
+    assert health == [("overstock", 10, 62.5), ("healthy", 3, 18.8), ("low_stock", 2, 12.5), ("stockout", 1, 6.3)]
+
+
+def test_alerts_ignore_unknown_stock_but_not_stock_on_order(spark, last_counts):
+    assert values(jobs.reorder_alerts(spark, last_counts)) == [
+        ("S1", "negative", MONDAY, "low_stock", -2, 0, 0, None),
+        ("S1", "on the point", MONDAY, "low_stock", 10, 500, 10, None),
+        ("S1", "out", MONDAY, "stockout", 0, 0, 0, 3),
+    ]

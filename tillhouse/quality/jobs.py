@@ -13,9 +13,11 @@ from tillhouse.models import gold, silver
 from tillhouse.models.layers import Layers, publish_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.versions import arrived_between
-from tillhouse.quality import audits, checks, privacy
-from tillhouse.sources import schemas
-from tillhouse.sources.bronze import Bronze
+from tillhouse.plans.rebuild import built_warehouse
+from tillhouse.quality import audits, checks, drift, lineage, privacy, tracing
+from tillhouse.sources import landing, schemas
+from tillhouse.sources.bronze import SALES, Bronze
+from tillhouse.sources.orders import OrderIndex
 
 MONTHLY_RUNS = (settings.midnight(date(2025, 11, 1)), settings.midnight(settings.CLOSE_DATE), settings.RUN_TS)
 
@@ -39,7 +41,7 @@ def quality_history(
     bronze, log = Bronze(spark, source), checks.QualityLog(Warehouse(spark, target))
 
     def known_at(run_ts: datetime, name: str) -> DataFrame:
-        return bronze.scan(name).where(arrived_between(None, run_ts))
+        return bronze.accepted(name).where(arrived_between(None, run_ts))
 
     for run_ts in sorted(set(map(aware, runs))):
         _test_and_log(Layers(partial(known_at, run_ts), run_ts.date(), run_ts), log)
@@ -128,6 +130,40 @@ def inventory_snapshot_gaps(spark: SparkSession, source: str) -> DataFrame:
     return audits.snapshot_gaps(Bronze(spark, source).scan("raw_inventory"))
 
 
+def propagate_column_tags(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Carry the catalog's tags from bronze to gold along each column's lineage, and publish gold masked by them.
+
+    Given a built warehouse, changed tags take effect without a rebuild.
+    """
+    tags = Bronze(spark, source).scan("column_tags")
+    return lineage.propagate_tags(built_warehouse(spark, source, warehouse), tags)
+
+
+def detect_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Find the new, missing and retyped fields in the JSON of the bus and of the landed stock files."""
+    bronze, stock = Bronze(spark, source), landing.STOCK_JSONL
+    deliveries = bronze.scan("bus_messages").withColumn("payload", drift.skeleton(F.col("payload")))
+    messages = deliveries.distinct().select(F.lit(SALES), "source_system", "publish_time", "payload")
+    files = bronze.scan("landed_lines").where(F.col("file_name").endswith(stock.suffix))
+    lines = files.select(F.lit(stock.table), F.lit(landing.SOURCE_SYSTEM), F.lit(None), drift.skeleton(F.col("line_text")))
+    records = messages.union(lines).toDF("table_name", "source_system", "sent_at", "skeleton")
+    return drift.schema_drift(records, {SALES: schemas.SALE, stock.table: stock.schema})
+
+
+def trace_orders(
+    spark: SparkSession, source: str, orders: str | None = None, touched_by: str = "back_office", index: str | None = None
+) -> DataFrame:
+    """Show every version of the lines of some orders, what it changed and whether it counts.
+
+    ``orders`` is a Parquet table of any size with a ``transaction_id``; without it, those that a source system
+    has touched are traced. The lookup uses what ``index_orders`` has stored in bronze, or the index in
+    another folder such as a refreshed warehouse, and scans only the loads that came later.
+    """
+    bronze = Bronze(spark, source)
+    wanted = spark.read.parquet(orders) if orders else bronze.scan(SALES).where(F.col("_source_system") == touched_by)
+    return tracing.line_versions(OrderIndex(bronze, index).versions(wanted))
+
+
 def _test_and_log(layers: Layers, log: checks.QualityLog) -> DataFrame:
     return log.record(checks.run_checks(checks.gold_checks(), lambda model: getattr(layers, model)()), layers.run_ts)
 

@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillhouse.functions.measures import row_count
 from tillhouse.functions.rules import first_match
@@ -62,16 +62,22 @@ def masking_rules(tags: DataFrame, table_name: str, columns: list[str]) -> dict[
 def mask_tagged_columns(table: DataFrame, tags: DataFrame, table_name: str) -> DataFrame:
     """The table with each tagged column masked, in its old type. The rule is kept as column metadata."""
     rules = masking_rules(tags, table_name, table.columns)
-    types = {field.name: field.dataType for field in table.schema}
-    return table.select(*(_masked(name, types[name], rules[name]) if name in rules else name for name in types))
-
-
-def _masked(column: str, data_type: DataType, rule: str) -> Column:
-    """A rule that does not suit the column's type hides the value altogether."""
-    if rule == "hash" and isinstance(data_type, StringType):
-        value = F.sha2(column, 256)
-    elif rule == "year_only" and isinstance(data_type, DateType):
-        value = F.trunc(column, "year")
-    else:
-        value = F.lit(None).cast(data_type)
-    return value.alias(column, metadata={"masking_rule": rule})
+    masked = table.selectExpr(*masked_columns(table.schema, rules))
+    tagged = {name: F.col(name).alias(name, metadata={"masking_rule": rule}) for name, rule in rules.items()}
+    return masked.select(*(tagged.get(name, name) for name in masked.columns))
+
+
+def masked_columns(schema: StructType, rules: Mapping[str, str]) -> list[str]:
+    """A SQL select list that masks each column by its rule. One that does not suit the type hides the value."""
+
+    def masked(field: StructField) -> str:
+        name, rule = f"`{field.name}`", rules.get(field.name)
+        if rule not in MASKING_RULES:
+            return name
+        if rule == "hash" and isinstance(field.dataType, StringType):
+            return f"sha2({name}, 256) AS {name}"
+        if rule == "year_only" and isinstance(field.dataType, DateType):
+            return f"trunc({name}, 'year') AS {name}"
+        return f"CAST(NULL AS {field.dataType.simpleString()}) AS {name}"
+
+    return list(map(masked, schema))

@@ -4,6 +4,7 @@ By itself a job derives what it needs from the bronze layer at ``source``, and i
 Given a built ``warehouse``, it reads the stored facts and dimensions instead, which costs far less.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import jobs as build
 from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.reports import baskets, customers, estimates, identity, inventory, products, sales
+from tillhouse.plans.rebuild import built_warehouse
+from tillhouse.reports import baskets, customers, estimates, identity, inventory, metrics, products, sales
 from tillhouse.settings import AS_OF, CLOSE_DATE
 
 
@@ -215,6 +217,19 @@ def stock_transfers(spark: SparkSession, source: str, warehouse: str | None = No
     return inventory.stock_transfers(layers.latest_stock(), layers.current_stores())
 
 
+def serve_metrics(
+    spark: SparkSession, source: str, requests: Sequence[str] = metrics.DASHBOARD, warehouse: str | None = None
+) -> DataFrame:
+    """Answer requests like ``units closing_stock by year brand`` from the stored star schema."""
+    return metrics.answer_all(built_warehouse(spark, source, warehouse).gold().read, requests)
+
+
+def revenue_bridge(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Explain each category's change in monthly revenue by volume, mix, price, and products gained or lost."""
+    layers = Layers.over(spark, source, warehouse=warehouse)
+    return products.revenue_bridge(layers.lines(), layers.stg_products())
+
+
 def abc_products(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Sold products in classes A, B and C by their cumulative share of revenue."""
     return products.abc_products(Layers.over(spark, source, warehouse=warehouse).lines())

@@ -1,10 +1,11 @@
 """Reports on the range: what earns, who supplies it, and how it responds to price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures, rules
-from tillhouse.functions.money import line_profit, or_zero, ratio, total
+from tillhouse.functions.dates import month_start
+from tillhouse.functions.money import line_profit, or_zero, ratio, rounded_ratio, total
 from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.ranking import with_running_totals
 
@@ -72,3 +73,45 @@ def price_elasticity(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.when(variation >= _MIN_PRICE_VARIATION, F.try_divide(F.sum("sxy"), variation)).alias("elasticity"),
         )
     )
+
+
+def revenue_bridge(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and month, the change in revenue from the month before, in five parts that add up to it exactly.
+
+    Products sold in only one of the months are ``gained`` or ``lost``. For the others, volume is the change in
+    units at last month's average price, mix what last month's own prices add to that, and price is the rest.
+    A category that stops selling has a row for the month after, up to the last month with any sale.
+    """
+    month = month_start("transaction_date").alias("month_start")
+    sold = require_keys(lines, "transaction_date", "product_id").groupBy("product_id", month)
+    sold = sold.agg(measures.units().alias("units"), measures.revenue().alias("revenue"))
+    twice = sold.withColumn("ahead", F.explode(F.lit([0, 1])))
+    by_product = twice.groupBy("product_id", F.add_months("month_start", "ahead").alias("month_start")).agg(
+        *(
+            F.max(F.when(F.col("ahead") == ahead, F.col(figure))).alias(f"{side}_{figure}")
+            for ahead, side in enumerate(("new", "old"))
+            for figure in ("units", "revenue")
+        )
+    )
+
+    old_units, new_units, old, new = map(F.col, ("old_units", "new_units", "old_revenue", "new_revenue"))
+
+    def continuing(figure: Column) -> Column:
+        return F.sum(F.when(old.isNotNull() & new.isNotNull(), figure))
+
+    at_old_prices = F.sum(rounded_ratio(old * new_units, old_units, 4))
+    at_old_mix = rounded_ratio(continuing(old) * continuing(new_units), continuing(old_units), 4)
+    amounts = {
+        "previous_revenue": F.sum(old),
+        "revenue": F.sum(new),
+        "volume_effect": at_old_mix - continuing(old),
+        "mix_effect": at_old_prices - at_old_mix,
+        "price_effect": continuing(new) - at_old_prices,
+        "gained": F.sum(F.when(old.isNull(), new)),
+        "lost": -F.sum(F.when(new.isNull(), old)),
+    }
+    placed = by_product.join(products.select("product_id", "category_l1"), "product_id", "left")
+    bridges = placed.groupBy("category_l1", "month_start").agg(*(value.alias(name) for name, value in amounts.items()))
+    latest = F.max(F.when(F.isnotnull("revenue"), F.col("month_start"))).over(Window.partitionBy(F.lit(0)))
+    reached = bridges.withColumn("latest", latest).where("month_start <= latest")
+    return reached.select("category_l1", "month_start", *(or_zero(name).alias(name) for name in amounts))
