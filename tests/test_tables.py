@@ -122,8 +122,10 @@ def test_searching_files_and_pages_finds_the_current_rows_of_any_keys(spark, tmp
 
 def test_scattered_keys_cost_about_the_same_at_tenfold_history(spark, tmp_path):
     session = spark.newSession()
-    # Hadoop does not count the bytes of vectored reads.
+    # Hadoop counts the bytes that are asked for only without vectored reads and without its 64 KB of read-ahead.
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    session.conf.set("io.file.buffer.size", "512")
 
     def bytes_read():
         return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())

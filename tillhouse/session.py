@@ -3,7 +3,8 @@
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
+# For each session and setting, how many blocks have changed it and what it was before them.
+_CONFIGURED: dict[tuple[int, str], tuple[int, str | None]] = {}
+_CONFIGURING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the warehouse jobs. Cluster sizing is left to ``spark-submit``."""
@@ -23,7 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.enabled": "false",
-            # Left alone, Spark starts a task for each day's folder just to list it, and then never lists it again.
+            # Left alone, Spark starts a task for each folder just to list it, and then never lists it again.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
             "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
             **(settings or {}),
@@ -41,16 +46,29 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 @contextmanager
 def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
-    """Give a setting of the session a value for the actions of a block."""
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, value)
+    """Give a setting of the session a value for the actions of a block. Of overlapping blocks the last restores it."""
+    key = id(spark), setting
+    with _CONFIGURING:
+        blocks, before = _CONFIGURED.get(key) or (0, spark.conf.get(setting, None))
+        _CONFIGURED[key] = blocks + 1, before
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+        with _CONFIGURING:
+            blocks, before = _CONFIGURED.pop(key)
+            if blocks > 1:
+                _CONFIGURED[key] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)
+
+
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
+    """For a block that opens many folders: list them with one task per core, unless the session has its own rule."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return configured(spark, setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
 
 
 def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.operators.versions import LOAD_TIME
-from tillhouse.session import side_by_side
+from tillhouse.session import listing_in_one_wave, side_by_side
 from tillhouse.sources import catalog
 from tillhouse.sources.files import Journal, Location
 from tillhouse.sources.streams import Pace, stream_files
@@ -238,7 +238,8 @@ class AppendTable:
 
     def _scan(self, parts: Collection[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self.location / part).path for part in parts))
+        with listing_in_one_wave(self.spark):
+            return reader.parquet(*((self.location / part).path for part in parts))
 
     def _with_origin(self, rows: DataFrame) -> DataFrame:
         path = self.location.relative(F.col("_metadata.file_path"))

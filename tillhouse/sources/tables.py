@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from tillhouse.operators import pruning
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.scratch import materialize
+from tillhouse.session import listing_in_one_wave
 from tillhouse.sources.files import Journal, Location
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -222,7 +223,8 @@ class Table:
         if head.get("keys"):
             schema.add(_MARKER, BooleanType()).add("write", StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(f"{self.location.path}/{path}" for path in paths))
+        with listing_in_one_wave(self.spark):
+            return reader.parquet(*(f"{self.location.path}/{path}" for path in paths))
 
     def _current(self, head: dict, folders: list[str], rows: DataFrame | None = None) -> DataFrame:
         rows = self._stored(head, folders) if rows is None else rows
