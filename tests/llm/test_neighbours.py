@@ -50,5 +50,10 @@ def test_odd_rows_take_no_part_and_all_candidates_come_if_few(spark):
     assert search(spark, rows, 20) == {0: [(1, 0.5), (2, 0.5), (3, -1.0)]}
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 1.0]), (20, [1.0, 1.0, 1.0]), (21, [1.0, 2.0, 3.0])]
+    assert search(spark, rows, 20) == {0: [(2, 3.0), (1, 2.0)], 20: [(21, 6.0)]}
+
+
 def test_without_vectors_queries_or_candidates_there_are_no_rows(spark):
     assert search(spark, [], 5) == search(spark, [(1, [1.0])], 5) == search(spark, [(0, [1.0])], 5) == {}

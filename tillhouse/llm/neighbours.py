@@ -8,6 +8,7 @@ few queries are answered exactly, and the visits are widened until they reach en
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -72,30 +73,35 @@ def nearest_neighbours(
     and ``score``, summed in double precision. Ties go to the smaller id, and with fewer than ``k``
     candidates all are returned.
 
-    Rows take no part if the id or the vector is null, if the vector is zero or holds a null or a value
-    that is not finite, or if its length is not the commonest one. Of several vectors of one id the
-    greatest counts. Other columns are ignored, and without vectors or queries there are no rows.
+    Rows take no part if the id or the vector is null, or if the vector is zero or holds a null or a value
+    that is not finite. Vectors of different lengths have no inner product, so each length, however long, is
+    searched on its own. Of several vectors of one id the greatest counts. Other columns are ignored, and
+    without vectors or queries there are no rows.
     """
     spark = vectors.sparkSession
     with scratch_tables(spark) as store:
-        vectors = store(_usable(vectors))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        if commonest is None:
-            return spark.createDataFrame([], _RESULT)
-        fitting = F.size("vector") == commonest.length
-        vectors, queries = vectors.where(fitting), store(_usable(queries).where(fitting))
-
-        sample = sample_by_hash(vectors, "id", settings.sample_rows)
-        tree = grow_tree(_matrix(sample.toArrow()), settings.branching, settings.leaf_size)
-        index, filed = _file(vectors, tree, settings.shard_rows, store)
-
-        def search(asked: DataFrame, visits: int | None) -> DataFrame:
-            return _search(index, filed, asked, k, visits, settings.shard_rows, store)
-
-        trial = store(sample_by_hash(queries, "id", settings.calibration_queries))
-        visits = _calibrate(tree, trial.toArrow(), search(trial, None).toArrow(), settings.recall)
-        return materialize(search(queries, visits).select("query_id", "rank", "vec_id", "score"))
+        vectors, queries, length = store(_usable(vectors)), store(_usable(queries)), F.size("vector").alias("length")
+        lengths = queries.select(length).distinct().join(vectors.select(length).distinct(), "length").collect()
+        found = [
+            _nearest_of_one_length(vectors.where(length == size), queries.where(length == size), k, settings, store)
+            for (size,) in sorted(lengths)
+        ]
+        return materialize(reduce(DataFrame.union, found)) if found else spark.createDataFrame([], _RESULT)
+
+
+def _nearest_of_one_length(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings, store: Callable
+) -> DataFrame:
+    sample = sample_by_hash(vectors, "id", settings.sample_rows)
+    tree = grow_tree(_matrix(sample.toArrow()), settings.branching, settings.leaf_size)
+    index, filed = _file(vectors, tree, settings.shard_rows, store)
+
+    def search(asked: DataFrame, visits: int | None) -> DataFrame:
+        return _search(index, filed, asked, k, visits, settings.shard_rows, store)
+
+    trial = store(sample_by_hash(queries, "id", settings.calibration_queries))
+    visits = _calibrate(tree, trial.toArrow(), search(trial, None).toArrow(), settings.recall)
+    return search(queries, visits).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
