@@ -67,9 +67,15 @@ def test_a_key_inside_a_dull_run_is_found(spark):
 
 
 def test_the_allow_list_suppresses_entropy_but_not_patterns(spark):
-    texts = ("3f2b8c1e-9d4a-4b7e-a6c5-0e1f2d3c4b5a", f"EXAMPLE{RANDOM_KEY}", f"token=EXAMPLE{RANDOM_KEY}")
-    assert found(spark, *texts) == [[], [], [("assign", 6, 37)]]
-    assert found(spark, texts[1], allow_list=[]) == [[("entropy", 0, 31)]]
+    placeholder = f"{RANDOM_KEY[:12]}EXAMPLE{RANDOM_KEY[12:]}"
+    texts = ("3f2b8c1e-9d4a-4b7e-a6c5-0e1f2d3c4b5a", f"sha256-{RANDOM_KEY}", placeholder, f"token={placeholder}")
+    assert found(spark, *texts) == [[], [], [], [("assign", 6, 37)]]
+    assert found(spark, placeholder, allow_list=[]) == [[("entropy", 0, 31)]]
+
+
+def test_a_harmless_part_does_not_hide_the_key_beside_it(spark):
+    texts = (f"/api/webhooks/12/{RANDOM_KEY}", f"resample_{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE")
+    assert found(spark, *texts) == [[("entropy", 0, len(text))] for text in texts]
 
 
 def test_overlapping_secrets_get_one_mask(spark):

@@ -3,7 +3,7 @@
 Three patterns find the usual forms. Beyond them, every long run of key characters is a candidate. A
 window slides over it while the character counts and their Shannon entropy are updated for the one
 character that enters and the one that leaves. The candidate is a secret if some window is as random
-as keys of its character class are, unless the allow-list knows it as harmless.
+as keys of its character class are. What the allow-list knows as harmless is cut out of it first.
 """
 
 import math
@@ -43,11 +43,11 @@ CHARACTER_CLASSES = (
 
 # Harmless strings that look random: UUIDs, placeholders, runs of the alphabet, checksums and file paths.
 ALLOW_LIST = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(?i)example|sample|placeholder|changeme|dummy|your[_-]",
     r"(?i)abcdefgh|01234567|12345678|qwertyui",
-    r"^sha(1|256|384|512)-",
-    r"(^|/)[a-z_-]{3,}/[a-z_-]{3,}/",
+    r"^sha(1|256|384|512)-.*",
+    r"(^|/)([a-z_-]{3,}+/){2,}+",
 )
 
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
@@ -148,11 +148,15 @@ def _with_least(state: Column) -> Column:
 
 
 def _looks_random(candidate: Column, window: int, allow_list: Sequence[str]) -> Column:
-    bits = F.coalesce(*(F.when(candidate.rlike(kind.pattern), kind.bits) for kind in CHARACTER_CLASSES))
-    allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
     # The limits hold for windows of 20, and follow the greatest possible entropy for shorter ones.
     scale = min(1.0, math.log2(window) / math.log2(20))
-    return let(bits, lambda bits: bits.isNotNull() & ~allowed & (peak_entropy(candidate, window) >= bits * scale))
+
+    def is_random(part: Column) -> Column:
+        classed = F.coalesce(*(F.when(part.rlike(kind.pattern), kind.bits) for kind in CHARACTER_CLASSES))
+        limit = F.when(F.length(part) >= window, classed * scale)
+        return let(limit, lambda bits: bits.isNotNull() & (peak_entropy(part, window) >= bits))
+
+    return F.exists(F.split(candidate, "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"), is_random)
 
 
 def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]) -> Column:
