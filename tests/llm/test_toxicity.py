@@ -1,6 +1,9 @@
 """The insults here are nonsense words made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -46,6 +49,55 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
     assert toxicity.maximal_segments(scores) == best_segments(scores)
 
 
+def terms_of(text):
+    """For each token, its word and its stems."""
+    found = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").lower().encode())
+    return [{("word", word), *(word[:size] for size in (3, 4, 5, 6, 8))} for word in found]
+
+
+def plain_term_scores(examples):
+    """The score of any term in thousandths of a nat, straight from the two Dirichlet priors."""
+    mentions, holders = (Counter(), Counter()), Counter()
+    for text, label in examples:
+        own = Counter(term for terms in terms_of(text) for term in terms)
+        mentions[label].update({term: min(times, 4) for term, times in own.items()})
+        holders.update(own.keys())
+    clean, toxic = (sum(times for term, times in side.items() if holders[term] > 1) for side in mentions)
+    usual = round(100 * (toxic + 1) / (clean + toxic + 2))
+
+    def log_beta(a, b):
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+    def score(term):
+        a, b = (side[term] * (holders[term] > 1 and mentions[1][term] > 0) for side in mentions)
+        priors = ((100 - usual, usual, 1), (1, 19, 0.001))
+        weights = [odds * math.exp(log_beta(a + x, b + y) - log_beta(x, y)) for x, y, odds in priors]
+        share = sum(weight * (b + y) / (a + b + x + y) for weight, (x, y, _) in zip(weights, priors)) / sum(weights)
+        return round(1000 * (math.log(share / (1 - share) * (100 - usual) / usual) - 0.4))
+
+    return score
+
+
+def test_passages_and_scores_match_brute_force(spark):
+    examples = [(text_of(number), int(number % 6 == 0)) for number in range(120)]
+    rows, labels = ([(number, example[part]) for number, example in enumerate(examples)] for part in (0, 1))
+    model = toxicity.fit_toxicity(documents(spark, rows), labelled(spark, labels), thin_near_copies=False)
+    chance, term_score = random.Random(1), plain_term_scores(examples)
+    vocabulary = [*prose(1, 60, syllables=2).split(), *INSULTS, "grobbled", "unseen"]
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(70))) for _ in range(60)]
+
+    scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).collect()
+    for row in scored:
+        scores = [max(map(term_score, terms)) for terms in terms_of(row.text)]
+        expected_by_chance = math.log1p(model.rate * len(scores))
+        rated = ((a, b, model.decay * (s / 1000 - 0.5) - expected_by_chance) for a, b, s in best_segments(scores))
+        passages = [passage for passage in rated if passage[2] > 0]
+        assert [(p.start, p.end, pytest.approx(p.surprise)) for p in row.passages] == passages
+        logit = model.curve[0] + model.curve[1] * math.log1p(sum(surprise for _, _, surprise in passages))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
+    assert {0, 1, 2} <= {len(row.passages) for row in scored}
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     rows = toxicity.score_toxicity(documents(spark, [(n, text_of(n)) for n in range(1000, 1600)]), model).collect()
     assert sum((row.score >= 0.5) == (row.doc_id % 6 == 0) for row in rows) >= 594

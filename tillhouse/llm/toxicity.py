@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.logistic import fit_logistic, sigmoid
-from tillhouse.llm.samples import most_frequent, sample_by_hash
+from tillhouse.llm.samples import sample_by_hash
 from tillhouse.llm.tasks import Columns, let, map_batches, per_value, with_fields
 from tillhouse.llm.words import (
     LETTERS_AND_DIGITS,
@@ -52,7 +52,10 @@ _SEGMENTS = "n_tokens long, segments array<struct<start: int, end: int, score: d
 
 
 class Lexicon(NamedTuple):
-    """For hashes of words and stems, their mentions in clean and in toxic documents, and the documents in all."""
+    """For hashes of words and stems, their mentions in clean and in toxic documents, and the documents in all.
+
+    A term that no toxic example holds is as neutral as an unseen one, and needs no entry.
+    """
 
     keys: np.ndarray
     tallies: np.ndarray
@@ -82,21 +85,22 @@ class _Mentions(NamedTuple):
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 1_000_000
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, thin_near_copies: bool = True
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` labelled ids, chosen by hash, and their ``max_terms`` commonest terms.
+    """Learn from at most ``max_examples`` labelled ids, chosen by hash, and from all their terms.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are ignored. Copies of a text count
-    once, as toxic if any of them is. The tail and the probabilities are calibrated with each example
-    left out of its own counts. A model that has seen no toxic example calls nothing toxic.
+    once, as toxic if any of them is. With ``thin_near_copies``, so do examples of one label whose min-hashes
+    say that they are edited copies. The tail and the probabilities are calibrated with each example left
+    out of its own counts. A model that has seen no toxic example calls nothing toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     chosen = sample_by_hash(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
     texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     with scratch_tables(documents.sparkSession) as store:
         distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("id", F.xxhash64("text"))
-        examples = store(_without_near_copies(store(distinct)))
-        lexicon = _count_terms(examples, max_terms, store)
+        examples = store(_without_near_copies(store(distinct)) if thin_near_copies else distinct)
+        lexicon = _count_terms(examples, store)
 
         def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             index = pd.Index(lexicon.keys)
@@ -226,7 +230,7 @@ def _mentions(codes: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels:
     return _Mentions(keys, term, tallies, codes, entries.reshape(-1, terms.shape[1]))
 
 
-def _count_terms(examples: DataFrame, max_terms: int, store: Callable[[DataFrame], DataFrame]) -> Lexicon:
+def _count_terms(examples: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Lexicon:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             own = _mentions(*_terms(batch["text"]), batch["toxic"].to_numpy())
@@ -235,9 +239,10 @@ def _count_terms(examples: DataFrame, max_terms: int, store: Callable[[DataFrame
 
     terms = map_batches(examples, counted, "key long, clean long, toxic long, holders long").groupBy("key")
     terms = terms.agg(*(F.sum(name).alias(name) for name in _TALLIES)).where(F.col("holders") >= _LEAST_DOCUMENTS)
-    table = most_frequent(store(terms), "holders", "key", max_terms).toArrow()
-    tallies = np.column_stack([table[name].to_numpy().astype(np.int32) for name in _TALLIES])
-    clean, toxic, _ = tallies.sum(axis=0)
+    terms = store(terms)
+    table = terms.where("toxic > 0").select("key", *(F.col(name).cast("int") for name in _TALLIES)).toArrow()
+    tallies = np.column_stack([table[name].to_numpy() for name in _TALLIES])
+    clean, toxic = terms.agg(F.zeroifnull(F.sum("clean")), F.zeroifnull(F.sum("toxic"))).first()
     return Lexicon(table["key"].to_numpy(), tallies, (toxic + 1) / (clean + toxic + 2))
 
 
@@ -276,7 +281,8 @@ def _search(texts: pa.Array, lexicon: Lexicon, index: pd.Index, own_labels: np.n
 def _term_scores(tallies: np.ndarray, toxic_share: float) -> np.ndarray:
     """The posterior log-odds of each term over those of the corpus, less the drift. Equal counts are scored once."""
     clean, toxic, holders = tallies.T
-    kinds, packed = pd.factorize(np.where(holders >= _LEAST_DOCUMENTS, clean.astype(np.int64) * 2**32 + toxic, 0))
+    telling = (holders >= _LEAST_DOCUMENTS) & (toxic > 0)
+    kinds, packed = pd.factorize(np.where(telling, clean.astype(np.int64) * 2**32 + toxic, 0))
     clean, toxic = np.divmod(packed, 2**32)
     usual = min(max(round(toxic_share * _NEUTRAL_MENTIONS), 1), _NEUTRAL_MENTIONS - 1)
     factors = np.arange(1, (clean + toxic).max(initial=0) + _NEUTRAL_MENTIONS)
