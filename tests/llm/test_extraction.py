@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose
+from tillhouse.llm import extraction
 from tillhouse.llm.extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_weights, main_text
 from tillhouse.llm.min_cut import source_side
 
@@ -27,6 +28,11 @@ LAYOUTS = [
     f"""<div class="post has-sidebar"><div class=post-header><h1>Title</h1>Posted today</div><p>{FIRST}</p>
         <h2 class=section-header>Short</h2><p>{SECOND}</p></div><div><p>{NOISE}</p></div>""",
     f"<table><tr><td>{MENU}<td><div title='a > b'>{BODY}<p hidden>{NOISE}</div></table>",
+    f'{MENU}<article class="post tag-cookies">{BODY}</article>',
+    f'<main><article class="post category-social">{BODY}</article></main><div class="comment-list"><p>{NOISE}</div>',
+    f'<div class="page comments-open"><article>{BODY}</article></div>',
+    f'<div id="content">{BODY}</div><article><p>Read on about something else.</p></article>',
+    f'<article><h1>Title</h1><p>{FIRST}<section id="related-work"><h2>Short</h2><p>{SECOND}</section></article>',
 ]
 
 
@@ -52,9 +58,17 @@ def test_inline_markup_references_and_white_space():
     assert main_text(page, PRIOR_WEIGHTS) == "ab c d &lt; é🙂 1 < 2 link e"
 
 
-def test_neighbours_keep_a_lone_link_but_not_a_list_of_links():
+def test_names_within_a_sentence_or_in_code_hide_nothing():
+    page = f"""<article><p>We use <a class="search-link" href=x>binary search</a> to find it.
+        <pre>x = 1.\n<span class="hljs-comment"># a comment</span></pre><p>{FIRST}</article>"""
+    assert main_text(page, PRIOR_WEIGHTS) == f"We use binary search to find it. x = 1. # a comment {FIRST}"
+
+
+def test_neighbours_keep_a_lone_link_but_not_a_list_of_links(monkeypatch):
     page = f"<article><p>{FIRST}<p><a href=x>Source</a><p>{SECOND}{MENU}</article>"
     assert main_text(page, PRIOR_WEIGHTS) == f"{FIRST} Source {SECOND}"
+    monkeypatch.setattr(extraction, "_smoothness", lambda blocks: ())
+    assert main_text(page, PRIOR_WEIGHTS) == f"{FIRST} {SECOND}"
 
 
 def test_odd_pages_with_learnt_weights(spark):

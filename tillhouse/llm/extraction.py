@@ -6,6 +6,7 @@ tree, and make it costly to label them differently. The source side of the minim
 """
 
 import math
+import operator
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -15,18 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.logistic import fit_logistic
-from tillhouse.llm.markup import Block, Zone, blocks_of
+from tillhouse.llm.markup import HEADINGS, SENTENCE_ENDS, Block, Zone, blocks_of
 from tillhouse.llm.min_cut import source_side
 from tillhouse.llm.samples import sample_by_hash
 from tillhouse.llm.tasks import Columns, map_batches, per_value, with_fields
 
-# Weights of a constant, log2 of the length, the share of link text, and ending like a sentence.
-PRIOR_WEIGHTS = (-5.0, 0.7, -4.0, 1.0)
-_PRIOR_STRENGTH = 20.0
-
-# Log-odds that the markup adds. Wording alone counts for at most _WORDING either way, or more against links.
-_ZONE_ODDS = {Zone.ASIDE: -8.0, Zone.FRAME: -8.0, Zone.UNMARKED: 0.0, Zone.MAIN: 2.0, Zone.ARTICLE: 4.0}
-_BESIDE_THE_ARTICLE, _WORDING, _AGAINST_LINKS = -4.0, 2.5, 3.0
+# The classifier's features with their log-odds before it has seen a page. None of them is a veto.
+_PRIOR = {
+    "constant": -5.3,
+    "log_length": 0.5,
+    "link_share": -4.0,
+    "ends_sentence": 1.0,
+    "heading": 0.5,
+    "in_principal": 4.8,
+    "in_article": 1.0,
+    "in_main": 0.6,
+    "in_frame": -7.0,
+    "in_aside": -7.0,
+    "suspect": -1.5,
+}
+PRIOR_WEIGHTS = tuple(_PRIOR.values())
+_PRIOR_STRENGTH_PER_BLOCK = 1.0
+_TELLING_LENGTH = 256
+
+# How much its markup, and holding a title, multiply a container's prose in the contest for the page's principal one.
+_ZONE_FACTORS, _TITLE_FACTOR = {Zone.UNMARKED: 1, Zone.MAIN: 2, Zone.ARTICLE: 3}, 3
 # The cost of parting neighbours in the page, children of one element, and neighbours that are cousins.
 _ADJACENT, _SIBLINGS, _COUSINS = 0.3, 1.2, 0.5
 _CAPACITY_UNIT = 0.01
@@ -49,17 +63,16 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 def fit_block_weights(pages: DataFrame, max_pages: int = 1000) -> tuple[float, ...]:
     """Learn what content reads like from at most ``max_pages`` distinct pages, chosen by hash.
 
-    The labels come from the markup: blocks in an ``article`` are content, and those in menus, footers
-    and the like are not. Without such pages the result is ``PRIOR_WEIGHTS``.
+    No page comes with labels, so the cut under ``PRIOR_WEIGHTS`` supplies them, and the weights of wording and
+    markup alike are fitted to what it decides. Without pages the result is ``PRIOR_WEIGHTS``.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            blocks = [block for page in batch["text"].to_pylist() for block in blocks_of(page)]
-            marked = [block for block in blocks if block.zone not in (Zone.UNMARKED, Zone.MAIN)]
+            pages = [blocks_of(page) for page in batch["text"].to_pylist()]
             yield {
-                "features": [[round(value, 1) for value in _features(block)] for block in marked],
-                "content": [block.zone == Zone.ARTICLE for block in marked],
+                "features": [[round(value, 1) for value in row] for blocks in pages for row in _features(blocks)],
+                "content": [label for blocks in pages for label in _labels(blocks, PRIOR_WEIGHTS)],
             }
 
     texts = pages.select(F.col("html").cast("string").alias("text"))
@@ -68,38 +81,46 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 1000) -> tuple[float, .
     rows = sorted(counted.count().collect())
     features = np.array([row.features for row in rows]).reshape(-1, len(PRIOR_WEIGHTS))
     labels, counts = (np.array([row[name] for row in rows], float) for name in ("content", "count"))
-    return tuple(fit_logistic(features, labels, counts, np.array(PRIOR_WEIGHTS), _PRIOR_STRENGTH).tolist())
+    strength = 1 + _PRIOR_STRENGTH_PER_BLOCK * counts.sum()
+    return tuple(fit_logistic(features, labels, counts, np.array(PRIOR_WEIGHTS), strength).tolist())
 
 
 def main_text(page: str, weights: Sequence[float]) -> str:
     """The article of one page."""
     blocks = blocks_of(page)
-    preferences = [round(odds / _CAPACITY_UNIT) for odds in _content_odds(blocks, weights)]
-    edges = ((one, other, round(cost / _CAPACITY_UNIT)) for one, other, cost in _smoothness(blocks))
-    return " ".join(block.text for block, content in zip(blocks, source_side(preferences, edges)) if content)
+    return " ".join(block.text for block, content in zip(blocks, _labels(blocks, weights)) if content)
 
 
-def _features(block: Block) -> tuple[float, ...]:
-    return 1.0, math.log2(len(block.text)), block.link_share, float(block.text[-1] in ".!?。")
+def _labels(blocks: list[Block], weights: Sequence[float]) -> list[bool]:
+    odds = (sum(map(operator.mul, weights, features)) for features in _features(blocks))
+    edges = ((one, other, round(cost / _CAPACITY_UNIT)) for one, other, cost in _smoothness(blocks))
+    return source_side([round(each / _CAPACITY_UNIT) for each in odds], edges)
 
 
-def _content_odds(blocks: list[Block], weights: Sequence[float]) -> Iterator[float]:
-    """Blocks outside the page's best-marked zone lose odds. Unless that is an article, its fullest element gains."""
-    best_zone = max((block.zone for block in blocks), default=Zone.UNMARKED)
-    prose = Counter()
+def _features(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
+    """The features of each block, in the order of the weights."""
+    principal = _principal(blocks)
     for block in blocks:
-        if block.zone == best_zone:
-            prose[block.parent] += len(block.text) * (1 - block.link_share)
-    fullest = max(prose, key=prose.get, default=None)
-
+        yield (
+            1.0,
+            math.log2(min(len(block.text), _TELLING_LENGTH)),
+            block.link_share,
+            float(block.text[-1] in SENTENCE_ENDS),
+            float(block.tag in HEADINGS),
+            float(principal in (block.container or block.parent, block.container or block.grandparent)),
+            *(float(block.zone == zone and principal == block.container) for zone in (Zone.ARTICLE, Zone.MAIN)),
+            *(float(block.zone == zone) for zone in (Zone.FRAME, Zone.ASIDE)),
+            float(block.suspect),
+        )
+
+
+def _principal(blocks: list[Block]) -> int | None:
+    """The element with the most prose: a marked container or, for unmarked text, a block's parent."""
+    prose, titled = Counter(), {block.container or block.parent for block in blocks if block.tag == "h1"}
     for block in blocks:
-        wording = sum(weight * value for weight, value in zip(weights, _features(block)))
-        odds = _ZONE_ODDS[block.zone] + min(max(wording, -_WORDING - _AGAINST_LINKS * block.link_share), _WORDING)
-        if Zone.UNMARKED <= block.zone < best_zone:
-            odds += _BESIDE_THE_ARTICLE
-        elif Zone.UNMARKED <= block.zone < Zone.ARTICLE:
-            odds += 2.0 if fullest in (block.parent, block.grandparent) else -2.0
-        yield odds
+        factor = _ZONE_FACTORS.get(block.zone, 0)
+        prose[block.container or block.parent] += factor * (1 + len(block.text) * (1 - block.link_share))
+    return max(prose, key=lambda each: prose[each] * (_TITLE_FACTOR if each in titled else 1), default=None)
 
 
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:

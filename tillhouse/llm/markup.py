@@ -14,12 +14,11 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# Class names such as "has-sidebar" describe the page's layout, not the element.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
+SENTENCE_ENDS = ".!?。"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
@@ -42,6 +41,12 @@ _FRAME_NAMES = frozenset(
     subscribe toolbar widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+# Words that only say what kind of box an element is, and first words that make a name a topic or a state.
+_BOX_NAMES = _CONTENT_NAMES | frozenset(
+    """area articles bar block body bottom box buttons col column container form inner item items left links list
+    outer panel posts right section slot stories thread title top unit wrap wrapper""".split()
+)
+_QUALIFIERS = frozenset("cat category format has is no tag topic type with without".split())
 
 
 class Zone(IntEnum):
@@ -55,11 +60,18 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """``parent`` and ``grandparent`` number the block-level elements above the one that holds the text."""
+    """A ``suspect`` block lies under a name that mentions boilerplate without saying that the element is some.
+
+    ``container`` numbers the element that marks the block as content, and is 0 without one. ``parent`` and
+    ``grandparent`` number the block-level elements above the one that holds the text.
+    """
 
     text: str
     link_share: float
+    tag: str
     zone: Zone
+    suspect: bool
+    container: int
     parent: int
     grandparent: int
 
@@ -67,37 +79,54 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     """An open element. ``header_of`` is set within the header of an article, of which only the headings are content."""
 
-    tag: str
-    zone: Zone
-    lineage: tuple[int, int, int]
-    in_link: bool
-    unseen: bool
-    header_of: Zone | None
+    tag: str = ""
+    block_tag: str = ""
+    zone: Zone = Zone.UNMARKED
+    suspect: bool = False
+    container: int = 0
+    lineage: tuple[int, int, int] = (0, 0, 0)
+    in_link: bool = False
+    unseen: bool = False
+    header_of: Zone | None = None
+    is_block: bool = False
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks in page order, with character references decoded and white space collapsed."""
+    """The blocks in page order, with character references decoded and white space collapsed.
+
+    An inline element that is named as boilerplate is a block of its own if it stands between sentences.
+    Within a sentence, or in code, it is text like any other.
+    """
     blocks: list[Block] = []
-    stack, open_tags = [_Element("", Zone.UNMARKED, (0, 0, 0), False, False, None)], Counter()
+    stack, open_tags = [_Element()], Counter()
     pending: list[tuple[str, _Element]] = []
+    in_sentence = False
 
     def end_block() -> None:
+        nonlocal in_sentence
         if text := " ".join("".join(part for part, _ in pending).split()):
             linked = sum(len(part.strip()) for part, element in pending if element.in_link)
             holder = max(pending, key=lambda entry: len(entry[0].strip()))[1]
-            blocks.append(Block(text, min(1.0, linked / len(text)), holder.zone, *holder.lineage[1:]))
+            place = holder.block_tag, holder.zone, holder.suspect, holder.container, *holder.lineage[1:]
+            blocks.append(Block(text, min(1.0, linked / len(text)), *place))
         pending.clear()
+        in_sentence = False
 
     def close(tag: str) -> None:
         while open_tags[tag]:
-            closed = stack.pop().tag
-            open_tags[closed] -= 1
-            if closed == tag:
+            closed = stack.pop()
+            open_tags[closed.tag] -= 1
+            if closed.is_block and pending:
+                end_block()
+            if closed.tag == tag:
                 return
 
     def add_text(text: str) -> None:
+        nonlocal in_sentence
         if text and not stack[-1].unseen:
             pending.append((html.unescape(text), stack[-1]))
+            if visible := pending[-1][0].rstrip():
+                in_sentence = visible[-1] not in SENTENCE_ENDS
 
     done = 0
     for number, token in enumerate(_TOKEN.finditer(page), 1):
@@ -114,26 +143,28 @@ def blocks_of(page: str) -> list[Block]:
                 close("p")
             if tag == "a" or tag in _ENDED_BY_SIBLING and stack[-1].tag == tag:
                 close(tag)
-            stack.append(_opened(stack[-1], tag, token[4], number))
+            runs_on = tag not in _BLOCKS and (in_sentence or open_tags["pre"] + open_tags["code"] > 0)
+            stack.append(_opened(stack[-1], tag, token[4], number, runs_on))
             open_tags[tag] += 1
+            if stack[-1].is_block and pending:
+                end_block()
     add_text(page[done:])
     end_block()
     return blocks
 
 
-def _opened(parent: _Element, tag: str, attribute_text: str, number: int) -> _Element:
+def _opened(parent: _Element, tag: str, attribute_text: str, number: int, runs_on: bool) -> _Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    described = _LAYOUT_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    names = set() if tag in ("html", "body") else {part.lower() for part in _NAME_PART.findall(described)}
     style = attributes.get("style", "").replace(" ", "").lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
+    names, suspect = (set(), False) if runs_on or not attributes or tag in ("html", "body") else _names(attributes)
 
     header_of = parent.header_of
-    if parent.zone == Zone.ASIDE or tag in _ASIDE_TAGS or names & _ASIDE_NAMES:
+    if parent.zone == Zone.ASIDE and tag != "main" or tag in _ASIDE_TAGS or names & _ASIDE_NAMES:
         zone = Zone.ASIDE
     elif tag in ("article", "main") and not (names & _FRAME_NAMES and parent.zone >= Zone.MAIN):
         zone = Zone.ARTICLE if tag == "article" or parent.zone == Zone.ARTICLE else Zone.MAIN
-    elif tag in _HEADINGS and (parent.header_of or "header" in names):
+    elif tag in HEADINGS and (parent.header_of or "header" in names):
         zone = parent.header_of or parent.zone
     elif tag in _FRAME_TAGS or names & _FRAME_NAMES:
         zone = Zone.FRAME
@@ -144,12 +175,35 @@ def _opened(parent: _Element, tag: str, attribute_text: str, number: int) -> _El
     else:
         zone = parent.zone
 
-    inline_boilerplate = tag not in _BLOCKS and zone <= Zone.FRAME < parent.zone
+    is_block = tag in _BLOCKS or zone <= Zone.FRAME < parent.zone
+    starts_content = zone > max(parent.zone, Zone.UNMARKED) and tag not in HEADINGS
     return _Element(
         tag,
+        tag if is_block else parent.block_tag,
         zone,
-        (number, *parent.lineage[:2]) if tag in _BLOCKS else parent.lineage,
+        not starts_content and (parent.suspect or suspect and is_block),
+        number if starts_content else parent.container,
+        (number, *parent.lineage[:2]) if is_block else parent.lineage,
         parent.in_link or tag == "a" and "href" in attributes,
-        parent.unseen or hidden or tag in _UNSEEN or inline_boilerplate,
+        parent.unseen or hidden or tag in _UNSEEN,
         header_of,
+        is_block,
     )
+
+
+def _names(attributes: dict[str, str]) -> tuple[set[str], bool]:
+    """The words that say what an element is, and whether any other word mentions boilerplate.
+
+    The last word of a name that is no mere kind of box decides: ``comment-list`` is comments and ``google-ad``
+    an advert, but ``related-work``, ``comments-open`` and ``tag-cookies`` are only suspect.
+    """
+    names, suspect = set(), False
+    for name in " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role", "itemprop")).split():
+        words = [word.lower() for word in _NAME_PART.findall(name)]
+        named = [word for word in words if word in _ASIDE_NAMES or word in _FRAME_NAMES]
+        heads = [word for word in words if word not in _BOX_NAMES]
+        if words and words[0] not in _QUALIFIERS and (not named or heads[-1] in named):
+            names.update(words)
+        else:
+            suspect |= bool(named)
+    return names, suspect
