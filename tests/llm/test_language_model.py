@@ -1,15 +1,18 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, words
 from tillhouse.llm.language_model import fit_class_model, score_texts
 from tillhouse.llm.word_classes import class_bigrams, exchange
+from tillhouse.llm.words import split_words
 
-SMALL = {"n_classes": 6, "clustered_words": 30, "ending_groups": 16, "common_words": 40}
+SMALL = {"n_classes": 6, "seed_words": 30, "ending_groups": 16, "common_words": 40}
 PARTS = [[f"{part}{number}" for number in range(8)] for part in ("Who", "does", "what")]
 
 
@@ -52,12 +55,40 @@ def test_held_out_text_comes_close_to_its_true_perplexity_and_disorder_does_not(
 
 def test_the_chances_of_all_next_tokens_add_up_to_one(spark):
     model = fit_class_model(documents(spark, [(n, sentences(n)) for n in range(50)]), **SMALL)
-    mass = np.bincount(model.classes[1:25], model.common_counts + 0.1, 6)
+    mass = np.bincount(model.common.labels, model.common_counts + 0.1, 6)
     mass[0] = model.texts + 0.1
-    mass[np.unique(model.classes[25:])] += 0.1
+    mass[np.unique(model.common.by_ending)] += 0.1
     assert 10**model.steps @ mass == pytest.approx(np.ones(6))
 
 
+@pytest.mark.parametrize("common_words, sweeps", [(12, 1), (100, 2)])
+def test_words_beyond_the_seeds_find_their_class_and_scores_match_brute_force(spark, common_words, sweeps):
+    training = [(n, sentences(n)) for n in range(200)] + ODD_ROWS
+    model = fit_class_model(documents(spark, training), 5, 12, 1, sweeps, common_words)
+    stored, (unseen,) = dict(model.vocabulary.select("word", "word_class").collect()), model.common.by_ending
+
+    def class_of(token):
+        return stored.get(int(split_words(pa.array([token])).hashes().view(np.int64)[0]), unseen) if token else 0
+
+    classes = [{class_of(word.lower()) for word in part} for part in PARTS]
+    assert sum(map(len, classes)) == len(set.union(*classes))
+
+    counts, sizes = Counter(token for _, text in training for token in tokens(text)), Counter({unseen: 0.1})
+    known = {token: class_of(token) for token in counts}
+    pairs = Counter(pair for _, text in training for pair in pairwise(map(known.get, [None, *tokens(text)])))
+    for token, count in counts.items():
+        sizes[known[token]] += count + 0.1
+
+    def log_chance(before, token):
+        a, b = class_of(before), class_of(token)
+        step = (pairs[a, b] + sizes[b] / sizes.total()) / (sum(pairs[a, other] for other in range(5)) + 1)
+        return math.log10(step * (counts[token] + 0.1) / sizes[b])
+
+    texts = [sentences(1000), " ".join(sentences(1001).split()[::-1]), "never seen who1 before", "lone", None]
+    expected = [sum(log_chance(*pair) for pair in pairwise([None, *tokens(text)])) for text in texts]
+    assert [row.score for row in sorted(scored(spark, list(enumerate(texts)), model))] == pytest.approx(expected)
+
+
 def test_no_single_move_improves_the_clustering():
     bigrams = np.random.default_rng(3).poisson(2, (12, 12)).astype(float)
 

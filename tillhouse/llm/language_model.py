@@ -1,25 +1,28 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
 The probability of a word is that of its class after the class before, times that of the word within
-its class. Classes come from exchange clustering over the bigram counts of all training text. The
-commonest words are clustered one by one, and each other word with those that end like it, so the
-clustered table has a fixed size. The vocabulary has no such bound: it stays a table in Spark, from
-which only the commonest words are sent to the tasks. The others are looked up by a join.
+its class. Classes come from exchange clustering over the bigram counts of all training text, in two phases.
+The first works on a table of fixed size, with the commonest words one by one and the others grouped by
+their ending. In the second, Spark counts the classes beside every word of the vocabulary, and each word
+moves to the class that suits it best (Uszkoreit and Brants, 2008).
+
+The vocabulary stays a table in Spark. Only the commonest words are sent to the tasks, and the counts and
+classes of the others are looked up by a join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.samples import most_frequent
 from tillhouse.llm.tasks import DOCUMENT_KEY, Columns, keyed_texts, map_batches, map_groups
-from tillhouse.llm.word_classes import class_bigrams, exchange
+from tillhouse.llm.word_classes import class_bigrams, exchange, exchange_at_once
 from tillhouse.llm.words import lists, offsets, run_starts, split_words, sums
 from tillhouse.scratch import materialize, scratch_tables
 
@@ -30,33 +33,54 @@ _ENDING_BYTES = 3
 _PENDING_WORDS = 2_000_000
 
 _WORDS = "word long, ending int, count long"
-_BIGRAMS = "unit int, following array<int>, counts array<long>"
-_PARTIAL = """doc_id long, variant long, n_tokens long, n_known long, word_part double, class_part double,
-    rare array<long>"""
+_NEIGHBOURS = "word long, slots array<int>, counts array<long>"
+# A word that the task does not know, with the classes it has assumed. ``previous`` is set if the word before is
+# such a word too, and ``after`` is null if the next one is.
+_RARE = "rare array<struct<word: long, previous: long, before: short, own: short, after: short>>"
+_PARTIAL = f"doc_id long, variant long, n_tokens long, n_known long, word_part double, class_part double, {_RARE}"
+
+
+class _Lexicon(NamedTuple):
+    """What a task knows: the ``labels`` of some ``words``, and for all others the label of their ending."""
 
+    words: np.ndarray
+    labels: np.ndarray
+    by_ending: np.ndarray
 
-class _Units(NamedTuple):
-    """What is clustered: the end of a text, the first ``singles`` of the ``common`` words, and ``endings`` groups."""
 
-    common: np.ndarray
-    singles: int
-    endings: int
+class _Reading(NamedTuple):
+    """A batch's word hashes with their ranks, -1 if unknown, and their labels with an end around each text."""
 
-    @property
-    def size(self) -> int:
-        return 1 + self.singles + self.endings
+    hashes: np.ndarray
+    ranks: np.ndarray
+    sequence: np.ndarray
+    bounds: np.ndarray
 
-    def of(self, ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        return 1 + np.where((ranks >= 0) & (ranks < self.singles), ranks, self.singles + endings)
+    def places(self) -> np.ndarray:
+        """Where each word stands in the sequence."""
+        return np.flatnonzero(self.sequence != _END)
+
+    def rare(self) -> pa.ListArray:
+        """The unknown words of each text."""
+        words = np.flatnonzero(self.ranks < 0)
+        at, unknown = self.places()[words], np.zeros(len(self.sequence), bool)
+        unknown[at] = True
+        previous = pa.array(self.hashes[words - 1], mask=~unknown[at - 1])
+        after = pa.array(self.sequence[at + 1], mask=unknown[at + 1])
+        fields = [self.hashes[words], previous, self.sequence[at - 1], self.sequence[at], after]
+        entries = pa.StructArray.from_arrays(fields, ["word", "previous", "before", "own", "after"])
+        return lists(np.searchsorted(words, self.bounds), entries)
 
 
 class ClassModel(NamedTuple):
-    """``steps[a, b]`` is log10 of the chance of class ``b`` after ``a``, less that of the smoothed size of ``b``."""
+    """``steps[a, b]`` is log10 of the chance of class ``b`` after ``a``, less that of the smoothed size of ``b``.
+
+    The ``vocabulary`` has the ``count`` and ``word_class`` of the hash of every training ``word``.
+    """
 
     vocabulary: DataFrame
-    units: _Units
+    common: _Lexicon
     common_counts: np.ndarray
-    classes: np.ndarray
     steps: np.ndarray
     texts: int
     tokens: int
@@ -66,57 +90,65 @@ class ClassModel(NamedTuple):
 def fit_class_model(
     documents: DataFrame,
     n_classes: int = 64,
-    clustered_words: int = 2048,
+    seed_words: int = 2048,
     ending_groups: int = 1024,
+    sweeps: int = 1,
     common_words: int = 1 << 19,
 ) -> ClassModel:
     """Count and cluster all words of all rows. A text is its words, with A-Z in lower case, and one end token.
 
-    A null text is empty, repeated rows count each time, and without rows the model is uniform.
-    ``common_words`` bounds what is sent to the tasks and does not change any score.
+    The ``seed_words`` are exchanged until they settle, and all other words in as many ``sweeps`` over the corpus.
+    ``common_words`` bounds what is sent to the tasks. A null text is empty and a long one is read whole.
+    Repeated rows count each time, and without rows the model is uniform.
     """
     if n_classes < 2:
         raise ValueError("the end of a text and the words need a class each")
     texts = keyed_texts(documents).select("text")
-    by_word = map_batches(texts, lambda batches: _count_words(batches, ending_groups), _WORDS).groupBy("word")
-    vocabulary = materialize(by_word.agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
-    common = most_frequent(vocabulary, "count", "word", max(common_words, clustered_words)).toArrow()
-    units = _Units(common["word"].to_numpy(), min(clustered_words, len(common)), ending_groups)
-
-    bigrams = _count_bigrams(texts, units)
-    classes = exchange(bigrams, n_classes)
-    transitions = class_bigrams(bigrams, classes, n_classes)
-
-    types = np.zeros(units.size)
-    for ending, count in vocabulary.groupBy("ending").count().collect():
-        types[1 + units.singles + ending] = count
-    np.subtract.at(types, 1 + units.singles + common["ending"].to_numpy()[: units.singles], 1)
-    types[1 : 1 + units.singles] = 1
-
+    with scratch_tables(documents.sparkSession) as store:
+        by_word = map_batches(texts, lambda batches: _count_words(batches, ending_groups), _WORDS).groupBy("word")
+        vocabulary = store(by_word.agg(F.min("ending").alias("ending"), F.sum("count").alias("count")))
+        seeds = most_frequent(vocabulary, "count", "word", seed_words).toArrow()["word"].to_numpy()
+        units = np.arange(1 + len(seeds) + ending_groups)
+        bigrams = _count_bigrams(texts, _Lexicon(seeds, units[1:-ending_groups], units[-ending_groups:]), len(units))
+        classes = exchange(bigrams, n_classes)
+        transitions = class_bigrams(bigrams, classes, n_classes)
+        lexicon = _Lexicon(seeds, classes[1:-ending_groups], classes[-ending_groups:])
+        vocabulary = _seeded(vocabulary, lexicon)
+
+        for _ in range(max(sweeps, 1)):
+            vocabulary = materialize(_exchanged(texts, vocabulary, lexicon, len(seeds), transitions))
+            common = most_frequent(vocabulary, "count", "word", max(common_words, seed_words)).toArrow()
+            lexicon = lexicon._replace(words=common["word"].to_numpy(), labels=common["word_class"].to_numpy())
+            transitions = _count_transitions(texts, vocabulary, lexicon, n_classes, store)
+
+    types = np.zeros(n_classes)
+    for word_class, count in vocabulary.groupBy("word_class").count().collect():
+        types[word_class] = count
     # Each class that an unseen word can fall into keeps room for one.
-    open_classes = np.bincount(classes[-ending_groups:], minlength=n_classes) > 0
-    sizes = transitions.sum(axis=0) + SMOOTHING * (np.bincount(classes, types, n_classes) + open_classes)
+    open_classes = np.bincount(lexicon.by_ending, minlength=n_classes) > 0
+    sizes = transitions.sum(axis=0) + SMOOTHING * (types + open_classes)
     sizes[_END] += SMOOTHING
     chances = (transitions + sizes / sizes.sum()) / (transitions.sum(axis=1, keepdims=True) + 1)
     steps = np.log10(np.maximum(chances, 1e-300) / np.maximum(sizes, SMOOTHING))
-    n_texts = int(bigrams[:, _END].sum())
-    totals = n_texts, int(bigrams.sum()), int(types.sum()) + (n_texts > 0)
-    return ClassModel(vocabulary.drop("ending"), units, common["count"].to_numpy(), classes, steps, *totals)
+    n_texts = int(transitions[:, _END].sum())
+    totals = n_texts, int(transitions.sum()), int(types.sum()) + (n_texts > 0)
+    return ClassModel(vocabulary, lexicon, common["count"].to_numpy(), steps, *totals)
 
 
 def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     """For each row ``doc_id``, ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``.
 
     ``base_score`` is the same under a unigram model with the same smoothing, for comparison. Words are
-    compared by 64-bit hashes. A null or empty text is the end token alone. Each row is scored by its own
-    text, whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
+    compared by 64-bit hashes, and an unseen one has the class of its ending. A null or empty text is the end
+    token alone. Each row is scored by its own whole text, however long, whether its id is null or repeated.
+    Other columns are ignored, and no rows give no rows.
     """
-    units, common_counts, classes, steps, n_texts = model[1:6]
+    lexicon, common_counts, steps, n_texts = model[1:5]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index, logs = pd.Index(units.common), np.append(np.log10(common_counts + SMOOTHING), math.log10(SMOOTHING))
-        for batch in batches:
-            hashes, ranks, sequence, bounds = _read(batch["text"], units, index)
+        logs = np.append(np.log10(common_counts + SMOOTHING), math.log10(SMOOTHING))
+        for batch, reading in _read(batches, lexicon):
+            _, ranks, sequence, bounds = reading
             tokens = np.diff(bounds) + 1
             yield {
                 "doc_id": batch["doc_id"],
@@ -124,16 +156,18 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
                 "n_tokens": tokens,
                 "n_known": sums(ranks >= 0, bounds) + (n_texts > 0),
                 "word_part": sums(logs[ranks], bounds) + math.log10(n_texts + SMOOTHING),
-                "class_part": sums(steps[classes[sequence[:-1]], classes[sequence[1:]]], offsets(tokens)),
-                "rare": lists(offsets(sums(ranks < 0, bounds)), hashes[ranks < 0]),
+                "class_part": sums(steps[sequence[:-1], sequence[1:]], offsets(tokens)),
+                "rare": reading.rare(),
             }
 
+    step_of = F.from_json(F.lit(str(steps.ravel().tolist())), "array<double>")
     with scratch_tables(documents.sparkSession) as store:
         partial = store(map_batches(keyed_texts(documents), score, _PARTIAL))
         # Rare words were scored as unseen. Those that the vocabulary holds are made up for here.
-        rare = partial.select(*DOCUMENT_KEY, F.explode("rare").alias("word"))
-        gains = rare.join(model.vocabulary, "word").select(
-            *DOCUMENT_KEY, F.log10(F.col("count") / SMOOTHING + 1).alias("gain")
+        gains = _looked_up(partial.select(*DOCUMENT_KEY, F.inline("rare")), model.vocabulary).select(
+            *DOCUMENT_KEY,
+            F.log10(F.col("count") / SMOOTHING + 1).alias("gain"),
+            sum(F.zeroifnull(sign * step_of[cell]) for cell, sign in _corrections(len(steps))).alias("shift"),
         )
         shared = ("n_tokens", "n_known", "word_part", "class_part")
         merged = partial.drop("rare").unionByName(gains, allowMissingColumns=True).groupBy(DOCUMENT_KEY)
@@ -141,11 +175,11 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
             *(F.max(name).alias(name) for name in shared),
             F.count("n_tokens").alias("copies"),
             F.count("gain").alias("found"),
-            F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"),
+            *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("gain", "shift")),
         )
         word_part = F.col("word_part") + F.col("gain") / F.col("copies")
         base = word_part - F.col("n_tokens") * math.log10(model.tokens + SMOOTHING * (model.types + 1))
-        total = word_part + F.col("class_part")
+        total = word_part + F.col("class_part") + F.col("shift") / F.col("copies")
         return materialize(
             merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
                 "doc_id",
@@ -181,44 +215,120 @@ def _count_words(batches: Iterator[pa.RecordBatch], ending_groups: int) -> Itera
         yield columns(totals(pending))
 
 
-def _read(texts: pa.Array, units: _Units, index: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, their ranks (-1 if not common), the units with an end around each text, and the texts' bounds."""
-    words = split_words(texts, lower=True)
-    hashes = words.hashes().view(np.int64)
-    ranks = index.get_indexer(hashes)
-    endings = (words.endings(_ENDING_BYTES) % np.uint64(units.endings)).astype(np.int64)
-    return hashes, ranks, np.insert(units.of(ranks, endings), words.bounds, _END), words.bounds
+def _read(batches: Iterator[pa.RecordBatch], lexicon: _Lexicon) -> Iterator[tuple[pa.RecordBatch, _Reading]]:
+    index, labels = pd.Index(lexicon.words), np.append(lexicon.labels, lexicon.by_ending)
+    for batch in batches:
+        words = split_words(batch["text"], lower=True)
+        hashes = words.hashes().view(np.int64)
+        ranks = index.get_indexer(hashes)
+        endings = (words.endings(_ENDING_BYTES) % np.uint64(len(lexicon.by_ending))).astype(np.int64)
+        sequence = np.insert(labels[np.where(ranks < 0, len(index) + endings, ranks)], words.bounds, _END)
+        yield batch, _Reading(hashes, ranks, sequence, words.bounds)
+
+
+def _count_bigrams(texts: DataFrame, lexicon: _Lexicon, size: int) -> np.ndarray:
+    """How often each of ``size`` labels follows each other."""
+    return _summed(_partial_bigrams(texts, lexicon, size, with_rare=False), size)
 
 
-def _count_bigrams(texts: DataFrame, units: _Units) -> np.ndarray:
-    """How often each unit follows each other. Tasks count into a table of their own, and its rows are summed."""
-    singles = units._replace(common=units.common[: units.singles])
+def _count_transitions(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: _Lexicon, size: int, store: Callable[[DataFrame], DataFrame]
+) -> np.ndarray:
+    """How often each class follows each other, with every word in the class that the vocabulary gives it."""
+    partial = store(_partial_bigrams(texts, lexicon, size, with_rare=True))
+    moves = (F.struct(cell.alias("cell"), F.lit(sign).alias("count")) for cell, sign in _corrections(size))
+    corrections = _looked_up(partial.select(F.inline("rare")), vocabulary).select(F.inline(F.array(*moves)))
+    return _summed(partial.select("cell", "count").union(corrections), size)
 
-    def rows_of(names: np.ndarray, table: np.ndarray) -> Columns:
-        row, column = np.nonzero(table)
-        firsts = run_starts(row)
-        bounds, counts = np.append(firsts, len(row)), table[row, column]
-        return {"unit": names[row[firsts]], "following": lists(bounds, column), "counts": lists(bounds, counts)}
 
-    def add_rows(table: np.ndarray, places: np.ndarray, rows: pa.RecordBatch) -> None:
-        row = np.repeat(places, rows["counts"].value_lengths().to_numpy())
-        column, counts = (rows[name].flatten().to_numpy() for name in ("following", "counts"))
-        np.add.at(table.ravel(), row * singles.size + column, counts)
+def _partial_bigrams(texts: DataFrame, lexicon: _Lexicon, size: int, with_rare: bool) -> DataFrame:
+    """Each task's ``count`` for each ``cell`` of the table of label bigrams, and if asked its unknown words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index, table = pd.Index(singles.common), np.zeros((singles.size, singles.size), np.int64)
+        table = np.zeros(size * size, np.int64)
+        for _, reading in _read(batches, lexicon):
+            np.add.at(table, reading.sequence[:-1] * size + reading.sequence[1:], 1)
+            if with_rare:
+                yield {"rare": reading.rare()}
+        cells = np.flatnonzero(table)
+        yield {"cell": cells, "count": table[cells]}
+
+    return map_batches(texts, count, f"cell int, count long, {_RARE}")
+
+
+def _summed(partial: DataFrame, size: int) -> np.ndarray:
+    cells, counts = partial.dropna(subset="cell").groupBy("cell").sum("count").toArrow().columns
+    return np.bincount(cells.to_numpy(), counts.to_numpy(), size * size).reshape(size, size).astype(float)
+
+
+def _looked_up(rare: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Unknown words with the ``count`` and ``word_class`` that the vocabulary has, and the ``previous_class``."""
+    earlier = vocabulary.select(F.col("word").alias("previous"), F.col("word_class").alias("previous_class"))
+    paired = rare.dropna(subset="previous").join(earlier, "previous", "left")
+    return paired.unionByName(rare.where("previous IS NULL"), allowMissingColumns=True).join(vocabulary, "word", "left")
+
+
+def _corrections(size: int) -> list[tuple[Column, int]]:
+    """The cells of the bigrams into and out of a looked-up word: as they are with 1, and as assumed with -1."""
+    before, own, after = (F.col(name).cast("int") for name in ("before", "own", "after"))
+    true_before, true_own = F.coalesce("previous_class", before), F.coalesce("word_class", own)
+    true, assumed = (true_before * size + true_own, true_own * size + after), (before * size + own, own * size + after)
+    return [(cell, 1) for cell in true] + [(cell, -1) for cell in assumed]
+
+
+def _seeded(vocabulary: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """The vocabulary with the classes of the first phase."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        index, labels = pd.Index(lexicon.words), np.append(lexicon.labels, lexicon.by_ending)
         for batch in batches:
-            sequence = _read(batch["text"], singles, index)[2]
-            np.add.at(table.ravel(), sequence[:-1] * singles.size + sequence[1:], 1)
-        yield rows_of(np.arange(singles.size), table)
-
-    def merge(batch: pa.RecordBatch) -> Iterator[Columns]:
-        names, places = np.unique(batch["unit"].to_numpy(), return_inverse=True)
-        table = np.zeros((len(names), singles.size), np.int64)
-        add_rows(table, places, batch)
-        yield rows_of(names, table)
-
-    bigrams = np.zeros((singles.size, singles.size), np.int64)
-    for rows in map_groups(map_batches(texts, count, _BIGRAMS), "unit", merge, _BIGRAMS).toArrow().to_batches():
-        add_rows(bigrams, rows["unit"].to_numpy().astype(np.int64), rows)
-    return bigrams.astype(float)
+            ranks = index.get_indexer(batch["word"].to_numpy())
+            classes = labels[np.where(ranks < 0, len(index) + batch["ending"].to_numpy(), ranks)]
+            yield {"word": batch["word"], "count": batch["count"], "word_class": classes}
+
+    return map_batches(vocabulary, label, "word long, count long, word_class int")
+
+
+def _exchanged(
+    texts: DataFrame, vocabulary: DataFrame, lexicon: _Lexicon, seeds: int, transitions: np.ndarray
+) -> DataFrame:
+    """The vocabulary after one sweep over all words but the seeds.
+
+    A word has one slot for each class after it and one for each class before it. Spark sums the slots, so a
+    word reaches Python with at most twice as many rows as there are classes, however often it occurs.
+    """
+    size = len(transitions)
+
+    def summed(pending: list[np.ndarray]) -> Columns:
+        hashes, after, before = np.hstack(pending)
+        codes, words = pd.factorize(hashes)
+        keys = np.concatenate([2 * size * codes + after, 2 * size * codes + size + before])
+        keys, counts = np.unique(keys, return_counts=True)
+        bounds = np.append(run_starts(keys // (2 * size)), len(keys))
+        return {"word": words, "slots": lists(bounds, keys % (2 * size)), "counts": lists(bounds, counts)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pending = []
+        for _, reading in _read(batches, lexicon):
+            free = (reading.ranks < 0) | (reading.ranks >= seeds)
+            at = reading.places()[free]
+            pending.append(np.stack([reading.hashes[free], reading.sequence[at + 1], reading.sequence[at - 1]]))
+            if sum(part.shape[1] for part in pending) > _PENDING_WORDS // 2:
+                yield summed(pending)
+                pending = []
+        if pending:
+            yield summed(pending)
+
+    def move(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words, beside = batch.filter(batch["slot"].is_null()), batch.filter(batch["slot"].is_valid())
+        table = np.zeros((len(words), 2 * size))
+        row = np.searchsorted(words["word"].to_numpy(), beside["word"].to_numpy())
+        table[row, beside["slot"].to_numpy()] = beside["count"].to_numpy()
+        classes = exchange_at_once(table[:, :size], table[:, size:], words["word_class"].to_numpy(), transitions)
+        yield {"word": words["word"], "count": words["count"], "word_class": classes}
+
+    own = vocabulary.select("word", F.array(F.lit(None)).alias("slots"), F.array("count").alias("counts"), "word_class")
+    dealt = map_batches(texts, count, _NEIGHBOURS).unionByName(own, allowMissingColumns=True).repartition("word")
+    each = dealt.select("word", "word_class", F.inline(F.arrays_zip("slots", "counts")))
+    slots = each.groupBy("word", F.col("slots").alias("slot"), "word_class").agg(F.sum("counts").alias("count"))
+    return map_groups(slots, "word", move, "word long, count long, word_class int", is_dealt=True)

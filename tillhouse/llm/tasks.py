@@ -47,11 +47,12 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, is_dealt: bool = False
 ) -> DataFrame:
     """Run ``work`` on batches that are sorted by an integer key and never divide the rows of a key.
 
     Unlike ``applyInArrow`` this makes one call for thousands of small groups. The caller bounds their size.
+    If ``is_dealt``, the rows of each key already share a partition.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -66,7 +67,7 @@ def map_groups(
         if held:
             yield from work(pa.concat_batches(held))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), task, schema)
+    return map_batches((rows if is_dealt else rows.repartition(key)).sortWithinPartitions(key), task, schema)
 
 
 def groups(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,9 @@ import numpy as np
 
 _SWEEPS = 12
 
+# The nats that a word must gain to leave its class. Without them, one seen once would go wherever that once fits.
+_INERTIA = 8.0
+
 
 def exchange(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     """A class for each row of a square table of bigram counts. Row 0, the end of a text, keeps class 0 to itself.
@@ -40,6 +43,19 @@ def exchange(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     return classes
 
 
+def exchange_at_once(after: np.ndarray, before: np.ndarray, classes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Better classes for words that are each small beside their class, given the counts of their neighbours' classes.
+
+    Such a word hardly changes the ``table`` of class bigrams. What the likelihood gains by its move is then the
+    likelihood of its own bigrams in the new class, and all words can be weighed side by side.
+    """
+    logs = np.log(table + 0.5)
+    leaving, entering = (logs - np.log((table + 0.5).sum(axis=axis, keepdims=True)) for axis in (1, 0))
+    gains = after @ leaving.T + before @ entering
+    gains[np.arange(len(classes)), classes] += _INERTIA
+    return 1 + gains[:, 1:].argmax(axis=1)
+
+
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """The counts summed over the classes of both words."""
     membership = np.eye(n_classes)[classes]
