@@ -52,3 +52,10 @@ def test_a_cleaning_stage_returns_the_columns_it_was_given(spark, corpus, name,
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_the_same_one_of_two_rows_with_one_id_and_text_stays_in_any_order(spark):
+    rows = [(1, "one text", "web"), (1, "one text", None), (1, "one text", "books")]
+    frames = (spark.createDataFrame(order, "doc_id long, text string, others string") for order in (rows, rows[::-1]))
+    first, second = (corpus_pipeline.drop_near_duplicates(spark, frame.coalesce(1), "").collect() for frame in frames)
+    assert first == second and len(first) == 1

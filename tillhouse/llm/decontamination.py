@@ -35,8 +35,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     shared window), the ids of the items concerned as sorted strings in ``items``, and ``contaminated``.
 
     A null text has no words, in a document or an item. An item without an id marks words but is not
-    listed. Repeated items count once. Each document row is judged by its own text, whether its id is
-    null or repeated. Other columns are ignored, and an empty benchmark contaminates nothing.
+    listed. Repeated items count once. Each document row is judged by its own whole text, however long, whether
+    its id is null or repeated. Other columns are ignored, and an empty benchmark contaminates nothing.
     """
     sized = keyed_texts(documents).select(
         *DOCUMENT_KEY, F.coalesce(F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)), F.lit(0)).alias("n_words")

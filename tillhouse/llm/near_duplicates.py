@@ -78,9 +78,9 @@ def similarity_classes(
     or more. Shingles are compared by 58-bit hashes. ``region_bytes`` bounds the texts joined at once in
     a task, and ``word_counters`` the table that ranks words by rarity; neither changes the result.
 
-    A null or blank text has no shingles and no links. A row without an id takes no part and has a null
-    component. Rows of one id are one node with the links of all its texts, and each is returned. Other
-    columns are ignored, and no rows give no rows.
+    A null or blank text has no shingles and no links, and a very long one is compared whole. A row without an id
+    takes no part and has a null component. Rows of one id are one node with the links of all its texts, and
+    each is returned. Other columns are ignored, and no rows give no rows.
     """
     with scratch_tables(documents.sparkSession) as store:
         join = _Join(documents, shingle_words, percent, region_bytes, word_counters, store)
@@ -110,13 +110,17 @@ def similar_pairs(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each class, with all its columns: that of the least id.
 
-    Of rows that repeat both id and text one stays. Rows without an id are in no class.
+    Of rows that repeat both id and text, that with the least hash of its other columns stays. Rows
+    without an id are in no class.
     """
     classes = similarity_classes(documents, shingle_words, percent)
     # A merge join leaves the rows in the order that finding repeated rows needs, so the texts move once.
     later = classes.where("doc_id != component_id").select("doc_id").hint("merge")
     kept = documents.join(later, "doc_id", "left_anti").select(*(documents[name] for name in documents.columns))
-    return kept.dropDuplicates(["doc_id", "text"])
+    others = F.struct(F.lit(0), *(kept[name] for name in kept.columns if name not in ("doc_id", "text")))
+    chosen = kept.groupBy("doc_id", "text").agg(F.min_by(others, F.xxhash64(F.to_json(others))).alias("others"))
+    columns = (F.col(name) if name in ("doc_id", "text") else F.col("others")[name] for name in kept.columns)
+    return chosen.select(*columns).toDF(*kept.columns)
 
 
 class _Join:

@@ -55,7 +55,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     A null text has no words. A row without an id takes no part and loses nothing. Rows that repeat
     both id and text are one document and get the same result; different texts of one id are ordered
-    by their hash. Other columns are ignored, and no rows give no rows.
+    by their hash. A very long text is parsed whole. Other columns are ignored, and no rows give no rows.
     """
     factors = repeated_factors(documents, window)
     by_document = factors.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "length")).alias("factors"))
