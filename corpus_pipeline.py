@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from tillhouse.llm import bpe, decontamination, near_duplicates, secrets, toxicity
 from tillhouse.llm.corpus import WORD_BPE, held_out, read_table, tokenizer_path
 from tillhouse.scratch import materialize, scratch_tables
+from tillhouse.session import configured
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SETTING, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than toxic. Null and empty texts hold no evidence."""
+    """Keep the documents that are more likely clean than toxic.
+
+    Null and empty texts hold no evidence and stay. A very long text is scored whole, repeated rows stay or go
+    together, and no rows give no rows.
+    """
     _use_small_batches(spark)
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out(5)))
     return docs.where(toxicity.assess(F.col("text"), model)["score"] < 0.5)
@@ -23,19 +28,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of texts that share 80% of their five-word shingles.
 
-    Texts without words and rows without an id are in no class. Of rows that repeat id and text, one stays.
+    Texts without words and rows without an id are in no class. Of rows that repeat id and text, always
+    the same one stays. A very long text is compared whole, and no rows give no rows.
     """
     _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that share no ten words in a row with a benchmark item, as null and empty texts do."""
+    """Keep the documents that share no ten words in a row with a benchmark item, as null and empty texts do.
+
+    A very long text is searched whole, repeated rows stay or go together, and no rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mask and bring ``n_chars`` up to date. All rows stay, and clean ones as they are."""
+    """Replace each secret by a mask and bring ``n_chars`` up to date.
+
+    All rows stay, repeated ones too, and null, empty and clean texts as they are. A very long text is scanned
+    whole, and no rows give no rows.
+    """
     found = secrets.find_secrets(docs.select(F.struct("*").alias("row"), "text"))
     masked = found.select("row", "secrets", secrets.redact(F.col("text"), F.col("secrets")).alias("text"))
     changed = {
@@ -46,7 +59,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``token_ids`` and a digest of what they decode to. A null text has no tokens."""
+    """Give each row its ``token_ids`` and a digest of what they decode to.
+
+    Null and empty texts have no tokens. A very long text is encoded whole, a repeated row each time, and no
+    rows give no rows.
+    """
     _use_small_batches(spark)
     return bpe.encode(docs, tokenizer_path(WORD_BPE), round_trip=True).select(
         "doc_id",
@@ -59,7 +76,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def _use_small_batches(spark: SparkSession) -> None:
     """Texts fill Spark's 64 MB batches, which lie outside the heap on both sides. A session's own choice stays."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "1m")
+        spark.conf.set(_BATCH_SETTING, _SMALL_BATCH)
 
 
 STAGES = [
@@ -72,10 +89,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    A stage that is called on its own leaves Arrow batches small for its lazy result; this restores the setting.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with scratch_tables(spark) as store:
+    batch_bytes = spark.conf.get(_BATCH_SETTING, None) or _SMALL_BATCH
+    with configured(spark, _BATCH_SETTING, batch_bytes), scratch_tables(spark) as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
