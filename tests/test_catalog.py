@@ -1,15 +1,18 @@
 """Reading all layers by name from a session that knows nothing else."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_spec, at, deliver, load, records, stored_files, values
+from tests.support import assert_matches_spec, at, deliver, frame, load, records, stored_files, values
 from tillhouse.models import jobs as build
 from tillhouse.models.gold import GOLD_TABLES
 from tillhouse.models.layers import SILVER_VIEWS, Layers
+from tillhouse.models.warehouse import Warehouse
 from tillhouse.plans import jobs
 from tillhouse.plans.publishing import Namespaces
+from tillhouse.quality import lineage
 from tillhouse.session import side_by_side
 from tillhouse.settings import AS_OF
 from tillhouse.sources import schemas
@@ -17,7 +20,7 @@ from tillhouse.sources.catalog import NamespaceTaken, quoted
 from tillhouse.sources.jobs import compact_bronze
 
 
-def test_a_long_lived_reader_follows_loads_compaction_refreshes_and_rollbacks(spark, tmp_path, messy_tables, messy_bronze):
+def test_one_reader_follows_loads_compaction_refreshes_and_rollbacks(spark, tmp_path, messy_tables, messy_bronze):
     def arrive(piece):
         return load(spark, tmp_path / "my bronze", str(piece), **{n: messy_tables[n][piece::2] for n in schemas.BRONZE})
 
@@ -26,7 +29,7 @@ def test_a_long_lived_reader_follows_loads_compaction_refreshes_and_rollbacks(sp
 
     def assert_match(layer, names):
         views = {name: reader.table(f"retail_{layer}.{name}") for name in names}
-        side_by_side(reader, *(lambda name=name: assert_matches_spec(views[name], name, messy_bronze) for name in names))
+        side_by_side(reader, *(partial(assert_matches_spec, views[name], name, messy_bronze) for name in names))
 
     source, target, reader = arrive(0), str(tmp_path / "my gold"), spark.newSession()
     reader.conf.set("spark.sql.session.timeZone", "America/Chicago")
@@ -47,18 +50,22 @@ def test_a_long_lived_reader_follows_loads_compaction_refreshes_and_rollbacks(sp
     jobs.publish_catalog(spark, source, target, fixed_date=AS_OF)
     assert_match("gold", GOLD_TABLES)
     assert stored_files(tmp_path) == written and reader.table("retail_data_quality.test_results").count() == 5
-    kinds = {table.tableType for table in reader.catalog.listTables("retail_gold")}
+    kinds = {reader.catalog.getTable(f"retail_gold.{name}").tableType for name in GOLD_TABLES}
     assert kinds == {"EXTERNAL"} and reader.catalog.listColumns("retail_gold.fct_sales")[-1].isPartition
 
+    tag = {"table_name": "raw_customers", "column_name": "email", "masking_rule": "nullify"}
+    lineage.propagate_tags(Warehouse(spark, target), frame(spark, "column_tags", [tag]))
     jobs.roll_back_release(spark, target)
     assert sizes("gold", GOLD_TABLES) == first
+    assert values(reader.table("retail_gold.masked_dim_customer"), "email") == [(None,)] * first[0]
 
 
 def test_views_follow_the_date_and_withdrawals_and_a_namespace_serves_one_warehouse(spark, tmp_path):
     names, today = Namespaces("raw", "clean", "star", "tested"), datetime.now(timezone.utc).date()
     line = {"quantity": 1, "total_amount": 1, "_ingested_at": at("2025-01-01")}
     sales = [line | {"transaction_id": system, "_source_system": system} for system in ("till", "o'clock")]
-    source = deliver(tmp_path / "in", raw_transactions=sales, raw_customers=[{"customer_id": "C", "signup_date": today}])
+    customers = [{"customer_id": "C", "signup_date": today}]
+    source = deliver(tmp_path / "in", raw_transactions=sales, raw_customers=customers)
     target, other = str(tmp_path / "out"), str(tmp_path / "other")
     jobs.publish_catalog(spark, source, target, names)
     assert records(spark.table("clean.stg_customers"))[0]["days_since_signup"] in (0, 1)

@@ -85,14 +85,14 @@ def test_readers_see_every_row_once_after_a_stop(spark, table, sales, monkeypatc
 
 
 def test_files_that_differ_in_one_value_replace_nothing(spark, table, sales, monkeypatch):
-    stage, damaged = AppendTable.stage_pack, F.nullif(F.col("transaction_id"), F.lit("T007"))
-    monkeypatch.setattr(AppendTable, "stage_pack", lambda own, rows: stage(own, rows.withColumn("transaction_id", damaged)))
+    stage, damaged = AppendTable.stage_pack, {"transaction_id": F.nullif(F.col("transaction_id"), F.lit("T007"))}
+    monkeypatch.setattr(AppendTable, "stage_pack", lambda own, rows: stage(own, rows.withColumns(damaged)))
     with pytest.raises(VerificationFailed):
         compaction.compact(table)
     assert values(table.read()) == in_three_loads(spark, sales)
 
 
-def test_merges_streams_and_the_index_take_only_unseen_loads_from_a_pack(spark, tmp_path, table, messy_tables, messy_bronze):
+def test_followers_take_only_unseen_loads_from_a_pack(spark, tmp_path, table, messy_tables, messy_bronze):
     lookups = {name: messy_tables[name] for name in ("raw_products", "raw_stores")}
     source, warehouse = load(spark, tmp_path / "in", "lookups", **lookups), Warehouse(spark, str(tmp_path / "out"))
     merge_fct_sales(spark, source, warehouse.root, cutoffs=[])

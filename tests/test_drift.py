@@ -81,7 +81,8 @@ def test_absent_is_not_null_and_the_last_of_a_repeated_key_counts(spark, tmp_pat
 def test_odd_and_damaged_records_match_brute_force(spark, tmp_path):
     chance, sound = random.Random(2), r'{"k1": "a\"1", "quantity": -10.5e+3, "n": {"x\\": [1, "2"], "y": 0}, "z": ""}'
     places = (chance.randrange(len(sound)) for _ in range(400))
-    damaged = [sound[:at] + chance.choice(['"', "\\", "0", ":", ",", "}", ""]) + sound[at + chance.randrange(2) :] for at in places]
+    marks = ['"', "\\", "0", ":", ",", "}", ""]
+    damaged = [sound[:place] + chance.choice(marks) + sound[place + chance.randrange(2) :] for place in places]
     folder = sent(tmp_path, ODD + damaged)
     assert set(values(detect_schema_drift(spark, folder))) == brute_force(folder)
 

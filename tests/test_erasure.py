@@ -7,12 +7,11 @@ import pytest
 
 from tests.support import (
     Stop,
-    arrow_table,
     assert_matches_spec,
-    assert_same_rows,
     at,
     data_folder,
     deliver,
+    frame,
     load,
     records,
     stop_once,
@@ -46,8 +45,8 @@ def by_hand(tables):
 
 
 def test_a_stopped_erasure_resumes_and_leaves_no_trace_in_any_file(spark, tmp_path, monkeypatch, messy_tables):
-    stored = tmp_path / "stored"
-    source, warehouse = load(spark, stored / "bronze", "opening", **messy_tables), Warehouse(spark, str(stored / "gold"))
+    stored, warehouse = tmp_path / "stored", Warehouse(spark, str(tmp_path / "stored" / "gold"))
+    source = load(spark, stored / "bronze", "opening", **messy_tables)
     jobs.rebuild_warehouse(spark, source, warehouse.root)
     load(spark, stored / "bronze", "harmless", raw_transactions=[{"transaction_id": "void"}])
     jobs.merge_fct_sales(spark, source, warehouse.root, cutoffs=[])
@@ -65,8 +64,8 @@ def test_a_stopped_erasure_resumes_and_leaves_no_trace_in_any_file(spark, tmp_pa
     erased["raw_transactions"].append({"transaction_id": "void"})
     expected = deliver(tmp_path / "expected", **erased)
     for name in erasure.PERSONAL_TABLES:
-        found, wanted = records(Bronze(spark, source).scan(name)), arrow_table(name, erased[name]).to_pylist()
-        assert_same_rows(*([row | {"row_image": str(row.get("row_image"))} for row in rows] for rows in (found, wanted)))
+        found, wanted = records(Bronze(spark, source).scan(name)), records(frame(spark, name, erased[name]))
+        assert sorted(map(repr, found)) == sorted(map(repr, wanted))
     for name in ("dim_customer", "fct_sales", "fct_daily_sales"):
         assert_matches_spec(warehouse.read(name), name, expected)
 
@@ -89,13 +88,17 @@ def test_a_tie_is_decided_anew_and_files_of_other_writers_are_reported_not_remov
     source, target = deliver(tmp_path / "in", raw_transactions=sales, customer_feed=feed), str(tmp_path / "out")
     assert values(build.fct_sales(spark, source, target), "customer_id", "total_amount") == [("C2", 2)]
 
-    delivered = stored_files(source)
+    delivered, second = stored_files(source), Warehouse(spark, str(tmp_path / "second"))
+    build.fct_sales(spark, source, second.root)
     left = jobs.erase_customers(spark, source, target).where("NOT removed")
     assert values(left, "folder") == [(f"{source}/raw_transactions.parquet/part-0000.parquet",)]
     assert delivered.items() <= stored_files(source).items()
     assert values(Warehouse(spark, target).read("fct_sales"), "customer_id", "total_amount") == [("C1", 1)]
     assert values(Bronze(spark, source).table("raw_transactions").live(), "customer_id") == [(None,), ("C1",)]
 
+    jobs.erase_customers(spark, source, second.root)
+    assert values(second.read("fct_sales"), "customer_id") == [("C1",)] and len(stored_files(second.root)) == 1
+
 
 def test_delivered_files_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="delivered files"):

@@ -48,11 +48,10 @@ def test_a_key_is_tied_only_if_its_newest_rows_differ(spark, tmp_path):
 
 
 def test_null_and_empty_are_two_bad_values_and_a_repeated_store_fails_twice(spark, tmp_path):
-    sold = [("good", " ONLINE", DAY, 1), ("good", " ", None, 2), ("kiosk", None, DAY, 4), ("unknown", None, DAY + timedelta(1), 8)]
-    lines = [
-        dict(zip(("store_id", "channel", "transaction_date", "total_amount"), line), transaction_id=str(line), quantity=1)
-        for line in sold
-    ]
+    sold = [("good", " ONLINE", DAY, 1), ("good", " ", None, 2)]
+    sold += [("kiosk", None, DAY, 4), ("unknown", None, DAY + timedelta(1), 8)]
+    columns = ("store_id", "channel", "transaction_date", "total_amount")
+    lines = [dict(zip(columns, line), transaction_id=str(line), quantity=1) for line in sold]
     kinds = [("good", "Outlet "), ("kiosk", "Kiosk"), ("kiosk", "kiosk")]
     stores = [{"store_id": store, "store_type": kind, "region": "emea"} for store, kind in kinds]
     assert values(jobs.check_accepted_values(spark, deliver(tmp_path, raw_transactions=lines, raw_stores=stores))) == [
@@ -66,8 +65,8 @@ def test_null_and_empty_are_two_bad_values_and_a_repeated_store_fails_twice(spar
 
 def test_personal_data_is_found_once_per_value_anywhere_in_it(spark, tmp_path):
     matching = ["x" * 5000 + "A@B.EXAMPLE c@d.example", "(555) 010-0001, 4 Made Up ST.", "9 a b c way\n"]
-    near_misses = ["a@b.c", "@b.example", "555 010 000", "555 - 010 0001", "4 Elm Stone", "4 a b c d road", "4 road", ""]
-    source = deliver(tmp_path, raw_customers=[{"city": city} for city in (*matching, *near_misses, None)])
+    near_misses = ["a@b.c", "@b.example", "555 010 000", "555 - 010 0001", "4 Elm Stone", "4 a b c d road", "4 road"]
+    source = deliver(tmp_path, raw_customers=[{"city": city} for city in (*matching, *near_misses, "", None)])
     scanned = jobs.scan_pii(spark, source)
     assert values(scanned.where("scanned_values > 0")) == [
         ("city", "address", 11, 2),
@@ -82,9 +81,10 @@ def test_the_strictest_rule_masks_a_column_and_one_that_does_not_fit_hides_it(sp
     rules += [("date_of_birth", "year_only"), ("signup_date", "hash"), ("city", "year_only"), ("last_name", "hash")]
     rules += [("first_name", "Hash"), ("first_name", None), ("fax", "nullify"), ("FIRST_NAME", "nullify")]
     tagged = tags(*(("raw_customers", *rule) for rule in rules), ("raw_stores", "postal_code", "nullify"))
-    texts = {"email": " Zoë@example.test", "phone": "1", "gender": "", "city": "X", "first_name": "Z", "postal_code": "1"}
-    customer = texts | {"date_of_birth": date(1980, 12, 31), "signup_date": DAY}
-    masked = records(jobs.mask_tagged_columns(spark, deliver(tmp_path, raw_customers=[customer] * 2, column_tags=tagged)))
+    texts = {"email": " Zoë@example.test", "phone": "1", "gender": "", "city": "X", "first_name": "Z"}
+    customer = texts | {"postal_code": "1", "date_of_birth": date(1980, 12, 31), "signup_date": DAY}
+    source = deliver(tmp_path, raw_customers=[customer] * 2, column_tags=tagged)
+    masked = records(jobs.mask_tagged_columns(spark, source))
     shown = {"email": digest(texts["email"]), "gender": digest(""), "first_name": "Z", "postal_code": "1"}
     expected = dict.fromkeys(schemas.BRONZE["raw_customers"].names) | shown | {"date_of_birth": date(1980, 1, 1)}
     assert masked == [expected] * 2
@@ -158,14 +158,16 @@ def test_copies_inherit_a_rule_all_else_is_hidden_and_new_tags_need_no_rebuild(s
 
 def test_a_trace_shows_each_version_with_what_it_changed(spark, tmp_path):
     first = {"transaction_id": "T1", "quantity": 1, "total_amount": 5, "channel": "online"}
-    resent, recased = first | {"_ingested_at": at("2025-01-01")}, first | {"_ingested_at": at("2025-01-02"), "channel": "Online"}
+    resent = first | {"_ingested_at": at("2025-01-01")}
+    recased = first | {"_ingested_at": at("2025-01-02"), "channel": "Online"}
     voided = recased | {"store_id": "S1", "quantity": None}
     source = deliver(tmp_path / "in", raw_transactions=[voided, first, first, resent, first | {"transaction_id": "t1"}])
     index_orders(spark, source)
     deliver(tmp_path / "in", raw_transactions=[recased, first | {"product_id": "P1"}])
     wanted = [{"transaction_id": order} for order in ("T1", "T1", "unknown", None)]
     orders = f"{deliver(tmp_path / 'wanted', raw_transactions=wanted)}/raw_transactions.parquet"
-    assert values(jobs.trace_orders(spark, source, orders), "product_id", "version", "copies", "fate", "changed_columns") == [
+    traced = jobs.trace_orders(spark, source, orders)
+    assert values(traced, "product_id", "version", "copies", "fate", "changed_columns") == [
         (None, 1, 2, "superseded", []),
         (None, 2, 1, "superseded", []),
         (None, 3, 1, "superseded", ["channel"]),

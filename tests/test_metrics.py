@@ -26,7 +26,8 @@ def test_the_smallest_exact_fact_answers(measures, by, facts):
 
 
 @pytest.mark.parametrize(
-    "measures, by", [(["closing_stock"], ["customer_segment"]), (["units"], ["colour"]), (["likes"], []), ([], ["year"])]
+    "measures, by",
+    [(["closing_stock"], ["customer_segment"]), (["units"], ["colour"]), (["likes"], []), ([], ["year"])],
 )
 def test_what_no_fact_can_reach_is_refused(measures, by):
     with pytest.raises(metrics.Unanswerable):
@@ -47,12 +48,11 @@ def test_closing_stock_is_that_of_each_group_s_last_day(spark):
     saturday, sunday, monday = (date(2025, 1, day) for day in (4, 5, 6))
     counts = [(saturday, "A", 7), (sunday, "A", 100), (monday, "A", 5), (monday, "A", -8), (monday, "A", None)]
     counts += [(sunday, "B", 9), (sunday, "C", 9), (monday, "C", None), (None, "A", 1)]
+    sold = [(monday, "B", 2), (date(2000, 1, 1), "A", 3)]
     tables = {
         "dim_date": gold.dim_date(spark),
         "fct_inventory": few_rows(spark, counts, "snapshot_date date, store_id string, stock_on_hand long"),
-        "fct_daily_sales": few_rows(
-            spark, [(monday, "B", 2), (date(2000, 1, 1), "A", 3)], "transaction_date date, store_id string, units_sold long"
-        ),
+        "fct_daily_sales": few_rows(spark, sold, "transaction_date date, store_id string, units_sold long"),
     }
     assert values(metrics.answer(tables.get, ["units", "closing_stock"], ["week_of_year", "store_id"])) == [
         (None, "A", 3, None),

@@ -1,6 +1,7 @@
 """The nightly refresh and withdrawals: always what a rebuild would give, and no day rewritten without cause."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -20,7 +21,7 @@ FACTS = ("fct_sales", "fct_daily_sales", "fct_inventory")
 
 def assert_equals_rebuild(warehouse, bronze):
     tables = warehouse.gold()
-    checks = (lambda name=name: assert_matches_spec(tables.read(name), name, bronze) for name in GOLD_TABLES)
+    checks = (partial(assert_matches_spec, tables.read(name), name, bronze) for name in GOLD_TABLES)
     side_by_side(warehouse.spark, *checks)
 
 
@@ -129,5 +130,5 @@ def test_withdrawn_ranges_are_joined_and_split():
 
     both = after(after([], ["a", "b"], 1, 4, True), ["a"], 3, 8, True)
     split = after(both, ["a", "c"], 2, 5, False)
-    assert [(source, start[9], end[9]) for source, start, end in split] == [("a", "1", "2"), ("a", "5", "8"), ("b", "1", "4")]
+    assert [f"{source} {start[9]}-{end[9]}" for source, start, end in split] == ["a 1-2", "a 5-8", "b 1-4"]
     assert after(split, ["a"], 2, 5, True) == both and after(both, ["a", "b"], 1, 9, False) == []

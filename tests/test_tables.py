@@ -120,7 +120,7 @@ def test_searching_files_and_pages_finds_the_current_rows_of_any_keys(spark, tmp
     assert values(found, "id") == [(number,) for number in expected]
 
 
-def test_scattered_keys_cost_about_the_same_at_tenfold_history(spark, tmp_path):
+def test_scattered_keys_cost_about_the_same_at_tenfold_history(spark, tmp_path, record_property):
     session = spark.newSession()
     # Hadoop counts the bytes that are asked for only without vectored reads and without its 64 KB of read-ahead.
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
@@ -140,7 +140,7 @@ def test_scattered_keys_cost_about_the_same_at_tenfold_history(spark, tmp_path):
         return bytes_read() - before, table.location.size()
 
     (small, _), (large, stored) = cost(500_000), cost(5_000_000)
-    print(f"1,000 scattered keys: {small} bytes read, and {large} of {stored} at tenfold history")
+    record_property("bytes", {"read": small, "read_at_tenfold": large, "stored_at_tenfold": stored})
     assert large < 1.6 * small and large < stored / 4
 
 

@@ -111,7 +111,8 @@ class Tables:
             table, full_name = self.table(name), f"{namespace}.{name}"
             version = _digest(json.dumps(table.folders()))
             if not catalog.stands_for(full_name, table.location, version):
-                catalog.ExternalTable(table.location, table.read().schema, version, *_partitions(table)).publish(full_name)
+                external = catalog.ExternalTable(table.location, table.read().schema, version, *_partitions(table))
+                external.publish(full_name)
 
 
 class BuildLog:

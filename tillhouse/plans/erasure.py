@@ -6,7 +6,7 @@ and running again after a stop finishes the erasure. At the end all earlier buil
 """
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +76,8 @@ def erase(bronze: Bronze, warehouse: Warehouse, run_ts: datetime) -> list[Unused
 
     with scratch_tables(bronze.spark) as store:
         customers = store(deleted_customers(bronze.scan("customer_feed")))
-
-        def has_traces(rows: DataFrame) -> bool:
-            return "customer_id" in rows.columns and not traces(rows, customers).isEmpty()
-
-        if any(has_traces(table.read()) for table in raw):
+        has_traces, gold = partial(_has_traces, customers), warehouse.gold()
+        if any(has_traces(table.read()) for table in (*raw, *map(gold.table, gold.versions))):
             _erase_gold(bronze, warehouse, customers, run_ts, store)
         for table in (*warehouse.side_tables(), *indexes):
             if has_traces(table.read()):
@@ -102,7 +99,7 @@ def erase(bronze: Bronze, warehouse: Warehouse, run_ts: datetime) -> list[Unused
 
 
 def census(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
-    """The proof of an erasure: each table's ``rows``, ``matches`` with a deleted customer, ``customers`` and revenue."""
+    """The proof of an erasure: each table's rows, ``matches`` with a deleted customer, customers and revenue."""
     deleted, gold = deleted_customers(bronze.scan("customer_feed")), warehouse.gold()
     tables = {name: bronze.scan(name) for name in PERSONAL_TABLES}
     tables |= {name: gold.read(name) for name in ("dim_customer", "fct_sales") if name in gold.versions}
@@ -122,8 +119,15 @@ def census(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(counted, tables))
 
 
+def _has_traces(customers: DataFrame, rows: DataFrame) -> bool:
+    return "customer_id" in rows.columns and not traces(rows, customers).isEmpty()
+
+
 def _erase_gold(bronze: Bronze, warehouse: Warehouse, customers: DataFrame, run_ts: datetime, store: Store) -> None:
-    """A null id can change which of two versions loaded together wins, so the customers' orders are settled anew."""
+    """A null id can change which of two versions loaded together wins, so the customers' orders are settled anew.
+
+    If bronze was erased before, for another warehouse, it no longer tells those orders, and the tables are built whole.
+    """
     with warehouse.builds.draft() as draft:
         basis = upkeep.standing_basis(bronze, draft)
         rows = basis.snapshot.rows
@@ -131,7 +135,12 @@ def _erase_gold(bronze: Bronze, warehouse: Warehouse, customers: DataFrame, run_
         orders = store(traces(rows(SALES), customers).select("transaction_id").distinct())
         versions = store(look_up(rows(SALES), orders, ["transaction_id"], "semi"))
         changes = LineChanges.between(versions, erased(versions, customers), basis.limits, store)
-        upkeep.Upkeep(draft, basis, run_ts, store, lambda name: erased(rows(name), customers)).apply(changes)
+        erasing = upkeep.Upkeep(draft, basis, run_ts, store, lambda name: erased(rows(name), customers))
+        erasing.apply(changes)
+        names = list(draft.versions)
+        if any(_has_traces(customers, draft.read(name)) for name in names):
+            draft.versions.clear()
+            erasing.advance(names)
         warehouse.builds.amend(draft, ERASED)
 
 

@@ -46,7 +46,8 @@ def old_scratch(warehouse: Warehouse, since: datetime) -> Iterator[Unused]:
     """The intermediate tables in the shared folder, and the unfinished exports, from before a time."""
     if warehouse.builds.is_building():
         return
-    for parent, prefixes in ((shared_folder(warehouse.spark), ("scratch-", "steps-")), (warehouse.location, "_staged-")):
+    places = {("scratch-", "steps-"): shared_folder(warehouse.spark), ("_staged-",): warehouse.location}
+    for prefixes, parent in places.items():
         folders = (parent / name for name in parent.names(hidden=True) if name.startswith(prefixes))
         yield from (Unused(folder, "scratch") for folder in folders if folder.modified() <= since)
 

@@ -24,9 +24,9 @@ _SPAN = ("first_purchase_date", "last_purchase_date")
 
 @dataclass(frozen=True)
 class LineChanges:
-    """``orders`` has all lines of the touched orders, before with weight -1 and after with 1; ``moved`` those that differ.
+    """All lines of the touched ``orders``, as they were with weight -1 and as they are with 1.
 
-    A row that is only sent again, or is older than its line's newest, therefore moves nothing.
+    Those that differ have ``moved``. A row that is only sent again, or is older than its line's newest, moves nothing.
     """
 
     orders: DataFrame
@@ -78,9 +78,8 @@ def adjusted_totals(totals: DataFrame, changes: LineChanges, sales: DataFrame, s
         return F.max(F.when(F.col(WEIGHT) == weight, F.col(name)))
 
     earliest, latest = F.least(dated(first, 0), dated(first, 1)), F.greatest(dated(last, 0), dated(last, 1))
-    lost = (
-        dated(name, -1).eqNullSafe(end) & ~dated(name, 1).eqNullSafe(end) for name, end in zip(_SPAN, (earliest, latest))
-    )
+    ends = {first: earliest, last: latest}
+    lost = (dated(name, -1).eqNullSafe(end) & ~dated(name, 1).eqNullSafe(end) for name, end in ends.items())
     adjusted = store(
         parts.groupBy("customer_id")
         .agg(

@@ -104,7 +104,7 @@ def list_builds(spark: SparkSession, target: str, totals: bool = False) -> DataF
 
 
 def compare_builds(spark: SparkSession, target: str, earlier: datetime, later: datetime | None = None) -> DataFrame:
-    """Count the rows of each table that differ between the builds of two run times; by default the live one is later."""
+    """Count the rows of each table that differ between the build of a run time and a later or the live one."""
     warehouse = Warehouse(spark, target)
     return rebuild.differences(warehouse.gold(earlier), warehouse.gold(later))
 
@@ -313,7 +313,8 @@ def list_expired_folders(
 ) -> DataFrame:
     """List the folders that ``expire_builds`` would let go, without changing anything."""
     warehouse, since = Warehouse(spark, target), aware(run_ts) - timedelta(retention_days)
-    unused = *expiry.unused_folders(warehouse, warehouse.builds.in_use(since), since), *expiry.old_scratch(warehouse, since)
+    kept = warehouse.builds.in_use(since)
+    unused = [*expiry.unused_folders(warehouse, kept, since), *expiry.old_scratch(warehouse, since)]
     return few_rows(spark, ((folder.path, kind) for folder, kind in unused), "folder string, kind string")
 
 

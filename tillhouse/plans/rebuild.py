@@ -128,11 +128,13 @@ def build_history(warehouse: Warehouse, totals: bool) -> DataFrame:
     """Each entry of the journal with its status, or one row for each of its tables with their ``totals``."""
     log = warehouse.builds
     entries, status = list(log.entries()), dict.fromkeys(log.retained(), "retained") | {log.live().number: "current"}
-    rows = (
-        (e.number, e.run_ts, e.outcome, status.get(e.number, "expired"), [name for name in GOLD_TABLES if name in e.tables])
-        for e in entries
-    )
-    history = few_rows(warehouse.spark, rows, "number long, run_ts timestamp, outcome string, status string, tables array<string>")
+
+    def described(entry: Build) -> tuple:
+        names = [name for name in GOLD_TABLES if name in entry.tables]
+        return entry.number, entry.run_ts, entry.outcome, status.get(entry.number, "expired"), names
+
+    columns = "number long, run_ts timestamp, outcome string, status string, tables array<string>"
+    history = few_rows(warehouse.spark, map(described, entries), columns)
     readable = [entry for entry in entries if entry.number in status and entry.tables]
     if not (totals and readable):
         return history

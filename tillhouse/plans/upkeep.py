@@ -93,7 +93,8 @@ class Upkeep:
 
         def from_sales() -> None:
             in_turn("fct_sales")
-            side_by_side(self._spark, partial(in_turn, "fct_daily_sales"), partial(in_turn, BUYER_TOTALS, "dim_customer"))
+            customers = partial(in_turn, BUYER_TOTALS, "dim_customer")
+            side_by_side(self._spark, partial(in_turn, "fct_daily_sales"), customers)
 
         others = (partial(in_turn, name) for name in ("fct_inventory", "dim_product", "dim_store", "dim_date"))
         side_by_side(self._spark, from_sales, *others)
@@ -225,7 +226,8 @@ def with_needed(names: Collection[str]) -> set[str]:
 def usable_basis(tables: Tables, name: str, wanted: Basis) -> Basis | None:
     """What a table was made from, unless the rules have changed since or bronze has lost a load that it covers."""
     old = tables.basis(name)
-    return old if old and old.limits == wanted.limits and wanted.snapshot.continues(old.snapshot, _READS[name]) else None
+    is_usable = old and old.limits == wanted.limits and wanted.snapshot.continues(old.snapshot, _READS[name])
+    return old if is_usable else None
 
 
 def amend(warehouse: Warehouse, names: Collection[str], aim: Callable[[Tables], Basis], run_ts: datetime) -> None:

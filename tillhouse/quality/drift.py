@@ -1,4 +1,4 @@
-"""Comparing the JSON that sources send with the declared schemas. The loaders ignore new keys and read absent ones as null.
+"""Comparing the JSON that sources send with the declared schemas, to show the changes that loading hides.
 
 Records are first reduced to skeletons, which keep keys and types but no values, and counted. A feed has few
 skeletons however many records it has, and only those are parsed and walked.
@@ -75,18 +75,18 @@ def _whole_object(text: Column) -> Column:
     before_half = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
     marker, mended = uuid4().hex, F.regexp_replace(text, before_half, "$1\ufffd")
     listed = F.try_parse_json(F.concat(F.lit("["), mended, F.lit(f',"{marker}"]')))
-    is_whole = text.rlike(r"\A\s*\{") & text.rlike(SOUND_ESCAPES) & (F.try_variant_get(listed, "$[1]", "string") == marker)
-    return F.when(is_whole, F.try_variant_get(listed, "$[0]", "variant"))
+    is_object, is_whole = text.rlike(r"\A\s*\{"), F.try_variant_get(listed, "$[1]", "string") == marker
+    return F.when(is_object & is_whole & text.rlike(SOUND_ESCAPES), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _fields(root: Column, most_levels: Column) -> Column:
     """The distinct paths and types in an object, found level by level within its row."""
 
     def members(value: Column, prefix: Column) -> Column:
-        entries = F.map_entries(F.variant_get(value, "$", "map<string, variant>"))
-        return F.transform(
-            entries, lambda entry: _field(F.concat(prefix, entry.key), _json_type(entry.value)).withField("value", entry.value)
-        )
+        def described(entry: Column) -> Column:
+            return _field(F.concat(prefix, entry.key), _json_type(entry.value)).withField("value", entry.value)
+
+        return F.transform(F.map_entries(F.variant_get(value, "$", "map<string, variant>")), described)
 
     def descend(state: Column, level: Column) -> Column:
         named = F.transform(state.level, lambda member: member.dropFields("value"))

@@ -145,13 +145,17 @@ def detect_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     deliveries = bronze.scan("bus_messages").withColumn("payload", drift.skeleton(F.col("payload")))
     messages = deliveries.distinct().select(F.lit(SALES), "source_system", "publish_time", "payload")
     files = bronze.scan("landed_lines").where(F.col("file_name").endswith(stock.suffix))
-    lines = files.select(F.lit(stock.table), F.lit(landing.SOURCE_SYSTEM), F.lit(None), drift.skeleton(F.col("line_text")))
+    lines = files.select(*map(F.lit, (stock.table, landing.SOURCE_SYSTEM, None)), drift.skeleton(F.col("line_text")))
     records = messages.union(lines).toDF("table_name", "source_system", "sent_at", "skeleton")
     return drift.schema_drift(records, {SALES: schemas.SALE, stock.table: stock.schema})
 
 
 def trace_orders(
-    spark: SparkSession, source: str, orders: str | None = None, touched_by: str = "back_office", index: str | None = None
+    spark: SparkSession,
+    source: str,
+    orders: str | None = None,
+    touched_by: str = "back_office",
+    index: str | None = None,
 ) -> DataFrame:
     """Show every version of the lines of some orders, what it changed and whether it counts.
 

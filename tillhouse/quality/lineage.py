@@ -137,15 +137,16 @@ def propagate_tags(warehouse: Warehouse, tags: DataFrame) -> DataFrame:
     """
     spark, rules, tables = warehouse.spark, gold_rules(tags), warehouse.gold()
     rows = ((table, name, LINEAGE[table][name].sources, rule) for table in rules for name, rule in rules[table].items())
-    described = few_rows(spark, rows, "table_name string, column_name string, sources array<string>, masking_rule string")
-    stored, bound, profiles = warehouse.store("column_lineage", described), catalog.binding(warehouse.location), []
+    schema = "table_name string, column_name string, sources array<string>, masking_rule string"
+    stored = warehouse.store("column_lineage", few_rows(spark, rows, schema))
+    bound, profiles = catalog.binding(warehouse.location), []
     for table in LINEAGE:
         columns = privacy.masked_columns(tables.read(table).schema, rules[table])
         view = publish_view(tables.read(table).selectExpr(*columns), f"masked_{table}")
         profiles.append(_profile(view).withColumn("table_name", F.lit(table)))
         if bound:
-            space = bound["name"]
-            spark.sql(f"CREATE OR REPLACE VIEW {space}.masked_{table} AS SELECT {', '.join(columns)} FROM {space}.{table}")
+            space, listed = bound["name"], ", ".join(columns)
+            spark.sql(f"CREATE OR REPLACE VIEW {space}.masked_{table} AS SELECT {listed} FROM {space}.{table}")
     profiled = stored.join(reduce(DataFrame.union, profiles), ["table_name", "column_name"], "left")
     return profiled.fillna(0, ["non_null_values", "distinct_values"])
 

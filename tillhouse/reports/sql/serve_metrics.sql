@@ -7,8 +7,8 @@ WITH sold AS (
     LEFT JOIN dim_product USING (product_id)),
 counted AS (
     SELECT year, week_of_year, category_path,
-        if(snapshot_date = max(snapshot_date) OVER (PARTITION BY year, week_of_year, category_path), stock_on_hand, NULL)
-            AS closing
+        if(snapshot_date = max(snapshot_date) OVER (PARTITION BY year, week_of_year, category_path),
+            stock_on_hand, NULL) AS closing
     FROM fct_inventory
     LEFT JOIN dim_date ON date_day = snapshot_date
     LEFT JOIN dim_product USING (product_id))

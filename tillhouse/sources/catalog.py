@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 from hashlib import sha256
 from threading import RLock
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Location
@@ -95,7 +94,7 @@ def bind(location: Location, name: str, **facts: object) -> None:
     owner = spark.catalog.getDatabase(name.partition(".")[0]).description
     note = quoted(json.dumps({"name": name, "owner": owner, **facts}))
     with _CHANGING:
-        spark.sql(f"CREATE OR REPLACE VIEW {internal_name(location)}_binding COMMENT {note} AS SELECT {note} AS binding")
+        spark.sql(f"CREATE OR REPLACE VIEW {internal_name(location)}_binding COMMENT {note} AS SELECT {note} AS note")
 
 
 def binding(location: Location) -> dict | None:

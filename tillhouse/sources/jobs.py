@@ -102,11 +102,12 @@ def expire_loads(spark: SparkSession, source: str, run_ts: datetime = LOAD_TS, r
             unused += table.unused(since)
     if index.exists():
         unused += [index.location / folder for folder in index.superseded(since)]
-    return few_rows(spark, [(folder.path, folder.remove_if_own()) for folder in unused], "folder string, removed boolean")
+    outcomes = [(folder.path, folder.remove_if_own()) for folder in unused]
+    return few_rows(spark, outcomes, "folder string, removed boolean")
 
 
 def index_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Add new loads of sales to the copy sorted by order, which ``trace_orders`` searches. It lies in bronze by default."""
+    """Add new loads to the sorted copy of the sales that ``trace_orders`` searches, by default within bronze."""
     return few_rows(spark, [[OrderIndex(Bronze(spark, source), target).update()]], "loads_added long")
 
 

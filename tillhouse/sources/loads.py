@@ -9,6 +9,7 @@ written to a hidden folder and then renamed, so readers see all of one or nothin
 import json
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from hashlib import sha256
@@ -27,7 +28,7 @@ from tillhouse.sources.tables import NULL_PARTITION
 
 LOAD, PART, FILE, MONTH = "_load", "_part", "_file", "load_month"
 
-_LOAD_ID, _PACK, _RECORD = "load_id", "packed=", "_pack.json"
+_LOAD_ID, _PACK, _RECORD, _STAGED = "load_id", "packed=", "_pack.json", "_staged-"
 
 
 class SchemaMismatch(ValueError):
@@ -119,7 +120,10 @@ class AppendTable:
         """The rows stored at this moment, or those appended under some names."""
         wanted = [f"{_LOAD_ID}={load}" for load in loads]
         if not self._is_packed():
-            return self._scan(wanted or [""], self.schema)
+            rows = self._scan(wanted or [""], self.schema)
+            # A first pack that arrived during the listing would be read beside the loads that it replaces.
+            if not self._is_packed():
+                return rows
         contents = self.contents()
         return self.read_loads(contents, wanted or contents.loads).drop(LOAD)
 
@@ -179,9 +183,9 @@ class AppendTable:
         if self._is_packed() and folder in self.contents().replaced_by:
             return
         if not (self.location / folder).exists():
-            staged = self.location.fresh("_staged-")
-            rows.select(*self.schema.names).write.parquet(staged.path)
-            staged.move_to(self.location / folder)
+            with _removed_on_failure(self.location.fresh(_STAGED)) as staged:
+                rows.select(*self.schema.names).write.parquet(staged.path)
+                staged.move_to(self.location / folder)
         for name in self._catalog_names():
             if self.spark.catalog.tableExists(name):
                 catalog.ExternalTable(self.location, self.schema, "", _LOAD_ID, {load: folder}).add_partitions(name)
@@ -190,8 +194,8 @@ class AppendTable:
 
     def stage_pack(self, rows: DataFrame) -> Location:
         """Write rows that came from ``read_parts`` to a hidden folder, one file per task and month."""
-        staged = self.location.fresh("_staged-")
-        rows.select(*self._packed_schema.names, MONTH).write.partitionBy(MONTH).parquet(staged.path)
+        with _removed_on_failure(self.location.fresh(_STAGED)) as staged:
+            rows.select(*self._packed_schema.names, MONTH).write.partitionBy(MONTH).parquet(staged.path)
         return staged
 
     def swap(self, contents: Contents, parts: Collection[str], staged: Location, expected: DataFrame) -> None:
@@ -199,17 +203,11 @@ class AppendTable:
 
         Loads that arrived after ``contents`` was listed are kept. Another pack made since then makes this fail.
         """
-        reader = self.spark.read.schema(self._packed_schema).option("recursiveFileLookup", True)
-        written = reader.parquet(staged.path).withColumn(MONTH, self._month())
-        found, wanted = side_by_side(self.spark, *(self._checksums(rows).collect for rows in (written, expected)))
-        if set(found) != set(wanted):
-            raise VerificationFailed(f"{staged.path} differs from the rows that it was to replace")
-        months = defaultdict(list)
-        for load, month, *_ in found:
-            months[f"{MONTH}={month or NULL_PARTITION}"].append(load)
         loads = {load: contents.loads[load] for part in parts for load in contents.parts[part]}
-        staged.publish_text(_RECORD, json.dumps({"replaces": sorted(parts), "loads": loads, "months": months}))
-        staged.move_to(self.location / f"{_PACK}{contents.packs + 1:08d}")
+        with _removed_on_failure(staged):
+            record = {"replaces": sorted(parts), "loads": loads, "months": self._verified_months(staged, expected)}
+            staged.publish_text(_RECORD, json.dumps(record))
+            staged.move_to(self.location / f"{_PACK}{contents.packs + 1:08d}")
         self.republish()
 
     def republish(self) -> None:
@@ -218,10 +216,24 @@ class AppendTable:
             self._external().publish(name)
 
     def unused(self, since: datetime | None = None) -> list[Location]:
-        """The parts that packs have replaced, or those replaced before a time."""
-        contents = self.contents()
-        swapped = {part: self.location / contents.replaced_by[part] / _RECORD for part in contents.replaced}
-        return [self.location / part for part, record in swapped.items() if not since or record.modified() <= since]
+        """The parts that packs have replaced and what other programs left half-written, if before a time."""
+        contents, root = self.contents(), self.location
+        dated_by = {part: root / contents.replaced_by[part] / _RECORD for part in contents.replaced}
+        staged = (name for name in root.names(hidden=True) if name.startswith(_STAGED))
+        dated_by |= {name: root / name for name in staged if not (root / name).is_own()}
+        return [root / name for name, witness in dated_by.items() if not since or witness.modified() <= since]
+
+    def _verified_months(self, staged: Location, expected: DataFrame) -> dict[str, list[str]]:
+        """The loads in each month's folder of a staged pack."""
+        reader = self.spark.read.schema(self._packed_schema).option("recursiveFileLookup", True)
+        written = reader.parquet(staged.path).withColumn(MONTH, self._month())
+        found, wanted = side_by_side(self.spark, *(self._checksums(rows).collect for rows in (written, expected)))
+        if set(found) != set(wanted):
+            raise VerificationFailed(f"{staged.path} differs from the rows that it was to replace")
+        months = defaultdict(list)
+        for load, month, *_ in found:
+            months[f"{MONTH}={month or NULL_PARTITION}"].append(load)
+        return months
 
     def _is_packed(self) -> bool:
         return (self.location / f"{_PACK}{1:08d}").exists()
@@ -280,6 +292,15 @@ class AppendTable:
         return catalog.ExternalTable(self.location, schema, str(contents.packs), _LOAD_ID, partitions)
 
 
+@contextmanager
+def _removed_on_failure(staged: Location) -> Iterator[Location]:
+    try:
+        yield staged
+    except Exception:
+        staged.remove_if_own()
+        raise
+
+
 def _stamp(file: Location) -> str:
     return f"{file.size()} bytes at {file.modified().isoformat()}"
 

@@ -6,6 +6,7 @@ the sale rows, sorted by order, keeps an order's versions together, and a lookup
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.joins import look_up
 from tillhouse.sources import schemas
 from tillhouse.sources.bronze import SALES, Bronze
 from tillhouse.sources.loads import Contents, is_among
@@ -34,7 +35,8 @@ class OrderIndex:
         """All bronze rows of the orders with some ``transaction_id``. Loads that the copy lacks are scanned."""
         contents, wanted = contents or self._sales.contents(), orders.select("transaction_id").dropna().distinct()
         indexed = self._indexed(contents)
-        recent = self._sales.read_loads(contents, contents.loads.keys() - indexed).join(wanted, "transaction_id", "semi")
+        lacking = self._sales.read_loads(contents, contents.loads.keys() - indexed)
+        recent = look_up(lacking, wanted, ["transaction_id"], "semi")
         if not indexed:
             return recent
         older = self.table.read_keys(wanted).where(is_among(indexed, self.table.note()["loads"]))

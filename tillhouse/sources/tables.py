@@ -145,7 +145,7 @@ class Table:
         if not large:
             return join_null_safe(self._current(head, folders), wanted, wanted.columns, "semi")
         wanted = materialize(wanted)
-        ranges = self.spark.read.parquet(*(f"{self.location.path}/{folder}/{_FILE_RANGES}/*.parquet" for folder in large))
+        ranges = self.spark.read.parquet(*(f"{self.location.path}/{folder}/{_FILE_RANGES}/part-*" for folder in large))
         with pruning.searching(wanted, leading, ranges) as (files, condition):
             small = self._stored(head, [folder for folder in folders if folder not in large])
             nearby = self._current(head, folders, self._stored(head, files).where(condition).unionByName(small))

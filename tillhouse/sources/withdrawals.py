@@ -40,7 +40,8 @@ def revised(
 def is_withdrawn(withdrawals: Sequence[Withdrawal]) -> str:
     """A SQL condition that is never null. A row without a source or a load time is not withdrawn."""
     ranges = " OR ".join(
-        f"_source_system = {quoted(source)} AND _ingested_at >= TIMESTAMP '{start}' AND _ingested_at < TIMESTAMP '{end}'"
+        f"_source_system = {quoted(source)} "
+        f"AND _ingested_at >= TIMESTAMP '{start}' AND _ingested_at < TIMESTAMP '{end}'"
         for source, start, end in withdrawals
     )
     return f"(_source_system IS NOT NULL AND _ingested_at IS NOT NULL AND ({ranges}))" if ranges else "false"

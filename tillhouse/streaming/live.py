@@ -32,7 +32,9 @@ def follow_sales(bronze: Bronze, warehouse: Warehouse, name: str, run_ts: dateti
     return warehouse.read(name)
 
 
-def follow_feeds(feeds: Bronze, bronze: Bronze, warehouse: Warehouse, as_of: date, run_ts: datetime, pace: Pace) -> None:
+def follow_feeds(
+    feeds: Bronze, bronze: Bronze, warehouse: Warehouse, as_of: date, run_ts: datetime, pace: Pace
+) -> None:
     """Append the bus's messages and the customer changes to bronze, and update three gold tables after each batch.
 
     Both sources feed one query, so a batch has one name under which its loads are stored, once.
