@@ -1,9 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
 from tillhouse.llm import substrings
+from tillhouse.session import configured
 
 
 def brute_force(rows, window):
@@ -59,5 +61,32 @@ def test_every_factor_copies_earlier_words(spark):
         assert copy == words(texts[factor.source_doc_id])[factor.source_start :][: factor.length]
 
 
+def test_a_passage_spread_thinly_over_all_batches_never_meets_in_one_group(spark, monkeypatch):
+    rows = [(number, f"{prose(number, 9)} {prose(-1, 26)} {prose(number + 900, 9)}") for number in range(400)]
+    largest, map_batches, map_groups = [], substrings.map_batches, substrings.map_groups
+
+    def watched(frame, key):
+        largest.append(frame.groupBy(key).count().agg(F.max("count")).first()[0])
+        return frame
+
+    def batches(*arguments):
+        result = map_batches(*arguments)
+        return watched(result, "anchor") if "anchor" in result.columns else result
+
+    monkeypatch.setattr(substrings, "map_batches", batches)
+    monkeypatch.setattr(substrings, "map_groups", lambda rows, key, **how: map_groups(watched(rows, key), key, **how))
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        result = substrings.remove_repeats(documents(spark, rows).repartition(40), block_rows=16)
+        assert bag(result.drop("spans").collect()) == bag(brute_force(rows, 20))
+    counted_in_sample, *gathered = largest
+    assert counted_in_sample == len(rows) and len(gathered) == 3 and max(gathered) < 40
+
+
+def test_of_two_texts_of_one_id_that_with_the_lesser_hash_keeps_their_passage(spark):
+    frame = documents(spark, [(1, f"{prose(1, 25)} one"), (1, f"{prose(1, 25)} two")])
+    first, second = (row.text for row in frame.orderBy(F.xxhash64("text")).collect())
+    assert {row.text for row in substrings.remove_repeats(frame).collect()} == {first, second[-3:]}
+
+
 def test_no_rows_give_no_rows(spark):
     assert cleaned(spark, [], 20) == []

@@ -7,10 +7,15 @@ from is in its own block. Each block is indexed, and each passage is factored gr
 part of the block that comes earlier in the corpus. Factors of a window or more are the repeats.
 
 Most anchors occur once. A first pass shuffles anchors alone, so only the text around the others moves.
+
+An anchor that fills a batch, or that many documents all over the corpus hold, is crowded. Its rows never
+meet in one place: its windows are dealt out singly, the copies of a window are parsed in several salted
+blocks, and only the earliest of each of those goes on to the window's own block.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.samples import most_frequent
 from tillhouse.llm.tasks import DOCUMENT_KEY, Columns, keyed_texts, map_batches, map_groups
 from tillhouse.llm.words import (
     Words,
@@ -37,16 +43,18 @@ from tillhouse.llm.words import (
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.scratch import materialize, scratch_tables
 
-# An anchor that one batch holds this often is crowded: its windows are dealt out singly, by their own hash.
+# An anchor is crowded if one batch, or a sample of the corpus, holds it this often.
 _CROWD = 16
+# So many of the sample's commonest anchors are sent to the tasks. Any other has under a millionth of the runs.
+_MAX_WIDESPREAD = 1 << 20
 
 _ANCHORS = "anchor long, doc_id long, variant long, start int, windows int, in_batch int"
 _FACTORS = "doc_id long, variant long, start int, length int, source_doc_id long, source_start int"
-_PASSAGES = f"block long, text string, {_FACTORS}"
+_PASSAGES = f"block long, next_block long, text string, {_FACTORS}"
 _CLEANED = "doc_id long, n_words long, n_removed long, text string, spans array<struct<start: int, end: int>>"
 
 
-def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 20, block_rows: int = 4096) -> DataFrame:
     """Remove each word that lies in a window of words which also starts earlier in the corpus.
 
     Earlier means in a smaller ``doc_id``, or further up in the same text. Words are the runs between
@@ -56,28 +64,35 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     A null text has no words. A row without an id takes no part and loses nothing. Rows that repeat
     both id and text are one document and get the same result; different texts of one id are ordered
     by their hash. A very long text is parsed whole. Other columns are ignored, and no rows give no rows.
+
+    An anchor with more than about ``block_rows`` passages is divided, which does not change the result.
     """
-    factors = repeated_factors(documents, window)
+    factors = repeated_factors(documents, window, block_rows)
     by_document = factors.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "length")).alias("factors"))
     marked = join_null_safe(keyed_texts(documents), by_document, DOCUMENT_KEY, "left")
     return map_batches(marked, partial(map, _without_factors), _CLEANED)
 
 
-def repeated_factors(documents: DataFrame, window: int = 20) -> DataFrame:
+def repeated_factors(documents: DataFrame, window: int = 20, block_rows: int = 4096) -> DataFrame:
     """Runs of at least ``window`` words with the place of an earlier copy. Together they cover all repeats."""
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
+    widespread, salts = _widespread(texts, window, block_rows)
+    known = documents.sparkSession.sparkContext.broadcast(widespread)
     with scratch_tables(documents.sparkSession) as store:
-        anchors = map_batches(texts, partial(map, partial(_anchors, window=window)), _ANCHORS)
+        anchors = map_batches(texts, partial(map, lambda batch: _anchors(batch, window, known.value)), _ANCHORS)
         alike = Window.partitionBy("anchor")
         shared = anchors.withColumns(
             {"repeats": F.sum("in_batch").over(alike) > 1, "crowded": F.max("in_batch").over(alike) >= _CROWD}
         ).where("repeats")
         runs = F.collect_list(F.struct("start", "windows", "anchor", "crowded")).alias("runs")
         wanted = texts.join(store(shared.groupBy(DOCUMENT_KEY).agg(runs)), DOCUMENT_KEY)
-        passages = map_batches(wanted, partial(_passages, window=window), _PASSAGES)
-        return materialize(map_groups(passages, "block", partial(_parse_block, window=window), _FACTORS))
+        passages = map_batches(wanted, partial(_passages, window=window, salts=salts), _PASSAGES)
+        parse = partial(map_groups, key="block", work=partial(_parse_block, window=window), schema=_PASSAGES)
+        parsed = materialize(parse(passages))
+        between_salts = materialize(parse(parsed.where(F.isnotnull("text"))))
+        return parsed.where(F.isnull("text")).union(between_salts).drop("block", "next_block", "text")
 
 
 class _Block(NamedTuple):
@@ -141,7 +156,19 @@ def _block(symbols: np.ndarray, first: np.ndarray, size: np.ndarray, *place: np.
     return _Block(chosen, offsets(size[order]), *(column[order] for column in place)), order
 
 
-def _anchors(batch: pa.RecordBatch, window: int) -> Columns:
+def _widespread(texts: DataFrame, window: int, block_rows: int) -> tuple[pd.Index, int]:
+    """The anchors that a sample shows to have about ``block_rows`` runs or more, and the salts to divide a window by.
+
+    With the root of the greatest count as salts, a salted block and a window's own block are equally small.
+    """
+    share = min(_CROWD / block_rows, 1.0)
+    runs = map_batches(texts.sample(fraction=share, seed=0), partial(map, partial(_runs, window=window)), _ANCHORS)
+    often = runs.groupBy("anchor").agg(F.count("anchor").alias("runs")).where(F.col("runs") >= _CROWD)
+    found = most_frequent(materialize(often), "runs", "anchor", _MAX_WIDESPREAD).toArrow()
+    return pd.Index(found["anchor"].to_numpy()), isqrt(int(found["runs"].to_numpy().max(initial=0) / share)) + 1
+
+
+def _runs(batch: pa.RecordBatch, window: int) -> Columns:
     """The runs of windows that have one anchor, with how often the batch holds that anchor."""
     words = split_words(batch["text"])
     gram = max(1, window * 2 // 5)
@@ -154,24 +181,31 @@ def _anchors(batch: pa.RecordBatch, window: int) -> Columns:
     anchor, at, row, windows = least[firsts], at[firsts], row[firsts], np.diff(firsts, append=len(least))
     reach = windows + window - gram
     in_run = sums(grams[ranges(at, reach)] == np.repeat(anchor, reach), offsets(reach))
-    _, leaders, codes = np.unique(anchor, return_index=True, return_inverse=True)
-    in_batch = np.bincount(codes, in_run).astype(np.int64)[codes]
-
-    # One run tells the other batches that an anchor is crowded. The rest know it, and are scattered.
-    doc_id, start = batch["doc_id"].to_numpy()[row], at - words.bounds[row]
-    scattered = (in_batch >= _CROWD) & (leaders[codes] != np.arange(len(codes)))
-    anchor[scattered] += mix(doc_id[scattered].astype(np.uint64)) + start[scattered].astype(np.uint64)
+    codes, _ = pd.factorize(anchor)
     return {
         "anchor": anchor.view(np.int64),
-        "doc_id": doc_id,
+        "doc_id": batch["doc_id"].to_numpy()[row],
         "variant": batch["variant"].to_numpy()[row],
-        "start": start,
+        "start": at - words.bounds[row],
         "windows": windows,
-        "in_batch": np.minimum(in_batch, _CROWD),
+        "in_batch": np.minimum(np.bincount(codes, in_run).astype(np.int64)[codes], _CROWD),
     }
 
 
-def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _anchors(batch: pa.RecordBatch, window: int, widespread: pd.Index) -> Columns:
+    """The runs, with those of crowded anchors scattered, as they need not be counted.
+
+    One run stays to tell the other batches that its anchor is crowded, unless all know it to be ``widespread``.
+    """
+    runs = _runs(batch, window)
+    anchor, is_known = runs["anchor"].view(np.uint64), widespread.get_indexer(runs["anchor"]) >= 0
+    scattered = is_known | (runs["in_batch"] >= _CROWD) & pd.Index(anchor).duplicated()
+    doc_id, start = (runs[name][scattered].astype(np.uint64) for name in ("doc_id", "start"))
+    anchor[scattered] += mix(doc_id) + start
+    return runs | {"in_batch": np.where(is_known, _CROWD, runs["in_batch"])}
+
+
+def _passages(batches: Iterator[pa.RecordBatch], window: int, salts: int) -> Iterator[Columns]:
     """Parse each batch against itself. Its factors are final, and only passages with a new window go on."""
     for batch in batches:
         words = split_words(batch["text"])
@@ -195,8 +229,10 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Column
         single = np.flatnonzero(new & np.repeat(crowded[order], size[order]))
         passage = np.searchsorted(block.bounds, single, "right") - 1
         run, shift = order[passage], single - block.bounds[passage]
-        hashes = gram_hashes(block.symbols, window)[single].view(np.int64)
-        yield _cut_out(words, first[run] + shift, window, hashes, place[0][run], place[1][run], start[run] + shift)
+        hashes, doc_id, variant = gram_hashes(block.symbols, window)[single], place[0][run], place[1][run]
+        salted = (hashes + mix(doc_id.astype(np.uint64)) % np.uint64(salts)).view(np.int64)
+        singles = _cut_out(words, first[run] + shift, window, salted, doc_id, variant, start[run] + shift)
+        yield singles | {"next_block": hashes.view(np.int64)}
 
 
 def _cut_out(words: Words, first: np.ndarray, size: np.ndarray | int, block: np.ndarray, *place: np.ndarray) -> Columns:
@@ -206,13 +242,18 @@ def _cut_out(words: Words, first: np.ndarray, size: np.ndarray | int, block: np.
 
 
 def _parse_block(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
+    """The factors of some blocks, and the salted windows that copy nothing here, dealt to their own blocks."""
     finished = batch.filter(batch["text"].is_null())
     yield dict(zip(finished.schema.names, finished.columns))
     passages = batch.filter(batch["text"].is_valid())
     words = split_words(passages["text"])
     place = (passages[name].to_numpy() for name in (*DOCUMENT_KEY, "start"))
-    block, _ = _block(words.hashes(), words.bounds[:-1], words.counts(), *place)
-    yield block.describe(*block.factors(window))
+    block, order = _block(words.hashes(), words.bounds[:-1], words.counts(), *place)
+    at, length, source = block.factors(window)
+    yield block.describe(at, length, source)
+    earliest = passages.take(order[~np.isin(block.bounds[:-1], at)])
+    salted = earliest.filter(earliest["next_block"].is_valid())
+    yield {"block": salted["next_block"]} | {name: salted[name] for name in ("text", *DOCUMENT_KEY, "start")}
 
 
 def _without_factors(batch: pa.RecordBatch) -> Columns:
