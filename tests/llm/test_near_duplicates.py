@@ -75,6 +75,52 @@ def test_a_region_is_joined_exactly(percent):
     assert dict(enumerate(region.components().tolist())) == components(list(enumerate(sets)), percent)
 
 
+class CountingRegion(Region):
+    comparisons = 0
+
+    def __init__(self, sets, percent):
+        super().__init__(np.array([value for own in sets for value in own]), np.array(list(map(len, sets))), percent)
+
+    def compare(self, members, pivots):
+        self.comparisons += len(members) * len(pivots)
+        return super().compare(members, pivots)
+
+
+@pytest.mark.parametrize("least_own, most_own", [(12, 14), (4, 24)])
+def test_templated_sets_cost_a_few_comparisons_each(least_own, most_own):
+    chance, template = random.Random(0), set(range(200))
+    own = (range(start, start + chance.randint(least_own, most_own)) for start in range(1000, 51_000, 100))
+    sets = [template.union(values) for values in own]
+    sets += [sets[number] - {number} for number in range(5)]
+    region = CountingRegion(sets, 90)
+    assert dict(enumerate(region.components().tolist())) == components(list(enumerate(sets)), 90)
+    assert region.comparisons < 40 * len(sets)
+
+
+def test_cells_and_windows_spare_most_comparisons_along_a_chain_of_revisions():
+    sets = [set(range(start, start + 4000)) for start in range(0, 6000, 10)]
+    region = CountingRegion(sets, 99)
+    expected = {(one, one + step) for step in (1, 2) for one in range(len(sets) - step)}
+    assert set(map(tuple, np.sort(region.pairs()).tolist())) == expected
+    assert region.comparisons < len(sets) ** 2 / 8
+
+
+def test_templated_pages_of_a_large_region_are_not_tiled_against_each_other(spark, monkeypatch):
+    # The fields are filled with words commoner than the template's, so all pages fall into one region.
+    chance, template = random.Random(0), " ".join(f"word{number}" for number in range(400))
+    pages = [f"{template} {' '.join(chance.choices('abcdefghijklmnopqrst', k=70))}" for _ in range(150)]
+    rows, tiled, tiles = list(enumerate([*pages, pages[0] + " a", pages[1][:-100]])), [], near_duplicates._tiles
+
+    def counted(*arguments):
+        tiled.append((result := tiles(*arguments)).count())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    result = near_duplicates.similarity_classes(documents(spark, rows), region_bytes=40_000, word_counters=4096)
+    assert bag(result.collect()) == bag(brute_force(rows, 5, 80))
+    assert 0 < tiled[0] < 5 * len(rows)
+
+
 def test_a_similarity_exactly_at_the_threshold_links_and_one_row_of_each_class_stays(spark):
     text = prose(1, 14).split()
     rows = [(3, " ".join(text)), (2, " ".join(text[:12])), (1, " ".join(text[7:])), *ODD_ROWS]

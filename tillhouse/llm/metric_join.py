@@ -3,17 +3,29 @@
 After Jacox and Samet, "Metric Space Similarity Joins" (2008). Each set goes to its nearest pivot. If two
 sets within ``radius`` of each other choose different pivots, the triangle inequality puts each at most
 ``2 * radius`` further from the other's pivot, so copying such sets across the border loses no link.
+
+Pages made from one template are all equally far apart, so no pivot divides them. What they do not share
+does: a set's private values, which no other holds, are in every union with it and in no intersection.
 """
 
 import numpy as np
 
-from tillhouse.llm.words import offsets
+from tillhouse.llm.words import mix, offsets
 
 _PIVOTS = 8
 # Keeps rounding from narrowing a window. Links themselves are decided in whole numbers.
 SLACK = 1e-9
 
 
+def may_link(size, private, other_private, percent: int):
+    """Whether a set can be linked to one with that many private values, for numbers, arrays or columns.
+
+    A set that cannot even with its own number is aloof. Of two aloof sets one has no fewer private values
+    than the other, so they are never linked.
+    """
+    return 100 * (size - private) >= percent * (size + other_private)
+
+
 class Region:
     """Non-empty sets of distinct values, laid end to end. Values that several hold become bits of an integer."""
 
@@ -23,6 +35,8 @@ class Region:
         bit_of = np.where(shared, np.cumsum(shared), 0)[codes]
         width, bounds = shared.sum() + 1, offsets(sizes)
         self.sizes, self.percent, self.bits = sizes, percent, []
+        self.private = np.diff(offsets(bit_of == 0)[bounds])
+        self.is_aloof = ~may_link(sizes, self.private, self.private, percent)
         for start, end in zip(bounds, bounds[1:]):
             held = np.zeros(width, bool)
             held[bit_of[start:end]] = True
@@ -38,11 +52,11 @@ class Region:
 
     def pairs(self) -> np.ndarray:
         """Every two linked sets, as rows of two. A pair may come more than once."""
-        found, cells = [np.empty((0, 2), np.int64)], [np.arange(len(self.sizes))]
+        found, cells = [np.empty((0, 2), np.int64)], [self._all_members()]
         while cells:
-            members = cells.pop()
-            if len(members) > 1:
-                pivots = _spread(members)
+            members = self._within_reach(cells.pop())
+            pivots = members[~self.is_aloof[members]][:_PIVOTS]
+            if len(pivots):
                 distances, linked = self.compare(members, pivots)
                 member, pivot = np.nonzero(linked & (members[:, None] != pivots))
                 found.append(np.column_stack([members[member], pivots[pivot]]))
@@ -52,16 +66,18 @@ class Region:
     def components(self) -> np.ndarray:
         """For each set, the first set that links lead to from it.
 
-        Sets already known to be connected need no comparison, so pivots are taken from outside the
-        largest component, and a crowd of near copies is finished after a few of them.
+        A link that is still of use has one end outside the largest component, and one that is not aloof.
+        Half the pivots come from the fewer of these, so a few finish a crowd of near copies. The others
+        have the fewest private values, and templated pages that do not link to them link to nothing.
         """
         labels = np.arange(len(self.sizes))
-        cells = [labels.copy()]
+        cells = [self._all_members()]
         while cells:
-            members = cells.pop()
+            members = self._within_reach(cells.pop())
             outside = members[labels[members] != np.bincount(labels[members], minlength=1).argmax()]
-            if len(outside):
-                pivots = _spread(outside)
+            ends = min(outside, members[~self.is_aloof[members]], key=len)
+            if len(ends):
+                pivots = np.union1d(ends[: _PIVOTS // 2], members[: _PIVOTS // 2])
                 distances, linked = self.compare(members, pivots)
                 for column in linked.T:
                     joined = labels[members[column]]
@@ -69,6 +85,14 @@ class Region:
                 cells += self._divide(members, pivots, distances)
         return labels
 
+    def _all_members(self) -> np.ndarray:
+        """Those with the fewest private values come first, and so become pivots. Ties are shuffled."""
+        return np.lexsort((mix(np.arange(len(self.sizes), dtype=np.uint64)), self.private))
+
+    def _within_reach(self, members: np.ndarray) -> np.ndarray:
+        """Without those that not even the fewest private values of the cell would let link."""
+        return members[may_link(self.sizes[members], self.private[members], self.private[members[:1]], self.percent)]
+
     def _divide(self, members: np.ndarray, pivots: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
         """The Voronoi cells of the members other than the pivots, each with its window into the later cells."""
         rest = ~np.isin(members, pivots)
@@ -79,7 +103,3 @@ class Region:
         # Pivots that are equally far from everything divide nothing; the next ones may.
         worthwhile = sum(len(part) ** 2 for part in parts) < len(members) ** 2
         return [part for part in (parts if worthwhile else [members]) if len(part) > 1]
-
-
-def _spread(members: np.ndarray) -> np.ndarray:
-    return members[:: -(-len(members) // _PIVOTS)]

@@ -7,7 +7,8 @@ holder as its pivot, and the other holders join that pivot's region. A document
 
 A region that fits a task is joined there by recursive Voronoi partitioning. A larger one is first divided
 the same way across the cluster: its members are measured against sampled pivots and form cells, and a
-member is copied to another cell only if the triangle inequality allows a link into it.
+member is copied to another cell only if the triangle inequality allows a link into it. Members with too
+many shingles of their own to link with each other, as templated pages have, form a cell with no inner work.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.metric_join import SLACK, Region
-from tillhouse.llm.tasks import Columns, groups, keyed_texts, map_batches, map_groups
+from tillhouse.llm.metric_join import SLACK, Region, may_link
+from tillhouse.llm.tasks import Columns, groups, keyed_texts, map_batches, map_groups, variant_of
 from tillhouse.llm.words import gram_hashes, lists, offsets, owners, ranges, split_words, window_minima
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
@@ -34,7 +35,8 @@ _ROW_BYTES = 4000
 _RARITY_BITS, _COMMONEST = np.uint64(6), 63
 
 _PROFILES = "doc_id long, n_shingles long, fingerprint binary, prefix array<long>"
-_MEASURED = "region long, doc_id long, text string, distances array<double>, linked array<long>"
+_MEASURED = """region long, doc_id long, text string, distances array<double>, linked array<long>,
+    n_shingles long, unusual array<long>"""
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -155,7 +157,8 @@ class _Join:
             if every_pair:
                 measured = measured.withColumn("linked", F.slice("linked", 1, 0))
             to_pivots = measured.select("doc_id", F.explode("linked").alias("root"))
-            cells = store(_cells(measured, connected_components(to_pivots, store)))
+            aloof = store(_aloof(measured, self.percent))
+            cells = store(_cells(measured, connected_components(to_pivots, store), aloof))
             tiles, known = tiles.union(_tiles(cells, self.percent, self.region_bytes, store)), known.union(to_pivots)
         link = partial(_link, self.shingler, self.percent, every_pair)
         return map_groups(tiles, "tile", link, "doc_id long, root long").union(known)
@@ -222,18 +225,26 @@ def _parts(region_bytes: int) -> Column:
 
 
 def _measure(members: DataFrame, large: DataFrame, shingler: _Shingler, percent: int) -> DataFrame:
-    """The distances from each member of a large region to the region's sampled pivots."""
+    """The distances from each member of a large region to the region's sampled pivots.
+
+    ``unusual`` are its shingles that no two pivots hold. Only those can be private.
+    """
 
     def measure(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in groups(batch, "part"):
             part = part.sort_by("rank")
-            region, ids = Region(*shingler.sets(part["text"]), percent), part["doc_id"].to_numpy()
+            shingles, sizes = shingler.sets(part["text"])
+            region, ids, bounds = Region(shingles, sizes, percent), part["doc_id"].to_numpy(), offsets(sizes)
             n_pivots = len(part) - part["rank"].null_count
             if n_pivots < len(part):
                 distances, linked = region.compare(np.arange(n_pivots, len(part)), np.arange(n_pivots))
+                of_pivots, holders = np.unique(shingles[: bounds[n_pivots]], return_counts=True)
+                unusual = ~np.isin(shingles, of_pivots[holders > 1])
                 yield {name: part[name][n_pivots:] for name in ("region", "doc_id", "text")} | {
                     "distances": lists(np.arange(len(distances) + 1) * n_pivots, distances.ravel()),
                     "linked": lists(offsets(linked.sum(axis=1)), ids[linked.nonzero()[1]]),
+                    "n_shingles": sizes[n_pivots:],
+                    "unusual": lists(offsets(unusual)[bounds], shingles[unusual].view(np.int64))[n_pivots:],
                 }
 
     crowded = members.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(large, "region")
@@ -247,12 +258,34 @@ def _measure(members: DataFrame, large: DataFrame, shingler: _Shingler, percent:
     return map_groups(dealt.withColumn("part", F.xxhash64("region", "part")), "part", measure, _MEASURED)
 
 
-def _cells(measured: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members linked to a pivot are settled, and form one cell per component. The others go to the nearest pivot."""
+def _aloof(measured: DataFrame, percent: int) -> DataFrame:
+    """The members that hold so many shingles alone in their region that no two of them are linked."""
+    held = measured.select("region", "doc_id", variant_of(F.col("text")).alias("variant"), "n_shingles", "unusual")
+    holder = (F.min(name).alias(name) for name in ("doc_id", "variant", "n_shingles"))
+    by_shingle = held.withColumn("unusual", F.explode("unusual")).groupBy("region", "unusual")
+    private = by_shingle.agg(F.count("doc_id").alias("holders"), *holder).where("holders = 1")
+    counted = private.groupBy("region", "doc_id", "variant", "n_shingles").count()
+    aloof = counted.where(~may_link(F.col("n_shingles"), F.col("count"), F.col("count"), percent))
+    return aloof.select("region", "doc_id", "variant", F.lit(True).alias("is_aloof"))
+
+
+def _cells(measured: DataFrame, roots: DataFrame, aloof: DataFrame) -> DataFrame:
+    """Members linked to a pivot form one cell per component, and aloof ones another. The rest go to the nearest pivot.
+
+    Cells of the first two kinds are ``settled``: there is no link to look for inside them.
+    """
     rooted = measured.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    settled, nearest = F.size("linked") > 0, F.array_position("distances", F.array_min("distances"))
-    cell = F.xxhash64("region", settled.cast("int"), F.when(settled, F.coalesce("root", "doc_id")).otherwise(nearest))
-    return rooted.select("region", "doc_id", "text", "distances", settled.alias("settled"), cell.alias("cell"))
+    marked = rooted.withColumn("variant", variant_of(F.col("text"))).join(aloof, aloof.columns[:-1], "left")
+    is_aloof = F.isnotnull("is_aloof")
+    # Its link to itself does not earn an aloof pivot a cell of its own.
+    is_linked = F.exists("linked", lambda pivot: (pivot != F.col("doc_id")) | ~is_aloof)
+    cell = (
+        F.when(is_linked, F.xxhash64("region", F.lit("component"), F.coalesce("root", "doc_id")))
+        .when(is_aloof, F.xxhash64("region", F.lit("aloof")))
+        .otherwise(F.xxhash64("region", F.array_position("distances", F.array_min("distances"))))
+    )
+    settled = is_linked | is_aloof
+    return marked.select("region", "doc_id", "text", "distances", settled.alias("settled"), cell.alias("cell"))
 
 
 def _tiles(cells: DataFrame, percent: int, region_bytes: int, store: Store) -> DataFrame:
