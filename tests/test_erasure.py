@@ -1,5 +1,6 @@
 """Erasing deleted customers from every stored file. All names and contacts are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -100,6 +101,35 @@ def test_a_tie_is_decided_anew_and_files_of_other_writers_are_reported_not_remov
     assert values(second.read("fct_sales"), "customer_id") == [("C1",)] and len(stored_files(second.root)) == 1
 
 
+def test_rejected_text_that_names_a_deleted_customer_is_blanked_on_request(spark, tmp_path, monkeypatch):
+    # These lines and payloads are corrupted on purpose.
+    named = ["T1,never,C1,2", 'T2,"C1', 'T3,"a,""b",x', '{"customer_id":"C1","quan', '{"id":"\\u00c91"', '{"id": C1}']
+    harmless = ["T4,never,C10,2", "T5,,C2,", '{"customer_id":"C', "", None]
+    deleted = enumerate(["C1", 'a,"b', "É1", ""])
+    source = load(
+        spark,
+        tmp_path / "bronze",
+        "opening",
+        customer_feed=[{"change_id": number, "change_type": "delete", "customer_id": name} for number, name in deleted],
+        quarantine=[{"file_name": "sales.csv", "line_text": text} for text in named * 2 + harmless],
+        dead_letters=[{"message_id": 1, "payload": text} for text in named * 2 + harmless],
+    )
+    load(spark, tmp_path / "bronze", "later", quarantine=[{"line_text": "x"}], dead_letters=[{"payload": "x"}])
+    target, before = str(tmp_path / "gold"), stored_files(source)
+    assert jobs.erase_customers(spark, source, target).isEmpty() and stored_files(source) == before
+
+    stop_once(monkeypatch, AppendTable, "swap", at_call=2)
+    with pytest.raises(Stop):
+        jobs.erase_customers(spark, source, target, rejected_text=True)
+    assert values(jobs.erase_customers(spark, source, target, rejected_text=True), "removed") == [(True,), (True,)]
+    for name, column in erasure.REJECTED_TEXT.items():
+        left = Counter(text for (text,) in values(Bronze(spark, source).scan(name), column))
+        assert left == Counter([*harmless, "x", *[None] * 2 * len(named)])
+    after = stored_files(source)
+    assert {file.parent.name for file in before.keys() - after.keys()} == {"load_id=opening"}
+    assert jobs.erase_customers(spark, source, target, rejected_text=True).isEmpty() and stored_files(source) == after
+
+
 def test_delivered_files_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="delivered files"):
         jobs.erase_customers(spark, data_folder("sf0.001"), str(tmp_path))

@@ -5,6 +5,7 @@ new files and switching to them in one step. What is left to do is thus always v
 and running again after a stop finishes the erasure. At the end all earlier builds and files are let go.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -24,12 +25,18 @@ from tillhouse.scratch import scratch_tables
 from tillhouse.sources.bronze import SALES, Bronze
 from tillhouse.sources.loads import LOAD, PART, AppendTable
 from tillhouse.sources.orders import OrderIndex
+from tillhouse.sources.records import possible_values
 from tillhouse.sources.tables import EXPORT_MARK
 
 PERSONAL_TABLES = ("raw_customers", "customer_feed", SALES)
 
+# The tables that keep what a loader could not parse, and the column with that text.
+REJECTED_TEXT = {"quarantine": "line_text", "dead_letters": "payload"}
+
 _DELETED_BY = "_deleted_by"
 
+_Rewrite = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def deleted_customers(feed: DataFrame) -> DataFrame:
     """The customers whose latest change is a delete, each with the id of that change."""
@@ -98,6 +105,27 @@ def erase(bronze: Bronze, warehouse: Warehouse, run_ts: datetime) -> list[Unused
     return [*(Unused(folder, "superseded") for folder in replaced), *unused_folders(warehouse, builds.retained(), None)]
 
 
+def mentions(rows: DataFrame, customers: DataFrame, column: str) -> DataFrame:
+    """The rows whose unparsed text has one of the customers' ids as a whole value, in whatever field."""
+    return _with_mention(rows, customers, column).where("_is_named").drop("_is_named")
+
+
+def without_mentions(rows: DataFrame, customers: DataFrame, column: str) -> DataFrame:
+    """All rows, with null for a text that ``mentions`` a customer. Nobody can tell what else in it is personal."""
+    text = F.when(F.isnull("_is_named"), F.col(column))
+    return _with_mention(rows, customers, column).withColumn(column, text).drop("_is_named")
+
+
+def erase_rejected(bronze: Bronze) -> list[Unused]:
+    """Blank the rejected lines and messages that name a deleted customer, and return the folders that held them."""
+    tables = {text: table for name, text in REJECTED_TEXT.items() if (table := bronze.table(name)).location.exists()}
+    with scratch_tables(bronze.spark) as store:
+        customers = store(deleted_customers(bronze.scan("customer_feed")))
+        for column, table in tables.items():
+            _erase_loads(table, customers, partial(mentions, column=column), partial(without_mentions, column=column))
+    return [Unused(folder, "superseded") for table in tables.values() for folder in table.unused()]
+
+
 def census(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     """The proof of an erasure: each table's rows, ``matches`` with a deleted customer, customers and revenue."""
     deleted, gold = deleted_customers(bronze.scan("customer_feed")), warehouse.gold()
@@ -119,6 +147,14 @@ def census(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(counted, tables))
 
 
+def _with_mention(rows: DataFrame, customers: DataFrame, column: str) -> DataFrame:
+    """The values of the texts are joined to the ids, so no text is searched once for each customer."""
+    keyed = rows.withColumn("_digest", F.unhex(F.sha2(column, 256)))
+    held = keyed.select("_digest", F.explode(possible_values(F.col(column))).alias("customer_id"))
+    named = look_up(held, customers, ["customer_id"], "semi").select("_digest", F.lit(True).alias("_is_named"))
+    return look_up(keyed, named.distinct(), ["_digest"]).drop("_digest")
+
+
 def _has_traces(customers: DataFrame, rows: DataFrame) -> bool:
     return "customer_id" in rows.columns and not traces(rows, customers).isEmpty()
 
@@ -144,12 +180,12 @@ def _erase_gold(bronze: Bronze, warehouse: Warehouse, customers: DataFrame, run_
         warehouse.builds.amend(draft, ERASED)
 
 
-def _erase_loads(table: AppendTable, customers: DataFrame) -> None:
+def _erase_loads(table: AppendTable, customers: DataFrame, find: _Rewrite = traces, clear: _Rewrite = erased) -> None:
     """Only the loads that name one of the customers are rewritten."""
     contents = table.contents()
-    parts = [part for (part,) in traces(table.read_parts(contents.parts), customers).select(PART).distinct().collect()]
+    parts = [part for (part,) in find(table.read_parts(contents.parts), customers).select(PART).distinct().collect()]
     if parts:
-        rows = erased(table.read_parts(parts), customers)
+        rows = clear(table.read_parts(parts), customers)
         table.swap(contents, parts, table.stage_pack(rows), rows)
     table.republish()
 

@@ -14,7 +14,7 @@ from tillhouse.models.builds import ROLLED_BACK, Basis
 from tillhouse.models.layers import SILVER_VIEWS, Layers, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.versions import arrived_between
-from tillhouse.plans import erasure, expiry, publishing, rebuild, upkeep
+from tillhouse.plans import deltas, erasure, expiry, publishing, rebuild, upkeep, verification
 from tillhouse.plans.changes import merge_new_files
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
 from tillhouse.reports.sales import sale_essentials
@@ -109,6 +109,30 @@ def compare_builds(spark: SparkSession, target: str, earlier: datetime, later: d
     return rebuild.differences(warehouse.gold(earlier), warehouse.gold(later))
 
 
+def list_changes(
+    spark: SparkSession, target: str, table: str = "fct_sales", since: int = 0, until: int | None = None
+) -> DataFrame:
+    """List the rows of a gold table that were inserted, updated or deleted since a build, to keep a copy current.
+
+    Builds are known by their numbers in ``list_builds``. The next call goes on from the result's ``build``.
+    """
+    return deltas.changes_since(Warehouse(spark, target).builds, table, since, until)
+
+
+def verify_warehouse(
+    spark: SparkSession,
+    target: str,
+    tables: Sequence[str] = (),
+    repair: bool = False,
+    run_ts: datetime = settings.RUN_TS,
+) -> DataFrame:
+    """Check day by day that stored gold tables, by default all, hold what the bronze loads that they cover give.
+
+    With ``repair``, the days with lost, unreadable or wrong rows are written anew and no others.
+    """
+    return (verification.repair if repair else verification.verify)(Warehouse(spark, target), tables, run_ts)
+
+
 def publish_catalog(
     spark: SparkSession,
     source: str,
@@ -157,12 +181,17 @@ def reinstate_loads(
     return _follow_withdrawals(Bronze(spark, source), Warehouse(spark, target), run_ts)
 
 
-def erase_customers(spark: SparkSession, source: str, target: str, run_ts: datetime = settings.RUN_TS) -> DataFrame:
+def erase_customers(
+    spark: SparkSession, source: str, target: str, run_ts: datetime = settings.RUN_TS, rejected_text: bool = False
+) -> DataFrame:
     """Erase the customers that the feed has deleted from bronze and the warehouse; their sales become anonymous.
 
+    With ``rejected_text``, the quarantined lines and dead letters that name one of them lose their text too.
     Returns the replaced folders. The erasure is complete once those that are not ``removed`` have been deleted.
     """
-    return expiry.free(spark, erasure.erase(Bronze(spark, source), Warehouse(spark, target), run_ts))
+    bronze = Bronze(spark, source)
+    replaced = erasure.erase(bronze, Warehouse(spark, target), run_ts)
+    return expiry.free(spark, replaced + (erasure.erase_rejected(bronze) if rejected_text else []))
 
 
 def expire_builds(

@@ -74,6 +74,21 @@ def parse_json(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     return _with_record(parsed, texts, well_formed, schema).drop("_json")
 
 
+def possible_values(text: Column) -> Column:
+    """All that could be a whole, non-empty value of a line, even if it is cut off or neither CSV nor JSON.
+
+    These are the pieces between commas and quotes, the CSV fields without their quoting, the JSON strings
+    without their escapes, and what stands unquoted after a colon.
+    """
+    fields = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CSV_TEXT}),")), _unquoted)
+    strings = F.transform(
+        F.regexp_extract_all(text, F.lit(_JSON_STRING), 0),
+        lambda string: F.get(F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>"), 0),
+    )
+    bare = F.regexp_extract_all(text, F.lit(r'''["']\s*:\s*'?([^\s,"'}]+)'''))
+    return F.array_except(F.concat(F.split(text, '[,"]'), fields, strings, bare), F.array(F.lit(""), F.lit(None)))
+
+
 def _unquoted(field: Column) -> Column:
     return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 

@@ -134,6 +134,12 @@ class Table:
         head = self._head()
         return self._current(head, [f for f in head["folders"] if partitions is None or partition_of(f) in partitions])
 
+    def salvage(self) -> DataFrame:
+        """The current rows that can still be read. Lost folders and unreadable files are passed over."""
+        head = self._head()
+        found = [folder for folder in head["folders"] if (self.location / folder).exists()]
+        return self._current(head, found, self._stored(head, found, ignoreCorruptFiles=True))
+
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns it has, which must include the first.
 
@@ -218,11 +224,11 @@ class Table:
             folders[first:] = self._write(compacted)
         self._commit(rows.schema, folders, position, note)
 
-    def _stored(self, head: dict, paths: list[str]) -> DataFrame:
+    def _stored(self, head: dict, paths: list[str], **options: bool) -> DataFrame:
         schema = StructType.fromJson(head["schema"])
         if head.get("keys"):
             schema.add(_MARKER, BooleanType()).add("write", StringType())
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        reader = self.spark.read.schema(schema).options(basePath=self.location.path, **options)
         with listing_in_one_wave(self.spark):
             return reader.parquet(*(f"{self.location.path}/{path}" for path in paths))
 
