@@ -117,4 +117,4 @@ def _dealt(rows: DataFrame, spans: DataFrame, files: int) -> DataFrame:
     place = F.col("_start") + F.col("_width") * F.pmod(run, F.lit(2**20)) / 2**20
     numbered = join_null_safe(rows, spans, [PART, MONTH]).withColumn("_number", F.least(place.cast("int"), "_last"))
     dealt = numbered.drop(FILE, PART).repartitionById(max(files, 1), "_number")
-    return dealt.sortWithinPartitions(MONTH, LOAD_TIME, rows.columns[0])
+    return dealt.sortWithinPartitions(*(name for name in (MONTH, LOAD_TIME, rows.columns[0]) if name in rows.columns))
