@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.functions.dates import aware
-from tillhouse.operators.differences import WEIGHT
+from tillhouse.operators.differences import WEIGHT, net_difference, weighted
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.versions import LOAD_TIME, arrived_between, latest_per_key, version_order
 from tillhouse.session import cached
@@ -52,6 +52,19 @@ class ChangeLog:
                     self._sets.append(changes.hint("rebalance"), _set_name(number))
         self._update_newest()
 
+    def restate(self, touched: DataFrame, versions: DataFrame) -> None:
+        """Settle some keys anew from all their ``versions`` that count, which may leave an older one or none."""
+        touched = touched.select(*self.keys).distinct()
+        own = join_null_safe(versions.select(*self._columns), touched, self.keys, "semi")
+        if not self._last_number():
+            self.record(own)
+            return
+        both = weighted(self.newest(touched), latest_per_key(own, self.keys, self._newest_by))
+        with cached(net_difference(both).withColumn(WEIGHT, F.col(WEIGHT).cast("int"))) as changes:
+            if not changes.isEmpty():
+                self._sets.append(changes.hint("rebalance"), _set_name(self._last_number() + 1))
+        self._update_newest()
+
     def pending(self, table: Table) -> Iterator[tuple[int, DataFrame]]:
         """The numbers and rows of the change sets that a table has not yet applied, in order."""
         for number in range(table.position() + 1, self._last_number() + 1):

@@ -17,8 +17,11 @@ from tillhouse.plans.customers import BY_CUSTOMER
 from tillhouse.scratch import materialize
 from tillhouse.session import cached
 from tillhouse.settings import THRESHOLDS, Thresholds
+from tillhouse.sources.bronze import SALES, Bronze
+from tillhouse.sources.files import Journal
 from tillhouse.sources.schemas import BRONZE, LINE_KEY
 from tillhouse.sources.tables import Layout
+from tillhouse.sources.withdrawals import Withdrawal, is_withdrawn
 
 _ORDER = ["customer_id", "transaction_id"]
 _VISIT = ("customer_id", "transaction_date")
@@ -31,18 +34,35 @@ class CustomerSegments:
     new ones. Lines are also counted per customer and day, for when a latest purchase is withdrawn.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: date, limits: Thresholds = THRESHOLDS):
+    def __init__(self, bronze: Bronze, warehouse: Warehouse, as_of: date, limits: Thresholds = THRESHOLDS):
         self.log = ChangeLog(warehouse.spark, warehouse.path("buyer_changes"), BRONZE["raw_transactions"], LINE_KEY)
         self.table = warehouse.table("customer_segments", BY_CUSTOMER)
         self._visits = warehouse.table("buyer_days", Layout(cluster_by=_VISIT, keyed=True))
-        self._as_of, self._limits = as_of, limits
+        self._withdrawals = Journal(self.table.location / "_withdrawals")
+        self._bronze, self._as_of, self._limits = bronze, as_of, limits
 
     def merge(self, raw: DataFrame) -> None:
-        """Apply a batch of bronze sale rows."""
-        # A change set is compared with the newest versions, so one that a stop left over goes first.
+        """Apply a batch of bronze sale rows, but for those that are withdrawn."""
+        accepted = f"NOT {is_withdrawn(self.follow_withdrawals())}"
+        self.log.record(require_keys(raw.where(accepted), "transaction_id"))
         self._follow_log()
-        self.log.record(require_keys(raw, "transaction_id"))
+
+    def follow_withdrawals(self) -> list[Withdrawal]:
+        """Settle the lines anew of which a version has been withdrawn or put back, and return what is withdrawn.
+
+        The ranges in question are noted until that is done, in case they are changed back after a stop.
+        """
+        # A change set is compared with the newest versions, so one that a stop left over goes first.
         self._follow_log()
+        withdrawn, noted = self._bronze.withdrawn(), self._withdrawals.last() or {}
+        followed, unsettled = ({Withdrawal(*one) for one in noted.get(key, ())} for key in ("withdrawn", "unsettled"))
+        if ranges := sorted(unsettled | (followed ^ set(withdrawn))):
+            self._withdrawals.add({"withdrawn": withdrawn, "unsettled": ranges})
+            sales = require_keys(self._bronze.scan(SALES), "transaction_id")
+            self.log.restate(sales.where(is_withdrawn(ranges)), sales.where(f"NOT {is_withdrawn(withdrawn)}"))
+            self._follow_log()
+            self._withdrawals.add({"withdrawn": withdrawn})
+        return withdrawn
 
     def _follow_log(self) -> None:
         for number, changes in self.log.pending(self._visits):
