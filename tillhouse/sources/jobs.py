@@ -17,6 +17,7 @@ from tillhouse.sources import compaction, landing, schemas
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.loads import MONTH
 from tillhouse.sources.orders import OrderIndex
+from tillhouse.sources.replays import Replays
 
 # The tables that get a load every few minutes, with their columns of units.
 GROWING_TABLES = {"raw_transactions": "quantity", "raw_inventory": "stock_on_hand"}
@@ -62,6 +63,16 @@ def landing_load_audit(spark: SparkSession, source: str) -> DataFrame:
     return landing.audit_lines(Bronze(spark, source).scan("landed_lines"))
 
 
+def replay_rejected(spark: SparkSession, source: str, pattern: str, replacement: str) -> DataFrame:
+    """Mend quarantined lines and dead letters by a regular expression, and load each that then parses, once.
+
+    Returns, per kind of text and sender, how many have been rejected and recovered so far.
+    """
+    replays = Replays(Bronze(spark, source))
+    replays.run(pattern, replacement)
+    return replays.report()
+
+
 def compact_bronze(
     spark: SparkSession,
     source: str,
