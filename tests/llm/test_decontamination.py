@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, lower_ascii, prose
 from tillhouse.llm import decontamination
+from tillhouse.session import configured
 
 
 def words(text):
@@ -56,6 +57,20 @@ def test_items_that_begin_like_longer_ones_mark_only_their_own_words(spark):
     assert bag(judged(spark, rows, items)) == bag(brute_force(rows, items, 10))
 
 
+def test_a_benchmark_that_is_not_broadcast_matches_brute_force(spark):
+    items = [(number, prose(number, 3 + number)) for number in range(20)]
+    rows = [(number, f"{prose(number + 100, 40)} {text}") for number, text in items] + [(50, prose(50, 200))]
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert bag(judged(spark, rows, items)) == bag(brute_force(rows, items, 10))
+
+
+def test_the_sieve_keeps_every_wanted_fingerprint_and_few_others(spark):
+    rows = spark.range(2_000_000).selectExpr("id", "xxhash64(id) AS fingerprint")
+    passed = decontamination.sifted(rows, rows.where("id < 1000000"))
+    wanted, others = passed.selectExpr("count_if(id < 1000000)", "count_if(id >= 1000000)").first()
+    assert wanted == 1_000_000 and others < 1000
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], [(1, "some item")]) == []
     assert bag(judged(spark, ODD_ROWS, [])) == bag(brute_force(ODD_ROWS, [], 10))

@@ -25,6 +25,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A k-gram's position replaces the low bits of its hash, so the least value also says where it is.
 _POSITION_BITS = 2**31 - 1
+# The sieve has at most 2**20 words of 64 bits, and a fingerprint sets three bits in one of them.
+_SIEVE_ADDRESS_BITS, _SIEVE_PROBES = 20, 3
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -74,7 +76,7 @@ def shared_windows(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
         corpus = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
         found = reduce(DataFrame.union, (_fingerprints(corpus, alike) for alike in passes))
-        hits = found.join(prints, ["gram", "fingerprint"])
+        hits = sifted(found, prints).join(prints, ["gram", "fingerprint"])
         start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
         phrase = _phrase("context", start - F.col("context_start"))
         extended = hits.select(*DOCUMENT_KEY, start.alias("start"), "size", phrase)
@@ -88,6 +90,22 @@ def shared_windows(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         )
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``fingerprint`` is a wanted one, and a few others, found without shuffling the rows.
+
+    The sieve is a blocked Bloom filter kept as a table. It holds at most 16 MB however many fingerprints are
+    wanted, so it can be broadcast where they cannot; more of them only let more other rows through.
+    """
+    fingerprint = F.col("fingerprint")
+    address = fingerprint.bitwiseAND(2**_SIEVE_ADDRESS_BITS - 1)
+    places = (F.shiftright(fingerprint, _SIEVE_ADDRESS_BITS + 6 * n).bitwiseAND(63) for n in range(_SIEVE_PROBES))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place.cast("int")) for place in places))
+    sieve = wanted.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (address == F.col("_address")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _words(text: Column) -> Column:
     lowered = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
@@ -122,7 +140,7 @@ def _fingerprints(documents: DataFrame, sizes: list[int]) -> DataFrame:
     """The fingerprints of the documents for windows of these sizes, each position once.
 
     Each comes with the words that a window around it can reach, so a hit never has to find its text again.
-    While the benchmark is small enough for Spark to broadcast, those words are cut out for hits only.
+    Those words are cut out only for the fingerprints that pass the sieve.
     """
     shortest, gram = min(sizes), _gram_size(min(sizes))
     chosen = _winnow(documents, shortest).withColumn("least", F.explode_outer(F.array_distinct("minima")))
