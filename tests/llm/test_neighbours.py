@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from tillhouse.llm import neighbours
 from tillhouse.llm.kmeans_tree import grow_tree
 from tillhouse.llm.neighbours import SearchSettings, nearest_neighbours
 
@@ -26,12 +27,12 @@ def test_recall_scores_and_ties_against_brute_force(spark):
     found = search(spark, rows, 20, sample_rows=1500, calibration_queries=60, shard_rows=100)
     assert sorted(found) == list(range(0, 3000, 20))
     reached = 0
-    for query, neighbours in found.items():
+    for query, nearest in found.items():
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         truth = [other for other in np.argsort(-scores, kind="stable").tolist() if other != query][:20]
-        assert len(neighbours) == 20 and neighbours == sorted(neighbours, key=lambda pair: (-pair[1], pair[0]))
-        assert all(score == scores[other] and other != query for other, score in neighbours)
-        reached += len(set(truth) & {other for other, _ in neighbours})
+        assert len(nearest) == 20 and nearest == sorted(nearest, key=lambda pair: (-pair[1], pair[0]))
+        assert all(score == scores[other] and other != query for other, score in nearest)
+        reached += len(set(truth) & {other for other, _ in nearest})
     assert reached >= 0.9 * 20 * len(found)
 
 
@@ -43,6 +44,39 @@ def test_the_tree_offers_each_leaf_once_and_good_leaves_early():
     assert np.isin(leaves[np.argsort(-vectors @ vectors[0])[:20]], order[: len(order) // 5]).mean() >= 0.9
 
 
+def test_subtrees_spare_most_of_the_scanning_within_their_bytes(spark, monkeypatch):
+    chance, searches, plain_search = np.random.default_rng(3), [], neighbours._search
+    vectors = chance.normal(size=(150, 16))[chance.integers(150, size=6000)] + chance.normal(0, 0.1, (6000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = vectors[::20] @ vectors.T
+    truth = dict(zip(range(0, 6000, 20), np.argsort(-scores, axis=1)[:, 1:11].tolist()))
+
+    def watched(index, filed, queries, k, visits, *others):
+        searches.append((index, visits))
+        return plain_search(index, filed, queries, k, visits, *others)
+
+    def nodes_and_scanned_rows(subtree_bytes):
+        settings = {"sample_rows": 800, "leaf_size": 100, "node_rows": 8, "subtree_bytes": subtree_bytes}
+        found = search(spark, list(enumerate(vectors.tolist())), 10, **settings)
+        assert np.mean([other in dict(found[query]) for query in truth for other in truth[query]]) >= 0.9
+        index, visits = searches[-1]
+        assert index.sizes.sum() == 6000
+        return len(index.sizes), np.mean([index.sizes[index.route(q, visits, 11)[1]].sum() for q in vectors[::20]])
+
+    monkeypatch.setattr(neighbours, "_search", watched)
+    (top, shallow), (nodes, deep) = nodes_and_scanned_rows(0), nodes_and_scanned_rows(200 * 16 * 8)
+    assert top < nodes <= top + 200 and deep < shallow / 2
+
+
+def test_a_graft_divides_its_leaf_and_no_other():
+    vectors = np.random.default_rng(4).normal(size=(2000, 4))
+    top = grow_tree(vectors, branching=4, leaf_size=200)
+    before = top.leaves_of(vectors)
+    subtree = grow_tree(vectors[before == before[0]], branching=3, leaf_size=2, most_nodes=9)
+    pairs = set(zip(before, top.grafted({before[0]: subtree}).leaves_of(vectors)))
+    assert len(subtree.centres) == 9 and len({new for _, new in pairs}) == len(pairs) == len(set(before)) + 5
+
+
 def test_odd_rows_take_no_part_and_all_candidates_come_if_few(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [0.5, 1.0]), (1, [0.5, 2.0]), (3, [-1.0, 0.0]), (3, [-2.0, 0.0])]
     rows += [(20, None), (40, [0.0, 0.0]), (60, [math.nan, 1.0]), (80, [None, 1.0]), (4, [math.inf, 1.0])]

@@ -1,8 +1,9 @@
 """A hierarchical k-means tree searched best bin first, after Muja and Lowe (2009), for inner products."""
 
 import heapq
+import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,30 +37,53 @@ class KMeansTree(NamedTuple):
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, in the order in which a priority queue of the unexplored branches gives them up."""
-        costs = (-(self.centres @ query) - np.linalg.norm(query) * self.promise).tolist()
-        first_child, queue = self.first_child.tolist(), [(0.0, 0)]
+        """All leaves, in the order in which a priority queue of the unexplored branches gives them up.
+
+        A node is scored only when it is queued, so the work follows the leaves taken and not the size of the tree.
+        """
+        first_child, queue = memoryview(self.first_child), [(0.0, 0)]
+        away, length = -query, np.linalg.norm(query)
         while queue:
             _, node = heapq.heappop(queue)
-            if first_child[node] == first_child[node + 1]:
+            first, end = first_child[node], first_child[node + 1]
+            if first == end:
                 yield node
-            for child in range(first_child[node], first_child[node + 1]):
-                heapq.heappush(queue, (costs[child], child))
-
-
-def grow_tree(sample: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
-    """Split a sample by k-means, level by level, until the leaves are small or hold one distinct vector."""
+                continue
+            costs = self.centres[first:end] @ away - length * self.promise[first:end]
+            for entry in zip(costs.tolist(), range(first, end)):
+                heapq.heappush(queue, entry)
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with some of its leaves as the roots of other trees. They keep their centres, and so their rows."""
+        centres, children, waiting = [], [], deque([(self, 0)])
+        while waiting:
+            tree, node = waiting.popleft()
+            centres.append(tree.centres[node])
+            if tree is self and node in subtrees:
+                tree, node = subtrees[node], 0
+            below = range(*tree.first_child[node : node + 2])
+            children.append(len(below))
+            waiting += [(tree, child) for child in below]
+        return assemble_tree(centres, children)
+
+
+def grow_tree(sample: np.ndarray, branching: int, leaf_size: int, most_nodes: float = math.inf) -> KMeansTree:
+    """Split a sample by k-means, level by level, until the leaves are small or all alike, or the nodes run out."""
     chance = np.random.default_rng(0)
     centres, children, waiting = [sample.mean(axis=0)], [], deque([sample])
     while waiting:
         vectors, parts = waiting.popleft(), []
-        if len(vectors) > leaf_size:
-            parts = _k_means(vectors, min(branching, -(-len(vectors) // leaf_size)), chance)
+        if (k := min(branching, -(-len(vectors) // leaf_size), most_nodes - len(centres))) > 1:
+            parts = _k_means(vectors, k, chance)
         parts = parts if len(parts) > 1 else []
         children.append(len(parts))
         centres += [part.mean(axis=0) for part in parts]
         waiting += parts
+    return assemble_tree(centres, children)
+
 
+def assemble_tree(centres: Sequence[np.ndarray], children: Sequence[int]) -> KMeansTree:
+    """The tree whose nodes, level by level, have these centres and numbers of children."""
     centres, first_child = np.array(centres), 1 + offsets(np.array(children))
     variance = np.zeros(len(centres))
     for node in reversed(np.flatnonzero(children)):

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, through a k-means tree whose leaves lie in shards.
 
-The tree is grown from a bounded sample, and every vector is filed in a leaf. Leaves are laid out over
-shards of equal size, so a crowded leaf spans several. A query walks the tree best bin first and travels,
+The top of the tree is grown from a bounded sample, and every vector is filed in a leaf. Tasks then grow
+a subtree under each leaf that has filled up, so the tree deepens with the data. Leaves are laid out over
+shards of equal size, so one that stays crowded spans several. A query walks the tree best bin first and travels,
 in a block of bounded size, to the shards of the leaves it visits. How many it visits is calibrated: a
 few queries are answered exactly, and the visits are widened until they reach enough of the true neighbours.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.kmeans_tree import KMeansTree, grow_tree
+from tillhouse.llm.kmeans_tree import KMeansTree, assemble_tree, grow_tree
 from tillhouse.llm.samples import sample_by_hash
 from tillhouse.llm.tasks import Columns, groups, map_batches, map_groups
 from tillhouse.llm.words import lists, offsets, owners, ranges, run_starts
@@ -25,6 +26,7 @@ from tillhouse.scratch import materialize, scratch_tables
 
 _QUERIES_AT_ONCE = 128
 _WIDENING = 1.05
+_LEAST_SUBTREE = 4
 
 _VISITS = "shard long, id long, vector array<double>, leaves array<int>"
 _FOUND = "query_id long, vec_id long, leaf int, score double"
@@ -32,7 +34,11 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 class SearchSettings(NamedTuple):
-    """The tree is grown from ``sample_rows`` vectors, and recall is calibrated on ``calibration_queries``."""
+    """The top of the tree, and each subtree, is grown from about ``sample_rows`` vectors at most.
+
+    Subtrees get a node for every ``node_rows`` vectors, as long as all their centres fit in ``subtree_bytes``.
+    Beyond that leaves grow instead, and are still scanned whole. Recall is calibrated on ``calibration_queries``.
+    """
 
     recall: float = 0.95
     sample_rows: int = 50_000
@@ -40,12 +46,15 @@ class SearchSettings(NamedTuple):
     branching: int = 16
     leaf_size: int = 24
     shard_rows: int = 8192
+    node_rows: int = 96
+    subtree_bytes: int = 32 << 20
 
 
 class _Index(NamedTuple):
-    """Leaf ``n`` takes the places ``bounds[n]`` to ``bounds[n + 1]`` of a row of ``shards`` equal parts."""
+    """Leaf ``n`` takes the ``sizes[n]`` places from ``bounds[n]`` on in a row of ``shards`` equal parts."""
 
     tree: KMeansTree
+    sizes: np.ndarray
     bounds: np.ndarray
     shards: int
 
@@ -54,7 +63,7 @@ class _Index(NamedTuple):
 
     def route(self, query: np.ndarray, visits: int | None, least_rows: int) -> tuple[np.ndarray, np.ndarray]:
         """Shards and leaves of the first ``visits`` leaves, or of more until they hold ``least_rows``."""
-        sizes, bins = np.diff(self.bounds), self.tree.best_bins(query)
+        sizes, bins = self.sizes, self.tree.best_bins(query)
         leaves = list(islice(bins, visits))
         while sizes[leaves].sum() < least_rows and (leaf := next(bins, None)) is not None:
             leaves.append(leaf)
@@ -93,14 +102,14 @@ def _nearest_of_one_length(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings, store: Callable
 ) -> DataFrame:
     sample = sample_by_hash(vectors, "id", settings.sample_rows)
-    tree = grow_tree(_matrix(sample.toArrow()), settings.branching, settings.leaf_size)
-    index, filed = _file(vectors, tree, settings.shard_rows, store)
+    top = grow_tree(_matrix(sample.toArrow()), settings.branching, settings.leaf_size)
+    index, filed = _file(vectors, top, settings, store)
 
     def search(asked: DataFrame, visits: int | None) -> DataFrame:
         return _search(index, filed, asked, k, visits, settings.shard_rows, store)
 
     trial = store(sample_by_hash(queries, "id", settings.calibration_queries))
-    visits = _calibrate(tree, trial.toArrow(), search(trial, None).toArrow(), settings.recall)
+    visits = _calibrate(index.tree, trial.toArrow(), search(trial, None).toArrow(), settings.recall)
     return search(queries, visits).select("query_id", "rank", "vec_id", "score")
 
 
@@ -116,8 +125,8 @@ def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(rows), -1 if len(rows) else 0)
 
 
-def _file(vectors: DataFrame, tree: KMeansTree, shard_rows: int, store: Callable) -> tuple[_Index, DataFrame]:
-    """The index, and every vector with its leaf and shard."""
+def _descend(vectors: DataFrame, tree: KMeansTree, store: Callable) -> tuple[DataFrame, np.ndarray]:
+    """Every vector with its leaf and a ``draw`` that is as good as random, and the number of vectors in each node."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ({"id": b["id"], "vector": b["vector"], "leaf": tree.leaves_of(_matrix(b))} for b in batches)
@@ -125,7 +134,45 @@ def _file(vectors: DataFrame, tree: KMeansTree, shard_rows: int, store: Callable
     filed = store(map_batches(vectors, descend, "id long, vector array<double>, leaf int"))
     counted, sizes = filed.groupBy("leaf").count().toArrow(), np.zeros(len(tree.centres), np.int64)
     sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
-    index = _Index(tree, offsets(sizes), math.ceil(sizes.sum() / shard_rows))
+    return filed.withColumn("draw", F.xxhash64("id", "leaf")), sizes
+
+
+def _subtrees(filed: DataFrame, tree: KMeansTree, sizes: np.ndarray, settings: SearchSettings) -> dict[int, KMeansTree]:
+    """A tree for each crowded leaf that can be divided, grown in a task from a sample of that leaf."""
+    spare = settings.subtree_bytes // tree.centres[0].nbytes
+    nodes = np.minimum(sizes // settings.node_rows, (sizes / sizes.sum() * spare).astype(np.int64))
+    wanted = np.minimum(nodes * settings.leaf_size // 2, settings.sample_rows) * (nodes >= _LEAST_SUBTREE)
+    if not wanted.any():
+        return {}
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            leaf = batch["leaf"].to_numpy()
+            chosen = batch.filter(batch["draw"].to_numpy() % sizes[leaf] < wanted[leaf])
+            yield {name: chosen[name] for name in ("id", "vector", "leaf")}
+
+    def grow(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for sample in groups(batch, "leaf"):
+            leaf = sample["leaf"][0].as_py()
+            grown = grow_tree(_matrix(sample.sort_by("id")), settings.branching, settings.leaf_size, nodes[leaf])
+            if len(grown.centres) > 1:
+                yield {"leaf": [leaf], "centres": [grown.centres.ravel()], "children": [np.diff(grown.first_child)]}
+
+    samples = map_batches(filed, choose, "id long, vector array<double>, leaf int")
+    grown = map_groups(samples, "leaf", grow, "leaf int, centres array<double>, children array<long>").toArrow()
+    return {
+        leaf.as_py(): assemble_tree(centres.values.to_numpy().reshape(len(children), -1), children.as_py())
+        for leaf, centres, children in zip(*grown.columns)
+    }
+
+
+def _file(vectors: DataFrame, tree: KMeansTree, settings: SearchSettings, store: Callable) -> tuple[_Index, DataFrame]:
+    """The index under the top of a tree, and every vector with its leaf and shard."""
+    filed, sizes = _descend(vectors, tree, store)
+    if subtrees := _subtrees(filed, tree, sizes, settings):
+        tree = tree.grafted(subtrees)
+        filed, sizes = _descend(vectors, tree, store)
+    index = _Index(tree, sizes, offsets(sizes), math.ceil(sizes.sum() / settings.shard_rows))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -133,8 +180,7 @@ def _file(vectors: DataFrame, tree: KMeansTree, shard_rows: int, store: Callable
             places = index.bounds[leaf] + batch["draw"].to_numpy() % sizes[leaf]
             yield {name: batch[name] for name in ("id", "vector", "leaf")} | {"shard": index.shard_of(places)}
 
-    drawn = filed.withColumn("draw", F.xxhash64("id", "leaf"))
-    return index, store(map_batches(drawn, deal, "shard long, id long, vector array<double>, leaf int"))
+    return index, store(map_batches(filed, deal, "shard long, id long, vector array<double>, leaf int"))
 
 
 def _calibrate(tree: KMeansTree, trial: pa.Table, truth: pa.Table, recall: float) -> int:
