@@ -9,11 +9,12 @@ from tests.support import Stop, assert_matches_spec, at, deliver, stop_once, sto
 from tillhouse.models.builds import BuildLog
 from tillhouse.models.gold import GOLD_TABLES
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.plans import jobs
+from tillhouse.plans import jobs, upkeep
 from tillhouse.quality.checks import QualityLog
 from tillhouse.session import side_by_side
 from tillhouse.sources import schemas
-from tillhouse.sources.tables import partition_of
+from tillhouse.sources.bronze import Bronze
+from tillhouse.sources.tables import Table, partition_of
 from tillhouse.sources.withdrawals import revised
 
 FACTS = ("fct_sales", "fct_daily_sales", "fct_inventory")
@@ -115,6 +116,37 @@ def test_only_affected_days_are_rewritten_and_each_night_is_run_once(spark, tmp_
     assert warehouse.gold(at("2025-12-31")).table("fct_sales").folders() == warehouse.table("fct_sales").folders()
 
 
+def test_lost_first_and_last_purchases_are_replaced_without_reading_other_days(spark, tmp_path, monkeypatch):
+    warehouse, read, opened = Warehouse(spark, str(tmp_path / "out")), Table.read, []
+
+    def watched(table, partitions=None):
+        if table.location.path == warehouse.path("fct_sales"):
+            opened.append(partitions if partitions is None else sorted(int(day[-2:]) for day in partitions))
+        return read(table, partitions)
+
+    def spans_after(*sales, **tables):
+        opened.clear()
+        source = deliver(tmp_path / "in", raw_transactions=sales, **tables)
+        upkeep.catch_up(Bronze(spark, source), warehouse, at("2026-01-01"), ["dim_customer"])
+        spans = values(warehouse.read("dim_customer"), "customer_id", "first_purchase_date", "last_purchase_date")
+        return {customer: first and (first.day, last.day) for customer, first, last in spans}
+
+    def bought(order, day, customer="C1", loaded=20, **others):
+        return sale(order, day, customer_id=customer, _ingested_at=at(f"2025-12-{loaded}"), **others)
+
+    monkeypatch.setattr(Table, "read", watched)
+    opening = [*(bought(f"T{day}", day) for day in (1, 3, 5, 7)), bought("twin", 5), bought("only", 9, "C2")]
+    opening.append(bought("undated", 1, "C2", transaction_date=None))
+    masters = {"raw_customers": [{"customer_id": "C1"}, {"customer_id": "C2"}], "raw_stores": [{"store_id": "S1"}] * 2}
+    assert spans_after(*opening, **masters) == {"C1": (1, 7), "C2": (9, 9)}
+
+    voids = bought("T7", 7, loaded=21, quantity=0), bought("only", 9, "C2", 21, quantity=0)
+    assert spans_after(*voids, bought("T1", 4, loaded=21)) == {"C1": (3, 5), "C2": None} and opened == [[1, 4, 7, 9]]
+    assert spans_after(bought("T5", 5, "C2", 22)) == {"C1": (3, 5), "C2": (5, 5)} and opened == [[5]]
+    assert spans_after(bought("twin", 5, None, 23)) == {"C1": (3, 4), "C2": (5, 5)} and opened == [[5]]
+    assert set(values(jobs.verify_warehouse(spark, warehouse.root), "status")) == {("intact",)}
+
+
 def test_a_table_whose_bronze_file_was_overwritten_is_built_whole(spark, tmp_path):
     source, target = deliver(tmp_path / "in", raw_transactions=[sale("first", 1)]), str(tmp_path / "out")
     jobs.merge_fct_sales(spark, source, target, cutoffs=[])

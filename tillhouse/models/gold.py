@@ -19,9 +19,12 @@ GOLD_TABLES = ("dim_customer", "dim_product", "dim_store", "dim_date", "fct_sale
 
 # What each buyer has bought. It is committed with the star schema, so that upkeep need not add up history again.
 BUYER_TOTALS = "buyer_totals"
+# A ledger of each buyer's lines per day, sorted by buyer, from which a lost first or last purchase is replaced.
+BUYER_DAYS = "buyer_days"
 
 LAYOUTS = {
     BUYER_TOTALS: Layout(),
+    BUYER_DAYS: Layout(cluster_by=("customer_id", "transaction_date"), keyed=True),
     "dim_customer": Layout(cluster_by=("customer_id", "loyalty_tier")),
     "dim_product": Layout(cluster_by=("category_l1", "brand", "product_id")),
     "dim_store": Layout(cluster_by=("region", "country_code", "store_id")),

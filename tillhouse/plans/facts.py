@@ -12,9 +12,10 @@ from tillhouse.functions.dates import elapsed_days
 from tillhouse.functions.money import rounded_ratio, total
 from tillhouse.models import silver
 from tillhouse.operators.differences import WEIGHT, net_difference, weighted
-from tillhouse.operators.joins import join_null_safe, look_up
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.settings import Thresholds
 from tillhouse.sources import schemas
+from tillhouse.sources.tables import Table
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -65,11 +66,22 @@ def buyer_totals(lines: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def adjusted_totals(totals: DataFrame, changes: LineChanges, sales: DataFrame, store: Store) -> DataFrame:
-    """Buyers' totals after some changes, which the fact ``sales`` has already.
+def buyer_days(lines: DataFrame) -> DataFrame:
+    """Each identified buyer's ``lines`` per date. Of weighted lines it is the number gained, negative if lost."""
+    dated = silver.identified_customer_lines(lines).dropna(subset="transaction_date")
+    return net_days(dated.withColumn("lines", F.col(WEIGHT) if WEIGHT in lines.columns else F.lit(1)))
+
+
+def net_days(entries: DataFrame) -> DataFrame:
+    """The entries of a ledger added up by buyer and date, without those that cancel."""
+    return entries.groupBy("customer_id", "transaction_date").agg(F.sum("lines").alias("lines")).where("lines != 0")
+
+
+def adjusted_totals(totals: DataFrame, changes: LineChanges, ledger: Table, store: Store) -> DataFrame:
+    """Buyers' totals after some changes, which the ``ledger`` of their days has already.
 
     Whole orders are taken out and put back, so the count of orders stays exact. A first or last date cannot
-    be subtracted. Only if a buyer may have lost one is the fact consulted, and then only for two columns.
+    be subtracted. The buyers who may have lost one are looked up in the ledger, so the fact is never read.
     """
     parts = totals.withColumn(WEIGHT, F.lit(0)).unionByName(buyer_totals(changes.orders, WEIGHT))
     sign, (first, last) = F.when(F.col(WEIGHT) < 0, -1).otherwise(1), _SPAN
@@ -93,7 +105,7 @@ def adjusted_totals(totals: DataFrame, changes: LineChanges, sales: DataFrame, s
     )
     settled, doubtful = adjusted.where("NOT doubtful"), adjusted.where("doubtful").drop(*_SPAN)
     if not doubtful.isEmpty():
-        purchases = look_up(sales, store(doubtful.select("customer_id")), ["customer_id"], "semi")
+        purchases = net_days(ledger.read_keys(doubtful.select("customer_id")))
         spans = purchases.groupBy("customer_id").agg(*measures.purchase_dates())
         settled = settled.unionByName(doubtful.join(spans, "customer_id", "left"))
     return settled.drop("doubtful")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import aware
 from tillhouse.models import gold, silver
 from tillhouse.models.builds import Basis, ConcurrentBuild, Tables
-from tillhouse.models.gold import BUYER_TOTALS
+from tillhouse.models.gold import BUYER_DAYS, BUYER_TOTALS
 from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import look_up
@@ -34,13 +34,19 @@ _READS = {
     "fct_sales": (SALES, "raw_products", "raw_stores"),
     "fct_daily_sales": (SALES, "raw_products", "raw_stores"),
     "fct_inventory": ("raw_inventory",),
+    BUYER_DAYS: (SALES,),
     BUYER_TOTALS: (SALES,),
     "dim_customer": (SALES, "raw_customers"),
     "dim_product": ("raw_products",),
     "dim_store": ("raw_stores",),
     "dim_date": (),
 }
-_NEEDS = {"fct_daily_sales": ("fct_sales",), BUYER_TOTALS: ("fct_sales",), "dim_customer": ("fct_sales", BUYER_TOTALS)}
+_NEEDS = {
+    "fct_daily_sales": ("fct_sales",),
+    BUYER_DAYS: ("fct_sales",),
+    BUYER_TOTALS: ("fct_sales", BUYER_DAYS),
+    "dim_customer": ("fct_sales", BUYER_DAYS, BUYER_TOTALS),
+}
 _DATED = ("dim_customer", "dim_store")
 
 _ATTEMPTS = 3
@@ -77,6 +83,7 @@ class Upkeep:
         steps = {
             "fct_sales": lambda: self._sales(self._changes_for("fct_sales")),
             "fct_daily_sales": lambda: self._daily_sales(self._changes_for("fct_daily_sales")),
+            BUYER_DAYS: lambda: self._buyer_days(self._changes_for(BUYER_DAYS)),
             BUYER_TOTALS: lambda: self._buyer_totals(self._changes_for(BUYER_TOTALS)),
             "dim_customer": self._customers,
             "fct_inventory": self._inventory,
@@ -93,7 +100,7 @@ class Upkeep:
 
         def from_sales() -> None:
             in_turn("fct_sales")
-            customers = partial(in_turn, BUYER_TOTALS, "dim_customer")
+            customers = partial(in_turn, BUYER_DAYS, BUYER_TOTALS, "dim_customer")
             side_by_side(self._spark, partial(in_turn, "fct_daily_sales"), customers)
 
         others = (partial(in_turn, name) for name in ("fct_inventory", "dim_product", "dim_store", "dim_date"))
@@ -107,17 +114,17 @@ class Upkeep:
             if "fct_daily_sales" in self._draft.versions:
                 self._daily_sales(changes)
         if "dim_customer" in self._draft.versions:
+            self._buyer_days(None)
             self._buyer_totals(None)
             self._customers()
 
     def _is_current(self, name: str) -> bool:
-        old, new, reads = usable_basis(self._draft, name, self._basis), self._basis, _READS[name]
+        old, new = usable_basis(self._draft, name, self._basis), self._basis
         if not old or name in _DATED and old.as_of != new.as_of:
             return False
-        if name == "dim_customer":
-            if old.follows_feed != new.follows_feed:
-                return False
-            reads += ("customer_feed",) if new.follows_feed else ()
+        if name == "dim_customer" and old.follows_feed != new.follows_feed:
+            return False
+        reads = raw_tables_of(name, new.follows_feed)
         return all(old.snapshot.covers.get(table) == new.snapshot.covers.get(table) for table in reads)
 
     def _changes_for(self, name: str) -> SalesChanges | None:
@@ -130,7 +137,7 @@ class Upkeep:
                     return changes
             lines = self._line_changes(old.snapshot)
             changes = SalesChanges(lines, self._draft.table("fct_sales").partitions_of(lines.moved))
-            if name == BUYER_TOTALS:
+            if name in (BUYER_DAYS, BUYER_TOTALS):
                 return changes
             earlier = Layers(old.snapshot.rows, old.as_of, limits=old.limits)
             if restated := self._restated_days(old.snapshot, earlier):
@@ -181,14 +188,24 @@ class Upkeep:
         sales = self._draft.table("fct_sales").read(days)
         self._write("fct_daily_sales", gold.fct_daily_sales(sales, self._run_ts), days)
 
+    def _buyer_days(self, changes: SalesChanges | None) -> None:
+        """Changes are appended as gains and losses, so keeping the ledger needs no lookup in it."""
+        if changes is None:
+            self._write(BUYER_DAYS, facts.buyer_days(self._stored_lines()))
+        else:
+            self._draft.table(BUYER_DAYS).append(facts.buyer_days(changes.lines.moved), self._note)
+
     def _buyer_totals(self, changes: SalesChanges | None) -> None:
-        sales = self._draft.read("fct_sales")
         if changes is None:
-            totals = facts.buyer_totals(gold.once_per_line(sales, self._layers.stg_stores()))
+            totals = facts.buyer_totals(self._stored_lines())
         else:
-            totals = facts.adjusted_totals(self._draft.read(BUYER_TOTALS), changes.lines, sales, self._store)
+            ledger = self._draft.table(BUYER_DAYS)
+            totals = facts.adjusted_totals(self._draft.read(BUYER_TOTALS), changes.lines, ledger, self._store)
         self._write(BUYER_TOTALS, totals)
 
+    def _stored_lines(self) -> DataFrame:
+        return gold.once_per_line(self._draft.read("fct_sales"), self._layers.stg_stores())
+
     def _customers(self) -> None:
         """Every customer's recency moves with the date, so the dimension is written whole, but from the totals."""
         as_of, limits, records = self._basis.as_of, self._basis.limits, self._layers.raw("raw_customers")
@@ -218,6 +235,11 @@ class Upkeep:
             self._draft.table(name).replace_partitions(rows, days, note=self._note)
 
 
+def raw_tables_of(name: str, follows_feed: bool) -> tuple[str, ...]:
+    """The bronze tables behind a gold table."""
+    return _READS[name] + (("customer_feed",) if follows_feed and name == "dim_customer" else ())
+
+
 def with_needed(names: Collection[str]) -> set[str]:
     """Some gold tables and those that they are summed from."""
     return {needed for name in names for needed in (name, *_NEEDS.get(name, ()))}

@@ -53,6 +53,9 @@ class _Derivation(Layers):
     def buyer_totals(self) -> DataFrame:
         return facts.buyer_totals(self._lines)
 
+    def buyer_days(self) -> DataFrame:
+        return facts.buyer_days(self._lines)
+
 
 def verify(warehouse: Warehouse, names: Collection[str], run_ts: datetime) -> DataFrame:
     """For each day of a fact, and each other table as a whole, its ``stored_rows``, ``expected_rows`` and ``status``.
@@ -108,7 +111,7 @@ def _derive(
 def _compare(tables: Tables, expected: dict[str, DataFrame | None]) -> DataFrame:
     def compared(name: str) -> DataFrame:
         table, is_known = tables.table(name), expected[name] is not None
-        stored = table.salvage().drop("_updated_at")
+        stored = facts.net_days(table.salvage()) if name == gold.BUYER_DAYS else table.salvage().drop("_updated_at")
         both = weighted(expected[name].drop("_updated_at") if is_known else stored.limit(0), stored)
         # A hash skips nulls, so they are flagged.
         row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).cast("decimal(20,0)")
