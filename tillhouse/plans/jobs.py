@@ -14,7 +14,7 @@ from tillhouse.models.builds import ROLLED_BACK, Basis
 from tillhouse.models.layers import SILVER_VIEWS, Layers, publish_silver_view
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.versions import arrived_between
-from tillhouse.plans import deltas, erasure, expiry, publishing, rebuild, upkeep, verification
+from tillhouse.plans import causes, deltas, erasure, expiry, freshness, publishing, rebuild, upkeep, verification
 from tillhouse.plans.changes import merge_new_files
 from tillhouse.plans.customers import CustomerHistory, CustomerReplica
 from tillhouse.reports.sales import sale_essentials
@@ -119,6 +119,28 @@ def list_changes(
     return deltas.changes_since(Warehouse(spark, target).builds, table, since, until)
 
 
+def explain_changes(
+    spark: SparkSession,
+    target: str,
+    since: int | None = None,
+    until: int | None = None,
+    late_before: date | None = None,
+) -> DataFrame:
+    """Split what two builds, by default the last two, differ by in each day's revenue and profit into its causes.
+
+    These are new, late, removed, moved and corrected lines, changed product costs, and stores that were loaded again.
+    """
+    return causes.causes_since(Warehouse(spark, target).builds, since, until, late_before)
+
+
+def gold_freshness(
+    spark: SparkSession, source: str, target: str, run_ts: datetime = settings.RUN_TS, allowed_hours: int = 24
+) -> DataFrame:
+    """Count the bronze rows that each gold table has yet to take in or give up, and flag those that waited too long."""
+    due = aware(run_ts) - timedelta(hours=allowed_hours)
+    return freshness.backlog(Bronze(spark, source), Warehouse(spark, target).gold(), due)
+
+
 def verify_warehouse(
     spark: SparkSession,
     target: str,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_instant
+from tillhouse.operators.differences import WEIGHT
 from tillhouse.operators.versions import arrived_between
 from tillhouse.sources import schemas
 from tillhouse.sources.bronze import Bronze
@@ -101,13 +102,18 @@ class Snapshot:
 
     def differing_rows(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The rows of a table that just one of two snapshots covers. Unless withdrawals differ, few loads are read."""
+        return self.changed_rows(earlier, name).drop(WEIGHT)
+
+    def changed_rows(self, earlier: "Snapshot", name: str) -> DataFrame:
+        """The same rows, with weight 1 if this snapshot covers them and -1 if the earlier one does."""
         contents, old, new = self.contents(name), earlier.covers[name], self.covers[name]
         table, every = self.bronze.table(name), old.loads.keys() | new.loads.keys()
         moved = {load for load in every if old.extent(load) != new.extent(load)}
         rows = table.read_loads(contents, moved)
         if ranges := sorted(set(old.withdrawn) ^ set(new.withdrawn)):
             rows = rows.union(table.read_loads(contents, every - moved).where(is_withdrawn(ranges)))
-        return rows.where(old.holds(every) != new.holds(every)).drop(LOAD)
+        differing = rows.where(old.holds(every) != new.holds(every))
+        return differing.withColumn(WEIGHT, F.when(new.holds(every), 1).otherwise(-1)).drop(LOAD)
 
     def partly(
         self,
