@@ -106,6 +106,32 @@ def test_nine_filters_share_each_removed_row_equally_though_their_orders_are_not
         filter_audit.order_steps(edges, list(fails))
 
 
+def test_overlaps_and_the_cheapest_order_match_running_every_order(spark):
+    costs, numbers = {"2": 5, "3": 1, "4": 1, "6": 2}, {None: range(100), "late": range(100, 103)}
+    fails = {name: F.col("id") % int(name) == 0 for name in costs}
+    edges = filter_audit.audit_edges(spark.range(103), fails, F.when(F.col("id") >= 100, "late"), {})
+
+    def arriving(part, order, name):
+        return [n for n in numbers[part] if all(n % int(earlier) for earlier in order[: order.index(name)])]
+
+    def cost(part, order):
+        return sum(costs[name] * len(arriving(part, order, name)) for name in order)
+
+    overlaps = filter_audit.filter_overlaps(edges, list(costs)).collect()
+    assert len(overlaps) == 2 * 4 * 3
+    for part, name, other, shared, *means in overlaps:
+        removed = [0, 0]
+        for order in permutations(costs):
+            is_after = order.index(name) > order.index(other)
+            removed[is_after] += sum(n % int(name) == 0 for n in arriving(part, order, name))
+        assert means == pytest.approx([total / 12 for total in removed])
+        assert shared == sum(n % math.lcm(int(name), int(other)) == 0 for n in numbers[part])
+
+    best = {part: min((cost(part, order), list(order)) for order in permutations(costs)) for part in numbers}
+    assert {row.part: (row.cost, row.filters) for row in filter_audit.cheapest_orders(edges, costs).collect()} == best
+    assert filter_audit.cheapest_orders(edges.limit(0), costs).collect() == []
+
+
 def test_the_job_matches_brute_force_on_the_sample_corpus(spark):
     folder = data_folder("sf0.01")
     rows = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text", "source"]).to_pylist()

@@ -8,10 +8,12 @@ Removals weighted so add up to each filter's Shapley total, and the steps of any
 """
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import permutations
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +102,45 @@ def order_steps(edges: DataFrame, filters: Sequence[str], separator: str = "") -
     figures = edges.drop("part", "state", "filter", "orders").columns
     walked = edges.join(F.broadcast(steps), ["state", "filter"])
     return walked.select("part", "filter_order", "step", *figures, "filter")
+
+
+def filter_overlaps(edges: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Per ``part`` and pair of filters, what ``filter`` removes on average if it comes before and after ``other``.
+
+    An edge lies after the filters of its state, so the two means split the edges of a Shapley total. Their
+    difference is what the other one does in its place. ``shared`` counts the rows that fail both.
+    """
+    paired = edges.select("*", F.posexplode(F.lit(list(filters))).alias("_bit", "other")).where("filter != other")
+    is_after, removed = F.getbit("state", F.col("_bit")) == 1, F.col("removed")
+
+    def mean(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("orders").cast("double") * removed)) / (math.factorial(len(filters)) / 2)
+
+    first_or_second = F.when(F.col("state") == 0, removed).when(is_after & (F.bit_count("state") == 1), -removed)
+    return paired.groupBy("part", "filter", "other").agg(
+        F.sum(first_or_second).alias("shared"),
+        mean(~is_after).alias("removed_before"),
+        mean(is_after).alias("removed_after"),
+    )
+
+
+def cheapest_orders(edges: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part``, the order of the ``filters`` with the least ``cost``, given what each costs for a row that it sees.
+
+    ``costs`` names the filters as the audit did, in the same order. The best order is a shortest path, found backward
+    through the lattice without listing any. Of equally cheap next filters the earliest is taken.
+    """
+    filters, prices = list(costs), list(costs.values())
+
+    def cheapest(own: pa.Table) -> pa.Table:
+        onward = {(1 << len(filters)) - 1: (0.0, [])}
+        for edge in own.sort_by([("state", "descending")]).to_pylist():
+            state, applied = edge["state"], filters.index(edge["filter"])
+            cost, rest = onward[state | 1 << applied]
+            path = cost + prices[applied] * (edge["kept"] + edge["removed"]), [applied, *rest]
+            onward[state] = min(onward.get(state, path), path)
+        cost, order = onward[0]
+        return pa.table({"part": own["part"][:1], "filters": [[filters[number] for number in order]], "cost": [cost]})
+
+    schema = f"part {edges.schema['part'].dataType.simpleString()}, filters array<string>, cost double"
+    return edges.select("part", "state", "filter", "kept", "removed").groupBy("part").applyInArrow(cheapest, schema)
