@@ -4,8 +4,11 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -16,6 +19,7 @@ from tests.llm.corpus import ODD_ROWS, bag, prose
 from tests.support import data_folder
 from tillhouse.llm import jobs, warc
 from tillhouse.llm.warc_format import compose, labelled, read_records
+from tillhouse.llm.warc_pages import decode_pages
 from tillhouse.settings import RUN_TS
 
 RECORD_LIKE = "<p>\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
@@ -116,7 +120,55 @@ DAMAGED = {
 def test_damage_costs_only_its_own_record(case):
     member, fault = DAMAGED[case]
     records = read_records([resource(b"before"), member, resource(b"after")])
-    assert [record[2:] for record in records] == [(b"before", None), (None, fault), (b"after", None)]
+    assert [record[2:4] for record in records] == [(b"before", None), (None, fault), (b"after", None)]
+
+
+def test_a_payload_that_is_only_verified_is_never_in_memory():
+    block = bytes(64 << 20)
+    digest = {"WARC-Payload-Digest": labelled(hashlib.sha1(block).digest())}
+    members = [resource(block, **digest), resource(block[1:] + b"x", **digest)]
+    tracemalloc.start()
+    found = [(record.payload_bytes, record.fault) for record in read_records(members, payloads=False)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(len(block), None), (None, "payload_digest")] and peak < 8 << 20
+
+
+def test_written_pages_are_decoded_exactly(spark, tmp_path):
+    records = warc.resolve_revisits(warc.read_archives(spark, written(spark, tmp_path / "pages", PAGES)))
+    pages = decode_pages(records.withColumn("html", F.lit("extra"))).select("page_id", "html", "status", "fault")
+    assert bag(pages.collect()) == bag((page_id, html or "", 200, None) for page_id, _, html in PAGES)
+    assert decode_pages(records.limit(0)).collect() == []
+
+
+def test_responses_as_a_crawler_stores_them_are_unwrapped(spark, tmp_path):
+    def chunked(body):
+        return b"3;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+    page, tagged = "<p>5 € a café</p>", "<meta charset='koi8-r'>кофе"
+    body, html = page.encode(), "Content-Type: text/html"
+    cases = [
+        ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", chunked(gzip.compress(body)), page, None),
+        ("Content-Encoding: deflate", zlib.compress(body), page, None),
+        ("Content-Encoding: br", pa.compress(body, "brotli", asbytes=True), page, None),
+        (f"{html}; charset=ISO-8859-1", page.encode("cp1252"), page, None),
+        (f"{html}; charset=unheard-of", tagged.encode("koi8-r"), tagged, None),
+        (f"{html}; charset=hex", b"a\xff", "a�", None),
+        ("Content-Encoding: gzip", b"", "", None),
+        ("Content-Encoding: gzip", gzip.compress(body)[:-9], None, "encoding"),
+        ("Content-Encoding: unheard-of", body, None, "encoding"),
+        ("Transfer-Encoding: chunked", b"f" * 30 + b"\r\nshort", None, "encoding"),
+        ("Content-Encoding: gzip", gzip.compress(bytes(1001)), None, "too_large"),
+        ("Content-Encoding: zstd", pa.compress(bytes(1001), "zstd", asbytes=True), None, "too_large"),
+    ]
+    response = {"WARC-Type": "response", "Content-Type": "application/http"}
+    members = [
+        compose(response | {"Page-ID": number}, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + payload)
+        for number, (head, payload, *_) in enumerate([*cases, ("Content-Type: image/png", b"png")])
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join([*members, resource(b"no page")]))
+    pages = decode_pages(warc.read_archives(spark, str(tmp_path)), page_bytes=1000).orderBy("page_id")
+    assert [(row.html, row.fault) for row in pages.collect()] == [case[2:] for case in cases]
 
 
 def test_an_archive_cut_off_anywhere_says_so():

@@ -44,7 +44,7 @@ _HEADERS = {
     "payload_digest": "warc-payload-digest",
 }
 _RECORDS = f"""archive string, offset long, {", ".join(f"{name} string" for name in _HEADERS)},
-    payload_bytes long, payload binary, fault string"""
+    payload_bytes long, payload binary, http_head string, fault string"""
 
 
 def write_archives(
@@ -86,7 +86,7 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, payloads: bool = True, whole_bytes: int = 64 << 20) -> DataFrame:
     """One row for each record of the ``*.warc.gz`` files under a path, with its ``archive`` and ``offset``.
 
-    ``payload`` is the block without HTTP headers, and ``payload_digest`` is stated without its algorithm.
+    ``payload`` is the block without its ``http_head``, and ``payload_digest`` is stated without its algorithm.
     A revisit has neither a payload nor ``payload_bytes``. Nor has a damaged record, whose ``fault`` is
     ``gzip``, ``cut_off``, ``header``, ``length``, ``block_digest`` or ``payload_digest``. Without ``payloads``
     they are verified and measured but not returned. Absent headers are null, and no archives give no rows.
@@ -106,7 +106,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, whole_b
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the ``payload`` and ``payload_bytes`` of its response, whose page becomes ``refers_to``.
+    """Give each revisit the payload, its size and the HTTP head of its response, whose page becomes ``refers_to``.
 
     A revisit whose response is missing, damaged or has another digest gets the fault ``unresolved``.
     """
@@ -114,7 +114,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_open = (F.col("record_type") == "revisit") & F.isnull("fault")
     responses = records.where(F.isnotnull("payload_bytes")).select(
         F.concat("record_id", "payload_digest").alias("target"),
-        F.struct("page_id", "payload_bytes", "payload").alias("response"),
+        F.struct("page_id", "payload_bytes", "payload", "http_head").alias("response"),
     )
     asking = records.withColumn("target", F.when(is_open, F.concat("refers_to_id", "payload_digest")))
     wanted = responses.join(asking.select("target").distinct(), "target", "semi").dropDuplicates(["target"])
@@ -123,6 +123,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         {
             "payload_bytes": F.coalesce("payload_bytes", "response.payload_bytes"),
             "payload": F.coalesce("payload", "response.payload"),
+            "http_head": F.coalesce("response.http_head", "http_head"),
             "fault": F.when(is_open & F.isnull("response"), "unresolved").otherwise(F.col("fault")),
             "refers_to": F.col("response.page_id"),
         }
@@ -186,13 +187,13 @@ def _records(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             held, size = [], 0
-            for record in read_records(_chunks(path, content)):
+            for record in read_records(_chunks(path, content), payloads):
                 held.append(record)
-                size += _ROW_BYTES + len(record.payload or b"")
+                size += _ROW_BYTES + len(record.payload or b"") + len(record.http_head or "")
                 if size >= BATCH_BYTES:
-                    yield _columns(path, held, payloads)
+                    yield _columns(path, held)
                     held, size = [], 0
-            yield _columns(path, held, payloads)
+            yield _columns(path, held)
 
 
 def _chunks(path: str, content: pa.BinaryScalar) -> Iterator[bytes]:
@@ -205,12 +206,9 @@ def _chunks(path: str, content: pa.BinaryScalar) -> Iterator[bytes]:
         yield from iter(partial(stream.read, _CHUNK_BYTES), b"")
 
 
-def _columns(path: str, records: list[Record], payloads: bool) -> Columns:
+def _columns(path: str, records: list[Record]) -> Columns:
     return {
         "archive": [path] * len(records),
-        "offset": [record.offset for record in records],
         **{name: [record.headers.get(header) for record in records] for name, header in _HEADERS.items()},
-        "payload_bytes": [None if record.payload is None else len(record.payload) for record in records],
-        "payload": [record.payload if payloads else None for record in records],
-        "fault": [record.fault for record in records],
+        **{name: [getattr(record, name) for record in records] for name in Record._fields if name != "headers"},
     }

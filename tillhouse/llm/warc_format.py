@@ -10,15 +10,23 @@ _GZIP = 16 + zlib.MAX_WBITS
 _MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _INPUT_STEP, _OUTPUT_STEP = 1 << 13, 1 << 16
+# Blocks are verified in pieces of this size. The head of an HTTP message must fit in the first.
+_PIECE_BYTES = 1 << 20
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Record(NamedTuple):
-    """The member at ``offset`` of an archive. Header names are in lower case; a record with a ``fault`` is damaged."""
+    """The member at ``offset`` of an archive. Header names are in lower case; a record with a ``fault`` is damaged.
+
+    ``http_head`` is what stands before the payload in an HTTP message.
+    """
 
     offset: int
     headers: dict[str, str]
     payload: bytes | None
     fault: str | None
+    payload_bytes: int | None = None
+    http_head: str | None = None
 
 
 class _Damage(Exception):
@@ -37,11 +45,12 @@ def labelled(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
-def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
+def read_records(chunks: Iterable[bytes], payloads: bool = True) -> Iterator[Record]:
     """The records of an archive that comes in chunks of any size. Only one record is in memory at a time.
 
     A member that is corrupt, cut off or wrongly framed gives one record with a fault, and reading goes on
-    with the next member that holds a record.
+    with the next member that holds a record. Without ``payloads`` each is verified and measured piece by piece,
+    and is never in memory in its inflated form.
     """
     archive, searching = _Archive(chunks), False
     while archive.piece(0):
@@ -49,8 +58,7 @@ def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
         try:
             if member.fill(1):
                 headers = _read_headers(member)
-                block = _read_block(member, headers)
-                yield _verified(archive.offset, headers, block)
+                yield _verified(archive.offset, headers, _read_block(member, headers), payloads)
         except _Damage as damage:
             if headers or not searching:
                 yield Record(archive.offset, headers, None, str(damage))
@@ -135,35 +143,58 @@ def _read_headers(member: _Member) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, colon, value in fields if colon}
 
 
-def _read_block(member: _Member, headers: dict[str, str]) -> bytes:
+def _read_block(member: _Member, headers: dict[str, str]) -> Iterator[bytes]:
     """The length alone frames a block, whatever it holds. A blank line and the member's end must follow."""
     length = headers.get("content-length", "")
     if not (length.isascii() and length.isdigit() and len(length) < 20):
         raise _Damage("length")
-    block = member.take(int(length))
+    left = int(length)
+    while left and (piece := member.take(min(left, _PIECE_BYTES))):
+        left -= len(piece)
+        yield piece
     if member.take(len(_BLANK_LINE) + 1) != _BLANK_LINE:
         raise _Damage("length")
-    return block
 
 
-def _verified(offset: int, headers: dict[str, str], block: bytes) -> Record:
+def _verified(offset: int, headers: dict[str, str], block: Iterator[bytes], keep: bool) -> Record:
     """A revisit or truncated record states the digest of a payload that it does not hold whole."""
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
-    if not _matches(block, headers.get("warc-block-digest")):
+    whole, body = _Digest(headers.get("warc-block-digest")), _Digest(headers.get("warc-payload-digest"))
+    head, kept, size = None, [], 0
+    for piece in block:
+        whole.update(piece)
+        if is_http and head is None:
+            before, _, piece = piece.partition(_BLANK_LINE)
+            if len(before) == _PIECE_BYTES:
+                raise _Damage("header")
+            head = before.decode("latin-1")
+        body.update(piece)
+        size += len(piece)
+        if keep:
+            kept.append(piece)
+    if not whole.matches():
         return Record(offset, headers, None, "block_digest")
     if headers.get("warc-type") == "revisit":
-        return Record(offset, headers, None, None)
-    if "warc-truncated" not in headers and not _matches(payload, headers.get("warc-payload-digest")):
+        return Record(offset, headers, None, None, http_head=head)
+    if "warc-truncated" not in headers and not body.matches():
         return Record(offset, headers, None, "payload_digest")
-    return Record(offset, headers, payload, None)
+    return Record(offset, headers, b"".join(kept) if keep else None, None, size, head)
+
+
+class _Digest:
+    """Checks bytes that come in pieces against the digest that a header states, if it states one."""
+
+    def __init__(self, stated: str | None):
+        algorithm, _, self._value = (stated or "").lower().replace("-", "").partition(":")
+        self._is_stated = stated is not None
+        self._hash = hashlib.new(algorithm) if algorithm in _ALGORITHMS else None
 
+    def update(self, piece: bytes) -> None:
+        if self._hash:
+            self._hash.update(piece)
 
-def _matches(data: bytes, stated: str | None) -> bool:
-    if stated is None:
-        return True
-    algorithm, _, value = stated.lower().replace("-", "").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return False
-    digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    def matches(self) -> bool:
+        if not self._hash:
+            return not self._is_stated
+        digest = self._hash.digest()
+        return self._value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
