@@ -11,6 +11,7 @@ import numpy as np
 from tillhouse.llm.words import offsets
 
 _LLOYD_ROUNDS = 8
+_NODES_PER_PAGE = 64
 
 
 class KMeansTree(NamedTuple):
@@ -39,19 +40,24 @@ class KMeansTree(NamedTuple):
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, in the order in which a priority queue of the unexplored branches gives them up.
 
-        A node is scored only when it is queued, so the work follows the leaves taken and not the size of the tree.
+        The children of a page of neighbouring nodes are scored when the first of those is opened, so the work
+        follows the leaves taken and not the size of the tree.
         """
         first_child, queue = memoryview(self.first_child), [(0.0, 0)]
-        away, length = -query, np.linalg.norm(query)
+        away, length, pages = -query, np.linalg.norm(query), {}
         while queue:
             _, node = heapq.heappop(queue)
             first, end = first_child[node], first_child[node + 1]
             if first == end:
                 yield node
                 continue
-            costs = self.centres[first:end] @ away - length * self.promise[first:end]
-            for entry in zip(costs.tolist(), range(first, end)):
-                heapq.heappush(queue, entry)
+            page = node - node % _NODES_PER_PAGE
+            start = first_child[page]
+            if (costs := pages.get(page)) is None:
+                below = slice(start, first_child[min(page + _NODES_PER_PAGE, len(self.centres))])
+                costs = pages[page] = (self.centres[below] @ away - length * self.promise[below]).tolist()
+            for child in range(first, end):
+                heapq.heappush(queue, (costs[child - start], child))
 
     def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
         """This tree with some of its leaves as the roots of other trees. They keep their centres, and so their rows."""
