@@ -112,7 +112,7 @@ def test_class_model_scores(spark, folder, texts):
 
 def test_secret_scan(spark, folder, texts):
     def expected(doc_id, text):
-        spans = test_secrets.by_pattern(text)
+        spans = test_secrets.by_pattern(text, group=0)
         kinds, listed = Counter(kind for kind, _, _ in spans), ",".join(":".join(map(str, span)) for span in spans)
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest(listed), listed, 0
 

@@ -10,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
-from tillhouse.llm import secrets
+from tillhouse.llm import jobs, secrets
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RANDOM_KEY = "q7ZkP2xV9mLt4RbW8cYd1NfH"
 
 
-def by_pattern(text):
+def by_pattern(text, group=2):
     text = text or ""
-    spans = [(m.start(2), 0, m.end(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
+    spans = [(m.start(group), 0, m.end()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [(secrets.KINDS[rank], start, end) for start, rank, end in sorted(spans)]
@@ -42,6 +42,13 @@ def test_patterns_match_brute_force(spark):
         assert [tuple(span) for span in row.secrets if span.kind != "entropy"] == by_pattern(row.text)
 
 
+def test_the_scan_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"🙂 Token = '{'ab12' * 8}'", f"passwd:{RANDOM_KEY} token=short"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.scan_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == ["assign:2:43,hex:11:43", "assign:0:31"]
+
+
 def test_incremental_entropy_equals_counting_each_window(spark):
     chance = random.Random(4)
     alphabets = ("a", "ab", string.hexdigits, string.ascii_letters + "+/_-")

@@ -102,8 +102,8 @@ def score_with_class_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the credentials in every document."""
-    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    """Find the credentials in every document. The span of an assignment runs from its name to the end of its value."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"), with_names=True)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -53,13 +53,16 @@ ALLOW_LIST = (
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 
 
-def find_secrets(rows: DataFrame, window: int = 20, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def find_secrets(
+    rows: DataFrame, window: int = 20, allow_list: Sequence[str] = ALLOW_LIST, with_names: bool = False
+) -> DataFrame:
     """Add the ``secrets`` of each ``text``: a list of ``kind``, ``start`` and ``end``, by start and kind.
 
     Offsets count code points from zero, and the end is exclusive. The kinds are ``assign`` for a value
     of eight or more characters given to a name like password or token, ``access`` for an access key
     id, ``hex`` for 32 or more hex digits, and ``entropy``. The allow-list suppresses only the last kind,
-    which also leaves out spans that a pattern has found already.
+    which also leaves out spans that a pattern has found already. An ``assign`` span is the value alone,
+    which is what a mask should cover, or ``with_names`` the whole match from the name on.
 
     Null and empty texts have no secrets. Each row is scanned whole and on its own, and keeps its other
     columns, except one that is itself called ``secrets``.
@@ -76,16 +79,21 @@ def find_secrets(rows: DataFrame, window: int = 20, allow_list: Sequence[str] =
     def long_value(match: Column) -> Column:
         return F.when(F.length(value(match)) >= _SHORTEST_VALUE, F.length(value(match)))
 
+    def long_assignment(match: Column) -> Column:
+        return F.when(F.isnotnull(long_value(match)), F.length(match))
+
     def random_run(match: Column) -> Column:
         return F.when(_looks_random(match, window, allow_list), F.length(match))
 
     def all_kinds(known: Column) -> Column:
         added = _spans(text, "entropy", candidate, random_run)
-        new = F.array_except(F.transform(added, _packed), F.transform(known, _packed))
+        taken = F.concat(known, values) if with_names else known
+        new = F.array_except(F.transform(added, _packed), F.transform(taken, _packed))
         return F.concat(known, F.transform(new, lambda span: _span("entropy", F.shiftright(span, 32), span % 2**32)))
 
+    values = _spans(text, "assign", _ASSIGNMENT, long_value)
     by_pattern = F.concat(
-        _spans(text, "assign", _ASSIGNMENT, long_value),
+        _spans(text, "assign", _ASSIGNMENT, long_assignment) if with_names else values,
         _spans(text, "access", _ACCESS_KEY, F.length),
         _spans(text, "hex", _HEX_KEY, F.length),
     )
