@@ -6,10 +6,11 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests.support import assert_same_rows, data_folder, deliver, records, sql_table, values
 from tillhouse import settings, specs
-from tillhouse.learning import jobs
+from tillhouse.learning import jobs, recommendations
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.sources.schemas import TABLES
 
@@ -142,6 +143,14 @@ def test_recommendations_offer_all_that_is_left_of_a_small_range(spark, tmp_path
     assert values(found) == [("C2", 1, "P2"), ("C2", 2, "P3"), ("C3", 1, "P3")]
 
 
+def test_the_taste_centres_do_not_grow_with_a_large_range(spark, monkeypatch):
+    fit, models = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+    purchases = spark.range(30_000, numPartitions=2).selectExpr("string(id % 40) customer_id", "string(id) product_id")
+    assert values(recommendations.train(purchases), "bought") == [(750,)] * 40
+    assert sum(centre.nbytes for centre in models[0].clusterCenters()) <= 16 * 1024**2
+
+
 def test_held_out_categories_are_mostly_predicted(spark, source):
     held_out = jobs.fill_product_categories(spark, source).toPandas().dropna(subset="known_category")
     assert held_out.product_id.str.endswith("0").all()

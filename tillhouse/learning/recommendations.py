@@ -24,9 +24,13 @@ _PURCHASE = ["customer_id", "product_id"]
 
 GROUPS = 32
 
-# Products are hashed to this many dimensions each, so few of them share one however large the range is.
+# Products are hashed to this many dimensions each, so few of them share one.
 _DIMENSIONS_PER_PRODUCT = 4
 
+# The centres are dense, and the driver and every task hold all of them. In a range too large for this many
+# numbers (16 MB), products share dimensions. Every purchase still counts, and the lists are by exact product.
+_CENTRE_NUMBERS = 2**21
+
 # The group that holds all customers. Its list sorts last and fills up what a taste group's leaves open.
 _EVERYONE = 2**31 - 1
 
@@ -39,13 +43,14 @@ def purchases_before(lines: DataFrame, cutoff: date) -> DataFrame:
 
 def train(purchases: DataFrame, groups: int = GROUPS, seed: int = 0) -> DataFrame:
     """Each customer's ``taste`` group, by cosine k-means with rare products weighted up, and the number ``bought``."""
-    dimensions = _DIMENSIONS_PER_PRODUCT * purchases.select("product_id").distinct().count()
+    products = purchases.select("product_id").distinct().count()
     slots = F.sort_array(F.collect_list(F.xxhash64("product_id"))).alias("slots")
     customers = purchases.groupBy("customer_id").agg(row_count().alias("bought"), slots)
     with training_set(customers, ["customer_id"]) as (rows, count):
         k = min(groups, count)
         if k < 2:
             return materialize(rows.select("customer_id", "bought", F.lit(0).alias("taste")))
+        dimensions = min(_DIMENSIONS_PER_PRODUCT * products, _CENTRE_NUMBERS // k)
         owned = HashingTF(numFeatures=dimensions, binary=True, inputCol="slots", outputCol="owned").transform(rows)
         rarity = IDF(inputCol="owned").fit(owned).idf + 0.01
         vectors = ElementwiseProduct(scalingVec=rarity, inputCol="owned", outputCol="features").transform(owned)
