@@ -62,6 +62,19 @@ def test_months_end_in_few_unmixed_files_and_a_rerun_writes_nothing(spark, tmp_p
     assert values(table.read("load-1")) == values(frame(spark, SALES, sales[1::4]))
 
 
+def test_a_file_is_written_without_sorting_its_rows_in_memory(spark, table, sales, monkeypatch):
+    stage, seen = AppendTable.stage_pack, []
+
+    def watched(own, rows):
+        writers = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        seen.append(("Sort" in rows._jdf.queryExecution().optimizedPlan().toString(), writers > 1))
+        return stage(own, rows)
+
+    monkeypatch.setattr(AppendTable, "stage_pack", watched)
+    compaction.compact(table)
+    assert seen == [(False, True)] and values(table.read()) == in_three_loads(spark, sales)
+
+
 def test_a_load_that_arrives_meanwhile_is_kept_and_later_packed_with_its_month_alone(spark, table, sales, monkeypatch):
     stage, late = AppendTable.stage_pack, frame(spark, SALES, [{"_ingested_at": at("2025-10-31 23:59:59")}])
     monkeypatch.setattr(AppendTable, "stage_pack", lambda *given: table.append(late, "late") or stage(*given))
