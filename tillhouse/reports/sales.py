@@ -15,6 +15,7 @@ from tillhouse.operators.cleansing import require_keys
 from tillhouse.operators.grouping import first_depth, rollup_count, rollup_depth
 from tillhouse.operators.joins import join_null_safe, look_up, look_up_as_of
 from tillhouse.operators.versions import arrived_between
+from tillhouse.scratch import materialize
 from tillhouse.settings import CALENDAR_END, CALENDAR_START, midnight
 from tillhouse.sources.schemas import LINE_KEY
 
@@ -265,10 +266,11 @@ def profit_at_historic_cost(lines: DataFrame, products: DataFrame, raw_products:
 def sales_restatement(raw: DataFrame, close: date) -> DataFrame:
     """The lines dated before a close that rows loaded after it added, removed or changed.
 
-    Only lines with a row after the close can differ, so the others are never deduplicated.
+    Only lines with a row after the close can differ, so the others are never deduplicated. The rows of
+    those lines are written down, since finding them once for each side would shuffle all history twice.
     """
     late_keys = raw.where(arrived_between(midnight(close), None)).select(*LINE_KEY).distinct()
-    affected = join_null_safe(raw, late_keys, LINE_KEY, "semi")
+    affected = materialize(join_null_safe(raw.drop(*SALE_LABELS), late_keys, LINE_KEY, "semi"))
     compared = F.struct("transaction_date", "store_id", "customer_id", "quantity", "total_amount")
 
     def closed_lines(rows: DataFrame, side: str) -> DataFrame:
