@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.models import gold, history, silver
 from tillhouse.models.builds import Tables
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.grouping import gathered_by
+from tillhouse.operators.grouping import gathered_by, is_crowded
 from tillhouse.settings import AS_OF, RUN_TS, THRESHOLDS, Thresholds
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.withdrawals import is_withdrawn
@@ -109,6 +109,19 @@ class Layers:
         """The valid sale lines with their payment method, channel and currency."""
         return self.stg_transactions()
 
+    def lines_with_products(self) -> DataFrame:
+        """The rows of ``stg_transactions`` with their product attributes.
+
+        The product is part of a line's key, so one shuffle and one sort by product serve both to deduplicate and
+        to join. Only the lines of products that would overload a task take a shuffle for each step.
+        """
+        raw, products = self.raw("raw_transactions"), self.stg_products()
+        crowded = is_crowded(raw, "product_id")
+        spread = gold.with_products(silver.stg_transactions(raw.where(crowded), self.limits), products)
+        by_product = raw.where(~crowded).repartition("product_id")
+        gathered = silver.stg_transactions(by_product, self.limits, ("product_id", "transaction_id"))
+        return spread.unionByName(gold.with_products(gathered, products, gathered=True))
+
     def sales(self) -> DataFrame:
         """The rows of ``fct_sales`` without labels and date parts."""
         return gold.join_stores(gold.join_products(self.lines(), self.stg_products()), self.stg_stores())

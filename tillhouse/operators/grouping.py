@@ -32,6 +32,18 @@ def gathered_by(rows: DataFrame, key: str) -> DataFrame:
     return keyed if is_hot else keyed.repartition(key)
 
 
+def is_crowded(rows: DataFrame, key: str) -> Column:
+    """True for null, and for the values of a key that have more than half a partition's share in a sample.
+
+    These are at most two for each partition. All other rows can be partitioned by the key.
+    """
+    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = F.greatest(F.lit(_HOT_ROWS * _SAMPLE_FRACTION), counts.agg(F.sum("_rows")).scalar() / partitions / 2)
+    crowded = counts.where(F.col("_rows") > least).select(key).dropna().collect()
+    return F.isnull(key) | F.col(key).isin([value for (value,) in crowded])
+
+
 def first_depth(key: str, levels: Sequence[str]) -> Column:
     """The shallowest depth of a hierarchy at which a row is its key's first in its group; null if at none.
 

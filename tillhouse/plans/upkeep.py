@@ -51,6 +51,9 @@ _DATED = ("dim_customer", "dim_store")
 
 _ATTEMPTS = 3
 
+# The most rows of stores that are broadcast.
+_MAX_BROADCAST_STORES = 50_000
+
 
 @dataclass(frozen=True)
 class SalesChanges:
@@ -172,15 +175,25 @@ class Upkeep:
 
     def _sales(self, changes: SalesChanges | None) -> None:
         if changes is None:
-            self._write("fct_sales", self._layers.fct_sales())
+            self._write_sales(self._layers.lines_with_products())
             return
         kept = changes.lines.without_moved(self._draft.table("fct_sales").read(changes.days))
-        enriched = partial(gold.fct_sales, products=self._layers.stg_products(), stores=self._layers.stg_stores())
+        arrivals, products = changes.lines.arrivals(), self._layers.stg_products()
         if changes.old_stores is None:
-            rows = kept.unionByName(enriched(changes.lines.arrivals()))
+            rows = kept.unionByName(gold.fct_sales(arrivals, products, self._layers.stg_stores()))
+            self._write("fct_sales", rows, changes.days)
+        else:
+            lines = gold.once_per_line(kept, changes.old_stores).unionByName(arrivals)
+            self._write_sales(gold.with_products(lines, products), changes.days)
+
+    def _write_sales(self, lines: DataFrame, days: Collection[str] | None = None) -> None:
+        """Lines are dealt to their files before they get their store and derived columns, unless stores are many."""
+        stores = self._layers.stg_stores()
+        if stores.count() > _MAX_BROADCAST_STORES:
+            self._write("fct_sales", gold.completed_sales(lines, stores), days)
         else:
-            rows = enriched(gold.once_per_line(kept, changes.old_stores).unionByName(changes.lines.arrivals()))
-        self._write("fct_sales", rows, changes.days)
+            dealt = self._draft.table("fct_sales").layout.deal(lines)
+            self._write("fct_sales", gold.completed_sales(dealt, stores.hint("broadcast")), days, dealt=True)
 
     def _daily_sales(self, changes: SalesChanges | None) -> None:
         """Distinct counts cannot be adjusted, so a changed day is summed anew from the fact."""
@@ -228,11 +241,12 @@ class Upkeep:
         days = table.partitions_of(facts.changed_ids(table.read(touched), rows, "snapshot_date", *compared))
         self._write("fct_inventory", rows.where(table.within(days)), days)
 
-    def _write(self, name: str, rows: DataFrame, days: Collection[str] | None = None) -> None:
+    def _write(self, name: str, rows: DataFrame, days: Collection[str] | None = None, dealt: bool = False) -> None:
+        table = self._draft.table(name).for_dealt_rows() if dealt else self._draft.table(name)
         if days is None:
-            self._draft.table(name).replace(rows, note=self._note)
+            table.replace(rows, note=self._note)
         else:
-            self._draft.table(name).replace_partitions(rows, days, note=self._note)
+            table.replace_partitions(rows, days, note=self._note)
 
 
 def raw_tables_of(name: str, follows_feed: bool) -> tuple[str, ...]:
