@@ -23,27 +23,37 @@ from tillhouse.plans.customers import records_after_feed
 from tillhouse.plans.upkeep import usable_basis
 from tillhouse.scratch import materialize, scratch_tables
 from tillhouse.session import side_by_side
+from tillhouse.sources import schemas
 from tillhouse.sources.tables import NULL_PARTITION
 
 INTACT, DAMAGED, UNVERIFIABLE, REPAIRED = "intact", "damaged", "unverifiable", "repaired"
 
-_BY_DAY = ("fct_sales", "fct_daily_sales", "fct_inventory")
+_SALES_FACTS = ("fct_sales", "fct_daily_sales")
+_BY_DAY = (*_SALES_FACTS, "fct_inventory")
 
 
 @dataclass(frozen=True)
 class _Derivation(Layers):
-    """Every stored table straight from bronze. The sales are deduplicated once for all that need them."""
+    """Every stored table straight from bronze. The sales are deduplicated once for all that need them.
+
+    If a sales fact is among those, that same shuffle gives the lines their product attributes.
+    """
 
     store: facts.Store = field(kw_only=True)
     follows_feed: bool = field(kw_only=True)
+    for_facts: bool = field(kw_only=True)
 
     @cached_property
     def _lines(self) -> DataFrame:
-        return self.store(super().stg_transactions())
+        lines = self.lines_with_products() if self.for_facts else super().stg_transactions()
+        return self.store(lines.drop(*schemas.AUDIT.names))
 
     def stg_transactions(self) -> DataFrame:
         return self._lines
 
+    def fct_sales(self) -> DataFrame:
+        return gold.completed_sales(self._lines, self.stg_stores())
+
     def stg_customers(self) -> DataFrame:
         if not self.follows_feed:
             return super().stg_customers()
@@ -102,10 +112,12 @@ def _derive(
         if not ((basis := tables.basis(name)) and usable_basis(tables, name, basis)):
             return None
         settings = basis.snapshot.rows, basis.as_of, run_ts, basis.limits
-        own = _Derivation(*settings, store=store, follows_feed=basis.follows_feed)
+        own = _Derivation(*settings, store=store, follows_feed=basis.follows_feed, for_facts=name in _SALES_FACTS)
         return getattr(derivations.setdefault(repr(tables.table(name).note()), own), name)()
 
-    return {name: expected(name) for name in names or tables.versions}
+    # The first table of a basis decides how its lines are derived.
+    facts_first = sorted(names or tables.versions, key=lambda name: name not in _SALES_FACTS)
+    return {name: expected(name) for name in facts_first}
 
 
 def _compare(tables: Tables, expected: dict[str, DataFrame | None]) -> DataFrame:
