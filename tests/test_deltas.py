@@ -1,5 +1,6 @@
 """The rows that change between builds."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -68,3 +69,11 @@ def test_a_copy_follows_a_refresh_and_a_rollback_without_reading_unchanged_days(
         jobs.list_changes(spark, warehouse.root, since=2)
     with pytest.raises(ValueError, match="between the builds"):
         jobs.list_changes(spark, warehouse.root, since=4)
+
+
+def test_unchanged_rows_are_set_aside_before_whole_rows_are_shuffled(spark):
+    before = spark.range(5000).selectExpr("id", "id % 7 AS size")
+    changes = deltas.row_changes(before, before.selectExpr("id", "IF(id = 3, 9, size) AS size"), ["id"])
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in re.split(r"Exchange hashpartitioning\(id#\d+L, size#", plan)[1]
+    assert values(changes, "id", "size", "copies") == [(3, 3, -1), (3, 9, 1)]
