@@ -53,7 +53,7 @@ def _customers(bronze: str, today: str, limits: Thresholds) -> str:
         "days_since_last_activity": idle,
         "activity_status": _first_match({status: f"{idle} <= {days}" for status, days in ages.items()}, "dormant"),
     }
-    return _select("raw_customers", columns, _newest(bronze, "raw_customers", "customer_id IS NOT NULL"))
+    return _select("raw_customers", columns, _greatest(bronze, "raw_customers", "customer_id IS NOT NULL"))
 
 
 def _products(bronze: str, limits: Thresholds) -> str:
@@ -68,7 +68,7 @@ def _products(bronze: str, limits: Thresholds) -> str:
         "margin_pct": f"CAST(round({margin}, 4) * 100 AS DECIMAL(38, 2))",
         "price_tier": _first_match(tiers, "value"),
     }
-    return _select("raw_products", columns, _newest(bronze, "raw_products", "product_id IS NOT NULL"))
+    return _select("raw_products", columns, _greatest(bronze, "raw_products", "product_id IS NOT NULL"))
 
 
 def _stores(bronze: str, today: str) -> str:
@@ -90,7 +90,7 @@ def _inventory(bronze: str) -> str:
         "days_since_last_sale": _days("last_sold_date", "snapshot_date"),
     }
     identified = "store_id IS NOT NULL AND product_id IS NOT NULL"
-    return _select("raw_inventory", columns, _newest(bronze, "raw_inventory", identified))
+    return _select("raw_inventory", columns, _greatest(bronze, "raw_inventory", identified))
 
 
 def _select(table: str, expressions: Mapping[str, str], source: str) -> str:
@@ -108,6 +108,14 @@ def _newest(bronze: str, table: str, condition: str) -> str:
     return f"(SELECT *, {rank} AS version_rank FROM {bronze}.{table} WHERE {condition})\nWHERE version_rank = 1"
 
 
+def _greatest(bronze: str, table: str, condition: str) -> str:
+    """The rows of ``_newest`` by an aggregation, which Spark leaves out for a reader who needs only the keys."""
+    keys = schemas.BUSINESS_KEYS[table]
+    listed, version = ", ".join(keys), ", ".join(version_order(schemas.BRONZE[table].names, keys))
+    grouped = f"SELECT {listed}, max(struct({version})) AS newest FROM {bronze}.{table} WHERE {condition}"
+    return f"(SELECT {listed}, newest.* FROM ({grouped} GROUP BY {listed}))"
+
+
 def _each(form: Callable[[str], str], *names: str) -> dict[str, str]:
     return {name: form(name) for name in names}
 
