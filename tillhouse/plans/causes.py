@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import row_count
 from tillhouse.functions.money import TOTAL, or_zero, total
 from tillhouse.models.builds import BuildLog
-from tillhouse.operators.differences import WEIGHT, weighted
+from tillhouse.operators.differences import WEIGHT, in_differing_cells, weighted
 from tillhouse.plans.deltas import as_read_after, differing_days
 from tillhouse.sources.schemas import LINE_KEY
 
@@ -77,14 +77,19 @@ def causes_since(log: BuildLog, since: int | None, until: int | None, late_befor
 
 
 def _both_states(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each line's ``old`` and ``new`` figures, in which all its ``copies`` agree. One shuffle brings them together."""
+    """The ``old`` and ``new`` figures, in which all its ``copies`` agree, of each line that may have changed.
+
+    The other lines are ruled out by checksums and are not shuffled.
+    """
 
     def state(weight: int) -> Column:
         is_own = F.col(WEIGHT) == weight
         figures = (F.max(F.when(is_own, F.col(name))).alias(name) for name in _FIGURES)
         return F.struct(F.count_if(is_own).alias("copies"), *figures)
 
-    return weighted(before, after).groupBy(*LINE_KEY).agg(state(-1).alias("old"), state(1).alias("new"))
+    both = weighted(before, after).select(*LINE_KEY, *_FIGURES, WEIGHT)
+    lines = in_differing_cells(both, "transaction_date", LINE_KEY)
+    return lines.groupBy(*LINE_KEY).agg(state(-1).alias("old"), state(1).alias("new"))
 
 
 def _step(
