@@ -17,6 +17,7 @@ from tillhouse.functions.money import TOTAL, or_zero, total
 from tillhouse.models.builds import ERASED
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.sieve import sieve_of, sift
 from tillhouse.plans import upkeep
 from tillhouse.plans.expiry import Unused, unused_folders
 from tillhouse.plans.facts import LineChanges, Store
@@ -49,11 +50,12 @@ def erased(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Any table as it is without some customers.
 
     Their sales become anonymous. Of their changes the delete stays, without its image, so that no older
-    change can bring them back. All other rows of theirs go.
+    change can bring them back. All other rows of theirs go. Only rows that may be theirs are shuffled.
     """
     if "customer_id" not in rows.columns:
         return rows
-    marked, is_kept = look_up(rows, customers, ["customer_id"]), F.isnull(_DELETED_BY)
+    suspects, others = _sifted(rows, customers, "customer_id")
+    marked, is_kept = look_up(suspects, customers, ["customer_id"]), F.isnull(_DELETED_BY)
     if "transaction_id" in rows.columns:
         marked = marked.withColumn("customer_id", F.when(is_kept, F.col("customer_id")))
     elif "row_image" in rows.columns:
@@ -63,12 +65,13 @@ def erased(rows: DataFrame, customers: DataFrame) -> DataFrame:
         marked = marked.where(is_kept | F.col("is_deleted"))
     else:
         marked = marked.where(is_kept)
-    return marked.drop(_DELETED_BY)
+    return others.unionByName(marked.drop(_DELETED_BY))
 
 
 def traces(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows that ``erased`` would change or drop."""
-    theirs = look_up(rows, customers, ["customer_id"], "inner")
+    suspects, _ = _sifted(rows, customers, "customer_id")
+    theirs = look_up(suspects, customers, ["customer_id"], "inner")
     if "row_image" in rows.columns:
         return theirs.where((F.col("change_id") != F.col(_DELETED_BY)) | F.isnotnull("row_image"))
     return theirs.where("is_deleted IS NOT TRUE") if "is_deleted" in rows.columns else theirs
@@ -155,6 +158,11 @@ def _with_mention(rows: DataFrame, customers: DataFrame, column: str) -> DataFra
     return look_up(keyed, named.distinct(), ["_digest"]).drop("_digest")
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a wanted id, and those that surely have none."""
+    return sift(rows, sieve_of(wanted.select(key)), [F.col(key).cast(wanted.schema[key].dataType)])
+
+
 def _has_traces(customers: DataFrame, rows: DataFrame) -> bool:
     return "customer_id" in rows.columns and not traces(rows, customers).isEmpty()
 
@@ -169,7 +177,8 @@ def _erase_gold(bronze: Bronze, warehouse: Warehouse, customers: DataFrame, run_
         rows = basis.snapshot.rows
         upkeep.Upkeep(draft, basis, run_ts, store).advance(draft.versions)
         orders = store(traces(rows(SALES), customers).select("transaction_id").distinct())
-        versions = store(look_up(rows(SALES), orders, ["transaction_id"], "semi"))
+        suspects, _ = _sifted(rows(SALES), orders, "transaction_id")
+        versions = store(look_up(suspects, orders, ["transaction_id"], "semi"))
         changes = LineChanges.between(versions, erased(versions, customers), basis.limits, store)
         erasing = upkeep.Upkeep(draft, basis, run_ts, store, lambda name: erased(rows(name), customers))
         erasing.apply(changes)
