@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampType
+from pyspark.sql.types import DataType, StringType
 
 from tillhouse.models import gold
 from tillhouse.models.layers import publish_view
@@ -152,17 +152,17 @@ def propagate_tags(warehouse: Warehouse, tags: DataFrame) -> DataFrame:
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    """One pass counts the values of all columns. An instant's text would depend on the time zone."""
-
-    def cell(field: StructField) -> Column:
-        value = F.unix_micros(field.name) if isinstance(field.dataType, TimestampType) else F.col(field.name)
-        return value.cast("string").alias(field.name)
-
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    cells = rows.select(*map(cell, rows.schema)).unpivot([], None, "column_name", "value").dropna()
-    values = cells.groupBy("column_name", "value").count()
-    return values.groupBy("column_name").agg(
-        F.sum("count").alias("non_null_values"),
-        F.count("value").alias("distinct_values"),
-        F.max(F.when(F.col("column_name").isin(texts), F.col("value"))).alias("greatest_text"),
-    )
+    """The columns of a type are counted in one pass. Values keep their type, and a column goes by its number."""
+
+    def counted(kind: DataType) -> DataFrame:
+        names = [field.name for field in rows.schema if field.dataType == kind]
+        cells = rows.select(F.posexplode(F.array(*names)).alias("number", "value")).where(F.isnotnull("value"))
+        greatest = F.max("value") if isinstance(kind, StringType) else F.lit(None).cast("string")
+        columns = cells.groupBy("number", "value").count().groupBy("number").agg(
+            F.sum("count").alias("non_null_values"),
+            F.count("value").alias("distinct_values"),
+            greatest.alias("greatest_text"),
+        )
+        return columns.select(F.lit(names)[F.col("number")].alias("column_name"), *columns.columns[1:])
+
+    return reduce(DataFrame.union, map(counted, dict.fromkeys(field.dataType for field in rows.schema)))
