@@ -192,11 +192,12 @@ class Upkeep:
 
     def _write_sales(self, lines: DataFrame, days: Collection[str] | None = None, dealt: bool = False) -> None:
         """Lines are dealt to their files before they get their store and derived columns, unless stores are many."""
-        stores = self._layers.stg_stores()
+        stores, layout = self._layers.stg_stores(), self._draft.table("fct_sales").layout
         if stores.count() > _MAX_BROADCAST_STORES:
             self._write("fct_sales", gold.completed_sales(lines, stores), days)
         else:
-            lines = lines if dealt else self._draft.table("fct_sales").layout.deal(lines)
+            if not dealt:
+                lines = layout.deal(lines, self._layers.raw(SALES).select(layout.day, *layout.cluster_by))
             self._write("fct_sales", gold.completed_sales(lines, stores.hint("broadcast")), days, dealt=True)
 
     def _daily_sales(self, changes: SalesChanges | None) -> None:
@@ -226,11 +227,14 @@ class Upkeep:
     def _customers(self) -> None:
         """Every customer's recency moves with the date, so the dimension is written whole, but from the totals."""
         as_of, limits, records = self._basis.as_of, self._basis.limits, self._layers.raw("raw_customers")
+        ids = records.select("customer_id")
         if self._basis.follows_feed:
-            records = records_after_feed(records, self._layers.raw("customer_feed"))
+            feed = self._layers.raw("customer_feed")
+            records, ids = records_after_feed(records, feed), ids.union(feed.select("customer_id"))
         metrics = facts.lifetime_metrics(self._draft.read(BUYER_TOTALS), as_of)
         customers = silver.stg_customers(records, as_of, limits)
-        self._write("dim_customer", gold.segmented_customers(customers, metrics, self._run_ts, limits))
+        segmented = gold.segmented_customers(customers, metrics, self._run_ts, limits)
+        self._write("dim_customer", self._draft.table("dim_customer").layout.deal(segmented, ids), dealt=True)
 
     def _inventory(self) -> None:
         """A count's day is part of its key, so all that decides a day are the bronze rows of that day."""

@@ -28,7 +28,12 @@ class OrderIndex:
         contents = contents or self._sales.contents()
         indexed, note = self._indexed(contents), {"of": self._sales.location.qualified(), "loads": contents.loads}
         if missing := contents.loads.keys() - indexed:
-            (self.table.append if indexed else self.table.replace)(self._sales.read_loads(contents, missing), note=note)
+            rows = self._sales.read_loads(contents, missing)
+            if indexed:
+                self.table.append(rows, note=note)
+            else:
+                dealt = self.table.layout.deal(rows, rows.select(*schemas.LINE_KEY))
+                self.table.for_dealt_rows().replace(dealt, note=note)
         return len(missing)
 
     def versions(self, orders: DataFrame, contents: Contents | None = None) -> DataFrame:
