@@ -155,7 +155,7 @@ class Upkeep:
         if old.covers[SALES] != new.covers[SALES]:
             index = OrderIndex(new.bronze, self._draft.root.path)
             index.update(contents)
-            versions = self._store(index.versions(new.differing_rows(old, SALES), contents))
+            versions = index.versions(new.differing_rows(old, SALES), contents, self._store)
         before, after = (versions.where(side.covers[SALES].holds(contents.loads)).drop(LOAD) for side in (old, new))
         return facts.LineChanges.between(before, after, self._basis.limits, self._store)
 

@@ -4,6 +4,8 @@ Bronze lies in the order of arrival, and a correction may come months after its
 the sale rows, sorted by order, keeps an order's versions together, and a lookup reads little else.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import look_up
@@ -36,15 +38,23 @@ class OrderIndex:
                 self.table.for_dealt_rows().replace(dealt, note=note)
         return len(missing)
 
-    def versions(self, orders: DataFrame, contents: Contents | None = None) -> DataFrame:
-        """All bronze rows of the orders with some ``transaction_id``. Loads that the copy lacks are scanned."""
+    def versions(
+        self,
+        orders: DataFrame,
+        contents: Contents | None = None,
+        store: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """All bronze rows of the orders with some ``transaction_id``. Loads that the copy lacks are scanned.
+
+        With ``store``, the rows that are found in the copy are written down by that.
+        """
         contents, wanted = contents or self._sales.contents(), orders.select("transaction_id").dropna().distinct()
         indexed = self._indexed(contents)
         lacking = self._sales.read_loads(contents, contents.loads.keys() - indexed)
         recent = look_up(lacking, wanted, ["transaction_id"], "semi")
         if not indexed:
             return recent
-        older = self.table.read_keys(wanted).where(is_among(indexed, self.table.note()["loads"]))
+        older = self.table.read_keys(wanted, store).where(is_among(indexed, self.table.note()["loads"]))
         return older if len(indexed) == len(contents.loads) else older.unionByName(recent)
 
     def _indexed(self, contents: Contents) -> set[str]:
