@@ -12,7 +12,9 @@ from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions import rules
 from tillhouse.functions.dates import aware
 from tillhouse.models import gold, silver
 from tillhouse.models.builds import Basis, ConcurrentBuild, Tables
@@ -79,7 +81,7 @@ class Upkeep:
     ):
         self._draft, self._basis, self._run_ts, self._store = draft, basis, run_ts, store
         self._spark, self._note = draft.root.spark, draft.note(basis)
-        self._layers = Layers(raw or basis.snapshot.rows, basis.as_of, run_ts, basis.limits)
+        self._layers = Layers(partial(_for_gold, raw or basis.snapshot.rows), basis.as_of, run_ts, basis.limits)
         self._found: list[tuple[Snapshot, SalesChanges]] = []
         self._finding = Lock()
 
@@ -198,6 +200,8 @@ class Upkeep:
         else:
             if not dealt:
                 lines = layout.deal(lines, self._layers.raw(SALES).select(layout.day, *layout.cluster_by))
+            tier = rules.transaction_tier(F.col("total_amount"), self._basis.limits)
+            lines = lines.withColumn("transaction_tier", tier)
             self._write("fct_sales", gold.completed_sales(lines, stores.hint("broadcast")), days, dealt=True)
 
     def _daily_sales(self, changes: SalesChanges | None) -> None:
@@ -331,3 +335,12 @@ def merge_in_batches(
     for before in (*sorted(map(aware, cutoffs)), None):
         merge_batch(bronze, warehouse, name, run_ts, before=before)
     return warehouse.read(name)
+
+
+def _for_gold(raw: Callable[[str], DataFrame], name: str) -> DataFrame:
+    """Sales and counts without their source system, which is then never shuffled.
+
+    No fact carries it, and as the last column it settles only ties between versions that are otherwise equal.
+    """
+    rows = raw(name)
+    return rows.withColumn("_source_system", F.lit(None).cast("string")) if name in (SALES, "raw_inventory") else rows
