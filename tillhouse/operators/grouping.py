@@ -1,6 +1,7 @@
 """Making exact distinct counts cheap."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,18 @@ def is_crowded(rows: DataFrame, key: str) -> Column:
     return F.isnull(key) | F.col(key).isin([value for (value,) in crowded])
 
 
+def counted_apart(totals: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The same aggregation, with a pass of its own for each of its distinct ``counts``. It suits stored rows.
+
+    In a single pass every distinct value is shuffled with room for all other figures. Here Spark prunes each
+    pass to the figures that are taken from it, so the values travel bare and the sums once for each group.
+    """
+    parts = totals.drop(*counts), *(totals.select(*keys, count) for count in counts)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    figures = (F.max(name).alias(name) for name in totals.drop(*keys).columns)
+    return stacked.groupBy(*keys).agg(*figures).fillna(0, list(counts))
+
+
 def first_depth(key: str, levels: Sequence[str]) -> Column:
     """The shallowest depth of a hierarchy at which a row is its key's first in its group; null if at none.
 

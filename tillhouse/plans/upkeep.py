@@ -21,6 +21,7 @@ from tillhouse.models.builds import Basis, ConcurrentBuild, Tables
 from tillhouse.models.gold import BUYER_DAYS, BUYER_TOTALS
 from tillhouse.models.layers import Layers
 from tillhouse.models.warehouse import Warehouse
+from tillhouse.operators.grouping import counted_apart
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.sieve import sieve_of, sift
 from tillhouse.plans import facts
@@ -207,8 +208,8 @@ class Upkeep:
     def _daily_sales(self, changes: SalesChanges | None) -> None:
         """Distinct counts cannot be adjusted, so a changed day is summed anew from the fact."""
         days = changes and changes.days
-        sales = self._draft.table("fct_sales").read(days)
-        self._write("fct_daily_sales", gold.fct_daily_sales(sales, self._run_ts), days)
+        summary = gold.fct_daily_sales(self._draft.table("fct_sales").read(days), self._run_ts)
+        self._write("fct_daily_sales", counted_apart(summary, gold.DAILY_GRAIN, gold.DAILY_COUNTS), days)
 
     def _buyer_days(self, changes: SalesChanges | None) -> None:
         """Changes are appended as gains and losses, so keeping the ledger needs no lookup in it."""
